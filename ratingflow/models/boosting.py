@@ -67,7 +67,10 @@ class RatingModel:
     def fit(
         cls, table: DataFrame, settings: TreeSettings = DEFAULT_TREES, features: Sequence[str] = FEATURES
     ) -> "RatingModel":
-        """Fit all rows of a feature table. Long fits checkpoint to the cluster's shared folder."""
+        """Fit all rows of a feature table, which should be stored, since MLlib reads it several times.
+
+        Long fits checkpoint to the cluster's shared folder.
+        """
         checkpoint_root(table.sparkSession)
         rows = with_feature_vector(table.select(*features, LABEL), features)
         return cls(settings.estimator().fit(rows), tuple(features))

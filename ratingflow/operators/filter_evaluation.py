@@ -1,7 +1,6 @@
 """The collaborative filter's error: by source, by setting and by fold."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.ratings import N_FOLDS, fold
 from ratingflow.functions.statistics import mae, rmse, settled
-from ratingflow.operators.means import RatingMeans, mean_of_means
-from ratingflow.operators.neighbors import CollaborativeFilter, neighbor_order
+from ratingflow.operators.means import mean_of_means
+from ratingflow.operators.neighbors import CollaborativeFilter, nearest, neighbor_candidates, weighted_means, with_prediction
 from ratingflow.operators.ratings import IDS
 from ratingflow.operators.similarity import (
     DEFAULT_FILTER,
@@ -18,10 +17,12 @@ from ratingflow.operators.similarity import (
     similarities_without_each_fold,
     split_histories,
 )
-from ratingflow.scaling.ranking import top_k
+from ratingflow.scaling.joins import lookup
 from ratingflow.scaling.scratch import materialize
 from ratingflow.scaling.sizing import small_frame, spread
 
+_SETTING = ["min_co_ratings", "min_similarity_pct", "top_k"]
+
 
 def error_by_source(predictions: DataFrame) -> DataFrame:
     """Count, share and errors of the predictions of each ``cf_source``, and of 'all'."""
@@ -57,68 +58,87 @@ def parameter_sweep(
     Similarities and candidates are found once, at the loosest thresholds. Each combination's
     squared error is that of the fallback plus what its neighbor predictions change.
     """
-    thresholds = ["min_co_ratings", "min_similarity_pct"]
-    setting = [*thresholds, "top_k"]
-    cf = CollaborativeFilter.fit(train, FilterSettings(min(min_co_ratings), min(min_similarity_pcts) / 100, max(top_ks)))
-
-    def at_each_threshold(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.withColumn("min_co_ratings", F.explode(F.lit(list(min_co_ratings))))
-            .withColumn("min_similarity_pct", F.explode(F.lit(list(min_similarity_pcts))))
-            .where(F.expr("n_co >= min_co_ratings") & (settled("similarity") > F.expr("min_similarity_pct / 100")))
-        )
-
+    loosest = FilterSettings(min(min_co_ratings), min(min_similarity_pcts) / 100, max(top_ks))
+    cf = CollaborativeFilter.fit(train, loosest)
+    graded = cf.similarities.withColumns(
+        {
+            "supports": F.filter(F.lit(list(min_co_ratings)), lambda minimum: F.col("n_co") >= minimum),
+            "percents": F.filter(F.lit(list(min_similarity_pcts)), lambda percent: settled("similarity") > percent / 100),
+        }
+    )
     pairs = validation.groupBy(*IDS).agg(
         F.expr("count(*) AS n"), F.expr("avg(rating) AS rating"), F.expr("var_pop(rating) AS variance")
     )
     pairs = materialize(cf.means.attach(pairs, validation).select(*pairs.columns, mean_of_means().alias("fallback")))
-    neighbors = top_k(at_each_threshold(cf.candidates(pairs.select(*IDS))), [*IDS, *thresholds], neighbor_order(), max(top_ks))
-    weights = [f"if(rank <= {k}, similarity, 0)" for k in top_ks]
-    means = (f"{k}, sum({weight} * neighbor_rating) / sum({weight})" for k, weight in zip(top_ks, weights, strict=True))
+    candidates = neighbor_candidates(spread(pairs.select(*IDS)), cf.histories, graded, loosest.top_k, validation)
     changes = (
-        neighbors.groupBy(*IDS, *thresholds)
-        .agg(F.expr(f"map({', '.join(means)}) AS means"))
+        _neighbor_means_by_setting(candidates, min_similarity_pcts, top_ks)
         .join(pairs, IDS)
-        .selectExpr("*", "explode(means) AS (top_k, mean)")
+        .selectExpr("*", "inline(means)")
         .where("mean <> 0")
-        .groupBy(*setting)
+        .groupBy(*_SETTING)
         .agg(
             F.expr("sum(n) AS n_from_neighbors"),
             F.expr("sum(n * (mean - fallback) * (mean + fallback - 2 * rating)) AS change"),
         )
     )
-    n_pairs = at_each_threshold(cf.similarities).groupBy(*thresholds).agg(F.expr("count(*) AS n_pairs"))
-    fallback = pairs.selectExpr("struct(sum(n) AS n, sum(n * (pow(fallback - rating, 2) + variance)) AS error)").scalar()
+    n_pairs = (
+        graded.selectExpr("explode(supports) AS min_co_ratings", "percents")
+        .selectExpr("min_co_ratings", "explode(percents) AS min_similarity_pct")
+        .groupBy(*_SETTING[:2])
+        .agg(F.expr("count(*) AS n_pairs"))
+    )
+    fallback = pairs.selectExpr("struct(sum(n) AS n, sum(n * (pow(fallback - rating, 2) + variance)) AS error)")
     grid = product(min_co_ratings, min_similarity_pcts, top_ks)
     return (
-        small_frame(train.sparkSession, grid, "min_co_ratings int, min_similarity_pct int, top_k int")
-        .join(n_pairs, thresholds, "left")
-        .join(changes, setting, "left")
+        small_frame(train.sparkSession, grid, ", ".join(f"{name} int" for name in _SETTING))
+        .join(n_pairs, _SETTING[:2], "left")
+        .join(changes, _SETTING, "left")
         .fillna(0)
-        .withColumn("fallback", fallback)
-        .selectExpr(*setting, "n_pairs", "n_from_neighbors", "sqrt(abs(fallback.error + change) / fallback.n) AS rmse")
+        .withColumn("fallback", fallback.scalar())
+        .selectExpr(*_SETTING, "n_pairs", "n_from_neighbors", "sqrt(abs(fallback.error + change) / fallback.n) AS rmse")
+    )
+
+
+def _neighbor_means_by_setting(candidates: DataFrame, percents: Sequence[int], top_ks: Sequence[int]) -> DataFrame:
+    """Per pair and ``min_co_ratings``, the ``means`` at each value of the other two constants.
+
+    Those two only shorten the ranked list of neighbors, so they need no ranking of their own.
+    """
+
+    def mean(percent: int, k: int) -> str:
+        weight = f"if(rank <= {k} AND highest_percent >= {percent}, similarity, 0)"
+        value = f"try_divide(sum({weight} * neighbor_rating), sum({weight}))"
+        return f"struct({percent} AS min_similarity_pct, {k} AS top_k, {value} AS mean)"
+
+    by_support = candidates.selectExpr(
+        "* EXCEPT (supports, percents)", "array_max(percents) AS highest_percent", "explode(supports) AS min_co_ratings"
+    )
+    return (
+        nearest(by_support, max(top_ks), "min_co_ratings")
+        .groupBy(*IDS, "min_co_ratings")
+        .agg(F.expr(f"array({', '.join(mean(*setting) for setting in product(percents, top_ks))}) AS means"))
     )
 
 
 def cross_validate_filter(
     ratings: DataFrame, settings: FilterSettings = DEFAULT_FILTER, n_folds: int = N_FOLDS
 ) -> DataFrame:
-    """The error on each fold of a filter that knows only the other folds."""
+    """The error on each fold of a filter that knows only the other folds, all folds in one pass."""
     ratings = materialize(spread(ratings).withColumn("fold", fold(n_folds)))
     histories = split_histories(ratings, settings)
     similarities = materialize(similarities_without_each_fold(histories, n_folds, settings))
-
-    def predict(held_out: int) -> DataFrame:
-        cf = CollaborativeFilter(
-            histories.map(lambda rows: rows.where(f"fold <> {held_out}")),
-            similarities.where(f"fold = {held_out}").drop("fold"),
-            RatingMeans.of(ratings.where(f"fold <> {held_out}")),
-            settings,
-        )
-        return cf.predict(ratings.where(f"fold = {held_out}"))
-
+    pairs = ratings.select(*IDS, "fold").distinct()
+    candidates = neighbor_candidates(
+        pairs,
+        histories.map(lambda rows: rows.withColumnRenamed("fold", "neighbor_fold")),
+        similarities.withColumnRenamed("fold", "held_out"),
+        settings.top_k,
+        keys_from=ratings,
+    ).where("held_out = fold AND neighbor_fold <> fold")
+    rows = lookup(ratings, weighted_means(nearest(candidates, settings.top_k)), IDS)
     return (
-        reduce(DataFrame.union, map(predict, range(n_folds)))
+        with_prediction(_with_means_of_other_folds(rows, ratings, n_folds))
         .groupBy("fold")
         .agg(
             F.expr("count(*) AS n_ratings"),
@@ -128,3 +148,13 @@ def cross_validate_filter(
         .join(similarities.groupBy("fold").count(), "fold", "left")
         .selectExpr("fold", "n_ratings", "coalesce(count, 0) AS n_pairs", "n_from_neighbors", "rmse")
     )
+
+
+def _with_means_of_other_folds(rows: DataFrame, ratings: DataFrame, n_folds: int) -> DataFrame:
+    without_each = f"array({', '.join(f'avg(if(fold = {number}, NULL, rating))' for number in range(n_folds))})"
+    for kind in ("user", "business"):
+        means = ratings.groupBy(f"{kind}_id").agg(F.expr(f"{without_each} AS {kind}_means"))
+        rows = lookup(rows, means, f"{kind}_id", keys_from=ratings)
+    return rows.withColumn("global_means", ratings.selectExpr(without_each).scalar()).selectExpr(
+        "*", *(f"{kind}_means[fold] AS {kind}_mean" for kind in ("user", "business", "global"))
+    )

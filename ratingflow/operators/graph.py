@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators.ratings import IDS
 from ratingflow.operators.similarity import similarity_links
-from ratingflow.scaling.joins import SaltedJoin, lookup
+from ratingflow.scaling.joins import lookup
 from ratingflow.scaling.scratch import materialize
 
 RANK_PASSES_PER_CHECKPOINT = 5
@@ -22,12 +22,11 @@ def pagerank(similarities: DataFrame, n_passes: int = 20, damping: float = 0.85)
     links = similarity_links(materialize(similarities))
     nodes = links.groupBy("business_id").agg(F.expr("count(*) AS n_links"), F.expr("sum(similarity) AS weight"))
     n_nodes = max(1, nodes.count())
-    join = SaltedJoin(links, "neighbor_id")
     scores = nodes.withColumn("score", F.lit(1 / n_nodes))
     for done in range(1, n_passes + 1):
         shares = scores.selectExpr("business_id AS neighbor_id", "score / weight AS share").hint("shuffle_hash")
         scores = (
-            join(links, shares, "inner")
+            lookup(links, shares, "neighbor_id", "inner")
             .groupBy("business_id")
             .agg(
                 F.expr("count(*) AS n_links"),
@@ -78,19 +77,17 @@ def dense_core(ratings: DataFrame, min_user_links: int = 5, min_business_links:
     """
     minimums = {"user_id": min_user_links, "business_id": min_business_links}
     links = all_links = materialize(ratings.select(*IDS).distinct())
-    joins = {key: SaltedJoin(all_links, key) for key in IDS}
 
     def linked_to_survivors(candidates: DataFrame, remaining: DataFrame, key: str) -> DataFrame:
         survivors = remaining.groupBy(key).count().where(F.col("count") >= minimums[key]).select(key)
-        return joins[key](candidates, survivors.hint("shuffle_hash"), "left_semi")
+        return lookup(candidates, survivors.hint("shuffle_hash"), key, "left_semi", keys_from=all_links)
 
     while True:
         remaining = links
         for key in IDS * PEELS_PER_CHECKPOINT:
             remaining = linked_to_survivors(links, remaining, key)
         remaining = materialize(remaining)
-        links = linked_to_survivors(remaining, remaining, "user_id")
-        links = materialize(links)
+        links = materialize(linked_to_survivors(remaining, remaining, "user_id"))
         if links.groupBy("business_id").count().where(F.col("count") < min_business_links).isEmpty():
             return _degrees(all_links, "n_links").join(_degrees(links, "n_core_links"), ["kind", "entity_id"])
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.operators.ratings import IDS
+from ratingflow.scaling.joins import with_stored
 from ratingflow.scaling.ranking import running_by_key
 
 _HISTORY = """flatten(transform(
@@ -54,13 +55,11 @@ def stored_ratings(ratings: DataFrame) -> DataFrame:
 
 def newer_ratings(current: DataFrame, events: DataFrame) -> DataFrame:
     """The rows of ``current`` that the events insert or replace. A late, older event changes nothing."""
-    known = current.selectExpr(*IDS, "struct(rated_at, event_id, rating) AS known", "outcome")
+    outcome = "if(stored.outcome IN ('kept', 'replaced'), 'replaced', 'inserted') AS outcome"
     return (
-        events.groupBy(*IDS)
-        .agg(latest_event().alias("latest"))
-        .join(known, IDS, "left")
-        .where("known IS NULL OR latest > known")
-        .selectExpr(*IDS, "latest.*", "if(outcome IN ('kept', 'replaced'), 'replaced', 'inserted') AS outcome")
+        with_stored(events.groupBy(*IDS).agg(latest_event().alias("latest")), current, IDS)
+        .where("stored IS NULL OR latest > struct(stored.rated_at, stored.event_id, stored.rating)")
+        .selectExpr(*IDS, "latest.*", outcome)
     )
 
 

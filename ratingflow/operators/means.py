@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.scaling.joins import SaltedJoin, lookup
+from ratingflow.scaling.joins import lookup
 from ratingflow.scaling.scratch import materialize
 
 BUSINESS_DAMPING = 10
@@ -32,7 +32,8 @@ class RatingMeans:
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "RatingMeans":
-        return cls(mean_ratings(ratings, "user_id"), mean_ratings(ratings, "business_id"))
+        """The businesses' means are stored, since they also give the overall mean."""
+        return cls(mean_ratings(ratings, "user_id"), materialize(mean_ratings(ratings, "business_id")))
 
     def overall(self) -> Column:
         """The mean of all ratings, as a subquery; null if there are none."""
@@ -65,13 +66,12 @@ def fit_offsets(ratings: DataFrame, n_passes: int = 10) -> Offsets:
     if n_passes < 1:
         raise ValueError("n_passes must be at least 1")
     mean = ratings.agg(F.avg("rating")).first()[0]
-    joins = {key: SaltedJoin(ratings, key) for key in ("user_id", "business_id")}
 
     def refit(key: str, damping: int, other_key: str, others: DataFrame | None) -> DataFrame:
         if others is None:
             rows = ratings.withColumn("bias", F.lit(0.0))
         else:
-            rows = joins[other_key](ratings, others.select(other_key, "bias").hint("shuffle_hash"), "inner")
+            rows = lookup(ratings, others.select(other_key, "bias").hint("shuffle_hash"), other_key, "inner")
         bias = f"sum(rating - {mean or 0.0!r}D - bias) / (count(*) + {damping})"
         return rows.groupBy(key).agg(F.expr("count(*) AS n_ratings"), F.expr(f"{bias} AS bias"))
 

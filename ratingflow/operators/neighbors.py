@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.statistics import settled
@@ -19,7 +19,11 @@ from ratingflow.scaling.joins import lookup, shared_partners
 from ratingflow.scaling.pairs import Groups
 from ratingflow.scaling.ranking import top_k
 from ratingflow.scaling.scratch import materialize
+from ratingflow.scaling.threads import concurrently
 
+MASK_WORDS = 8
+
+_SLOT = f"pmod(hash(neighbor_id), {64 * MASK_WORDS}) AS slot"
 _SOURCE = """CASE WHEN neighbor_mean <> 0 THEN 'neighbors'
                   WHEN user_mean IS NOT NULL AND business_mean IS NOT NULL THEN 'user_item_mean'
                   WHEN user_mean IS NOT NULL THEN 'user_mean'
@@ -27,11 +31,6 @@ _SOURCE = """CASE WHEN neighbor_mean <> 0 THEN 'neighbors'
                   ELSE 'global_mean' END"""
 
 
-def neighbor_order() -> list[Column]:
-    """Most similar first; ties go to the higher rating, then to the smaller id."""
-    return [settled("similarity").desc(), F.desc("neighbor_rating"), F.asc("neighbor_id")]
-
-
 @dataclass(frozen=True)
 class CollaborativeFilter:
     """The training ratings, the similarities between their businesses, and their means."""
@@ -43,49 +42,70 @@ class CollaborativeFilter:
 
     @classmethod
     def fit(cls, ratings: DataFrame, settings: FilterSettings = DEFAULT_FILTER) -> "CollaborativeFilter":
-        histories = split_histories(ratings, settings)
-        return cls(histories, materialize(history_similarities(histories, settings)), RatingMeans.of(ratings), settings)
+        def pair_up() -> tuple[Groups, DataFrame]:
+            histories = split_histories(ratings, settings)
+            return histories, materialize(history_similarities(histories, settings))
+
+        paired, means = concurrently(ratings.sparkSession, pair_up, lambda: RatingMeans.of(ratings))
+        return cls(*paired, means, settings)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``cf_pred`` and ``cf_source`` to rows of ids. A repeated pair is worked out once."""
-        estimates = self.estimate(rows.select(*IDS).distinct())
-        return self.with_fallback(lookup(rows, estimates, IDS), rows).select(*rows.columns, "cf_pred", "cf_source")
-
-    def candidates(self, pairs: DataFrame) -> DataFrame:
-        """For distinct pairs of ids, each rating by the user of a business similar to the pair's.
-
-        An ordinary history is short enough to try whole for each pair. For a long one, the pair
-        goes through the business's links instead, if these are fewer.
-        """
-        links = similarity_links(self.similarities)
-        histories = self.histories.map(
-            lambda ratings: ratings.selectExpr("user_id", "business_id AS neighbor_id", "rating AS neighbor_rating")
-        )
-        found = lookup(pairs, histories.ordinary, "user_id", "inner").join(links, ["business_id", "neighbor_id"])
-        if histories.hubs is None:
-            return found
-        counted = histories.hubs.groupBy(*histories.hubs.columns).agg(F.count("*").alias("copies"))
-        usable_copies = F.expr(f"explode(sequence(1, least(copies, {self.settings.top_k})))")
-        of_hubs = shared_partners(pairs, counted, links, *IDS, "neighbor_id").withColumn("copies", usable_copies)
-        return found.unionByName(of_hubs.drop("copies"))
-
-    def neighbors(self, pairs: DataFrame) -> DataFrame:
-        """The candidates that each pair's prediction rests on, with their ``rank``."""
-        return top_k(self.candidates(pairs), IDS, neighbor_order(), self.settings.top_k)
-
-    def estimate(self, pairs: DataFrame) -> DataFrame:
-        """For the pairs that have neighbors, their weighted ``neighbor_mean`` and total weight, ``support``."""
-        return (
-            self.neighbors(pairs)
-            .groupBy(*IDS)
-            .agg(
-                F.expr("sum(similarity * neighbor_rating) / sum(similarity) AS neighbor_mean"),
-                F.expr("sum(similarity) AS support"),
-            )
-        )
-
-    def with_fallback(self, estimates: DataFrame, keys_from: DataFrame) -> DataFrame:
-        """Add ``cf_pred`` and ``cf_source``: the neighbors' mean unless null or 0, else training means."""
-        return self.means.attach(estimates, keys_from).withColumns(
-            {"cf_pred": F.coalesce(F.expr("nullif(neighbor_mean, 0D)"), mean_of_means()), "cf_source": F.expr(_SOURCE)}
-        )
+        estimates = weighted_means(self.neighbors(rows.select(*IDS).distinct(), keys_from=rows))
+        joined = self.means.attach(lookup(rows, estimates, IDS), keys_from=rows)
+        return with_prediction(joined).select(*rows.columns, "cf_pred", "cf_source")
+
+    def neighbors(self, pairs: DataFrame, keys_from: DataFrame) -> DataFrame:
+        """The earlier ratings that the prediction of each distinct pair rests on, with their ``rank``."""
+        k = self.settings.top_k
+        return nearest(neighbor_candidates(pairs, self.histories, self.similarities, k, keys_from), k)
+
+
+def neighbor_candidates(
+    pairs: DataFrame, histories: Groups, similarities: DataFrame, k: int, keys_from: DataFrame
+) -> DataFrame:
+    """For distinct pairs of ids, each rating by the user of a business linked to the pair's.
+
+    An ordinary history is short enough to try whole for each pair. Most of it isn't linked, and a
+    bit mask of the business's neighbors, a small Bloom filter, drops that part before it is
+    shuffled. With a very long history, a pair goes through the business's links if these are fewer,
+    and of equal ratings only the ``k`` that can be among the nearest are listed.
+    """
+    links = similarity_links(similarities)
+    rated = histories.map(
+        lambda ratings: ratings.withColumnsRenamed({"business_id": "neighbor_id", "rating": "neighbor_rating"})
+    )
+    words = ", ".join(f"bit_or(if(slot div 64 = {word}, shiftleft(1L, slot % 64), 0L))" for word in range(MASK_WORDS))
+    masks = links.selectExpr("business_id", _SLOT).groupBy("business_id").agg(F.expr(f"array({words}) AS mask"))
+    masked = lookup(pairs, masks, "business_id", "inner", keys_from)
+    found = (
+        lookup(masked, rated.ordinary.selectExpr("*", _SLOT), "user_id", "inner", keys_from)
+        .where("getbit(mask[shiftright(slot, 6)], slot % 64) = 1")
+        .drop("mask", "slot")
+        .join(links, ["business_id", "neighbor_id"])
+    )
+    if rated.hubs is None:
+        return found
+    counted = materialize(rated.hubs.groupBy(*rated.hubs.columns).agg(F.count("*").alias("copies")))
+    of_hubs = shared_partners(pairs, counted, links, *IDS, "neighbor_id", keys_from)
+    return found.unionByName(of_hubs.withColumn("copies", F.expr(f"explode(sequence(1, least(copies, {k})))")).drop("copies"))
+
+
+def nearest(candidates: DataFrame, k: int, *variant: str) -> DataFrame:
+    """Each pair's ``k`` most similar candidates; ties go to the higher rating, then the smaller id."""
+    return top_k(candidates, [*IDS, *variant], [settled("similarity").desc(), F.desc("neighbor_rating"), "neighbor_id"], k)
+
+
+def weighted_means(neighbors: DataFrame) -> DataFrame:
+    """Each pair's ``neighbor_mean``, weighted by similarity, and the total weight, ``support``."""
+    return neighbors.groupBy(*IDS).agg(
+        F.expr("sum(similarity * neighbor_rating) / sum(similarity) AS neighbor_mean"),
+        F.expr("sum(similarity) AS support"),
+    )
+
+
+def with_prediction(rows: DataFrame) -> DataFrame:
+    """Add ``cf_pred`` and ``cf_source``: the ``neighbor_mean`` unless null or 0, else the training means."""
+    return rows.withColumns(
+        {"cf_pred": F.coalesce(F.expr("nullif(neighbor_mean, 0D)"), mean_of_means()), "cf_source": F.expr(_SOURCE)}
+    )

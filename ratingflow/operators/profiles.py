@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ratingflow.functions.profiles import category_names
-from ratingflow.scaling.joins import lookup
+from ratingflow.scaling.joins import lookup, with_stored
 from ratingflow.sources.text_lines import ParsedLines
 
 
@@ -37,9 +37,9 @@ def category_sets(businesses: DataFrame) -> DataFrame:
 def merge_outcomes(current: DataFrame, incoming: DataFrame, key: str, compared: Sequence[Column | str]) -> DataFrame:
     """The incoming profiles with their ``outcome``: inserted, updated or unchanged in ``compared``."""
     values = F.struct(*compared)
-    known = current.select(key, values.alias("known"))
-    outcome = F.when(F.isnull("known"), "inserted").when(values == F.col("known"), "unchanged").otherwise("updated")
-    return incoming.join(known, key, "left").withColumn("outcome", outcome).drop("known")
+    outcome = F.when(F.isnull("stored"), "inserted").when(values == F.col("stored.values"), "unchanged")
+    joined = with_stored(incoming, current.select(key, values.alias("values")), [key])
+    return joined.withColumn("outcome", outcome.otherwise("updated")).drop("stored")
 
 
 def line_problems(parsed: ParsedLines, key: str, further_checks: Mapping[str, Column]) -> DataFrame:

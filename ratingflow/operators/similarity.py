@@ -14,6 +14,7 @@ from ratingflow.functions.statistics import pearson, settled
 from ratingflow.scaling.pairs import HUB_ROWS, PAIR, Groups, Pairing, split_hubs
 from ratingflow.scaling.ranking import running_total, top_k
 from ratingflow.scaling.scratch import materialize
+from ratingflow.scaling.sizing import shuffle_partitions
 
 PEARSON_TERMS = {
     "n_co": "a.n * b.n",
@@ -62,7 +63,7 @@ def rating_cells(ratings: DataFrame, *labels: str) -> DataFrame:
 
 def co_rating_pairing(histories: Groups, min_co_ratings: int, *labels: str) -> Pairing:
     """Ordinary histories are short, so one shuffle by user serves both their cells and their pairs."""
-    by_user = Groups(histories.ordinary.repartition("user_id"), histories.hubs)
+    by_user = Groups(histories.ordinary.repartition(shuffle_partitions(histories.ordinary), "user_id"), histories.hubs)
     return Pairing(by_user.map(lambda ratings: rating_cells(ratings, *labels)), min_co_ratings)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.operators.similarity import DEFAULT_FILTER, PEARSON_TERMS, FilterSettings, correlate, rating_cells
-from ratingflow.scaling.joins import lookup
+from ratingflow.scaling.joins import added_to_stored, lookup
 from ratingflow.scaling.pairs import PAIR, Pairing, in_node_order, split_hubs, sum_terms
 from ratingflow.scaling.scratch import materialize
 from ratingflow.scaling.threads import concurrently
@@ -48,9 +48,7 @@ def add_to_similarities(commit: Commit, ratings: DataFrame) -> None:
     cells = materialize(pairing.cells()) if pairing.has_hubs else pairing.cells()
 
     def write_pairs() -> None:
-        stored = commit.read("pair_sums").selectExpr(*PAIR, f"struct({', '.join(PEARSON_TERMS)}) AS stored")
-        totals = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in PEARSON_TERMS)
-        sums = commit.upsert("pair_sums", _sum_changes(cells).join(stored, PAIR, "left").selectExpr(*PAIR, *totals), PAIR)
+        sums = commit.upsert("pair_sums", added_to_stored(_sum_changes(cells), commit.read("pair_sums"), PAIR), PAIR)
         if pairing.has_hubs:
             sums = sums.unionByName(_pairs_of_newly_rated_by_hubs(commit.read("pair_sums"), cells)).distinct()
         affected = correlate(pairing.complete(sums, PEARSON_TERMS))
@@ -103,7 +101,7 @@ def _sum_changes(cells: DataFrame) -> DataFrame:
     )
     changed = walked.where("y.has_changed").withColumnRenamed("y", "x")
     pairs = lookup(walked, changed, "via", "inner").where("NOT y.has_changed OR x.node < y.node")
-    return sum_terms(in_node_order(pairs), _TERM_CHANGES)
+    return sum_terms(_TERM_CHANGES, in_node_order(pairs))
 
 
 def _pairs_of_newly_rated_by_hubs(sums: DataFrame, cells: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def cf_predict_ratings(
 def prediction_neighbors(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_FILTER) -> DataFrame:
     """Explain each collaborative prediction by the earlier ratings that it rests on, and their weights."""
     data = DataFolder(spark, data_dir)
-    neighbors = CollaborativeFilter.fit(data.train(), settings).neighbors(data.validation().select(*IDS).distinct())
+    pairs = data.validation().select(*IDS).distinct()
+    neighbors = CollaborativeFilter.fit(data.train(), settings).neighbors(pairs, keys_from=data.validation())
     weight = F.col("similarity") / F.sum("similarity").over(Window.partitionBy(*IDS))
     return neighbors.select(*IDS, "rank", "neighbor_id", "neighbor_rating", "similarity", weight.alias("weight"))
 

@@ -1,25 +1,30 @@
 """DuckDB SQL for the results of ``collaborative``."""
 
-from itertools import product
-
 from ratingflow.plans.features_sql import with_features
 from ratingflow.plans.loading_sql import EVENTS, TRAIN, VALIDATION
-from ratingflow.plans.similarities_sql import BUSINESS_SIMILARITIES, OPINIONS, USER_SIMILARITIES, all_pairs, kept_pairs, links
+from ratingflow.plans.similarities_sql import BUSINESS_SIMILARITIES, OPINIONS, USER_SIMILARITIES, kept_pairs, links
 
 FOLD = "(('0x' || md5(user_id || ',' || business_id)[:8])::BIGINT % 5)::INTEGER"
 _MEAN_OF_MEANS = "coalesce((user_mean + business_mean) / 2, user_mean, business_mean, global_mean)"
+_SETTING = "min_co_ratings, min_similarity_pct, top_k"
+_PASSES_THRESHOLDS = "n_co >= min_co_ratings AND round(similarity, 9) > min_similarity_pct / 100"
+
+
+def _with_history(rows: str, train: str) -> str:
+    return f"""
+        SELECT p.*, t.business_id AS neighbor_id, t.rating AS neighbor_rating
+        FROM (SELECT DISTINCT user_id, business_id FROM ({rows})) p JOIN ({train}) t USING (user_id)"""
 
 
 def neighbors(rows: str, train: str = TRAIN, pairs: str = BUSINESS_SIMILARITIES, top_k: int = 10) -> str:
     """The training ratings that the prediction of each distinct pair of ids rests on."""
     return f"""
-        SELECT p.user_id, p.business_id,
-               row_number() OVER (PARTITION BY p.user_id, p.business_id
-                                  ORDER BY round(similarity, 9) DESC, t.rating DESC, neighbor_id)::INTEGER AS rank,
-               neighbor_id, t.rating AS neighbor_rating, similarity
-        FROM (SELECT DISTINCT user_id, business_id FROM ({rows})) p JOIN ({train}) t USING (user_id)
-        JOIN ({links(pairs)}) l ON l.business_id = p.business_id AND l.neighbor_id = t.business_id
-        QUALIFY rank <= {top_k}"""
+        WITH tried AS MATERIALIZED ({_with_history(rows, train)})
+        SELECT user_id, business_id,
+               row_number() OVER (PARTITION BY user_id, business_id
+                                  ORDER BY round(similarity, 9) DESC, neighbor_rating DESC, neighbor_id)::INTEGER AS rank,
+               neighbor_id, neighbor_rating, similarity
+        FROM tried JOIN ({links(pairs)}) USING (business_id, neighbor_id) QUALIFY rank <= {top_k}"""
 
 
 def with_means(rows: str, train: str = TRAIN) -> str:
@@ -72,20 +77,24 @@ CF_ERROR_BY_SOURCE = f"""
            avg(abs(cf_pred - rating)) AS mae
     FROM (SELECT *, unnest([cf_source, 'all']) AS source FROM predicted) GROUP BY source"""
 
-
-def _sweep_row(min_co_ratings: int, min_similarity_pct: int, top_k: int) -> str:
-    pairs = f"FROM scored WHERE n_co >= {min_co_ratings} AND round(similarity, 9) > {min_similarity_pct / 100}"
-    return f"""
-        SELECT {min_co_ratings} AS min_co_ratings, {min_similarity_pct} AS min_similarity_pct, {top_k} AS top_k,
-               (SELECT count(*) {pairs}) AS n_pairs, count(*) FILTER (cf_source = 'neighbors') AS n_from_neighbors,
-               {_rmse("cf_pred")} AS rmse
-        FROM ({predictions("FROM validation", "FROM train", pairs, top_k)})"""
-
-
 CF_PARAMETER_SWEEP = f"""
-    WITH train AS MATERIALIZED ({TRAIN}), validation AS MATERIALIZED ({VALIDATION}),
-    scored AS MATERIALIZED ({all_pairs("FROM train")})
-    {" UNION ALL ".join(_sweep_row(*setting) for setting in product((10, 20, 40, 80), (10, 30), (5, 10, 20)))}"""
+    WITH grid AS (
+        FROM (VALUES (10), (20), (40), (80)) a(min_co_ratings), (VALUES (10), (30)) b(min_similarity_pct),
+             (VALUES (5), (10), (20)) c(top_k)),
+    loose AS MATERIALIZED ({kept_pairs(TRAIN, min_co_ratings=10)}),
+    tried AS MATERIALIZED ({_with_history(VALIDATION, TRAIN)}),
+    candidates AS MATERIALIZED (FROM tried JOIN ({links("FROM loose")}) USING (business_id, neighbor_id)),
+    nearest AS (
+        FROM candidates JOIN grid ON {_PASSES_THRESHOLDS}
+        QUALIFY row_number() OVER (PARTITION BY {_SETTING}, user_id, business_id
+                                   ORDER BY round(similarity, 9) DESC, neighbor_rating DESC) <= top_k),
+    estimates AS (
+        SELECT {_SETTING}, user_id, business_id, nullif(sum(similarity * neighbor_rating) / sum(similarity), 0) AS estimate
+        FROM nearest GROUP BY ALL)
+    SELECT {_SETTING}, (SELECT count(*) FROM loose WHERE {_PASSES_THRESHOLDS}) AS n_pairs,
+           count(estimate) AS n_from_neighbors, {_rmse(f"coalesce(estimate, {_MEAN_OF_MEANS})")} AS rmse
+    FROM grid LEFT JOIN ({with_means(VALIDATION)}) ON true LEFT JOIN estimates USING ({_SETTING}, user_id, business_id)
+    GROUP BY {_SETTING}"""
 
 
 def _fold_row(fold: int) -> str:

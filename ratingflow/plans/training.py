@@ -152,7 +152,7 @@ def load_or_fit(
     """The model serving at ``model_path``. Only if none is given, a default one is fitted, and saved."""
     if model_path is not None:
         return read_model(OutputFolder(data.spark, model_path))
-    model = RatingModel.fit(features.labeled(spread(data.train())))
+    model = RatingModel.fit(*stored_feature_tables(features, data.train()))
     if save_to is not None:
         with save_to.commit() as commit:
             add_model(commit, model, settings=asdict(DEFAULT_TREES))

@@ -5,7 +5,7 @@ not so for the usual case here: ratings joined to an aggregate by the same key.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,47 +15,7 @@ from ratingflow.scaling.sizing import is_small, shuffle_partitions
 
 MAX_SALTED_KEYS = 1000
 
-
-class SaltedJoin:
-    """Joins on the columns ``on``, salting the keys that are hot in ``keys_from``.
-
-    The hot keys are looked for at most once, so one instance serves all passes of an iteration.
-    """
-
-    def __init__(self, keys_from: DataFrame, on: str | Sequence[str]):
-        self._keys_from = keys_from
-        self._on = [on] if isinstance(on, str) else list(on)
-
-    @cached_property
-    def _hot_hashes(self) -> list[int]:
-        """Hashes of the keys that would each fill more than half of an average partition."""
-        largest = (
-            self._keys_from.select(F.xxhash64(*self._on).alias("key"))
-            .rollup("key")
-            .agg(F.count("*").alias("n_rows"))
-            .orderBy(F.desc("n_rows"), "key")
-            .take(MAX_SALTED_KEYS + 1)
-        )
-        if not largest:
-            return []
-        total, *keys = largest
-        fair_share = total.n_rows / shuffle_partitions(self._keys_from)
-        return [row.key for row in keys if row.n_rows > max(1, fair_share / 2)]
-
-    def __call__(self, facts: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
-        if is_small(dimension) or not self._hot_hashes:
-            return facts.join(dimension, self._on, how)
-        n_salts = shuffle_partitions(facts)
-        is_hot = F.xxhash64(*self._on).isin(self._hot_hashes)
-        # The partition number parts exact copies and, unlike a random salt, is the same on a retry.
-        texts = [name for name, kind in facts.dtypes if kind == "string"]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *texts), F.lit(n_salts))
-        all_salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-        return (
-            facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-            .join(dimension.withColumn("_salt", F.explode(all_salts)), [*self._on, "_salt"], how)
-            .drop("_salt")
-        )
+_counted: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
 
 def lookup(
@@ -67,14 +27,70 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which any key may hold most of ``facts``.
 
-    A small dimension is left to Spark, which broadcasts by size. Otherwise the hot keys are
-    counted first; ``keys_from`` names a cheaper frame with the same keys to count them in.
+    A small dimension is left to Spark, which broadcasts by size. Otherwise the facts of hot keys
+    are salted and those keys' dimension rows repeated for each salt. ``keys_from`` names a cheaper
+    frame than ``facts`` in which the same keys are hot.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = [] if is_small(dimension) else hot_key_hashes(facts if keys_from is None else keys_from, keys)
+    if not hot:
+        return facts.join(dimension, keys, how)
+    n_salts = shuffle_partitions(facts)
+    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hot)})")
+    # The partition number parts exact copies and, unlike a random salt, is the same on a retry.
+    texts = [name for name, kind in facts.dtypes if kind == "string"]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *texts), F.lit(n_salts))
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+    return (
+        facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+        .join(dimension.withColumn("_salt", F.explode(all_salts)), [*keys, "_salt"], how)
+        .drop("_salt")
+    )
+
+
+def hot_key_hashes(frame: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that would each fill more than half of an average partition.
+
+    The answer is remembered for as long as the frame lives, so iterations count only once.
+    """
+    known = _counted.setdefault(frame, {})
+    if tuple(keys) not in known:
+        total_then_largest = (
+            frame.select(F.xxhash64(*keys).alias("key"))
+            .rollup("key")
+            .agg(F.count("*").alias("n_rows"))
+            .orderBy(F.desc("n_rows"), "key")
+            .take(1 + MAX_SALTED_KEYS)
+        )
+        fair_share = sum(row.n_rows for row in total_then_largest[:1]) / shuffle_partitions(frame)
+        known[tuple(keys)] = [row.key for row in total_then_largest[1:] if row.n_rows > max(1, fair_share / 2)]
+    return known[tuple(keys)]
+
+
+def with_stored(changes: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``stored``, the table's other columns for each distinct key of ``changes``, or null.
+
+    The table is cut to the changed keys first. A few changes then cost a scan of it, but no shuffle.
     """
-    return SaltedJoin(facts if keys_from is None else keys_from, on)(facts, dimension, how)
+    changes, key = materialize(changes), list(key)
+    touched = table.join(changes.select(*key), key, "left_semi")
+    return changes.join(touched.select(*key, F.struct(*touched.drop(*key).columns).alias("stored")), key, "left")
+
+
+def added_to_stored(increments: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new totals of the keys in ``increments``: each other column plus its value in the table."""
+    totals = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in increments.columns if name not in key)
+    return with_stored(increments, table, key).selectExpr(*key, *totals)
 
 
 def shared_partners(
-    pairs: DataFrame, left: DataFrame, right: DataFrame, left_key: str, right_key: str, partner: str
+    pairs: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    partner: str,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """For each distinct pair of keys, the rows of ``left`` and ``right`` that name the same partner.
 
@@ -83,7 +99,8 @@ def shared_partners(
     """
     sized = pairs
     for side, key, size in ((left, left_key, "_n_left"), (right, right_key, "_n_right")):
-        sized = lookup(sized, side.groupBy(key).agg(F.count("*").alias(size)), key, "inner", keys_from=pairs)
+        sizes = side.groupBy(key).agg(F.count("*").alias(size))
+        sized = lookup(sized, sizes, key, "inner", pairs if keys_from is None else keys_from)
     sized = materialize(sized)
     from_left = lookup(left, sized.where("_n_left <= _n_right"), left_key, "inner").join(right, [right_key, partner])
     from_right = lookup(right, sized.where("_n_left > _n_right"), right_key, "inner").join(left, [left_key, partner])

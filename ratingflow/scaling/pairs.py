@@ -15,11 +15,12 @@ filtering (Bayardo, Ma and Srikant 2007) with weights.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.scaling.joins import SaltedJoin, lookup, shared_partners
+from ratingflow.scaling.joins import lookup, shared_partners
 from ratingflow.scaling.ranking import top_k
 from ratingflow.scaling.scratch import materialize
 from ratingflow.scaling.sizing import shuffle_partitions
@@ -47,8 +48,7 @@ def split_hubs(rows: DataFrame, key: str, hub_rows: int = HUB_ROWS) -> Groups:
     hubs = materialize(rows.groupBy(key).count().where(F.col("count") > hub_rows).select(key))
     if hubs.isEmpty():
         return Groups(rows, None)
-    join = SaltedJoin(rows, key)
-    return Groups(join(rows, hubs, "left_anti"), materialize(join(rows, hubs, "left_semi")))
+    return Groups(lookup(rows, hubs, key, "left_anti"), materialize(lookup(rows, hubs, key, "left_semi")))
 
 
 def tiled_pairs(cells: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -69,11 +69,11 @@ def in_node_order(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("if(x.node < y.node, x, y) AS a", "if(x.node < y.node, y, x) AS b")
 
 
-def sum_terms(pairs: DataFrame, terms: Terms) -> DataFrame:
+def sum_terms(terms: Terms, *pairs: DataFrame) -> DataFrame:
     """Sum the terms over rows of cells ``a`` and ``b``, by pair of nodes."""
-    return pairs.groupBy(F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b")).agg(
-        *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
-    )
+    columns = ["a.node AS node_a", "b.node AS node_b", *(f"{term} AS {name}" for name, term in terms.items())]
+    summands = reduce(DataFrame.union, (rows.selectExpr(*columns) for rows in pairs))
+    return summands.groupBy(*PAIR).agg(*(F.expr(f"sum({name}) AS {name}") for name in terms))
 
 
 class Pairing:
@@ -105,10 +105,8 @@ class Pairing:
 
     def walked_sums(self, terms: Terms) -> DataFrame:
         """The sums without the deferred cells, for pairs of any support."""
-        pairs = self._ordinary_pairs()
-        if self._hubs is not None:
-            pairs = pairs.unionByName(tiled_pairs(self._hubs.walked()))
-        return sum_terms(pairs, terms)
+        of_hubs = [] if self._hubs is None else [tiled_pairs(self._hubs.walked())]
+        return sum_terms(terms, self._ordinary_pairs(), *of_hubs)
 
     def complete(self, walked_sums: DataFrame, terms: Terms) -> DataFrame:
         """Add the deferred cells to walked sums and keep the pairs with enough support."""
@@ -128,13 +126,13 @@ class Pairing:
             return self.sums(terms).drop("n_deferred")
         blocks = self._hubs.walked().withColumn("via", F.expr(f"xxhash64(via, pmod(xxhash64(via, node), {thinning}))"))
         estimates = (
-            sum_terms(self._ordinary_pairs(), terms)
-            .join(sum_terms(tiled_pairs(blocks), {"n_sampled": terms["n_co"]}), PAIR, "full")
+            sum_terms(terms, self._ordinary_pairs())
+            .join(sum_terms({"n_sampled": terms["n_co"]}, tiled_pairs(blocks)), PAIR, "full")
             .fillna(0)
         )
         likely = materialize(self._within_reach(estimates, f"n_co + {thinning} * n_sampled").select(*PAIR, *terms))
         sides = [self._hubs.packed.toDF("via", f"node_{side}", side) for side in "ab"]
-        hub_sums = sum_terms(shared_partners(likely.select(*PAIR), *sides, *PAIR, "via"), terms)
+        hub_sums = sum_terms(terms, shared_partners(likely.select(*PAIR), *sides, *PAIR, "via"))
         return (
             likely.unionByName(hub_sums)
             .groupBy(*PAIR)
@@ -167,7 +165,8 @@ class Pairing:
 
     def _ordinary_pairs(self) -> DataFrame:
         return (
-            self._ordinary.groupBy("via")
+            self._ordinary.repartition(shuffle_partitions(self._ordinary), "via")
+            .groupBy("via")
             .agg(F.expr(f"sort_array(collect_list({_cell(self._ordinary)})) AS cells"))
             .selectExpr("cells", "posexplode(cells) AS (position, a)")
             .selectExpr("a", "explode(slice(cells, position + 2, size(cells))) AS b")

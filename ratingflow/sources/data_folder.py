@@ -30,6 +30,7 @@ class DataFolder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._tables: dict[str, DataFrame] = {}
+        self._usable: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """One of ``schemas.TABLES``, uncleaned."""
@@ -43,11 +44,11 @@ class DataFolder:
 
     def train(self) -> DataFrame:
         """The usable training ratings: ``user_id``, ``business_id`` and ``rating``."""
-        return usable_ratings(self.table("ratings_train"))
+        return self._usable_rows("ratings_train")
 
     def validation(self) -> DataFrame:
         """The usable validation ratings."""
-        return usable_ratings(self.table("ratings_val"))
+        return self._usable_rows("ratings_val")
 
     def rating_rows(self) -> DataFrame:
         """All rows of both rating inputs, with their ``dataset``: 'train' or 'val'."""
@@ -70,7 +71,7 @@ class DataFolder:
 
     def events(self) -> DataFrame:
         """The usable events of the rating feed so far, each once."""
-        return usable_ratings(self.table("rating_events")).distinct()
+        return self._usable_rows("rating_events").distinct()
 
     def feed(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """``rating_events`` or ``score_requests`` as a stream of the files that arrive."""
@@ -87,6 +88,12 @@ class DataFolder:
         stamps = [Location(self.spark, f"{self.path}/{pattern}").stamps() for pattern in patterns]
         return hashlib.sha256(repr(stamps).encode()).hexdigest()
 
+    def _usable_rows(self, name: str) -> DataFrame:
+        """Always the same frame, so that its hot keys are counted only once."""
+        if name not in self._usable:
+            self._usable[name] = usable_ratings(self.table(name))
+        return self._usable[name]
+
     def _from_text(self, name: str) -> DataFrame:
         if name in ("ratings_train", "ratings_val"):
             lines = classify_lines(self.table("rating_lines"), STORED_VALIDATION_FILES)

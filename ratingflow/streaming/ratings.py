@@ -9,7 +9,7 @@ from ratingflow.operators.means import mean_ratings
 from ratingflow.operators.ratings import IDS, unusable_rows, usable_ratings
 from ratingflow.operators.similarity import DEFAULT_FILTER, FilterSettings
 from ratingflow.operators.similarity_state import add_to_similarities, start_similarities
-from ratingflow.scaling.joins import lookup
+from ratingflow.scaling.joins import added_to_stored, lookup, with_stored
 from ratingflow.scaling.threads import concurrently
 from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import DELETED, Commit, OutputFolder
@@ -55,7 +55,8 @@ def stream_business_means(
             first.replace("business_means", totals(data.train(), are_new=False).withColumn("mean_rating", mean))
 
     def update(commit: Commit, events: DataFrame) -> None:
-        changed = added_to_stored(commit, "business_means", totals(usable_ratings(events), are_new=True), ["business_id"])
+        increments = totals(usable_ratings(events), are_new=True)
+        changed = added_to_stored(increments, commit.read("business_means"), ["business_id"])
         commit.upsert("business_means", changed.withColumn("mean_rating", mean), ["business_id"])
 
     run_flows(pace, Flow(first_arrivals(data, "rating_events", pace), folder, "business_means", update))
@@ -74,9 +75,8 @@ def stream_user_histories(
     def update(commit: Commit, events: DataFrame) -> None:
         pairs = usable_ratings(events).groupBy(*IDS).agg(F.expr("count(*) AS n_events"), latest_event().alias("latest"))
         commit.create("live_ratings", pairs.schema)
-        known = commit.read("live_ratings").toDF(*IDS, "n_known", "known")
-        changed = pairs.join(known, IDS, "left").selectExpr(
-            *IDS, "n_events + coalesce(n_known, 0) AS n_events", "greatest(latest, known) AS latest"
+        changed = with_stored(pairs, commit.read("live_ratings"), IDS).selectExpr(
+            *IDS, "n_events + coalesce(stored.n_events, 0) AS n_events", "greatest(latest, stored.latest) AS latest"
         )
         users = commit.upsert("live_ratings", changed, IDS).select("user_id").distinct()
         histories = (
@@ -121,7 +121,8 @@ def stream_rating_shift_alerts(
             .agg(F.expr("count(*) AS n_events"), F.expr("sum(rating) AS total"))
             .selectExpr("business_id", "window.start AS window_start", "n_events", "total")
         )
-        changed = commit.upsert("window_totals", added_to_stored(commit, "window_totals", windows, key), key)
+        commit.create("window_totals", windows.schema)
+        changed = commit.upsert("window_totals", added_to_stored(windows, commit.read("window_totals"), key), key)
         alerts = (
             changed.where(F.col("n_events") >= min_events)
             .join(commit.read("training_means"), "business_id")
@@ -156,13 +157,3 @@ def stream_similarity_updates(
 
     run_flows(pace, Flow(first_arrivals(data, "rating_events", pace), folder, "similarities", update))
     return folder.read("similarities")
-
-
-def added_to_stored(commit: Commit, table: str, increments: DataFrame, key: list[str]) -> DataFrame:
-    """The new totals of the keys in ``increments``: each other column plus its stored value."""
-    commit.create(table, increments.schema)
-    totals = [name for name in increments.columns if name not in key]
-    stored = commit.read(table).select(*key, F.struct(*totals).alias("stored"))
-    return increments.join(stored, key, "left").selectExpr(
-        *key, *(f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in totals)
-    )

@@ -12,7 +12,7 @@ from ratingflow.sources.schemas import TABLES
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each Parquet input of the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""})
     for name in TABLES:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
