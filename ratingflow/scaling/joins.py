@@ -14,6 +14,8 @@ from ratingflow.scaling.scratch import materialize
 from ratingflow.scaling.sizing import is_small, shuffle_partitions
 
 MAX_SALTED_KEYS = 1000
+# Salts are hashed to partitions, so a handful of them could all meet in one.
+MIN_SALTS = 64
 
 _counted: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
@@ -35,7 +37,7 @@ def lookup(
     hot = [] if is_small(dimension) else hot_key_hashes(facts if keys_from is None else keys_from, keys)
     if not hot:
         return facts.join(dimension, keys, how)
-    n_salts = shuffle_partitions(facts)
+    n_salts = max(MIN_SALTS, shuffle_partitions(facts))
     is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hot)})")
     # The partition number parts exact copies and, unlike a random salt, is the same on a retry.
     texts = [name for name, kind in facts.dtypes if kind == "string"]

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MIN_BYTES_PER_TASK = 256 << 10
-WELL_SPLIT_BYTES_PER_CORE = 16 << 20
+WELL_SPLIT_BYTES_PER_CORE = 4 << 20
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

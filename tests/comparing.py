@@ -1,8 +1,11 @@
 """Comparing tables whatever their row order, with a tolerance for floating-point sums."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -28,6 +31,16 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in frame.toArrow().to_pylist()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def root_mean_square(errors: Iterable[float]) -> float:
+    return math.sqrt(fmean(error * error for error in errors))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     actual, expected = (
         sorted(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=_sort_key)

@@ -1,9 +1,14 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 
+from ratingflow.filesystem import Location
+from ratingflow.plans.collaborative_sql import BASELINE_ERRORS
+from ratingflow.plans.hybrid import score_with_saved_model
 from ratingflow.session import build_session
+from tests.comparing import sql_rows
 from tests.samples import skewed_tables, write_tables
 
 
@@ -44,3 +49,34 @@ def medium_data() -> str:
 @pytest.fixture(scope="session")
 def skewed_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("skewed"), **skewed_tables())
+
+
+@pytest.fixture(scope="session")
+def model_path(spark, small_data, tmp_path_factory) -> str:
+    """A default model, fitted on the small tables and saved by a job that was given none."""
+    path = str(tmp_path_factory.mktemp("model"))
+    score_with_saved_model(spark, small_data, output_dir=path)
+    return path
+
+
+@pytest.fixture(scope="session")
+def baseline_rmse(small_data) -> float:
+    """The validation error of always predicting the training mean."""
+    return next(row[2] for row in sql_rows(BASELINE_ERRORS, small_data) if row[0] == "global_mean")
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Make the ``n``-th commit from now fail just before it would become visible, as a stop would."""
+
+    def arm(n: int = 1) -> None:
+        create_text, calls = Location.create_text, count(1)
+
+        def failing(location: Location, text: str) -> None:
+            if next(calls) == n:
+                raise InterruptedError("stopped for the test")
+            create_text(location, text)
+
+        monkeypatch.setattr(Location, "create_text", failing)
+
+    return arm

@@ -11,10 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingflow.models.boosting import TreeSettings
 from ratingflow.scaling.sizing import small_frame
 from ratingflow.sources.schemas import TABLES
 
 START = datetime(2025, 3, 3)
+FEW_TREES = TreeSettings(n_trees=2)
 
 _ARROW_TYPES = {
     "string": pa.string(),
