@@ -27,7 +27,7 @@ from ratingflow.plans import (
     training,
 )
 from ratingflow.session import build_session
-from ratingflow.sources.output_folder import publish
+from ratingflow.sources.output_folder import OutputFolder, publish
 from ratingflow.streaming import ratings, refresh, scoring
 
 log = logging.getLogger(__name__)
@@ -35,9 +35,21 @@ log = logging.getLogger(__name__)
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
-    *(loading, merging, features, similarities, collaborative, training, hybrid, deliveries, recommendations, factors),
-    *(ratings, scoring, refresh),
+    loading,
+    merging,
+    features,
+    similarities,
+    collaborative,
+    training,
+    hybrid,
+    deliveries,
+    recommendations,
+    factors,
+    ratings,
+    scoring,
+    refresh,
 )
+_UNTRIMMED_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def all_jobs() -> dict[str, Job]:
@@ -65,6 +77,12 @@ def build_parser() -> argparse.ArgumentParser:
                     _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
             elif parameter.name != "output_dir":
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
+
+    export = commands.add_parser("export", help="Copy the current rows of a published table to plain files.")
+    export.add_argument("output_dir", help="folder that a job published to")
+    export.add_argument("table")
+    export.add_argument("target", help="folder to create")
+    export.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
     return parser
 
 
@@ -84,7 +102,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("ratingflow").setLevel(logging.INFO)
     spark = build_session(f"ratingflow {arguments.job}")
     started = time.monotonic()
-    run_job(spark, arguments).show(arguments.show)
+    if arguments.job == "export":
+        table = OutputFolder(spark, arguments.output_dir).read(arguments.table)
+        table.write.save(arguments.target, arguments.format, **_UNTRIMMED_CSV)
+    else:
+        run_job(spark, arguments).show(arguments.show)
     log.info("%s took %.1f s", arguments.job, time.monotonic() - started)
 
 
@@ -105,6 +127,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
 
 def _value(name: str, default: Any, arguments: argparse.Namespace) -> Any:
     if dataclasses.is_dataclass(default):
-        return type(default)(**{field.name: _value(field.name, None, arguments) for field in dataclasses.fields(default)})
+        names = [field.name for field in dataclasses.fields(default)]
+        return type(default)(**{field: _value(field, None, arguments) for field in names})
     given = getattr(arguments, name)
     return tuple(given) if isinstance(given, list) else given

@@ -20,9 +20,13 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def has_matches(self) -> bool:
-        """Whether anything matches this path, taken as a glob pattern."""
-        return len(self._glob()) > 0
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def matching_names(self) -> list[str]:
+        """The names of what matches this path, taken as a glob pattern."""
+        return [match.getPath().getName() for match in self._glob()]
 
     def last_match(self) -> str | None:
         """The match of this glob pattern that sorts last."""

@@ -1,5 +1,6 @@
 """Gradient-boosted regression trees with squared loss, fitted by MLlib across the cluster."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,9 +11,14 @@ from pyspark.sql import DataFrame
 from ratingflow.functions.statistics import rmse
 from ratingflow.operators.features import FEATURES, LABEL
 from ratingflow.scaling.scratch import checkpoint_root
+from ratingflow.scaling.sizing import small_frame
+
+log = logging.getLogger(__name__)
 
 VECTOR = "feature_vector"
 MAX_BINS = 32
+TREES_PER_CHECKPOINT = 20
+MIDDLE_RATING = 3.0
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,7 @@ class TreeSettings:
             minInstancesPerNode=self.min_leaf_rows,
             maxIter=self.n_trees,
             maxBins=MAX_BINS,
+            checkpointInterval=TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
 
@@ -69,11 +76,16 @@ class RatingModel:
     ) -> "RatingModel":
         """Fit all rows of a feature table, which should be stored, since MLlib reads it several times.
 
-        Long fits checkpoint to the cluster's shared folder.
+        Long fits checkpoint to the cluster's shared folder. Without rows there is nothing to learn,
+        and the model always predicts the middle of the scale.
         """
         checkpoint_root(table.sparkSession)
-        rows = with_feature_vector(table.select(*features, LABEL), features)
-        return cls(settings.estimator().fit(rows), tuple(features))
+        rows = table.select(*features, LABEL)
+        if rows.isEmpty():
+            log.warning("No training rows: the model will always predict %s", MIDDLE_RATING)
+            schema = ", ".join(f"{name} double" for name in rows.columns)
+            rows = small_frame(table.sparkSession, [[0.0] * len(features) + [MIDDLE_RATING]], schema)
+        return cls(settings.estimator().fit(with_feature_vector(rows, features)), tuple(features))
 
     def score(self, table: DataFrame) -> DataFrame:
         """Add ``model_pred``, neither rounded nor clipped."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ COVERAGE_FIGURES = (
 )
 # The rank of an estimated percentile is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2000
+# One task merges the summaries of all partitions, so their number is bounded.
+MAX_SUMMARIES = 4000
 
 
 def line_accounts(classified: DataFrame) -> DataFrame:
@@ -51,41 +54,33 @@ def rating_coverage(rows: DataFrame, users: DataFrame, businesses: DataFrame) ->
     row by row.
     """
     ratings = usable_ratings(rows)
-
-    def side_by_side(frame: DataFrame, keys: Sequence[str], conflict: str = "false") -> DataFrame:
-        sides = (
-            f"""struct('{name}' AS dataset, count_if(dataset = '{name}') AS n,
-                       bool_or(dataset <> '{name}') AS is_shared, {conflict.format(name)} AS conflicts)"""
-            for name in DATASETS
-        )
-        return frame.groupBy(*keys).agg(F.expr(f"array({', '.join(sides)}) AS sides")).selectExpr(*keys, "inline(sides)")
-
-    def per_id(kind: str, plural: str, profiles: DataFrame) -> DataFrame:
-        key = f"{kind}_id"
-        known = profiles.selectExpr(key, "true AS has_profile").distinct()
-        return (
-            side_by_side(ratings, [key])
-            .join(known, key, "left")
-            .selectExpr(
-                "dataset",
-                f"least(n, 1) AS n_{plural}",
-                f"if(has_profile, 0, n) AS n_no_{kind}_profile",
-                f"if(is_shared, 0, n) AS n_{kind}_only_here",
-            )
-        )
-
-    conflict = "min(if(dataset = '{0}', rating, NULL)) < max(if(dataset = '{0}', rating, NULL))"
+    counts = [F.expr(f"count_if(dataset = '{name}') AS n_{name}") for name in DATASETS]
+    spans = [
+        F.expr(f"{extreme}(if(dataset = '{name}', rating, NULL)) AS {extreme}_{name}")
+        for name in DATASETS
+        for extreme in ("min", "max")
+    ]
     figures = [
-        side_by_side(rows, []).selectExpr("dataset", "n AS n_rows"),
-        side_by_side(ratings, IDS, conflict).selectExpr(
-            "dataset",
-            "n AS n_usable",
-            "if(n > 1, 1, 0) AS n_repeated_pairs",
-            "if(conflicts, 1, 0) AS n_conflicting_pairs",
-            "if(is_shared, n, 0) AS n_pair_in_both",
+        _by_dataset(rows.agg(*counts), n_rows="n_{own}"),
+        _by_dataset(
+            ratings.groupBy(*IDS).agg(*counts, *spans),
+            n_usable="n_{own}",
+            n_repeated_pairs="if(n_{own} > 1, 1, 0)",
+            n_conflicting_pairs="if(min_{own} < max_{own}, 1, 0)",
+            n_pair_in_both="if(n_{other} > 0, n_{own}, 0)",
+        ),
+        _by_dataset(
+            id_activity(ratings, users, "user_id"),
+            n_users="least(n_{own}, 1)",
+            n_no_user_profile="if(has_profile, 0, n_{own})",
+            n_user_only_here="if(n_{other} > 0, 0, n_{own})",
+        ),
+        _by_dataset(
+            id_activity(ratings, businesses, "business_id"),
+            n_businesses="least(n_{own}, 1)",
+            n_no_business_profile="if(has_profile, 0, n_{own})",
+            n_business_only_here="if(n_{other} > 0, 0, n_{own})",
         ),
-        per_id("user", "users", users),
-        per_id("business", "businesses", businesses),
     ]
     return (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), figures)
@@ -94,6 +89,23 @@ def rating_coverage(rows: DataFrame, users: DataFrame, businesses: DataFrame) ->
     )
 
 
+def _by_dataset(side_by_side: DataFrame, **figures: str) -> DataFrame:
+    """Two rows for each, one per ``dataset``, which its figures name as ``{own}`` beside the ``{other}``."""
+    row = ", ".join(["'{own}' AS dataset", *(f"{value} AS {name}" for name, value in figures.items())])
+    both = (f"struct({row.format(own=own, other=other)})" for own, other in permutations(DATASETS))
+    return side_by_side.selectExpr(f"inline(array({', '.join(both)}))")
+
+
+def id_activity(ratings: DataFrame, profiles: DataFrame, key: str) -> DataFrame:
+    """Each user or business of the ratings, with its count in each ``dataset`` and ``has_profile``."""
+    return (
+        ratings.groupBy(key)
+        .agg(*(F.expr(f"count_if(dataset = '{name}') AS n_{name}") for name in DATASETS))
+        .join(profiles.selectExpr(key, "true AS has_profile").distinct(), key, "left")
+        .fillna({"has_profile": False})
+    )
+
+
 def feature_profile(table: DataFrame) -> DataFrame:
     """Per ``dataset`` and feature: count, extremes, mean, deviation and correlation with the label."""
     values = ", ".join(f"double({name})" for name in FEATURES)
@@ -119,7 +131,8 @@ def feature_percentiles(table: DataFrame, features: Sequence[str], percentiles:
     shares = f"array({', '.join(f'{percentile / 100}D' for percentile in percentiles)})"
     estimates = (f"'{name}', percentile_approx(double({name}), {shares}, {PERCENTILE_ACCURACY})" for name in features)
     return (
-        table.selectExpr("count(*) AS n_rows", f"map({', '.join(estimates)}) AS estimates")
+        table.coalesce(MAX_SUMMARIES)
+        .selectExpr("count(*) AS n_rows", f"map({', '.join(estimates)}) AS estimates")
         .selectExpr("n_rows", "explode(estimates) AS (feature, values)")
         .selectExpr("feature", "n_rows", "posexplode(values) AS (position, estimate)")
         .withColumn("percentile", F.get(F.lit(list(percentiles)), F.col("position")))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ratingflow.functions import profiles
 from ratingflow.operators.profiles import active_profiles, newest_profiles
 from ratingflow.scaling.joins import lookup
+from ratingflow.scaling.scratch import materialize
+from ratingflow.scaling.threads import concurrently
 
 USER_FEATURES = ("avg_user_rating", "tot_user_reviews", "user_funny", "user_cool", "user_fans", "user_useful")
 BUSINESS_FEATURES = (
@@ -98,8 +100,14 @@ class FeatureBuilder:
     @classmethod
     def fit(cls, ratings: DataFrame, users: DataFrame, businesses: DataFrame) -> "FeatureBuilder":
         """Fix the default means by the ids of ``ratings``, usually training and validation together."""
-        means = profile_means(ratings, users, businesses).select(*MEAN_DEFAULTS).first().asDict()
-        return cls(current_user_features(users), current_business_features(businesses), means)
+        return cls(
+            *concurrently(
+                ratings.sparkSession,
+                lambda: materialize(current_user_features(users)),
+                lambda: materialize(current_business_features(businesses)),
+                lambda: profile_means(ratings, users, businesses).select(*MEAN_DEFAULTS).first().asDict(),
+            )
+        )
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add all features to rows of ids. No row is lost or doubled, and no feature is null."""

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from ratingflow.functions.ratings import N_FOLDS, fold
 from ratingflow.functions.statistics import mae, rmse, settled
 from ratingflow.operators.means import mean_of_means
-from ratingflow.operators.neighbors import CollaborativeFilter, nearest, neighbor_candidates, weighted_means, with_prediction
+from ratingflow.operators.neighbors import (
+    CollaborativeFilter,
+    nearest,
+    neighbor_candidates,
+    weighted_means,
+    with_prediction,
+)
 from ratingflow.operators.ratings import IDS
 from ratingflow.operators.similarity import (
     DEFAULT_FILTER,
@@ -63,7 +69,9 @@ def parameter_sweep(
     graded = cf.similarities.withColumns(
         {
             "supports": F.filter(F.lit(list(min_co_ratings)), lambda minimum: F.col("n_co") >= minimum),
-            "percents": F.filter(F.lit(list(min_similarity_pcts)), lambda percent: settled("similarity") > percent / 100),
+            "percents": F.filter(
+                F.lit(list(min_similarity_pcts)), lambda percent: settled("similarity") > percent / 100
+            ),
         }
     )
     pairs = validation.groupBy(*IDS).agg(

@@ -2,7 +2,7 @@
 
 A pass is a join and an aggregate, so no task holds all the links of a node. Every few passes the
 state is written to the checkpoint folder, which bounds both the plan and the work lost with an
-executor. Per-node state is joined by hash: its keys are unique, so its partitions are even.
+executor.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators.ratings import IDS
 from ratingflow.operators.similarity import similarity_links
-from ratingflow.scaling.joins import lookup
+from ratingflow.scaling.joins import by_hash, lookup
 from ratingflow.scaling.scratch import materialize
 
 RANK_PASSES_PER_CHECKPOINT = 5
@@ -24,9 +24,9 @@ def pagerank(similarities: DataFrame, n_passes: int = 20, damping: float = 0.85)
     n_nodes = max(1, nodes.count())
     scores = nodes.withColumn("score", F.lit(1 / n_nodes))
     for done in range(1, n_passes + 1):
-        shares = scores.selectExpr("business_id AS neighbor_id", "score / weight AS share").hint("shuffle_hash")
+        shares = scores.selectExpr("business_id AS neighbor_id", "score / weight AS share")
         scores = (
-            lookup(links, shares, "neighbor_id", "inner")
+            lookup(links, by_hash(shares, links), "neighbor_id", "inner")
             .groupBy("business_id")
             .agg(
                 F.expr("count(*) AS n_links"),
@@ -53,9 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         both_ways = edges.selectExpr("stack(2, low, high, high, low) AS (node, other)")
         downward = with_smallest(both_ways).where("other > node").selectExpr("other AS node", "smallest AS other")
-        edges = materialize(
-            with_smallest(downward).selectExpr("smallest AS low", "if(other = smallest, node, other) AS high").distinct()
-        )
+        rewired = with_smallest(downward).selectExpr("smallest AS low", "if(other = smallest, node, other) AS high")
+        edges = materialize(rewired.distinct())
     return edges.selectExpr("explode(array(low, high)) AS node", "low AS component").distinct()
 
 
@@ -80,7 +79,7 @@ def dense_core(ratings: DataFrame, min_user_links: int = 5, min_business_links:
 
     def linked_to_survivors(candidates: DataFrame, remaining: DataFrame, key: str) -> DataFrame:
         survivors = remaining.groupBy(key).count().where(F.col("count") >= minimums[key]).select(key)
-        return lookup(candidates, survivors.hint("shuffle_hash"), key, "left_semi", keys_from=all_links)
+        return lookup(candidates, by_hash(survivors, candidates), key, "left_semi", keys_from=all_links)
 
     while True:
         remaining = links

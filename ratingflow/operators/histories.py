@@ -46,11 +46,9 @@ def latest_event() -> Column:
 
 def stored_ratings(ratings: DataFrame) -> DataFrame:
     """One rating per user and business from ratings without an order: the highest."""
-    return (
-        ratings.groupBy(*IDS)
-        .agg(F.max("rating").alias("rating"))
-        .selectExpr(*IDS, "CAST(NULL AS timestamp_ntz) AS rated_at", "bigint(NULL) AS event_id", "rating", "'kept' AS outcome")
-    )
+    no_event = ["CAST(NULL AS timestamp_ntz) AS rated_at", "bigint(NULL) AS event_id"]
+    highest = ratings.groupBy(*IDS).agg(F.max("rating").alias("rating"))
+    return highest.selectExpr(*IDS, *no_event, "rating", "'kept' AS outcome")
 
 
 def newer_ratings(current: DataFrame, events: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def popularity_hits(train: DataFrame, relevant: DataFrame, n: int = 10) -> DataF
     counts = train.groupBy("business_id").agg(F.expr("count(*) AS n_ratings"), F.expr("1L AS one"))
     places = running_total(counts, [F.desc("n_ratings"), "business_id"], "one", "place").select("business_id", "place")
     pairs = train.selectExpr(*IDS, "1L AS n_rated").distinct().union(relevant.selectExpr(*IDS, "0L"))
-    placed = lookup(pairs, places, "business_id", "inner", keys_from=train).withColumn("is_relevant", F.expr("n_rated = 0"))
+    placed = lookup(pairs.selectExpr("*", "n_rated = 0 AS is_relevant"), places, "business_id", "inner", train)
     return (
         running_by_key(placed, ["user_id"], ["place"], ["n_rated"])
         .where(f"is_relevant AND place - n_rated <= {n}")

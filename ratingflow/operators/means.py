@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.scaling.joins import lookup
+from ratingflow.scaling.joins import by_hash, lookup
 from ratingflow.scaling.scratch import materialize
 
 BUSINESS_DAMPING = 10
@@ -71,7 +71,7 @@ def fit_offsets(ratings: DataFrame, n_passes: int = 10) -> Offsets:
         if others is None:
             rows = ratings.withColumn("bias", F.lit(0.0))
         else:
-            rows = lookup(ratings, others.select(other_key, "bias").hint("shuffle_hash"), other_key, "inner")
+            rows = lookup(ratings, by_hash(others.select(other_key, "bias"), ratings), other_key, "inner")
         bias = f"sum(rating - {mean or 0.0!r}D - bias) / (count(*) + {damping})"
         return rows.groupBy(key).agg(F.expr("count(*) AS n_ratings"), F.expr(f"{bias} AS bias"))
 

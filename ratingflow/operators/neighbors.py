@@ -88,12 +88,14 @@ def neighbor_candidates(
         return found
     counted = materialize(rated.hubs.groupBy(*rated.hubs.columns).agg(F.count("*").alias("copies")))
     of_hubs = shared_partners(pairs, counted, links, *IDS, "neighbor_id", keys_from)
-    return found.unionByName(of_hubs.withColumn("copies", F.expr(f"explode(sequence(1, least(copies, {k})))")).drop("copies"))
+    each_copy = F.expr(f"explode(sequence(1, least(copies, {k})))")
+    return found.unionByName(of_hubs.withColumn("copies", each_copy).drop("copies"))
 
 
 def nearest(candidates: DataFrame, k: int, *variant: str) -> DataFrame:
     """Each pair's ``k`` most similar candidates; ties go to the higher rating, then the smaller id."""
-    return top_k(candidates, [*IDS, *variant], [settled("similarity").desc(), F.desc("neighbor_rating"), "neighbor_id"], k)
+    order = [settled("similarity").desc(), F.desc("neighbor_rating"), "neighbor_id"]
+    return top_k(candidates, [*IDS, *variant], order, k)
 
 
 def weighted_means(neighbors: DataFrame) -> DataFrame:

@@ -84,7 +84,9 @@ def pearson_similarities(ratings: DataFrame, settings: FilterSettings = DEFAULT_
     return history_similarities(split_histories(ratings, settings), settings)
 
 
-def screened_similarities(ratings: DataFrame, settings: FilterSettings = DEFAULT_FILTER, thinning: int = 8) -> DataFrame:
+def screened_similarities(
+    ratings: DataFrame, settings: FilterSettings = DEFAULT_FILTER, thinning: int = 8
+) -> DataFrame:
     """Nearly all of ``pearson_similarities``, from a fraction of the co-ratings of long histories."""
     pairing = co_rating_pairing(split_histories(ratings, settings), settings.min_co_ratings)
     return correlate(pairing.screened_sums(PEARSON_TERMS, thinning)).where(settings.keeps())

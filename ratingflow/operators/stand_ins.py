@@ -38,16 +38,15 @@ def category_stand_ins(
     )
     cold = catalog.where("n_ratings IS NULL").select("business_id", "categories")
     rated = catalog.where("n_ratings IS NOT NULL").withColumnRenamed("business_id", "neighbor_id")
-    entries = top_k(rated, ["categories"], by_popularity, n).drop("rank").unionByName(
-        cold.select("categories").distinct(), allowMissingColumns=True
-    )
-    entries = materialize(_split_categories(entries, rare_holders)).withColumn(
-        "is_long", F.size("common") > max_subset_categories
-    )
+    most_rated = top_k(rated, ["categories"], by_popularity, n).drop("rank")
+    entries = most_rated.unionByName(cold.select("categories").distinct(), allowMissingColumns=True)
+    is_long = F.size("common") > max_subset_categories
+    entries = materialize(_split_categories(entries, rare_holders)).withColumn("is_long", is_long)
 
+    overlap = F.expr("size(array_intersect(categories, theirs)) / size(array_union(categories, theirs))")
     candidates = (
         _meetings(entries.where("neighbor_id IS NULL"), entries.where("neighbor_id IS NOT NULL"), by_popularity, n)
-        .withColumn("overlap", F.expr("size(array_intersect(categories, theirs)) / size(array_union(categories, theirs))"))
+        .withColumn("overlap", overlap)
         .select("categories", "neighbor_id", "overlap", "n_ratings", "mean_rating")
         .distinct()
     )

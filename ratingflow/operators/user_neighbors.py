@@ -45,7 +45,8 @@ def predict_from_users(ratings: DataFrame, pairs: DataFrame, settings: FilterSet
     partners = materialize(like_minded_users(opinions, settings)).selectExpr(
         "stack(2, user_a, user_b, user_b, user_a) AS (user_id, partner_id)", "similarity"
     )
-    candidates = shared_partners(pairs, partners, opinions.withColumnRenamed("user_id", "partner_id"), *IDS, "partner_id")
+    partner_opinions = opinions.withColumnRenamed("user_id", "partner_id")
+    candidates = shared_partners(pairs, partners, partner_opinions, *IDS, "partner_id")
     estimates = (
         top_k(candidates, IDS, [settled("similarity").desc(), "partner_id"], settings.top_k)
         .groupBy(*IDS)
@@ -54,5 +55,9 @@ def predict_from_users(ratings: DataFrame, pairs: DataFrame, settings: FilterSet
     return (
         RatingMeans.of(ratings)
         .attach(pairs.join(estimates, IDS, "left"), keys_from=pairs)
-        .select(*IDS, F.expr("coalesce(n, 0) AS n_neighbors"), F.coalesce("neighbor_mean", mean_of_means()).alias("prediction"))
+        .select(
+            *IDS,
+            F.expr("coalesce(n, 0) AS n_neighbors"),
+            F.coalesce("neighbor_mean", mean_of_means()).alias("prediction"),
+        )
     )

@@ -78,7 +78,12 @@ def baseline_rmse_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "profile_mean": F.expr("(avg_user_rating + avg_bus_rating) / 2"),
     }
     scores = (
-        F.struct(F.lit(name).alias("predictor"), F.expr("count(*) AS n_ratings"), rmse(value).alias("rmse"), mae(value).alias("mae"))
+        F.struct(
+            F.lit(name).alias("predictor"),
+            F.expr("count(*) AS n_ratings"),
+            rmse(value).alias("rmse"),
+            mae(value).alias("mae"),
+        )
         for name, value in predictors.items()
     )
     rows = RatingMeans.of(data.train()).attach(feature_builder(data).attach(data.validation()), data.validation())

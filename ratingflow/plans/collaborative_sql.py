@@ -22,7 +22,8 @@ def neighbors(rows: str, train: str = TRAIN, pairs: str = BUSINESS_SIMILARITIES,
         WITH tried AS MATERIALIZED ({_with_history(rows, train)})
         SELECT user_id, business_id,
                row_number() OVER (PARTITION BY user_id, business_id
-                                  ORDER BY round(similarity, 9) DESC, neighbor_rating DESC, neighbor_id)::INTEGER AS rank,
+                                  ORDER BY round(similarity, 9) DESC, neighbor_rating DESC, neighbor_id
+               )::INTEGER AS rank,
                neighbor_id, neighbor_rating, similarity
         FROM tried JOIN ({links(pairs)}) USING (business_id, neighbor_id) QUALIFY rank <= {top_k}"""
 
@@ -55,7 +56,8 @@ def _rmse(prediction: str) -> str:
 CF_PREDICTIONS = predictions(VALIDATION)
 
 PREDICTION_NEIGHBORS = f"""
-    SELECT *, similarity / sum(similarity) OVER (PARTITION BY user_id, business_id) AS weight FROM ({neighbors(VALIDATION)})"""
+    SELECT *, similarity / sum(similarity) OVER (PARTITION BY user_id, business_id) AS weight
+    FROM ({neighbors(VALIDATION)})"""
 
 USER_BASED_PREDICTIONS = f"""
     WITH asked AS (SELECT DISTINCT user_id, business_id FROM ({VALIDATION})),
@@ -65,7 +67,8 @@ USER_BASED_PREDICTIONS = f"""
     nearest AS (
         SELECT p.*, similarity, x FROM asked p JOIN partners USING (user_id)
         JOIN ({OPINIONS}) o ON o.user_id = partner AND o.business_id = p.business_id
-        QUALIFY row_number() OVER (PARTITION BY p.user_id, p.business_id ORDER BY round(similarity, 9) DESC, partner) <= 10)
+        QUALIFY row_number() OVER (
+            PARTITION BY p.user_id, p.business_id ORDER BY round(similarity, 9) DESC, partner) <= 10)
     SELECT user_id, business_id, count(x)::INTEGER AS n_neighbors,
            coalesce(sum(similarity * x) / sum(similarity), max({_MEAN_OF_MEANS})) AS prediction
     FROM ({with_means("FROM asked")}) LEFT JOIN nearest USING (user_id, business_id) GROUP BY ALL"""
@@ -89,7 +92,8 @@ CF_PARAMETER_SWEEP = f"""
         QUALIFY row_number() OVER (PARTITION BY {_SETTING}, user_id, business_id
                                    ORDER BY round(similarity, 9) DESC, neighbor_rating DESC) <= top_k),
     estimates AS (
-        SELECT {_SETTING}, user_id, business_id, nullif(sum(similarity * neighbor_rating) / sum(similarity), 0) AS estimate
+        SELECT {_SETTING}, user_id, business_id,
+               nullif(sum(similarity * neighbor_rating) / sum(similarity), 0) AS estimate
         FROM nearest GROUP BY ALL)
     SELECT {_SETTING}, (SELECT count(*) FROM loose WHERE {_PASSES_THRESHOLDS}) AS n_pairs,
            count(estimate) AS n_from_neighbors, {_rmse(f"coalesce(estimate, {_MEAN_OF_MEANS})")} AS rmse
@@ -107,7 +111,8 @@ def _fold_row(fold: int) -> str:
 
 
 CF_CROSS_VALIDATION = f"""
-    WITH folded AS MATERIALIZED (SELECT *, {FOLD} AS fold FROM ({TRAIN})) {" UNION ALL ".join(map(_fold_row, range(5)))}"""
+    WITH folded AS MATERIALIZED (SELECT *, {FOLD} AS fold FROM ({TRAIN}))
+    {" UNION ALL ".join(map(_fold_row, range(5)))}"""
 
 BASELINE_ERRORS = f"WITH scored AS ({with_means(with_features(VALIDATION))}) " + " UNION ALL ".join(
     f"""SELECT '{name}' AS predictor, count(*) AS n_ratings, {_rmse(value)} AS rmse, avg(abs({value} - rating)) AS mae

@@ -63,12 +63,19 @@ def hybrid_from_raw_files(
 
     def predict(commit: Commit) -> None:
         train, rows = _training_ratings(commit), commit.read("val_features").withColumnRenamed(LABEL, "rating")
-        cf = CollaborativeFilter(split_histories(train, settings), commit.read("similarities"), RatingMeans.of(train), settings)
+        cf = CollaborativeFilter(
+            split_histories(train, settings), commit.read("similarities"), RatingMeans.of(train), settings
+        )
         blended = with_hybrid_prediction(read_model(folder).score(cf.predict(rows)), cf_weight)
         columns = ["line_id", *IDS, "rating", "cf_pred", "cf_source", "model_pred", "hybrid_pred"]
         commit.replace("errors", overall_errors(commit.replace("hybrid_predictions", blended.select(*columns)), train))
 
-    stages = {**_feature_stages(data, validation_files), "similarities": find_similarities, "model": fit_model, "predictions": predict}
+    stages = {
+        **_feature_stages(data, validation_files),
+        "similarities": find_similarities,
+        "model": fit_model,
+        "predictions": predict,
+    }
     run_stages(folder, repr((data.fingerprint(*TEXT_FILES), validation_files, cf_weight, settings, trees)), stages)
     log.info("Errors on the delivered validation ratings: %s", folder.read("errors").first().asDict())
     return folder.read("hybrid_predictions")
@@ -97,13 +104,17 @@ def _feature_stages(data: DataFolder, validation_files: str) -> Stages:
     def load(commit: Commit) -> None:
         def load_one(kind: str) -> None:
             parsed = parsers[kind](data.table(f"{kind}_lines")).stored()
-            commit.replace_all(**{f"accepted_{kind}_lines": parsed.accepted(), f"rejected_{kind}_lines": parsed.rejected()})
+            commit.replace_all(
+                **{f"accepted_{kind}_lines": parsed.accepted(), f"rejected_{kind}_lines": parsed.rejected()}
+            )
 
         map_concurrently(data.spark, load_one, parsers)
 
     def build_features(commit: Commit) -> None:
         ratings = commit.read("accepted_rating_lines").drop("file_name")
-        features = FeatureBuilder.fit(ratings, commit.read("accepted_user_lines"), commit.read("accepted_business_lines"))
+        features = FeatureBuilder.fit(
+            ratings, commit.read("accepted_user_lines"), commit.read("accepted_business_lines")
+        )
         write_feature_tables(commit, features, ratings)
 
     return {"load": load, "features": build_features}

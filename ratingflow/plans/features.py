@@ -90,7 +90,8 @@ def keyed_fallback_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's mean training rating, beside the stars that its profile publishes."""
     data = DataFolder(spark, data_dir)
-    published = newest_profiles(data.businesses(), "business_id").select("business_id", finite("stars").alias("profile_stars"))
+    profiles = newest_profiles(data.businesses(), "business_id")
+    published = profiles.select("business_id", finite("stars").alias("profile_stars"))
     return (
         data.train()
         .groupBy("business_id")

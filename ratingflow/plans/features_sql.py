@@ -18,7 +18,8 @@ def _business_features(businesses: str) -> str:
                coalesce(contains(lower(categories), 'restaurant'), false) AS bus_is_restaurant,
                CASE WHEN NOT bus_is_restaurant THEN 0 WHEN attire = 'casual' THEN 1 WHEN attire = 'formal' THEN 2
                     WHEN attire = 'dressy' THEN 3 ELSE 0 END AS restaurant_attire,
-               CASE WHEN bus_is_restaurant AND {IS_WHOLE_PRICE} THEN price_range::INTEGER ELSE 0 END AS restaurant_price,
+               CASE WHEN bus_is_restaurant AND {IS_WHOLE_PRICE} THEN price_range::INTEGER
+                    ELSE 0 END AS restaurant_price,
                coalesce(is_open = 1, false) AS bus_is_open,
                coalesce(contains(lower(categories), 'shop'), false) AS bus_is_shop
         FROM ({newest(f"({businesses})", "business_id")})"""
@@ -48,12 +49,14 @@ def with_features(
                coalesce(b.avg_bus_rating, d.avg_bus_rating) AS avg_bus_rating,
                coalesce(b.tot_bus_reviews, 0) AS tot_bus_reviews,
                coalesce(b.bus_is_restaurant, false) AS bus_is_restaurant,
-               coalesce(b.restaurant_attire, 0) AS restaurant_attire, coalesce(b.restaurant_price, 0) AS restaurant_price,
+               coalesce(b.restaurant_attire, 0) AS restaurant_attire,
+               coalesce(b.restaurant_price, 0) AS restaurant_price,
                coalesce(b.bus_is_open, true) AS bus_is_open, coalesce(b.tot_bus_reviews, 0) AS review_count,
                coalesce(b.bus_is_shop, false) AS bus_is_shop
         FROM ({rows}) r
         LEFT JOIN ({_user_features(users)}) u USING (user_id)
-        LEFT JOIN ({_business_features(businesses)}) b USING (business_id), ({_defaults(ratings, users, businesses)}) d"""
+        LEFT JOIN ({_business_features(businesses)}) b USING (business_id),
+        ({_defaults(ratings, users, businesses)}) d"""
 
 
 FEATURE_TABLES = f"SELECT * EXCLUDE (rating), rating AS true_rating FROM ({with_features(RATINGS)})"
@@ -80,7 +83,8 @@ USER_MEAN_RATINGS = f"""
 KEYED_FALLBACK_FEATURES = f"""
     SELECT user_id, business_id,
            coalesce(restaurant_mean, u.avg_user_rating, d.avg_user_rating) AS user_restaurant_rating,
-           CASE WHEN restaurant_mean NOT NULL THEN 1 WHEN u.avg_user_rating NOT NULL THEN 2 ELSE 3 END AS restaurant_level,
+           CASE WHEN restaurant_mean NOT NULL THEN 1 WHEN u.avg_user_rating NOT NULL THEN 2 ELSE 3 END
+               AS restaurant_level,
            coalesce(shop_mean, u.avg_user_rating, d.avg_user_rating) AS user_shop_rating,
            CASE WHEN shop_mean NOT NULL THEN 1 WHEN u.avg_user_rating NOT NULL THEN 2 ELSE 3 END AS shop_level,
            coalesce(b.avg_bus_rating, mean_rating, d.avg_bus_rating) AS business_rating,

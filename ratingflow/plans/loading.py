@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions import profiles
-from ratingflow.operators.audits import line_accounts, rating_coverage
+from ratingflow.operators.audits import id_activity, line_accounts, rating_coverage
 from ratingflow.operators.profiles import line_problems
 from ratingflow.scaling.joins import lookup
 from ratingflow.scaling.threads import concurrently
@@ -54,7 +54,9 @@ def load_business_profiles(
     return with_model_attributes(_load_profiles(parsed, "business", OutputFolder(spark, output_dir), strict))
 
 
-def load_user_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def load_user_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load the delivered user file into ``user_profiles``, without the fields that no job reads.
 
     Bad lines go to ``rejected_user_lines``, or fail the job if ``strict``.
@@ -91,6 +93,16 @@ def audit_rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_coverage(data.rating_rows(), data.users(), data.businesses())
 
 
+def list_active_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every user and business with a usable rating, to see whose profiles a run needs and lacks."""
+    data = DataFolder(spark, data_dir)
+    users, businesses = (
+        id_activity(data.ratings(), known, f"{kind}_id").select(F.lit(kind).alias("kind"), "*")
+        for kind, known in (("user", data.users()), ("business", data.businesses()))
+    )
+    return users.union(businesses).withColumnRenamed("user_id", "entity_id")
+
+
 def lines_of_new_files(lines: DataFrame, folder: OutputFolder, ledger: str) -> DataFrame:
     """The lines whose ``file_name`` isn't yet in the folder's table ``ledger``."""
     return lookup(lines, folder.read(ledger), "file_name", "left_anti") if folder.has(ledger) else lines
@@ -98,7 +110,8 @@ def lines_of_new_files(lines: DataFrame, folder: OutputFolder, ledger: str) -> D
 
 def with_model_attributes(businesses: DataFrame) -> DataFrame:
     """Replace the map of attributes by the columns ``attire`` and ``price_range``."""
-    return businesses.withColumns({"attire": profiles.attire(), "price_range": profiles.price_range()}).drop("attributes")
+    attributes = {"attire": profiles.attire(), "price_range": profiles.price_range()}
+    return businesses.withColumns(attributes).drop("attributes")
 
 
 def _load_profiles(parsed: ParsedLines, kind: str, folder: OutputFolder, strict: bool) -> DataFrame:

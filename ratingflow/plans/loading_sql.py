@@ -23,7 +23,8 @@ def _objects(table: str) -> str:
 
 def _field(name: str, kind: str) -> str:
     json_types = {"VARCHAR": "'VARCHAR'", "DOUBLE": "'DOUBLE', 'BIGINT', 'UBIGINT'"}.get(kind, "'BIGINT', 'UBIGINT'")
-    return f"CASE WHEN json_type(j, '$.{name}') IN ({json_types}) THEN try_cast(j ->> '$.{name}' AS {kind}) END AS {name}"
+    value = f"try_cast(j ->> '$.{name}' AS {kind})"
+    return f"CASE WHEN json_type(j, '$.{name}') IN ({json_types}) THEN {value} END AS {name}"
 
 
 TRAIN = usable("ratings_train")
@@ -115,3 +116,11 @@ def _coverage(dataset: str, own: str, other: str) -> str:
 
 
 RATING_COVERAGE = f"{_coverage('train', TRAIN, VALIDATION)} UNION ALL {_coverage('val', VALIDATION, TRAIN)}"
+
+ACTIVE_IDS = " UNION ALL ".join(
+    f"""SELECT '{kind}' AS kind, {kind}_id AS entity_id,
+               count(*) FILTER (dataset = 'train') AS n_train, count(*) FILTER (dataset = 'val') AS n_val,
+               EXISTS (FROM {kind}_profiles p WHERE p.{kind}_id = r.{kind}_id) AS has_profile
+        FROM ({RATINGS}) r GROUP BY r.{kind}_id"""
+    for kind in ("user", "business")
+)

@@ -1,6 +1,14 @@
 """DuckDB SQL for the results of ``merging``."""
 
-from ratingflow.plans.loading_sql import EVENTS, LOADED_BUSINESSES, LOADED_RATINGS, LOADED_USERS, STORED_BUSINESSES, TRAIN, newest
+from ratingflow.plans.loading_sql import (
+    EVENTS,
+    LOADED_BUSINESSES,
+    LOADED_RATINGS,
+    LOADED_USERS,
+    STORED_BUSINESSES,
+    TRAIN,
+    newest,
+)
 from ratingflow.plans.similarities_sql import BUSINESS_SIMILARITIES, kept_pairs
 
 
@@ -19,7 +27,8 @@ MERGED_USERS = _merged("FROM user_profiles", LOADED_USERS, "user_id")
 
 LATEST_EVENTS = f"""
     SELECT * FROM ({EVENTS})
-    QUALIFY row_number() OVER (PARTITION BY user_id, business_id ORDER BY rated_at DESC NULLS LAST, event_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, business_id ORDER BY rated_at DESC NULLS LAST, event_id DESC) = 1"""
 
 MERGED_RATINGS = f"""
     SELECT user_id, business_id, coalesce(e.rating, t.rating) AS rating, event_id,
@@ -27,9 +36,11 @@ MERGED_RATINGS = f"""
     FROM (SELECT user_id, business_id, max(rating) AS rating FROM ({TRAIN}) GROUP BY ALL) t
     FULL JOIN ({LATEST_EVENTS}) e USING (user_id, business_id)"""
 
-_WITH_DELIVERY = f"{TRAIN} UNION ALL SELECT user_id, business_id, rating FROM ({LOADED_RATINGS}) WHERE dataset = 'train'"
+_WITH_DELIVERY = f"""
+    {TRAIN} UNION ALL SELECT user_id, business_id, rating FROM ({LOADED_RATINGS}) WHERE dataset = 'train'"""
 
 SIMILARITY_CHANGES = f"""
     SELECT business_a, business_b, earlier.n_co AS n_co_before, earlier.similarity AS similarity_before,
            later.n_co AS n_co_after, later.similarity AS similarity_after
-    FROM ({BUSINESS_SIMILARITIES}) earlier FULL JOIN ({kept_pairs(_WITH_DELIVERY)}) later USING (business_a, business_b)"""
+    FROM ({BUSINESS_SIMILARITIES}) earlier
+    FULL JOIN ({kept_pairs(_WITH_DELIVERY)}) later USING (business_a, business_b)"""

@@ -35,11 +35,12 @@ CATEGORY_TOP_BUSINESSES = f"""
 
 RANKING_QUALITY = f"""
     WITH relevant AS (
-        SELECT user_id, business_id FROM ({VALIDATION}) WHERE rating >= 4 EXCEPT SELECT user_id, business_id FROM ({TRAIN})),
-    judged AS (SELECT user_id, count(*) AS n_relevant FROM relevant GROUP BY 1),
+        SELECT user_id, business_id FROM ({VALIDATION}) WHERE rating >= 4
+        EXCEPT SELECT user_id, business_id FROM ({TRAIN})),
+    measured AS (SELECT user_id, count(*) AS n_relevant FROM relevant GROUP BY 1),
     popular AS (
         SELECT user_id, business_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, business_id) AS rank
-        FROM (FROM judged, (SELECT business_id, count(*) AS n FROM ({TRAIN}) GROUP BY 1))
+        FROM (FROM measured, (SELECT business_id, count(*) AS n FROM ({TRAIN}) GROUP BY 1))
         ANTI JOIN ({TRAIN}) USING (user_id, business_id) QUALIFY rank <= 10),
     hits AS (
         SELECT method, user_id, count(*) AS n_hits, sum(1 / log2(rank + 1)) AS gain
@@ -51,7 +52,7 @@ RANKING_QUALITY = f"""
            avg(coalesce(n_hits, 0) / 10) FILTER (user_id NOT NULL) AS precision_at_10,
            avg(coalesce(n_hits, 0) / n_relevant) AS recall_at_10,
            avg(coalesce(gain, 0) / best_gain) FILTER (user_id NOT NULL) AS ndcg_at_10
-    FROM (VALUES ('cf'), ('popular')) m(method) LEFT JOIN judged ON true LEFT JOIN hits USING (method, user_id)
+    FROM (VALUES ('cf'), ('popular')) m(method) LEFT JOIN measured ON true LEFT JOIN hits USING (method, user_id)
     LEFT JOIN ideal ON n = least(n_relevant, 10) GROUP BY method"""
 
 RECOMMENDATION_EXPOSURE = f"""

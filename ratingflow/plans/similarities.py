@@ -42,7 +42,11 @@ def co_rating_support_histogram(spark: SparkSession, data_dir: str, min_similari
 
 
 def similar_businesses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 10, settings: FilterSettings = DEFAULT_FILTER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n: int = 10,
+    settings: FilterSettings = DEFAULT_FILTER,
 ) -> DataFrame:
     """Write ``similar_businesses``: the ``n`` most similar of every business, for 'more like this'."""
     lists = most_similar(pearson_similarities(DataFolder(spark, data_dir).train(), settings), n)
@@ -52,7 +56,8 @@ def similar_businesses(
 
 def user_similarities(spark: SparkSession, data_dir: str, settings: FilterSettings = USER_FILTER) -> DataFrame:
     """Find pairs of users whose opinions of their common businesses correlate."""
-    return like_minded_users(comparable_opinions(DataFolder(spark, data_dir).train(), settings.min_co_ratings), settings)
+    opinions = comparable_opinions(DataFolder(spark, data_dir).train(), settings.min_co_ratings)
+    return like_minded_users(opinions, settings)
 
 
 def cold_business_neighbors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -71,9 +76,8 @@ def similarity_clusters(
 ) -> DataFrame:
     """Group businesses that chains of strong similarities join into taste neighborhoods."""
     similarities = pearson_similarities(DataFolder(spark, data_dir).train(), settings)
-    edges = materialize(
-        similarities.where(settled("similarity") > link_similarity).selectExpr("business_a AS low", "business_b AS high")
-    )
+    strong = similarities.where(settled("similarity") > link_similarity)
+    edges = materialize(strong.selectExpr("business_a AS low", "business_b AS high"))
     members = connected_components(edges)
     sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
     degrees = edges.selectExpr("explode(array(low, high)) AS node").groupBy("node").agg(F.count("*").alias("n_links"))
@@ -91,6 +95,8 @@ def business_centrality(
     return pagerank(pearson_similarities(DataFolder(spark, data_dir).train(), settings), n_passes)
 
 
-def dense_rating_core(spark: SparkSession, data_dir: str, min_user_links: int = 5, min_business_links: int = 40) -> DataFrame:
+def dense_rating_core(
+    spark: SparkSession, data_dir: str, min_user_links: int = 5, min_business_links: int = 40
+) -> DataFrame:
     """Find the users and businesses among which collaborative filtering has enough evidence."""
     return dense_core(DataFolder(spark, data_dir).train(), min_user_links, min_business_links)

@@ -14,7 +14,9 @@ def all_pairs(ratings: str) -> str:
 
 
 def kept_pairs(ratings: str, min_co_ratings: int = 40, min_similarity: float = 0.1) -> str:
-    return f"SELECT * FROM ({all_pairs(ratings)}) WHERE n_co >= {min_co_ratings} AND round(similarity, 9) > {min_similarity}"
+    return f"""
+        SELECT * FROM ({all_pairs(ratings)})
+        WHERE n_co >= {min_co_ratings} AND round(similarity, 9) > {min_similarity}"""
 
 
 def links(pairs: str) -> str:
@@ -34,7 +36,8 @@ SUPPORT_HISTOGRAM = f"""
 
 SIMILAR_BUSINESSES = f"""
     SELECT business_id,
-           row_number() OVER (PARTITION BY business_id ORDER BY round(similarity, 9) DESC, neighbor_id)::INTEGER AS rank,
+           row_number() OVER (
+               PARTITION BY business_id ORDER BY round(similarity, 9) DESC, neighbor_id)::INTEGER AS rank,
            neighbor_id AS similar_id, n_co, similarity
     FROM ({links(BUSINESS_SIMILARITIES)}) QUALIFY rank <= 10"""
 
@@ -56,7 +59,8 @@ COLD_BUSINESS_NEIGHBORS = f"""
         FROM (FROM held ANTI JOIN rated USING (business_id)) cold
         JOIN (FROM held JOIN rated USING (business_id)) other USING (category) GROUP BY ALL)
     SELECT business_id,
-           row_number() OVER (PARTITION BY business_id ORDER BY overlap DESC, n_ratings DESC, neighbor_id)::INTEGER AS rank,
+           row_number() OVER (
+               PARTITION BY business_id ORDER BY overlap DESC, n_ratings DESC, neighbor_id)::INTEGER AS rank,
            neighbor_id, overlap, n_ratings, mean_rating
     FROM candidates QUALIFY rank <= 10"""
 
@@ -87,7 +91,8 @@ DENSE_RATING_CORE = f"""
         SELECT *, false FROM linked
         UNION ALL
         SELECT user_id, business_id, bool_and(stays) OVER () FROM (
-            SELECT *, count(*) OVER (PARTITION BY user_id) >= 5 AND count(*) OVER (PARTITION BY business_id) >= 40 AS stays
+            SELECT *, count(*) OVER (PARTITION BY user_id) >= 5
+                      AND count(*) OVER (PARTITION BY business_id) >= 40 AS stays
             FROM peeled WHERE NOT is_final)
         QUALIFY stays)
     SELECT kind, entity_id, count(*) AS n_links, count(is_final) AS n_core_links

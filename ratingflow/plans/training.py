@@ -52,6 +52,8 @@ def train_rating_model(
     """
     data, folder = DataFolder(spark, data_dir), OutputFolder(spark, model_path)
     train, validation = stored_feature_tables(feature_builder(data), data.train(), data.validation())
+    if train.isEmpty():
+        raise ValueError(f"{data.path} has no usable training rating, so the saved model is left as it is")
     trial_log = TrialLog(folder, repr((data.fingerprint(*MODEL_INPUTS), space, seed)))
     trials = search_settings(train, validation, trial_log, n_trials, space, seed)
     best = best_first(trials)[0]
@@ -60,15 +62,22 @@ def train_rating_model(
         model = RatingModel.fit(train, best.settings)
         add_model(commit, model, settings=asdict(best.settings), n_train=train.count(), rmse=best.rmse)
     rows = (
-        (trial.trial_id, None, None, *(getattr(trial.settings, name) for name in asdict(space)), trial.rmse, trial is best)
+        (
+            trial.trial_id,
+            None,
+            None,
+            *(getattr(trial.settings, name) for name in asdict(space)),
+            trial.rmse,
+            trial is best,
+        )
         for trial in trials
     )
     return small_frame(spark, rows, _TRIALS)
 
 
 def train_rating_model_briefly(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """``train_rating_model`` with four trials of a few trees, to try out data and cluster first."""
-    return train_rating_model(spark, data_dir, model_path, n_trials=4, space=SearchSpace(n_trees=(4, 8)))
+    """``train_rating_model`` with three trials of a few trees, to try out data and cluster first."""
+    return train_rating_model(spark, data_dir, model_path, n_trials=3, space=SearchSpace(n_trees=(3, 6)))
 
 
 def retrain_and_promote(
@@ -106,7 +115,10 @@ def retrain_and_promote(
         promote(commit, winner)
     return small_frame(
         spark,
-        [(role, records[role].get("n_train"), n_val, records[role]["rmse"], role == winner) for role in ("current", "candidate")],
+        [
+            (role, records[role].get("n_train"), n_val, records[role]["rmse"], role == winner)
+            for role in ("current", "candidate")
+        ],
         "model string, n_train bigint, n_val bigint, rmse double, is_serving boolean",
     )
 
@@ -126,8 +138,8 @@ def model_cross_validation(spark: SparkSession, data_dir: str, trees: TreeSettin
 def compare_feature_sets(spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
     """Test what the user features, the business features and the restaurant and shop means are worth."""
     data = DataFolder(spark, data_dir)
-    table = with_kind_means_elsewhere(feature_builder(data).labeled(spread(data.ratings())), data.train(), data.businesses())
-    table = materialize(table.drop(*IDS))
+    standard = feature_builder(data).labeled(spread(data.ratings()))
+    table = materialize(with_kind_means_elsewhere(standard, data.train(), data.businesses()).drop(*IDS))
     return compare_features(table.where("dataset = 'train'"), table.where("dataset = 'val'"), FEATURE_SETS, trees)
 
 

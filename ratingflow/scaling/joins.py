@@ -50,6 +50,14 @@ def lookup(
     )
 
 
+def by_hash(state: DataFrame, facts: DataFrame) -> DataFrame:
+    """Ask for a hash join with an iteration's per-key state, to save sorting the facts in every pass.
+
+    Its keys are unique, so its partitions are even. A small state of large facts is broadcast instead.
+    """
+    return state if is_small(state) and not is_small(facts) else state.hint("shuffle_hash")
+
+
 def hot_key_hashes(frame: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that would each fill more than half of an average partition.
 

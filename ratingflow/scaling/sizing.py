@@ -37,8 +37,8 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(max(1, min(cores, math.ceil(size / MIN_BYTES_PER_TASK))))
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows at hand, whose size Spark knows."""
-    columns = StructType.fromDDL(schema)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

@@ -1,10 +1,8 @@
 """The inputs of a job, whether they come as Parquet tables or as CSV and JSON Lines files."""
 
 import hashlib
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratingflow.filesystem import Location
 from ratingflow.operators.ratings import unusable_rows, usable_ratings
@@ -52,8 +50,8 @@ class DataFolder:
 
     def rating_rows(self) -> DataFrame:
         """All rows of both rating inputs, with their ``dataset``: 'train' or 'val'."""
-        datasets = [self.table(f"ratings_{name}").select(F.lit(name).alias("dataset"), "*") for name in ("train", "val")]
-        return reduce(DataFrame.unionByName, datasets)
+        train = self.table("ratings_train").selectExpr("'train' AS dataset", "*")
+        return train.union(self.table("ratings_val").selectExpr("'val'", "*"))
 
     def ratings(self) -> DataFrame:
         """The usable ratings of both datasets."""
@@ -103,7 +101,7 @@ class DataFolder:
             return parse_businesses(self.table("business_lines")).stored().accepted()
         if name == "user_profiles":
             return parse_users(self.table("user_lines")).stored().accepted()
-        if name in TEXT_FILES and Location(self.spark, f"{self.path}/{TEXT_FILES[name]}").has_matches():
+        if name in TEXT_FILES and Location(self.spark, f"{self.path}/{TEXT_FILES[name]}").last_match():
             return read_lines(self.spark, f"{self.path}/{TEXT_FILES[name]}")
         alternative = f" and no files {TEXT_FILES[name]}" if name in TEXT_FILES else ""
         raise FileNotFoundError(f"{self.path} has no {name}.parquet{alternative}")

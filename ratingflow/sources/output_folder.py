@@ -10,7 +10,8 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -20,25 +21,25 @@ from pyspark.sql.types import StructType
 
 from ratingflow.filesystem import Location
 from ratingflow.scaling.scratch import scratch_path
+from ratingflow.scaling.sizing import small_frame
 from ratingflow.scaling.threads import map_concurrently
 
 log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
-MAX_PENDING_UPSERTS = 16
+MAX_PARTS = 24
 
 
 @dataclass(frozen=True)
 class _Table:
-    """``parts`` hold rows; ``upserts`` hold later changes to them by ``key``, oldest first."""
+    """A table's parts, oldest first. With a ``key``, a row takes the place of those in earlier parts."""
 
     schema: dict
     parts: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
 
-class _Snapshot:
+class Snapshot:
     """The tables of an output folder at one version, and the ``notes`` that jobs keep beside them."""
 
     def __init__(self, spark: SparkSession, path: str, version: int, tables: dict[str, _Table], notes: dict):
@@ -55,66 +56,75 @@ class _Snapshot:
         return name in self._tables
 
     def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
         if not self.has(name):
             raise FileNotFoundError(f"{self.path} has no table {name!r}; it has {self.names()}")
         table = self._tables[name]
-        columns = StructType.fromJson(table.schema).names
-        if not table.upserts:
-            return self._scan(name, table.parts).select(*columns)
-        changes = self._scan(name, table.upserts)
-        if len(table.upserts) > 1:
-            newest = F.max_by(F.struct(*columns, DELETED), "part")
-            changes = changes.groupBy(*table.key).agg(newest.alias("row")).select("row.*")
-        changed = changes.where(f"{DELETED} IS NOT true").select(*columns)
-        if not table.parts:
-            return changed
-        return self._scan(name, table.parts).join(changes, table.key, "left_anti").select(*columns).union(changed)
+        if table.key and len(table.parts) > 1:
+            changes = self._combined(name, table.parts[1:])
+            rows = self._scan(name, table.parts[:1]).join(changes, table.key, "left_anti").unionByName(changes)
+        else:
+            rows = self._scan(name, table.parts)
+        return (rows.where(f"{DELETED} IS NOT true") if table.key else rows).select(*self._schema(name).names)
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that earlier runs left behind, for the owner to expire once no reader needs them."""
+        return [
+            f"{self.path}/{name}/{folder}"
+            for name, table in self._tables.items()
+            for folder in Location(self.spark, f"{self.path}/{name}/part=*").matching_names()
+            if (part := folder.removeprefix("part=")) not in table.parts and int(part.split("-")[0]) <= self.version
+        ]
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name].schema)
 
     def _scan(self, name: str, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name].schema).add(DELETED, "boolean").add("part", "string")
+        schema = self._schema(name).add(DELETED, "boolean").add("part", "string")
         if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_frame(self.spark, [], schema)
         root = f"{self.path}/{name}"
         reader = self.spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*(f"{root}/part={part}" for part in parts))
 
+    def _combined(self, name: str, parts: Sequence[str]) -> DataFrame:
+        """Several parts as one: all their rows, or the newest row or deletion of each key."""
+        rows, key = self._scan(name, parts), self._tables[name].key
+        if not key or len(parts) == 1:
+            return rows
+        return rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), "part").alias("row")).select("row.*")
 
-class Commit(_Snapshot):
+
+class Commit(Snapshot):
     """Changes to an output folder that become visible together. ``read`` already sees them."""
 
-    def create(self, name: str, schema: StructType | str) -> None:
+    def __init__(self, base: Snapshot):
+        super().__init__(base.spark, base.path, base.version + 1, dict(base._tables), deepcopy(base.notes))
+        self._writes = count()
+
+    def create(self, name: str, schema: StructType) -> None:
         """Declare an empty table, unless it exists."""
-        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._tables.setdefault(name, _Table(columns.jsonValue()))
+        self._tables.setdefault(name, _Table(schema.jsonValue()))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows, partition_by)])
+        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
         return self.read(name)
 
+    def replace_all(self, **tables: DataFrame) -> None:
+        """``replace`` several tables, writing them side by side."""
+        map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table, and return them as stored."""
-        self.create(name, rows.schema)
-        table, part = self._tables[name], self._write(name, rows, partition_by)
-        self._tables[name] = replace(table, parts=[*table.parts, part])
-        return self._scan(name, [part]).select(*rows.columns)
+        return self._add_part(name, rows, [], partition_by)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert or replace one row per ``key``, or delete it if its ``DELETED`` column is true.
 
-        Only the changes are written, and returned as stored. Readers merge them in, until enough
-        have piled up to be worth writing the table anew.
+        Only these changes are written, and returned as stored. Readers merge them in.
         """
-        self.create(name, rows.drop(DELETED).schema)
-        table, part = self._tables[name], self._write(name, rows)
-        self._tables[name] = replace(table, upserts=[*table.upserts, part], key=list(key))
-        if len(table.upserts) >= MAX_PENDING_UPSERTS:
-            self.replace(name, self.read(name))
-        return self._scan(name, [part]).select(*rows.columns)
-
-    def replace_all(self, **tables: DataFrame) -> None:
-        """``replace`` several tables, writing them side by side."""
-        map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+        return self._add_part(name, rows, list(key), ())
 
     def count_set_aside(self, name: str) -> None:
         """Log how many rows a table of unusable rows has for each ``reason``, and note it."""
@@ -123,8 +133,24 @@ class Commit(_Snapshot):
         log.info("Set aside in %s/%s: %s", self.path, name, counts or "nothing")
 
     def new_part(self) -> str:
-        """A name that no other write has used, also no failed attempt at this commit."""
-        return f"{self.version:010d}-{uuid4().hex[:12]}"
+        """A name that sorts after all earlier ones, and that no failed attempt has used."""
+        return f"{self.version:010d}-{next(self._writes):04d}-{uuid4().hex[:12]}"
+
+    def _add_part(self, name: str, rows: DataFrame, key: list[str], partition_by: Sequence[str]) -> DataFrame:
+        self.create(name, rows.drop(DELETED).schema)
+        table, part = self._tables[name], self._write(name, rows, partition_by)
+        self._tables[name] = _Table(table.schema, [*table.parts, part], key)
+        if len(table.parts) >= MAX_PARTS:
+            self._merge_newest_parts(name, partition_by)
+        return self._scan(name, [part]).select(*rows.columns)
+
+    def _merge_newest_parts(self, name: str, partition_by: Sequence[str]) -> None:
+        """Rewrite a part only once the later ones outweigh it, so small batches leave a large table alone."""
+        table = self._tables[name]
+        sizes = [Location(self.spark, f"{self.path}/{name}/part={part}").size() for part in table.parts]
+        first = next((i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
+        merged = self._write(name, self._combined(name, table.parts[first:]), partition_by)
+        self._tables[name] = _Table(table.schema, [*table.parts[:first], merged], table.key)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = self.new_part()
@@ -132,7 +158,7 @@ class Commit(_Snapshot):
         return part
 
 
-class OutputFolder(_Snapshot):
+class OutputFolder(Snapshot):
     """The newest state of an output folder. Without a path, a scratch folder is used."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -145,7 +171,7 @@ class OutputFolder(_Snapshot):
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Publish the block's changes when it ends, or none of them if it fails."""
-        commit = Commit(self.spark, self.path, self.version + 1, dict(self._tables), deepcopy(self.notes))
+        commit = Commit(self)
         yield commit
         tables = {name: asdict(table) for name, table in commit._tables.items()}
         state = {"version": commit.version, "tables": tables, "notes": commit.notes}

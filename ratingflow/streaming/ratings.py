@@ -22,7 +22,7 @@ def stream_ingest_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
     """Land each usable event once in ``clean_events``, divided by day, and the rest in ``unusable_events``."""
-    folder = OutputFolder(spark, output_dir)
+    data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output_dir)
 
     def land(commit: Commit, events: DataFrame) -> None:
         clean = usable_ratings(events).selectExpr(
@@ -34,7 +34,7 @@ def stream_ingest_ratings(
             lambda: commit.append("unusable_events", unusable_rows(events)),
         )
 
-    run_flows(pace, Flow(first_arrivals(DataFolder(spark, data_dir), "rating_events", pace), folder, "ingest", land))
+    run_flows(pace, Flow(first_arrivals(data, "rating_events", pace), folder, "ingest", land))
     return folder.read("clean_events")
 
 
@@ -70,7 +70,7 @@ def stream_user_histories(
 
     The state is the flat table ``live_ratings``; only the users in a batch get a new record.
     """
-    folder = OutputFolder(spark, output_dir)
+    data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output_dir)
 
     def update(commit: Commit, events: DataFrame) -> None:
         pairs = usable_ratings(events).groupBy(*IDS).agg(F.expr("count(*) AS n_events"), latest_event().alias("latest"))
@@ -90,7 +90,7 @@ def stream_user_histories(
         )
         commit.upsert("live_histories", histories, ["user_id"])
 
-    run_flows(pace, Flow(first_arrivals(DataFolder(spark, data_dir), "rating_events", pace), folder, "histories", update))
+    run_flows(pace, Flow(first_arrivals(data, "rating_events", pace), folder, "histories", update))
     return folder.read("live_histories")
 
 
@@ -128,7 +128,8 @@ def stream_rating_shift_alerts(
             .join(commit.read("training_means"), "business_id")
             .selectExpr(*key, "n_events", "total / n_events AS window_mean", "mean_rating AS training_mean")
         )
-        commit.upsert("alerts", alerts.withColumn(DELETED, settled("abs(window_mean - training_mean)") < min_shift), key)
+        is_calm = settled("abs(window_mean - training_mean)") < min_shift
+        commit.upsert("alerts", alerts.withColumn(DELETED, is_calm), key)
 
     def update(commit: Commit, events: DataFrame) -> None:
         ratings = usable_ratings(events)

@@ -5,7 +5,8 @@ from ratingflow.plans.loading_sql import EVENTS, TRAIN
 from ratingflow.plans.merging_sql import LATEST_EVENTS
 from ratingflow.plans.similarities_sql import kept_pairs
 
-_ALL_RATINGS = f"SELECT *, false AS is_new FROM ({TRAIN}) UNION ALL SELECT user_id, business_id, rating, true FROM ({EVENTS})"
+_ALL_RATINGS = f"""
+    SELECT *, false AS is_new FROM ({TRAIN}) UNION ALL SELECT user_id, business_id, rating, true FROM ({EVENTS})"""
 
 CLEAN_EVENTS = f"""
     SELECT event_id, user_id, business_id, rating, coalesce(rated_at, received_at)::DATE AS rated_on,
@@ -24,7 +25,8 @@ LIVE_HISTORIES = f"""
 RATING_SHIFT_ALERTS = f"""
     SELECT business_id, time_bucket(INTERVAL 6 HOURS, rated_at) - to_hours(6 * steps) AS window_start,
            count(*) AS n_events, avg(rating) AS window_mean, training_mean
-    FROM ({EVENTS}) JOIN (SELECT business_id, avg(rating) AS training_mean FROM ({TRAIN}) GROUP BY 1) USING (business_id),
+    FROM ({EVENTS})
+    JOIN (SELECT business_id, avg(rating) AS training_mean FROM ({TRAIN}) GROUP BY 1) USING (business_id),
          range(4) t(steps)
     WHERE received_at <= rated_at + INTERVAL 24 HOURS
     GROUP BY ALL HAVING n_events >= 10 AND round(abs(window_mean - training_mean), 9) >= 1"""

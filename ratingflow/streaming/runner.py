@@ -64,7 +64,7 @@ class Flow:
     def declare_tables(self) -> None:
         """If the feed has had no file yet, handle an empty batch, so that the tables exist."""
         if self.name not in self.folder.notes.get("batches", {}):
-            self._commit(small_frame(self.folder.spark, [], self.stream.schema.toDDL()), number=-1)
+            self._commit(small_frame(self.folder.spark, [], self.stream.schema), number=-1)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(self.folder.spark):

@@ -98,7 +98,9 @@ def skewed_tables(seed: int = 7) -> dict[str, list[tuple]]:
     def events() -> Iterable[tuple]:
         for number, row in enumerate(ratings(700, newcomers=6) + [(f"u{i}", "b2", "1") for i in range(40)]):
             hour = chance.randrange(24 * 12) if number < 700 else 100 + chance.randrange(10)
-            yield number * 37 % 1009, *row, at(hour) if number % 20 else None, at(hour + chance.choice([-1, 0, 0, 2, 24, 25]))
+            yield number * 37 % 1009, *row, at(hour) if number % 20 else None, at(
+                hour + chance.choice([-1, 0, 0, 2, 24, 25])
+            )
 
     def lines(file_name: str, n: int) -> list[tuple]:
         texts = [",".join(field for field in row if field is not None) for row in ratings(n, newcomers=2)]
@@ -111,14 +113,23 @@ def skewed_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "ratings_train": ratings(9000),
         "ratings_val": ratings(600, newcomers=10),
         "business_profiles": numbered(
-            [*map(business, [*businesses[:-3], *businesses[:6], *unrated, None]), ("b7", float("nan"), 1, 1, "Food", None)]
+            [
+                *map(business, [*businesses[:-3], *businesses[:6], *unrated, None]),
+                ("b7", float("nan"), 1, 1, "Food", None),
+            ]
+        ),
+        "user_profiles": numbered(
+            [*map(user, [*users[5:], *users[:20], "idle", None]), ("u9", float("inf"), 1, 1, 1, 1, 1)]
         ),
-        "user_profiles": numbered([*map(user, [*users[5:], *users[:20], "idle", None]), ("u9", float("inf"), 1, 1, 1, 1, 1)]),
         "rating_lines": numbered(lines("train-0.csv", 500) + lines("val-1.csv", 80) + lines("train-2.csv", 200)),
         "business_lines": json_lines(
-            "business_id stars review_count is_open categories attributes", map(business, [*businesses[3:], "b5", "other", None])
+            "business_id stars review_count is_open categories attributes", map(
+                business, [*businesses[3:], "b5", "other", None]
+            )
+        ),
+        "user_lines": json_lines(
+            "user_id average_stars review_count useful funny cool fans", map(user, [*users[:90], "u4", "other", None])
         ),
-        "user_lines": json_lines("user_id average_stars review_count useful funny cool fans", map(user, [*users[:90], "u4", "other", None])),
         "rating_events": feed + feed[::9],
         "score_requests": requests + requests[::9],
     }

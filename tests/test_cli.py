@@ -6,8 +6,9 @@ from ratingflow.cli import all_jobs, build_parser, main, run_job
 from ratingflow.plans.collaborative_sql import predictions
 from ratingflow.plans.loading_sql import RATING_FILE_AUDIT, TRAIN, VALIDATION
 from ratingflow.plans.similarities_sql import kept_pairs
-from ratingflow.sources.output_folder import OutputFolder
-from tests.comparing import assert_matches_sql
+from ratingflow.sources.output_folder import OutputFolder, publish
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.samples import ratings_frame
 
 
 def test_every_job_needs_only_a_data_folder():
@@ -26,7 +27,9 @@ def test_settings_reach_the_job(spark, small_data, tmp_path):
     options = ["--output-dir", str(tmp_path), "--min-co-ratings", "15", "--min-similarity", "0.3", "--top-k", "2"]
     run_job(spark, build_parser().parse_args(["cf_predict_ratings", small_data, *options]))
     folder = OutputFolder(spark, tmp_path)
-    assert_matches_sql(folder.read("cf_predictions"), predictions(VALIDATION, TRAIN, kept_pairs(TRAIN, 15, 0.3), 2), small_data)
+    assert_matches_sql(
+        folder.read("cf_predictions"), predictions(VALIDATION, TRAIN, kept_pairs(TRAIN, 15, 0.3), 2), small_data
+    )
     assert sum(folder.notes["set_aside"]["unusable_rows"].values()) == folder.read("unusable_rows").count() > 0
 
 
@@ -34,3 +37,10 @@ def test_a_report_is_printed_and_published_under_its_name(spark, small_data, tmp
     main(["audit_rating_files", small_data, "--output-dir", str(tmp_path)])
     assert "n_accepted" in capsys.readouterr().out
     assert_matches_sql(OutputFolder(spark, tmp_path).read("audit_rating_files"), RATING_FILE_AUDIT, small_data)
+
+
+def test_an_export_keeps_ids_as_they_are(spark, tmp_path):
+    rows = ratings_frame(spark, [(" u ", "b,1", 4)])
+    publish(rows, tmp_path / "out", "ratings")
+    main(["export", str(tmp_path / "out"), "ratings", str(tmp_path / "plain"), "--format", "csv"])
+    assert_same_rows(spark.read.csv(str(tmp_path / "plain"), rows.schema, header=True), rows)

@@ -40,7 +40,9 @@ def test_category_reach_is_within_five_percent(spark, data):
 
 
 def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data):
-    table = np.array(sql_rows(f"SELECT {', '.join(LONG_TAILED_FEATURES)} FROM ({FEATURE_TABLES}) WHERE dataset = 'train'", data))
+    table = np.array(
+        sql_rows(f"SELECT {', '.join(LONG_TAILED_FEATURES)} FROM ({FEATURE_TABLES}) WHERE dataset = 'train'", data)
+    )
     estimates = rows_of(approx_feature_quantiles(spark, data))
     assert len(estimates) == len(LONG_TAILED_FEATURES) * len(PERCENTILES)
     for feature, percentile, n_rows, estimate in estimates:

@@ -29,7 +29,11 @@ def feature_table(spark):
 
 
 def test_user_defaults_count_every_active_profile_row_once(spark):
-    expected = [("u", 3.0, 0, 3.0, 3.0, 3.0, 3.0), ("v", 4.0, 9, 5.0, 5.0, 4.0, 5.0), ("stranger", 3.0, 0, 3.0, 3.0, 3.0, 3.0)]
+    expected = [
+        ("u", 3.0, 0, 3.0, 3.0, 3.0, 3.0),
+        ("v", 4.0, 9, 5.0, 5.0, 4.0, 5.0),
+        ("stranger", 3.0, 0, 3.0, 3.0, 3.0, 3.0),
+    ]
     assert_same_rows(feature_table(spark).select("user_id", *USER_FEATURES).distinct(), expected)
 
 
@@ -48,7 +52,13 @@ def test_kind_means_leave_out_the_rows_own_business(spark):
     table = with_kind_means_elsewhere(
         feature_table(spark), ratings_frame(spark, RATINGS), input_frame(spark, "business_profiles", BUSINESSES)
     )
-    expected = [("diner", 1.0, 3.0), ("diner", 1.0, 3.0), ("cafe", 4.0, 4.0), ("shop", 4.0, 4.0), ("unlisted", 3.0, 3.0)]
+    expected = [
+        ("diner", 1.0, 3.0),
+        ("diner", 1.0, 3.0),
+        ("cafe", 4.0, 4.0),
+        ("shop", 4.0, 4.0),
+        ("unlisted", 3.0, 3.0),
+    ]
     assert_same_rows(table.select("business_id", "restaurant_mean", "shop_mean"), expected)
 
 

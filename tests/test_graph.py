@@ -10,7 +10,9 @@ from tests.samples import ratings_frame
 
 def test_long_chains_become_one_component_each(spark):
     chains = [list(range(40)), random.Random(3).sample(range(100, 140), 40), [200, 202, 201, 200], [300, 301]]
-    edges = small_frame(spark, [sorted(pair) for chain in chains for pair in zip(chain, chain[1:])], "low int, high int")
+    edges = small_frame(
+        spark, [sorted(pair) for chain in chains for pair in zip(chain, chain[1:])], "low int, high int"
+    )
     assert_same_rows(connected_components(edges), {(node, min(chain)) for chain in chains for node in chain})
 
 

@@ -28,7 +28,9 @@ def blended(row, weight: float = 0.2) -> float:
 
 
 def errors_of(rows: list) -> tuple:
-    return len(rows), *(root_mean_square(row[f"{name}_pred"] - row.rating for row in rows) for name in ("cf", "model", "hybrid"))
+    return len(rows), *(
+        root_mean_square(row[f"{name}_pred"] - row.rating for row in rows) for name in ("cf", "model", "hybrid")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,9 @@ def test_halves_go_to_the_even_hundredth(spark):
 
 def test_every_validation_row_gets_both_predictions(spark, predictions, small_data, model_path):
     assert_same_rows([row[:4] for row in predictions], [row[:4] for row in sql_rows(CF_PREDICTIONS, small_data)])
-    assert_same_rows([(*row[:3], row.model_pred) for row in predictions], OutputFolder(spark, model_path).read("model_predictions"))
+    assert_same_rows(
+        [(*row[:3], row.model_pred) for row in predictions], OutputFolder(spark, model_path).read("model_predictions")
+    )
     assert all(row.hybrid_pred == blended(row) for row in predictions)
 
 
@@ -59,15 +63,24 @@ def test_the_overall_errors(spark, predictions, small_data, model_path, baseline
     assert errors[-1] < 0.95 * baseline_rmse
 
 
+def test_without_ratings_the_errors_are_null(spark, tmp_path):
+    data = write_tables(tmp_path, ratings_train=[], ratings_val=[], user_profiles=[], business_profiles=[])
+    assert rows_of(hybrid.evaluate_hybrid_rmse(spark, data)) == [(0, None, None, None, None)]
+
+
 def test_the_weight_sweep(spark, predictions, small_data, model_path):
-    errors = {pct: root_mean_square(blended(row, pct / 100) - row.rating for row in predictions) for pct in range(0, 101, 10)}
+    errors = {
+        pct: root_mean_square(blended(row, pct / 100) - row.rating for row in predictions) for pct in range(0, 101, 10)
+    }
     expected = [(pct, len(predictions), error, pct == min(errors, key=errors.get)) for pct, error in errors.items()]
     assert_same_rows(hybrid.blend_weight_sweep(spark, small_data, model_path), expected)
 
 
 def test_a_tie_in_the_sweep_goes_to_the_lowest_weight(spark):
     for rows in ([], [(3.0, 3.0, 4)]):
-        assert rows_of(weight_sweep(small_frame(spark, rows, SCORES)).where("is_best").select("cf_weight_pct")) == [(0,)]
+        assert rows_of(
+            weight_sweep(small_frame(spark, rows, SCORES)).where("is_best").select("cf_weight_pct")
+        ) == [(0,)]
 
 
 def test_the_errors_by_segment(spark, predictions, small_data, model_path):
@@ -75,11 +88,16 @@ def test_the_errors_by_segment(spark, predictions, small_data, model_path):
     for position, dimension in enumerate(["user_history", "business_history"]):
         lengths = Counter(row[position] for row in train)
         for row in predictions:
-            segments[dimension, ["0", "1-9", "10-39", "40+"][np.digitize(lengths[row[position]], [1, 10, 40])]].append(row)
+            segments[
+                dimension, ["0", "1-9", "10-39", "40+"][np.digitize(lengths[row[position]], [1, 10, 40])]
+            ].append(row)
     for row in predictions:
         segments["rating", str(row.rating)].append(row)
     found = rows_of(hybrid.hybrid_error_by_segment(spark, small_data, model_path))
-    assert_same_rows([row for row in found if row[0] != "business_kind"], [(*key, *errors_of(rows)) for key, rows in segments.items()])
+    assert_same_rows(
+        [row for row in found if row[0] != "business_kind"],
+        [(*key, *errors_of(rows)) for key, rows in segments.items()],
+    )
     assert sum(row[2] for row in found if row[0] == "business_kind") == len(predictions)
 
 
@@ -90,7 +108,9 @@ def test_learned_weights_beat_all_others_on_the_fitting_folds(spark, predictions
         parts[sources[row[:2]], fold < 3].append(row)
 
     def error(rows: list, weight: float) -> float | None:
-        return root_mean_square((1 - weight) * r.model_pred + weight * r.cf_pred - r.rating for r in rows) if rows else None
+        return root_mean_square(
+            (1 - weight) * r.model_pred + weight * r.cf_pred - r.rating for r in rows
+        ) if rows else None
 
     learned = hybrid.learn_blend_weights(spark, small_data, model_path).collect()
     assert {row.cf_source for row in learned} == set(sources.values())
@@ -98,7 +118,9 @@ def test_learned_weights_beat_all_others_on_the_fitting_folds(spark, predictions
         fit, test = parts[row.cf_source, True], parts[row.cf_source, False]
         best = min(np.linspace(0, 1, 201), key=lambda weight: error(fit, weight)) if fit else 0.2
         assert (row.n_fit, row.n_test, row.cf_weight) == pytest.approx((len(fit), len(test), best), abs=0.003)
-        assert (row.learned_rmse, row.default_rmse, row.cf_rmse) == pytest.approx([error(test, w) for w in (row.cf_weight, 0.2, 1)])
+        assert (row.learned_rmse, row.default_rmse, row.cf_rmse) == pytest.approx(
+            [error(test, w) for w in (row.cf_weight, 0.2, 1)]
+        )
 
 
 def test_equal_predictors_keep_the_default_weight(spark):
@@ -114,7 +136,9 @@ def test_hybrid_lists_are_the_best_of_all_candidates(spark, small_data, model_pa
     by_user = defaultdict(list)
     for row in sorted(everything, key=lambda row: (-blended(row), row.business_id)):
         by_user[row.user_id].append(row)
-    expected = [(user, rank, len(rows), *row[3:]) for user, rows in by_user.items() for rank, row in enumerate(rows[:10], 1)]
+    expected = [
+        (user, rank, len(rows), *row[3:]) for user, rows in by_user.items() for rank, row in enumerate(rows[:10], 1)
+    ]
     assert_same_rows(recommend_hybrid_top_n(spark, small_data, model_path), expected)
 
 

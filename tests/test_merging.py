@@ -39,14 +39,23 @@ def test_a_late_older_event_never_overwrites_a_newer_one(spark, tmp_path):
         rating_events=[(5, "u", "a", "5", at(9), at(9)), (6, "u", "b", "1", None, at(9))],
     )
     merge_rating_events(spark, data, out)
-    write_tables(data, rating_events=[(7, "u", "a", "2", at(8), at(30)), (4, "u", "a", "3", at(9), at(30)), (1, "u", "b", "3", at(0), at(30))])
+    write_tables(
+        data,
+        rating_events=[
+            (7, "u", "a", "2", at(8), at(30)), (4, "u", "a", "3", at(9), at(30)), (1, "u", "b", "3", at(0), at(30))
+        ],
+    )
     expected = [("u", "a", 5, 5, "replaced"), ("u", "b", 3, 1, "inserted"), ("u", "c", 4, None, "kept")]
     assert_same_rows(merge_rating_events(spark, data, out), expected)
 
 
 def test_files_applied_one_by_one_and_twice_equal_a_rebuild(spark, tmp_path, stop_at_commit):
     data, out, tables = tmp_path / "data", tmp_path / "out", skewed_tables()
-    write_tables(data, ratings_train=tables["ratings_train"], rating_lines=[row for row in tables["rating_lines"] if row[1] == "train-2.csv"])
+    write_tables(
+        data,
+        ratings_train=tables["ratings_train"],
+        rating_lines=[row for row in tables["rating_lines"] if row[1] == "train-2.csv"],
+    )
     refresh_similarities(spark, data, out)
     write_tables(data, rating_lines=[row for row in tables["rating_lines"] if row[1] != "train-2.csv"])
     stop_at_commit()

@@ -50,7 +50,9 @@ def test_a_given_path_without_a_model_is_an_error(spark, small_data, tmp_path):
         score_with_saved_model(spark, small_data, tmp_path)
 
 
-def test_saving_keeps_predictions_and_feature_order_and_survives_a_stop(spark, grid, grid_model, model_path, tmp_path, stop_at_commit):
+def test_saving_keeps_predictions_and_feature_order_and_survives_a_stop(
+    spark, grid, grid_model, model_path, tmp_path, stop_at_commit
+):
     save_model(spark, grid_model, tmp_path)
     stop_at_commit()
     with pytest.raises(InterruptedError):
@@ -104,19 +106,33 @@ def test_the_two_mean_ratings_matter_most(spark, small_data, model_path):
     rows = training.model_feature_importance(spark, small_data, model_path).collect()
     assert [row.feature for row in rows] == list(FEATURES)
     assert sum(row.gain_share for row in rows) == pytest.approx(1)
-    assert {row.feature for row in sorted(rows, key=lambda row: -row.shuffled_rmse)[:2]} == {"avg_user_rating", "avg_bus_rating"}
+    assert {row.feature for row in sorted(rows, key=lambda row: -row.shuffled_rmse)[:2]} == {
+        "avg_user_rating",
+        "avg_bus_rating",
+    }
     assert all(row.shuffled_rmse == row.base_rmse for row in rows if row.gain_share == 0)
 
 
 def test_catalog_search_equals_scoring_every_pair(spark, small_data, model_path):
     users, businesses = (
-        [key for (key,) in sql_rows(f"SELECT {kind}_id FROM ({RATINGS}) UNION SELECT {kind}_id FROM {kind}_profiles", small_data) if key is not None]
+        [
+            key
+            for (key,) in sql_rows(
+                f"SELECT {kind}_id FROM ({RATINGS}) UNION SELECT {kind}_id FROM {kind}_profiles", small_data
+            )
+            if key is not None
+        ]
         for kind in ("user", "business")
     )
-    pairs = small_frame(spark, [(user, business) for user in users for business in businesses], "user_id string, business_id string")
+    pairs = small_frame(
+        spark, [(user, business) for user in users for business in businesses], "user_id string, business_id string"
+    )
     scored = load_model(spark, model_path).score(feature_builder(DataFolder(spark, small_data)).attach(pairs))
     expected = scored.selectExpr(
-        "user_id", "row_number() OVER (PARTITION BY user_id ORDER BY model_pred DESC, business_id) AS rank", "business_id", "model_pred"
+        "user_id",
+        "row_number() OVER (PARTITION BY user_id ORDER BY model_pred DESC, business_id) AS rank",
+        "business_id",
+        "model_pred",
     )
     assert_same_rows(recommend_model_top_n(spark, small_data, model_path), expected.where("rank <= 10"))
 
@@ -181,6 +197,11 @@ def test_every_fold_beats_the_mean_of_the_others(spark, small_data):
 
 def test_both_sides_of_the_features_help(spark, small_data):
     rows = {row.feature_set: row for row in training.compare_feature_sets(spark, small_data, FEW_TREES).collect()}
-    assert {name: row.n_features for name, row in rows.items()} == {"user": 6, "business": 8, "standard": 14, "extended": 16}
+    assert {name: row.n_features for name, row in rows.items()} == {
+        "user": 6,
+        "business": 8,
+        "standard": 14,
+        "extended": 16,
+    }
     assert rows["standard"].rmse < min(rows["user"].rmse, rows["business"].rmse)
     assert rows["extended"].rmse < 1.03 * rows["standard"].rmse

@@ -25,7 +25,9 @@ def fit(spark, rows=RATINGS, **settings) -> CollaborativeFilter:
 
 
 def assert_predicts(cf: CollaborativeFilter, expected: list[tuple]) -> None:
-    asked = small_frame(cf.similarities.sparkSession, [row[:2] for row in expected], "user_id string, business_id string")
+    asked = small_frame(
+        cf.similarities.sparkSession, [row[:2] for row in expected], "user_id string, business_id string"
+    )
     assert_same_rows(cf.predict(asked), expected)
 
 

@@ -21,6 +21,7 @@ def test_publishing_again_replaces_the_table_but_removes_no_file(spark, tmp_path
     publish(table(spark, ("b", 2)), tmp_path, "things")
     assert_same_rows(OutputFolder(spark, tmp_path).read("things"), [("b", 2)])
     assert_same_rows(earlier, [("a", 1)])
+    assert_same_rows(spark.read.parquet(*OutputFolder(spark, tmp_path).superseded_paths()), [("a", 1)])
 
 
 def test_a_failed_commit_changes_nothing(spark, tmp_path):
@@ -36,9 +37,11 @@ def test_a_failed_commit_changes_nothing(spark, tmp_path):
         assert_same_rows(state.read("things"), [("a", 1)])
 
 
-def test_upserts_and_deletes_survive_being_merged_in(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(output_folder, "MAX_PENDING_UPSERTS", 2)
-    publish(table(spark, ("a", 1), ("b", 1), ("c", 1)), tmp_path, "things")
+@pytest.mark.parametrize("n_untouched", [0, 5000])
+def test_upserts_and_deletes_survive_being_merged(spark, tmp_path, monkeypatch, n_untouched):
+    monkeypatch.setattr(output_folder, "MAX_PARTS", 3)
+    untouched = [(f"other {i}", i) for i in range(n_untouched)]
+    first_files = publish(table(spark, ("a", 1), ("b", 1), ("c", 1), *untouched), tmp_path, "things").inputFiles()
     for batch, expected in (
         ([("a", 2, False), ("b", 0, True), ("d", 2, False)], {"a": 2, "c": 1, "d": 2}),
         ([("a", None, False), ("d", 0, True), ("never there", 0, True)], {"a": None, "c": 1}),
@@ -47,10 +50,13 @@ def test_upserts_and_deletes_survive_being_merged_in(spark, tmp_path, monkeypatc
     ):
         with OutputFolder(spark, tmp_path).commit() as commit:
             commit.upsert("things", changes(spark, *batch), ["key"])
-        assert_same_rows(OutputFolder(spark, tmp_path).read("things"), expected.items())
+        assert_same_rows(OutputFolder(spark, tmp_path).read("things"), [*expected.items(), *untouched])
+    is_left_alone = set(first_files) <= set(commit.read("things").inputFiles())
+    assert is_left_alone == (n_untouched > 0)
 
 
-def test_appends_to_a_divided_table_may_be_empty(spark, tmp_path):
+def test_appends_to_a_divided_table_may_be_empty_and_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(output_folder, "MAX_PARTS", 2)
     folder = OutputFolder(spark, tmp_path)
     for rows in ([], [("a", 1)], [], [("a", 2), ("b", 3)]):
         with folder.commit() as commit:

@@ -24,14 +24,21 @@ SCHEMA = "key string, id string, value bigint"
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(at_scale, how):
     facts = small_frame(at_scale, ROWS + [(None, "no key", 0)] * 200, SCHEMA)
-    dimension = small_frame(at_scale, [("hot", 1), ("hot", 2), ("k1", 3), (None, 4), ("unused", 5)], "key string, label int")
+    dimension = small_frame(
+        at_scale, [("hot", 1), ("hot", 2), ("k1", 3), (None, 4), ("unused", 5)], "key string, label int"
+    )
     joined = lookup(facts, dimension, "key", how)
     assert "_salt" in plan_of(joined)
     assert_same_rows(joined, facts.join(dimension, "key", how))
 
 
 def test_salted_join_spreads_the_hot_key(at_scale):
-    joined = lookup(small_frame(at_scale, ROWS, SCHEMA), small_frame(at_scale, [("hot", 1)], "key string, label int"), "key", "inner")
+    joined = lookup(
+        small_frame(at_scale, ROWS, SCHEMA),
+        small_frame(at_scale, [("hot", 1)], "key string, label int"),
+        "key",
+        "inner",
+    )
     tasks = Counter(row[0] for row in joined.select(F.spark_partition_id(), "id", "value").collect())
     assert max(tasks.values()) < 0.5 * tasks.total()
 
@@ -85,7 +92,9 @@ def test_shared_partners_from_either_side(spark):
 
 
 def test_increments_are_added_to_stored_totals(spark):
-    table, increments = (small_frame(spark, rows, "key string, n bigint") for rows in ([("a", 1), ("b", 2)], [("b", 5), ("c", 7)]))
+    table, increments = (
+        small_frame(spark, rows, "key string, n bigint") for rows in ([("a", 1), ("b", 2)], [("b", 5), ("c", 7)])
+    )
     assert_same_rows(added_to_stored(increments, table, ["key"]), [("b", 7), ("c", 7)])
 
 

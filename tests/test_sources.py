@@ -26,11 +26,20 @@ def businesses(spark, *lines: str):
 
 def test_rating_lines(spark):
     lines = ["a,b,1st", "u,b,4.9", "u,b,10,extra,", "a,b,1st", ',"b, 3', ",,0", "u,b", "", "u,b,", "u;b;3", '"u","b",2']
-    rows = [(i, "train.csv", line) for i, line in enumerate(lines)] + [(20, "val.csv", "other"), (21, "val.csv", "a,b,1st")]
+    rows = [(i, "train.csv", line) for i, line in enumerate(lines)] + [
+        (20, "val.csv", "other"),
+        (21, "val.csv", "a,b,1st"),
+    ]
     parsed = parse_ratings(input_frame(spark, "rating_lines", rows))
     assert_same_rows(
         parsed.accepted().drop("line_id", "file_name"),
-        [("train", "u", "b", 4), ("train", "u", "b", 1), ("train", "", "", 0), ("train", '"u"', '"b"', 2), ("val", "a", "b", 1)],
+        [
+            ("train", "u", "b", 4),
+            ("train", "u", "b", 1),
+            ("train", "", "", 0),
+            ("train", '"u"', '"b"', 2),
+            ("val", "a", "b", 1),
+        ],
     )
     assert_same_rows(
         parsed.rejected().select("line_id", "reason"),
@@ -58,12 +67,20 @@ def test_a_field_of_the_wrong_type_spoils_no_other(spark):
         '"stars":1,"stars":"x","is_open":"x","is_open":-0,"c\\u0061tegories":""': (None, None, 0, ""),
     }
     parsed = businesses(spark, *(f'{{{fields},"business_id":"b"}}' for fields in cases))
-    assert_same_rows(parsed.accepted().drop("business_id", "attributes"), [(i, *row) for i, row in enumerate(cases.values())])
+    assert_same_rows(
+        parsed.accepted().drop("business_id", "attributes"), [(i, *row) for i, row in enumerate(cases.values())]
+    )
 
 
 def test_attributes_become_a_map_of_texts(spark):
     cases = {
-        '{"a":"x \\"y\\"","b":2,"c":2.0,"d":true,"e":null}': {"a": 'x "y"', "b": "2", "c": "2.0", "d": "true", "e": None},
+        '{"a":"x \\"y\\"","b":2,"c":2.0,"d":true,"e":null}': {
+            "a": 'x "y"',
+            "b": "2",
+            "c": "2.0",
+            "d": "true",
+            "e": None,
+        },
         '{"a": {"k": ["v", 1]}, "_b": "_"}': {"a": '{"k":["v",1]}', "_b": "_"},
         '{"a":1,"b":2,"a":3}': {"a": "3", "b": "2"},
         "{}": {},
@@ -77,7 +94,9 @@ def test_attributes_become_a_map_of_texts(spark):
 
 def test_a_very_long_unread_field_is_skipped(spark):
     line = json.dumps({"friends": 'a"\\é' * 200_000, "user_id": "u", "fans": 3})
-    assert rows_of(parse_users(input_frame(spark, "user_lines", [(1, line)])).accepted().select("user_id", "fans")) == [("u", 3)]
+    assert rows_of(
+        parse_users(input_frame(spark, "user_lines", [(1, line)])).accepted().select("user_id", "fans")
+    ) == [("u", 3)]
 
 
 JSON_VALUES = st.recursive(
@@ -120,7 +139,11 @@ def test_lines_are_numbered_through_splits_and_files(spark, tmp_path):
 
 def test_a_delivery_of_text_files_loads_like_its_tables(spark, small_data, tmp_path):
     files = defaultdict(list)
-    for table, name in (("rating_lines", "file_name"), ("business_lines", "'business.json'"), ("user_lines", "'user.json'")):
+    for table, name in (
+        ("rating_lines", "file_name"),
+        ("business_lines", "'business.json'"),
+        ("user_lines", "'user.json'"),
+    ):
         for file_name, line in sql_rows(f"SELECT {name}, raw_line FROM {table} ORDER BY line_id", small_data):
             files[file_name].append(f"{line}\n")
     for file_name, lines in files.items():
@@ -141,7 +164,9 @@ def test_stored_inputs_may_be_csv_and_json_lines(spark, small_data, tmp_path):
         "user.json": "SELECT to_json(p) FROM user_profiles p ORDER BY line_id",
     }
     for name, sql in exports.items():
-        (tmp_path / name).write_text("\n".join(["user,business,stars", *(line for (line,) in sql_rows(sql, small_data)), "cut"]))
+        (tmp_path / name).write_text(
+            "\n".join(["user,business,stars", *(line for (line,) in sql_rows(sql, small_data)), "cut"])
+        )
     assert_matches_sql(build_feature_tables(spark, tmp_path, tmp_path / "out"), features_sql.FEATURE_TABLES, small_data)
     notes = OutputFolder(spark, tmp_path / "out").notes
     assert notes["set_aside"] == {"unusable_rows": {"no_business_id": 2}}
@@ -156,11 +181,17 @@ def test_a_strict_load_fails_and_publishes_nothing(spark, skewed_data, tmp_path,
 
 
 def test_loading_a_file_again_adds_no_rows(spark, tmp_path):
-    write_tables(tmp_path, rating_lines=[(1, "train-0.csv", "header"), (2, "train-0.csv", "u,b,3"), (3, "train-0.csv", "cut")])
+    write_tables(
+        tmp_path, rating_lines=[(1, "train-0.csv", "header"), (2, "train-0.csv", "u,b,3"), (3, "train-0.csv", "cut")]
+    )
     load_rating_files(spark, tmp_path, tmp_path / "out")
     write_tables(tmp_path, rating_lines=[(4, "val-1.csv", "header"), (5, "val-1.csv", "u,b,4")])
-    assert_same_rows(load_rating_files(spark, tmp_path, tmp_path / "out").select("dataset", "rating"), [("train", 3), ("val", 4)])
-    assert rows_of(OutputFolder(spark, tmp_path / "out").read("rejected_rating_lines")) == [(3, "train-0.csv", "cut", "short")]
+    assert_same_rows(
+        load_rating_files(spark, tmp_path, tmp_path / "out").select("dataset", "rating"), [("train", 3), ("val", 4)]
+    )
+    assert rows_of(OutputFolder(spark, tmp_path / "out").read("rejected_rating_lines")) == [
+        (3, "train-0.csv", "cut", "short")
+    ]
 
 
 def test_a_missing_input_is_named(spark, tmp_path):

@@ -67,7 +67,9 @@ def test_a_stop_before_the_commit_loses_nothing(spark, tmp_path, stop_at_commit)
     stop_at_commit()
     with pytest.raises(StreamingQueryException):
         stream_ingest_ratings(spark, tmp_path / "data", tmp_path / "out")
-    assert_matches_sql(stream_ingest_ratings(spark, tmp_path / "data", tmp_path / "out"), ratings_sql.CLEAN_EVENTS, tmp_path / "data")
+    assert_matches_sql(
+        stream_ingest_ratings(spark, tmp_path / "data", tmp_path / "out"), ratings_sql.CLEAN_EVENTS, tmp_path / "data"
+    )
 
 
 def test_a_stop_after_the_commit_doubles_nothing(spark, tmp_path, monkeypatch):
@@ -98,7 +100,9 @@ def test_a_feed_without_files_gives_an_empty_table_and_bad_events_keep_their_rea
 
 def test_an_alert_is_withdrawn_when_later_events_undo_it(spark, tmp_path):
     left_out = [(8, "u", "b", "1", at(1), at(25.5)), (9, "u", "b", "1", None, at(1))]
-    write_tables(tmp_path, ratings_train=[("u", "b", "3")], rating_events=[(1, "u", "b", "2", at(1), at(25)), *left_out])
+    write_tables(
+        tmp_path, ratings_train=[("u", "b", "3")], rating_events=[(1, "u", "b", "2", at(1), at(25)), *left_out]
+    )
     alerts = stream_rating_shift_alerts(spark, tmp_path, tmp_path / "out", min_events=1)
     assert_same_rows(alerts, [("b", at(hours), 1, 2.0, 3.0) for hours in (-18, -12, -6, 0)])
     write_tables(tmp_path, rating_events=[(2, "v", "b", "3", at(6), at(6))])
@@ -114,7 +118,9 @@ def test_a_late_earlier_rating_takes_over_a_match(spark, tmp_path):
         ([(5, "1", 10), (4, "4", 10)], (4, 4), 1.0),
     ):
         write_tables(tmp_path, rating_events=[(i, "u", "b", stars, at(hour), at(900)) for i, stars, hour in events])
-        assert rows_of(stream_prediction_feedback(spark, tmp_path, tmp_path / "out").select("event_id", "rating")) == [match]
+        assert rows_of(
+            stream_prediction_feedback(spark, tmp_path, tmp_path / "out").select("event_id", "rating")
+        ) == [match]
         assert rows_of(OutputFolder(spark, tmp_path / "out").read("daily_errors")) == [(at(10).date(), 1, error)]
 
 
