@@ -15,12 +15,17 @@ from pyspark.sql.types import DataType, MapType, StringType
 
 _MARK = "_"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": "1000000",
+    "maxStringLen": "2000000000",
+}
 
 
 def parse_object(line: str, fields: Iterable[str]) -> Column:
     """An array of one element to explode: the record for ``typed_field``, or null if malformed."""
-    marked = F.regexp_replace(line, f'"{_STRING_BODY}"', f'"{_MARK}$1"')
+    marked = F.regexp_replace(line, f'"{_STRING_BODY}("?)', f'"{_MARK}$1$2')
     members = ", ".join(f"{_MARK}{name} string" for name in fields)
     values = F.from_json(
         F.concat(F.lit("["), marked, F.lit(',{"last":true}]')),

@@ -1,5 +1,7 @@
 """Features read off a single profile."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ def is_open() -> Column:
 
 
 def mentions(keyword: str) -> Column:
-    """Whether ``categories`` holds the keyword anywhere, in any case: 'Workshops' mentions 'shop'."""
-    return F.coalesce(F.lower("categories").contains(keyword.lower()), F.lit(False))
+    """Whether ``categories`` holds an ASCII keyword anywhere, in any case: 'Workshops' mentions 'shop'."""
+    return F.coalesce(F.col("categories").rlike(f"(?i){re.escape(keyword)}"), F.lit(False))
 
 
 def is_restaurant() -> Column:

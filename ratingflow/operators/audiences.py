@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.scaling.joins import shared_partners
+from ratingflow.scaling.joins import lookup, shared_partners
 from ratingflow.scaling.pairs import tiled_pairs
 from ratingflow.scaling.scratch import materialize
 
@@ -35,7 +35,9 @@ def overlapping_audiences(ratings: DataFrame, min_users: int = 20, min_overlap:
         .selectExpr("a.node AS business_a", "b.node AS business_b", "a.n AS n_users_a", "b.n AS n_users_b")
         .distinct()
     )
-    sides = [audiences.withColumnRenamed("business_id", name) for name in ("business_a", "business_b")]
+    involved = candidates.selectExpr("explode(array(business_a, business_b)) AS business_id").distinct()
+    compared = materialize(lookup(audiences, involved, "business_id", "left_semi"))
+    sides = [compared.withColumnRenamed("business_id", name) for name in ("business_a", "business_b")]
     return (
         shared_partners(candidates, *sides, "business_a", "business_b", "user_id")
         .groupBy(*candidates.columns)

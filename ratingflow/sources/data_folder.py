@@ -1,16 +1,20 @@
 """The inputs of a job, whether they come as Parquet tables or as CSV and JSON Lines files."""
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.filesystem import Location
 from ratingflow.operators.ratings import unusable_rows, usable_ratings
+from ratingflow.scaling.scratch import materialize
 from ratingflow.sources import schemas
 from ratingflow.sources.profile_files import parse_businesses, parse_users
 from ratingflow.sources.rating_files import classify_lines
 from ratingflow.sources.text_lines import read_lines
 
+log = logging.getLogger(__name__)
+
 # The text files that stand in for each table of lines.
 TEXT_FILES = {
     "rating_lines": "*.{csv,csv.gz,csv.bz2}",
@@ -20,6 +24,8 @@ TEXT_FILES = {
 # A stored pair of rating files may share a prefix, as in "city_train.csv" and "city_val.csv".
 STORED_VALIDATION_FILES = r"^val|_val\.csv"
 
+_PROFILE_PARSERS = {"business_profiles": parse_businesses, "user_profiles": parse_users}
+
 
 class DataFolder:
     """A folder of inputs. ``NAME.parquet``, a file or a folder, is preferred to text files."""
@@ -96,11 +102,12 @@ class DataFolder:
         if name in ("ratings_train", "ratings_val"):
             lines = classify_lines(self.table("rating_lines"), STORED_VALIDATION_FILES)
             wanted = f"verdict <> 'header' AND dataset = '{name.removeprefix('ratings_')}'"
-            return lines.where(wanted).select("user_id", "business_id", "stars")
-        if name == "business_profiles":
-            return parse_businesses(self.table("business_lines")).stored().accepted()
-        if name == "user_profiles":
-            return parse_users(self.table("user_lines")).stored().accepted()
+            return materialize(lines.where(wanted).select("user_id", "business_id", "stars"))
+        if name in _PROFILE_PARSERS:
+            parsed = _PROFILE_PARSERS[name](self.table(name.replace("profiles", "lines"))).stored()
+            if n_rejected := parsed.rejected().count():
+                log.warning("%d lines are left out of %s; validate_profile_files lists them", n_rejected, name)
+            return parsed.accepted()
         if name in TEXT_FILES and Location(self.spark, f"{self.path}/{TEXT_FILES[name]}").last_match():
             return read_lines(self.spark, f"{self.path}/{TEXT_FILES[name]}")
         alternative = f" and no files {TEXT_FILES[name]}" if name in TEXT_FILES else ""

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingflow.scaling.scratch import materialize, scratch_scope
@@ -17,10 +18,15 @@ from ratingflow.scaling.sizing import small_frame
 from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import Commit, OutputFolder
 
-FEED_KEYS = {"rating_events": "event_id", "score_requests": "request_id"}
+# Each feed's id, and the time at which it first took a row.
+FEED_COLUMNS = {"rating_events": ("event_id", "received_at"), "score_requests": ("request_id", "requested_at")}
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _starting = Lock()
 
 BatchHandler = Callable[[Commit, DataFrame], None]
@@ -28,10 +34,15 @@ BatchHandler = Callable[[Commit, DataFrame], None]
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs. With ``every_seconds`` it runs for good, else until the feed is drained."""
+    """How a stream runs. With ``every_seconds`` it runs for good, else until the feed is drained.
+
+    ``horizon_days`` bounds the memory of ids, and is safe only if no row's first copy lags behind
+    the feed by more than that: such a row is dropped.
+    """
 
     files_per_batch: int | None = None
     every_seconds: int | None = None
+    horizon_days: int | None = None
 
 
 UNTIL_DRAINED = Pace()
@@ -40,10 +51,19 @@ UNTIL_DRAINED = Pace()
 def first_arrivals(data: DataFolder, feed: str, pace: Pace) -> DataFrame:
     """A feed without its copies.
 
-    A copy may come any time later, and a watermark would drop late originals, so every id is
-    remembered. That state is one number per row, spread by id and kept on disk.
+    Without a horizon every id is remembered, so rows count however late they come. That state is
+    one number per row, spread by id and kept on disk.
     """
-    return data.feed(feed, pace.files_per_batch).dropDuplicates([FEED_KEYS[feed]])
+    key, first_taken = FEED_COLUMNS[feed]
+    rows = data.feed(feed, pace.files_per_batch)
+    if pace.horizon_days is None:
+        return rows.dropDuplicates([key])
+    return (
+        rows.withColumn("_first_taken", F.col(first_taken).cast("timestamp"))
+        .withWatermark("_first_taken", f"{pace.horizon_days} days")
+        .dropDuplicatesWithinWatermark([key])
+        .drop("_first_taken")
+    )
 
 
 @dataclass(frozen=True)
@@ -94,13 +114,13 @@ def run_flows(pace: Pace, *flows: Flow) -> None:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started in the block use RocksDB, unless the session chose a state store."""
+    """Let queries started in the block keep their state in RocksDB, unless the session says otherwise."""
     with _starting:
-        is_chosen = spark.conf.get(_STATE_STORE, None) is not None
-        if not is_chosen:
-            spark.conf.set(_STATE_STORE, _ROCKSDB)
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_ON_DISK[name])
         try:
             yield
         finally:
-            if not is_chosen:
-                spark.conf.unset(_STATE_STORE)
+            for name in unset:
+                spark.conf.unset(name)

@@ -93,7 +93,7 @@ def test_attributes_become_a_map_of_texts(spark):
 
 
 def test_a_very_long_unread_field_is_skipped(spark):
-    line = json.dumps({"friends": 'a"\\é' * 200_000, "user_id": "u", "fans": 3})
+    line = json.dumps({"friends": 'a"\\é' * 200_000, "serial": 10**2000, "user_id": "u", "fans": 3})
     assert rows_of(
         parse_users(input_frame(spark, "user_lines", [(1, line)])).accepted().select("user_id", "fans")
     ) == [("u", 3)]

@@ -98,6 +98,14 @@ def test_a_feed_without_files_gives_an_empty_table_and_bad_events_keep_their_rea
     assert_same_rows(reasons, [(1, "no_user_id"), (2, "no_business_id"), (3, "bad_rating")])
 
 
+@pytest.mark.parametrize(("horizon_days", "kept"), [(None, [1, 2, 3, 4]), (2, [1, 2, 4])])
+def test_a_horizon_still_drops_old_copies_but_also_older_originals(spark, tmp_path, horizon_days, kept):
+    for delivery in ({1: 0, 2: 500}, {1: 0, 2: 500, 3: 1, 4: 490}):
+        write_tables(tmp_path, rating_events=[(i, "u", "b", "4", None, at(hour)) for i, hour in delivery.items()])
+        landed = stream_ingest_ratings(spark, tmp_path, tmp_path / "out", Pace(horizon_days=horizon_days))
+    assert sorted(row.event_id for row in landed.collect()) == kept
+
+
 def test_an_alert_is_withdrawn_when_later_events_undo_it(spark, tmp_path):
     left_out = [(8, "u", "b", "1", at(1), at(25.5)), (9, "u", "b", "1", None, at(1))]
     write_tables(
