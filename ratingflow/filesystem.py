@@ -1,10 +1,16 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(name: str) -> str:
+    """A glob pattern that matches just this name. Spark's readers take every path as a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", name)
+
+
 class Location:
     """A path on the file system that its scheme names."""
 

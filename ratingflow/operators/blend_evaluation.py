@@ -1,6 +1,6 @@
 """The error of blended predictions. The input has ``rating``, ``cf_pred`` and ``model_pred``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.blending import CF_WEIGHT, blend, to_hundredths
@@ -11,7 +11,7 @@ from ratingflow.scaling.joins import lookup
 N_FITTING_FOLDS = 3
 
 
-def predictor_errors() -> list:
+def predictor_errors() -> list[Column]:
     """``n_ratings`` and the RMSE of the filter, the model and the blend, as aggregates."""
     errors = (rmse(f"{name}_pred").alias(f"{name}_rmse") for name in ("cf", "model", "hybrid"))
     return [F.count("*").alias("n_ratings"), *errors]
@@ -70,9 +70,11 @@ def weights_by_source(predictions: DataFrame) -> DataFrame:
         .agg(
             F.expr("count_if(is_fit) AS n_fit"),
             F.expr("count_if(NOT is_fit) AS n_test"),
-            F.expr("sqrt(avg(if(is_fit, NULL, pow(cf_pred - rating, 2)))) AS cf_rmse"),
+            F.expr("sqrt(avg(pow(cf_pred - rating, 2)) FILTER (WHERE NOT is_fit)) AS cf_rmse"),
             F.expr("try_divide(-sum(if(is_fit, e * d, 0)), sum(if(is_fit, d * d, 0))) AS best"),
-            *(F.expr(f"avg(if(is_fit, NULL, {x} * {y})) AS {x}{y}") for x, y in ("ee", "ed", "dd")),
+            F.expr("avg(e * e) FILTER (WHERE NOT is_fit) AS ee"),
+            F.expr("avg(e * d) FILTER (WHERE NOT is_fit) AS ed"),
+            F.expr("avg(d * d) FILTER (WHERE NOT is_fit) AS dd"),
         )
         .withColumn("cf_weight", F.expr(f"greatest(0D, least(1D, coalesce(best, {CF_WEIGHT}D)))"))
     )
@@ -81,7 +83,11 @@ def weights_by_source(predictions: DataFrame) -> DataFrame:
         return f"sqrt(abs(ee + 2 * {weight} * ed + {weight} * {weight} * dd))"
 
     return sums.selectExpr(
-        *("cf_source", "n_fit", "n_test", "cf_rmse", "cf_weight"),
+        "cf_source",
+        "n_fit",
+        "n_test",
+        "cf_rmse",
+        "cf_weight",
         f"{test_rmse('cf_weight')} AS learned_rmse",
         f"{test_rmse(f'{CF_WEIGHT}D')} AS default_rmse",
     )

@@ -47,7 +47,10 @@ def error_by_source(predictions: DataFrame) -> DataFrame:
             "coalesce(cf_source, 'all') AS cf_source",
             "n_ratings",
             "n_ratings / n_all AS share",
-            *("mean_rating", "mean_pred", "rmse", "mae"),
+            "mean_rating",
+            "mean_pred",
+            "rmse",
+            "mae",
         )
     )
 

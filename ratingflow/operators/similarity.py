@@ -16,14 +16,22 @@ from ratingflow.scaling.ranking import running_total, top_k
 from ratingflow.scaling.scratch import materialize
 from ratingflow.scaling.sizing import shuffle_partitions
 
-PEARSON_TERMS = {
-    "n_co": "a.n * b.n",
-    "sx": "a.s * b.n",
-    "sy": "a.n * b.s",
-    "sxx": "a.q * b.n",
-    "syy": "a.n * b.q",
-    "sxy": "a.s * b.s",
-}
+CELL_VALUES = ("n", "s", "q")
+
+
+def pearson_terms(a: str, b: str) -> dict[str, str]:
+    """What two cells of one user add to their pair's count, sums, sums of squares and sum of products."""
+    return {
+        "n_co": f"{a}.n * {b}.n",
+        "sx": f"{a}.s * {b}.n",
+        "sy": f"{a}.n * {b}.s",
+        "sxx": f"{a}.q * {b}.n",
+        "syy": f"{a}.n * {b}.q",
+        "sxy": f"{a}.s * {b}.s",
+    }
+
+
+PEARSON_TERMS = pearson_terms("a", "b")
 
 
 @dataclass(frozen=True)
@@ -61,10 +69,10 @@ def rating_cells(ratings: DataFrame, *labels: str) -> DataFrame:
     )
 
 
-def co_rating_pairing(histories: Groups, min_co_ratings: int, *labels: str) -> Pairing:
+def co_rating_pairing(histories: Groups, min_co_ratings: int, *labels: str, sure_support: int = 0) -> Pairing:
     """Ordinary histories are short, so one shuffle by user serves both their cells and their pairs."""
     by_user = Groups(histories.ordinary.repartition(shuffle_partitions(histories.ordinary), "user_id"), histories.hubs)
-    return Pairing(by_user.map(lambda ratings: rating_cells(ratings, *labels)), min_co_ratings)
+    return Pairing(by_user.map(lambda ratings: rating_cells(ratings, *labels)), min_co_ratings, sure_support)
 
 
 def correlate(sums: DataFrame, *kept: str) -> DataFrame:
@@ -84,12 +92,16 @@ def pearson_similarities(ratings: DataFrame, settings: FilterSettings = DEFAULT_
     return history_similarities(split_histories(ratings, settings), settings)
 
 
-def screened_similarities(
-    ratings: DataFrame, settings: FilterSettings = DEFAULT_FILTER, thinning: int = 8
+def well_supported_similarities(
+    ratings: DataFrame, sure_co_ratings: int, settings: FilterSettings = DEFAULT_FILTER
 ) -> DataFrame:
-    """Nearly all of ``pearson_similarities``, from a fraction of the co-ratings of long histories."""
-    pairing = co_rating_pairing(split_histories(ratings, settings), settings.min_co_ratings)
-    return correlate(pairing.screened_sums(PEARSON_TERMS, thinning)).where(settings.keeps())
+    """The ``pearson_similarities`` with at least ``sure_co_ratings``, and some weaker ones, for less work.
+
+    Only weaker pairs that rest mostly on very long histories may be missing.
+    """
+    histories = split_histories(ratings, settings)
+    pairing = co_rating_pairing(histories, settings.min_co_ratings, sure_support=sure_co_ratings)
+    return correlate(pairing.sums(PEARSON_TERMS)).where(settings.keeps())
 
 
 def similarities_without_each_fold(histories: Groups, n_folds: int, settings: FilterSettings) -> DataFrame:

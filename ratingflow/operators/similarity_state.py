@@ -10,7 +10,15 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.operators.similarity import DEFAULT_FILTER, PEARSON_TERMS, FilterSettings, correlate, rating_cells
+from ratingflow.operators.similarity import (
+    CELL_VALUES,
+    DEFAULT_FILTER,
+    PEARSON_TERMS,
+    FilterSettings,
+    correlate,
+    pearson_terms,
+    rating_cells,
+)
 from ratingflow.scaling.joins import added_to_stored, lookup
 from ratingflow.scaling.pairs import PAIR, Pairing, in_node_order, split_hubs, sum_terms
 from ratingflow.scaling.scratch import materialize
@@ -18,10 +26,7 @@ from ratingflow.scaling.threads import concurrently
 from ratingflow.sources.output_folder import DELETED, Commit
 
 CELL = ["via", "node"]
-_CELL_COLUMNS = [*CELL, "n", "s", "q", "is_walked"]
-_TERM_CHANGES = {
-    name: f"{term.replace('.', '.now.')} - {term.replace('.', '.before.')}" for name, term in PEARSON_TERMS.items()
-}
+_CELL_COLUMNS = [*CELL, *CELL_VALUES, "is_walked"]
 _WALKED_VALUES = "if(is_walked, struct(n, s, q), struct(0L AS n, 0L AS s, 0L AS q))"
 
 
@@ -80,12 +85,12 @@ def _affected_histories(commit: Commit, new_cells: DataFrame) -> DataFrame:
     if commit.has("hubs"):
         users = users.union(commit.read("hubs"))
     stored = lookup(commit.read("rating_cells"), users.distinct(), "via", "left_semi")
-    before = ", ".join(f"sum(if(is_walked, {value}, 0)) AS {value}" for value in "nsq")
+    before = ", ".join(f"sum(if(is_walked, {value}, 0)) AS {value}" for value in CELL_VALUES)
     return materialize(
         stored.unionByName(new_cells, allowMissingColumns=True)
         .groupBy(*CELL)
         .agg(
-            *(F.sum(value).alias(value) for value in "nsq"),
+            *(F.sum(value).alias(value) for value in CELL_VALUES),
             F.expr(f"struct({before}) AS before"),
             F.expr("bool_or(is_walked IS NULL) AS is_new"),
         )
@@ -101,7 +106,8 @@ def _sum_changes(cells: DataFrame) -> DataFrame:
     )
     changed = walked.where("y.has_changed").withColumnRenamed("y", "x")
     pairs = lookup(walked, changed, "via", "inner").where("NOT y.has_changed OR x.node < y.node")
-    return sum_terms(_TERM_CHANGES, in_node_order(pairs))
+    now, before = pearson_terms("a.now", "b.now"), pearson_terms("a.before", "b.before")
+    return sum_terms({name: f"{now[name]} - {before[name]}" for name in now}, in_node_order(pairs))
 
 
 def _pairs_of_newly_rated_by_hubs(sums: DataFrame, cells: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ def _means_at_cutoff(train: DataFrame, events: DataFrame, kind: str) -> DataFram
     totals = ["n_live", "sum_live", "n_frozen", "sum_frozen"]
     start = train.groupBy(key).agg(F.expr("count(*) AS n_frozen"), F.expr("sum(rating) AS sum_frozen"))
     moments = events.selectExpr(
-        *(key, "event_id", "rating"),
+        key,
+        "event_id",
+        "rating",
         "stack(2, cutoff, false, 0L, 0L, received_at, true, 1L, bigint(rating)) AS (moment, adds, n_live, sum_live)",
     )
     timeline = moments.unionByName(start, allowMissingColumns=True).fillna(0, totals)

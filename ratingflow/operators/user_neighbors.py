@@ -12,7 +12,8 @@ from ratingflow.scaling.pairs import Pairing, split_hubs
 from ratingflow.scaling.ranking import top_k
 from ratingflow.scaling.scratch import materialize
 
-USER_FILTER = FilterSettings(min_co_ratings=20)
+# Audiences are far more uneven than histories, so it pays to defer even middling ones.
+USER_FILTER = FilterSettings(min_co_ratings=20, hub_rows=50)
 
 
 def comparable_opinions(ratings: DataFrame, min_common: int) -> DataFrame:

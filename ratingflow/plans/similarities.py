@@ -11,8 +11,8 @@ from ratingflow.operators.similarity import (
     FilterSettings,
     most_similar,
     pearson_similarities,
-    screened_similarities,
     support_histogram,
+    well_supported_similarities,
 )
 from ratingflow.operators.stand_ins import category_stand_ins
 from ratingflow.operators.user_neighbors import USER_FILTER, comparable_opinions, like_minded_users
@@ -30,10 +30,13 @@ def business_similarities(
 
 
 def approx_similarities(
-    spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_FILTER, thinning: int = 8
+    spark: SparkSession, data_dir: str, sure_co_ratings: int = 80, settings: FilterSettings = DEFAULT_FILTER
 ) -> DataFrame:
-    """Estimate the similarity table, pairing only one in ``thinning`` co-ratings of very long histories."""
-    return screened_similarities(DataFolder(spark, data_dir).train(), settings, thinning)
+    """Estimate the similarity table at lower cost where very long histories give too many co-ratings.
+
+    Every pair with ``sure_co_ratings`` is found, and every returned value is exact.
+    """
+    return well_supported_similarities(DataFolder(spark, data_dir).train(), sure_co_ratings, settings)
 
 
 def co_rating_support_histogram(spark: SparkSession, data_dir: str, min_similarity: float = 0.1) -> DataFrame:

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.scaling.joins import lookup, shared_partners
+from ratingflow.scaling.joins import lookup
 from ratingflow.scaling.ranking import top_k
 from ratingflow.scaling.scratch import materialize
 from ratingflow.scaling.sizing import shuffle_partitions
@@ -81,12 +81,17 @@ class Pairing:
 
     Pairs whose nodes share one hub and nothing else may be left out. They have no correlation, and
     ``lone_pair_counts`` accounts for them.
+
+    A higher ``sure_support`` trades completeness for cost: more hubs are deferred, and only pairs
+    with that much support are sure to be found. The sums of a found pair are exact either way.
     """
 
-    def __init__(self, groups: Groups, min_support: int):
+    def __init__(self, groups: Groups, min_support: int, sure_support: int = 0):
         self._ordinary = groups.ordinary
         self._min_support = min_support
-        self._hubs = None if groups.hubs is None else _Hubs(groups.hubs, budget=min_support // 2)
+        self._sure_support = max(min_support, sure_support)
+        self._min_walked = (min_support + 1) // 2
+        self._hubs = None if groups.hubs is None else _Hubs(groups.hubs, self._sure_support - self._min_walked)
 
     @property
     def has_hubs(self) -> bool:
@@ -113,33 +118,9 @@ class Pairing:
         if self._hubs is None:
             totals = walked_sums.selectExpr("*", "0L AS n_deferred")
         else:
-            totals = self._hubs.add_deferred(self._within_reach(walked_sums, "n_co"), terms)
+            totals = self._hubs.add_deferred(self._worth_completing(walked_sums), terms)
         return totals.where(f"n_co >= {self._min_support}")
 
-    def screened_sums(self, terms: Terms, thinning: int) -> DataFrame:
-        """Like ``sums``, but walking one in ``thinning`` of the hubs' pairs, chosen by hash.
-
-        The thinned walk only estimates each pair's support. Pairs that look strong enough are then
-        summed exactly, so a pair near the threshold may be missed, but none is wrong.
-        """
-        if self._hubs is None:
-            return self.sums(terms).drop("n_deferred")
-        blocks = self._hubs.walked().withColumn("via", F.expr(f"xxhash64(via, pmod(xxhash64(via, node), {thinning}))"))
-        estimates = (
-            sum_terms(terms, self._ordinary_pairs())
-            .join(sum_terms({"n_sampled": terms["n_co"]}, tiled_pairs(blocks)), PAIR, "full")
-            .fillna(0)
-        )
-        likely = materialize(self._within_reach(estimates, f"n_co + {thinning} * n_sampled").select(*PAIR, *terms))
-        sides = [self._hubs.packed.toDF("via", f"node_{side}", side) for side in "ab"]
-        hub_sums = sum_terms(terms, shared_partners(likely.select(*PAIR), *sides, *PAIR, "via"))
-        return (
-            likely.unionByName(hub_sums)
-            .groupBy(*PAIR)
-            .agg(*(F.sum(name).alias(name) for name in terms))
-            .where(f"n_co >= {self._min_support}")
-        )
-
     def lone_pair_counts(self, found: DataFrame) -> DataFrame:
         """By ``n_co``, the ``n_pairs`` that ``sums`` leaves out at a minimum support of 1.
 
@@ -172,9 +153,10 @@ class Pairing:
             .selectExpr("a", "explode(slice(cells, position + 2, size(cells))) AS b")
         )
 
-    def _within_reach(self, sums: DataFrame, support: str) -> DataFrame:
-        """The pairs that their deferred cells could lift to the minimum support, with those cells."""
-        return self._hubs.with_deferred(sums).where(f"{support} + coalesce(deferred.reach, 0) >= {self._min_support}")
+    def _worth_completing(self, sums: DataFrame) -> DataFrame:
+        """The pairs that their deferred cells could lift far enough, with those cells."""
+        needed = f"if(n_co >= {self._min_walked}, {self._min_support}, {self._sure_support})"
+        return self._hubs.with_deferred(sums).where(f"n_co + coalesce(deferred.reach, 0) >= {needed}")
 
 
 class _Hubs:
@@ -199,7 +181,7 @@ class _Hubs:
                 F.expr(f"collect_list(struct(via, {cell} AS known)) AS cells"),
             )
         )
-        self.packed = ranked.selectExpr("via", "node", f"{cell} AS cell")
+        self._packed = ranked.selectExpr("via", "node", f"{cell} AS cell")
         self.cells = lookup(ranked, self._by_node.select("node", "cutoff"), "node", "inner").selectExpr(
             *cells.columns, "priority < cutoff AS is_walked"
         )
@@ -209,7 +191,7 @@ class _Hubs:
 
     def with_deferred(self, sums: DataFrame) -> DataFrame:
         """Add ``deferred`` of the node with the lower cutoff: it holds all that the walk skipped."""
-        for side in "ab":
+        for side in ("a", "b"):
             by_node = self._by_node.selectExpr(f"node AS node_{side}", f"struct(cutoff, reach, cells) AS of_{side}")
             sums = sums.join(by_node, f"node_{side}", "left")
         return (
@@ -224,7 +206,7 @@ class _Hubs:
             *PAIR, *terms, "a_is_known", "if(a_is_known, node_b, node_a) AS node", "inline_outer(deferred.cells)"
         )
         return (
-            wanted.join(self.packed, ["via", "node"], "left")
+            wanted.join(self._packed, ["via", "node"], "left")
             .selectExpr(*PAIR, *terms, "if(a_is_known, known, cell) AS a", "if(a_is_known, cell, known) AS b")
             .groupBy(*PAIR)
             .agg(

@@ -13,6 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.filesystem import TemporaryFolder
+from ratingflow.session import is_local
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
@@ -26,7 +27,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = TemporaryFolder(spark, f"file://{tempfile.gettempdir()}").path
     if context.getCheckpointDir() is None:
@@ -62,5 +63,6 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     """Compute ``frame`` now and return its stored rows, read by ``reader`` or its own session."""
     spark = reader or frame.sparkSession
     path = scratch_path(spark)
-    frame.write.parquet(path)
+    # Spark broadcasts by file size, which dictionary encoding would understate many times over.
+    frame.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -5,7 +5,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingflow.filesystem import Location
+from ratingflow.filesystem import Location, literal_pattern
 from ratingflow.operators.ratings import unusable_rows, usable_ratings
 from ratingflow.scaling.scratch import materialize
 from ratingflow.sources import schemas
@@ -108,7 +108,7 @@ class DataFolder:
             if n_rejected := parsed.rejected().count():
                 log.warning("%d lines are left out of %s; validate_profile_files lists them", n_rejected, name)
             return parsed.accepted()
-        if name in TEXT_FILES and Location(self.spark, f"{self.path}/{TEXT_FILES[name]}").last_match():
-            return read_lines(self.spark, f"{self.path}/{TEXT_FILES[name]}")
+        if name in TEXT_FILES and (files := Location(self.spark, f"{self.path}/{TEXT_FILES[name]}").matching_names()):
+            return read_lines(self.spark, *(f"{self.path}/{literal_pattern(file)}" for file in files))
         alternative = f" and no files {TEXT_FILES[name]}" if name in TEXT_FILES else ""
         raise FileNotFoundError(f"{self.path} has no {name}.parquet{alternative}")

@@ -13,15 +13,15 @@ class RejectedLineError(ValueError):
     """A strict load met a line that it cannot accept."""
 
 
-def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """``line_id``, ``file_name`` and ``raw_line`` of the matching files.
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """``line_id``, ``file_name`` and ``raw_line`` of the given files or folders.
 
     Lines are numbered from 1 through all files, in the order of their names. Large files are read
     in splits, and each split's lines are numbered on from the line count of the splits before it.
     """
     split = ["file_name", "split_start"]
     lines = materialize(
-        spark.read.text(pattern).selectExpr(
+        spark.read.text(list(paths)).selectExpr(
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS position",

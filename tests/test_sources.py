@@ -15,7 +15,7 @@ from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import OutputFolder
 from ratingflow.sources.profile_files import parse_businesses, parse_users
 from ratingflow.sources.rating_files import parse_ratings
-from ratingflow.sources.text_lines import RejectedLineError, read_lines
+from ratingflow.sources.text_lines import RejectedLineError
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.samples import input_frame, write_tables
 
@@ -131,10 +131,12 @@ def test_lines_are_numbered_through_splits_and_files(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
     lines = [f"line {i}" * (i % 3) for i in range(300)]
-    (tmp_path / "a +1%.csv").write_text("\r\n".join(lines))
+    (tmp_path / "a +[1]%.csv").write_text("\r\n".join(lines))
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"first\nsecond\n"))
-    expected = [("a +1%.csv", line) for line in lines] + [("b.csv.gz", "first"), ("b.csv.gz", "second")]
-    assert_same_rows(read_lines(session, str(tmp_path)), [(i, *row) for i, row in enumerate(expected, 1)])
+    expected = [("a +[1]%.csv", line) for line in lines] + [("b.csv.gz", "first"), ("b.csv.gz", "second")]
+    assert_same_rows(
+        DataFolder(session, tmp_path).table("rating_lines"), [(i, *row) for i, row in enumerate(expected, 1)]
+    )
 
 
 def test_a_delivery_of_text_files_loads_like_its_tables(spark, small_data, tmp_path):
