@@ -9,6 +9,8 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,7 +57,7 @@ def first_arrivals(data: DataFolder, feed: str, pace: Pace) -> DataFrame:
     one number per row, spread by id and kept on disk.
     """
     key, first_taken = FEED_COLUMNS[feed]
-    rows = data.feed(feed, pace.files_per_batch)
+    rows = without_nearby_copies(data.feed(feed, pace.files_per_batch), key)
     if pace.horizon_days is None:
         return rows.dropDuplicates([key])
     return (
@@ -66,6 +68,20 @@ def first_arrivals(data: DataFolder, feed: str, pace: Pace) -> DataFrame:
     )
 
 
+def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per id in each Arrow batch.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, so a row that is sent over and
+    over would otherwise flood one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 @dataclass(frozen=True)
 class Flow:
     """A stream whose micro-batches go to ``handle``, each with the commit that takes its changes."""

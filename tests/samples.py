@@ -96,7 +96,7 @@ def skewed_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return numbered((line,) for line in [*lines, "", "null", "[]", "plain text", lines[0][:-5], f"  {lines[1]} "])
 
     def events() -> Iterable[tuple]:
-        for number, row in enumerate(ratings(700, newcomers=6) + [(f"u{i}", "b2", "1") for i in range(40)]):
+        for number, row in enumerate(ratings(700, newcomers=6) + [(f"u{i}", "b2", "5") for i in range(40)]):
             hour = chance.randrange(24 * 12) if number < 700 else 100 + chance.randrange(10)
             yield number * 37 % 1009, *row, at(hour) if number % 20 else None, at(
                 hour + chance.choice([-1, 0, 0, 2, 24, 25])

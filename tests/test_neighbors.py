@@ -1,12 +1,14 @@
 """Collaborative predictions, worked out by hand."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ratingflow.operators.neighbors import CollaborativeFilter
 from ratingflow.operators.recommend import scored_candidates
 from ratingflow.operators.similarity import FilterSettings
 from ratingflow.scaling.sizing import small_frame
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.samples import ratings_frame
 
 HISTORIES = {
@@ -20,8 +22,8 @@ HISTORIES = {
 RATINGS = [(user, business, rating) for user, history in HISTORIES.items() for business, rating in history.items()]
 
 
-def fit(spark, rows=RATINGS, **settings) -> CollaborativeFilter:
-    return CollaborativeFilter.fit(ratings_frame(spark, rows), FilterSettings(min_co_ratings=3, **settings))
+def fit(spark, rows=RATINGS, **options) -> CollaborativeFilter:
+    return CollaborativeFilter.fit(ratings_frame(spark, rows), FilterSettings(min_co_ratings=3, **options))
 
 
 def assert_predicts(cf: CollaborativeFilter, expected: list[tuple]) -> None:
@@ -69,6 +71,16 @@ def test_without_training_ratings_there_is_no_prediction(spark):
     assert_predicts(fit(spark, []), [("u1", "A", None, "global_mean")])
 
 
+@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(st.sampled_from("uvw "), st.sampled_from("aAbé"), st.integers(0, 9)), min_size=20))
+def test_any_ratings_give_one_prediction_each_within_their_range_in_any_order(spark, rows):
+    predictions = rows_of(fit(spark, rows).predict(ratings_frame(spark, rows)))
+    lowest, *_, highest = sorted(rating for _, _, rating in rows)
+    assert_same_rows([row[:3] for row in predictions], rows)
+    assert all(lowest - 1e-9 <= row[3] <= highest + 1e-9 for row in predictions)
+    assert_same_rows(fit(spark, rows[::-1]).predict(ratings_frame(spark, rows).repartition(5)), predictions)
+
+
 def test_candidates_come_from_liked_businesses_and_are_unrated(spark):
     candidates = scored_candidates(fit(spark), ratings_frame(spark, RATINGS))
     assert_same_rows(candidates, [("u4", "A", 5.0, 1.0), ("u4", "C", 5.0, 0.5)])

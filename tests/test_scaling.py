@@ -32,6 +32,11 @@ def test_salted_join_equals_plain_join(at_scale, how):
     assert_same_rows(joined, facts.join(dimension, "key", how))
 
 
+def test_salted_join_matches_keys_of_different_widths(at_scale):
+    facts, dimension = small_frame(at_scale, [(1,)] * 50, "key int"), small_frame(at_scale, [(1,)], "key bigint")
+    assert lookup(facts, dimension, "key", "inner").count() == 50
+
+
 def test_salted_join_spreads_the_hot_key(at_scale):
     joined = lookup(
         small_frame(at_scale, ROWS, SCHEMA),

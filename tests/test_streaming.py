@@ -16,10 +16,10 @@ from ratingflow.sources.output_folder import OutputFolder
 from ratingflow.streaming import ratings_sql, scoring_sql
 from ratingflow.streaming.ratings import stream_business_means, stream_ingest_ratings, stream_rating_shift_alerts
 from ratingflow.streaming.refresh import RefreshPolicy, stream_model_refresh
-from ratingflow.streaming.runner import Flow, Pace
+from ratingflow.streaming.runner import Flow, Pace, without_nearby_copies
 from ratingflow.streaming.scoring import stream_hybrid_scoring, stream_prediction_feedback
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import FEW_TREES, at, skewed_tables, write_tables
+from tests.samples import FEW_TREES, at, input_frame, skewed_tables, write_tables
 
 FEEDS = ("rating_events", "score_requests")
 EXPECTED = {
@@ -62,6 +62,13 @@ def test_shuffled_batches_and_a_restart(restarted_runs, name):
     restarted_runs[name].result()
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    requests = [(i if i % 100 == 0 else -1, "u", None, at(1)) for i in range(5000)]
+    assert_same_rows(
+        without_nearby_copies(input_frame(spark, "score_requests", requests).coalesce(1), "request_id"), set(requests)
+    )
+
+
 def test_a_stop_before_the_commit_loses_nothing(spark, tmp_path, stop_at_commit):
     deliver(tmp_path / "data", 0)
     stop_at_commit()
