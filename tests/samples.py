@@ -41,13 +41,15 @@ def input_frame(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> Da
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """Add one file of rows to each named input table of the folder."""
+    """Add one file of rows to each named input table of the folder. It appears whole, as a feed's must."""
     for name, rows in tables.items():
         fields = (field.split() for field in TABLES[name].replace("<string, string>", "").split(","))
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
         (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-        pq.write_table(table, folder / f"{name}.parquet" / f"{uuid4().hex}.parquet")
+        hidden = folder / f"{name}.parquet" / "_unfinished"
+        pq.write_table(table, hidden)
+        hidden.rename(hidden.with_name(f"{uuid4().hex}.parquet"))
     return str(folder)
 
 

@@ -1,6 +1,7 @@
 """Batch boundaries, arrival order, restarts and replays don't change what a stream ends up with."""
 
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -62,6 +63,20 @@ def test_shuffled_batches_and_a_restart(restarted_runs, name):
     restarted_runs[name].result()
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    session = spark.newSession()
+    write_tables(tmp_path, rating_events=[(0, "u", "b", "4", None, at(0))])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_ingest_ratings, session, tmp_path, tmp_path / "out", Pace(every_seconds=1))
+        while OutputFolder(spark, tmp_path / "out").version == 0 and not running.done():
+            time.sleep(0.2)
+        write_tables(tmp_path, rating_events=[(i, "u", "b", "4", None, at(i)) for i in range(3)])
+        for query in session.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert running.result().count() == 3
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     requests = [(i if i % 100 == 0 else -1, "u", None, at(1)) for i in range(5000)]
     assert_same_rows(
