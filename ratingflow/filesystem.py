@@ -23,6 +23,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def uri(self) -> str:
+        """The path with its scheme, as other libraries than Hadoop's need it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
@@ -80,6 +84,9 @@ class TemporaryFolder(Location):
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    def remove_child(self, name: str) -> None:
+        self._system.delete(Location(self._spark, f"{self.path}/{name}")._path, True)
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)

@@ -42,7 +42,7 @@ def lookup(
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
     is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
     # The partition number parts exact copies and, unlike a random salt, is the same on a retry.
-    texts = [name for name, kind in types.items() if kind == "string"]
+    texts = [f"`{name.replace('`', '``')}`" for name, kind in types.items() if kind == "string"]
     salt = F.pmod(F.hash(F.spark_partition_id(), *texts), F.lit(n_salts))
     all_salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
     return (

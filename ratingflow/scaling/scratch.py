@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from ratingflow.session import is_local
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
+_tables: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,14 +39,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts until the application, or the enclosing ``scratch_scope``, ends."""
-    folder = _scoped_folder.get()
-    if folder is None:
-        root = checkpoint_root(spark)
-        key = (spark.sparkContext.applicationId, root)
-        if key not in _application_folders:
-            _application_folders[key] = TemporaryFolder(spark, root)
-        folder = _application_folders[key]
-    return f"{folder.path}/{uuid4().hex}"
+    return f"{_scratch_folder(spark).path}/{uuid4().hex}"
 
 
 @contextmanager
@@ -62,7 +57,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` now and return its stored rows, read by ``reader`` or its own session."""
     spark = reader or frame.sparkSession
-    path = scratch_path(spark)
+    folder, name = _scratch_folder(spark), uuid4().hex
     # Spark broadcasts by file size, which dictionary encoding would understate many times over.
-    frame.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    frame.write.option("parquet.enable.dictionary", "false").parquet(f"{folder.path}/{name}")
+    table = spark.read.schema(frame.schema).parquet(f"{folder.path}/{name}")
+    _tables[table] = folder, name
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of results of ``materialize`` that nothing will read again. Other frames are ignored."""
+    for table in tables:
+        if table in _tables:
+            folder, name = _tables.pop(table)
+            folder.remove_child(name)
+
+
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    if scoped := _scoped_folder.get():
+        return scoped
+    key = (spark.sparkContext.applicationId, checkpoint_root(spark))
+    if key not in _application_folders:
+        _application_folders[key] = TemporaryFolder(spark, key[1])
+    return _application_folders[key]
