@@ -2,7 +2,7 @@
 
 A pass is a join and an aggregate, so no task holds all the links of a node. Every few passes the
 state is written to the checkpoint folder, which bounds both the plan and the work lost with an
-executor.
+executor, and the state before it is released.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratingflow.operators.ratings import IDS
 from ratingflow.operators.similarity import similarity_links
 from ratingflow.scaling.joins import by_hash, lookup
-from ratingflow.scaling.scratch import materialize
+from ratingflow.scaling.scratch import materialize, release
 
 RANK_PASSES_PER_CHECKPOINT = 5
 PEELS_PER_CHECKPOINT = 4
@@ -22,7 +22,7 @@ def pagerank(similarities: DataFrame, n_passes: int = 20, damping: float = 0.85)
     links = similarity_links(materialize(similarities))
     nodes = links.groupBy("business_id").agg(F.expr("count(*) AS n_links"), F.expr("sum(similarity) AS weight"))
     n_nodes = max(1, nodes.count())
-    scores = nodes.withColumn("score", F.lit(1 / n_nodes))
+    scores = written = nodes.withColumn("score", F.lit(1 / n_nodes))
     for done in range(1, n_passes + 1):
         shares = scores.selectExpr("business_id AS neighbor_id", "score / weight AS share")
         scores = (
@@ -36,6 +36,8 @@ def pagerank(similarities: DataFrame, n_passes: int = 20, damping: float = 0.85)
         )
         if done % RANK_PASSES_PER_CHECKPOINT == 0 and done < n_passes:
             scores = materialize(scores)
+            release(written)
+            written = scores
     return scores.select("business_id", "n_links", "score")
 
 
@@ -50,11 +52,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         smallest = links.groupBy("node").agg(F.expr("least(min(other), node) AS smallest"))
         return lookup(links, smallest, "node", "inner")
 
+    written = []
     while not _are_stars(edges):
         both_ways = edges.selectExpr("stack(2, low, high, high, low) AS (node, other)")
         downward = with_smallest(both_ways).where("other > node").selectExpr("other AS node", "smallest AS other")
         rewired = with_smallest(downward).selectExpr("smallest AS low", "if(other = smallest, node, other) AS high")
         edges = materialize(rewired.distinct())
+        release(*written)
+        written = [edges]
     return edges.selectExpr("explode(array(low, high)) AS node", "low AS component").distinct()
 
 
@@ -76,6 +81,7 @@ def dense_core(ratings: DataFrame, min_user_links: int = 5, min_business_links:
     """
     minimums = {"user_id": min_user_links, "business_id": min_business_links}
     links = all_links = materialize(ratings.select(*IDS).distinct())
+    written = []
 
     def linked_to_survivors(candidates: DataFrame, remaining: DataFrame, key: str) -> DataFrame:
         survivors = remaining.groupBy(key).count().where(F.col("count") >= minimums[key]).select(key)
@@ -87,6 +93,8 @@ def dense_core(ratings: DataFrame, min_user_links: int = 5, min_business_links:
             remaining = linked_to_survivors(links, remaining, key)
         remaining = materialize(remaining)
         links = materialize(linked_to_survivors(remaining, remaining, "user_id"))
+        release(remaining, *written)
+        written = [links]
         if links.groupBy("business_id").count().where(F.col("count") < min_business_links).isEmpty():
             return _degrees(all_links, "n_links").join(_degrees(links, "n_core_links"), ["kind", "entity_id"])
 

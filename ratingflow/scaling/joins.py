@@ -4,7 +4,9 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 not so for the usual case here: ratings joined to an aggregate by the same key.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import chain
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
@@ -14,10 +16,13 @@ from ratingflow.scaling.scratch import materialize
 from ratingflow.scaling.sizing import is_small, shuffle_partitions
 
 MAX_SALTED_KEYS = 1000
-# Salts are hashed to partitions, so a handful of them could all meet in one.
-MIN_SALTS = 64
+# Spreading a key repeats its dimension rows, which pays only if each salt takes at least so many facts.
+ROWS_PER_SALT_SETTING, ROWS_PER_SALT = "spark.ratingflow.minRowsPerSalt", 10_000
+SAMPLED_ROWS_PER_SALT = 200
+# Salts are hashed to partitions, so they are kept small enough for several to meet in one.
+SALTS_PER_PARTITION = 16
 
-_counted: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
+_counted: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, list[int]]]] = WeakKeyDictionary()
 
 
 def lookup(
@@ -30,23 +35,26 @@ def lookup(
     """An inner, left, semi or anti join in which any key may hold most of ``facts``.
 
     A small dimension is left to Spark, which broadcasts by size. Otherwise the facts of hot keys
-    are salted and those keys' dimension rows repeated for each salt. ``keys_from`` names a cheaper
-    frame than ``facts`` in which the same keys are hot.
+    are salted, each key by its own number of rows, and its dimension rows repeated for each salt.
+    ``keys_from`` names a cheaper frame than ``facts`` in which the same keys are hot.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = [] if is_small(dimension) else hot_key_hashes(facts if keys_from is None else keys_from, keys)
+    hot = {} if is_small(dimension) else hot_key_hashes(facts if keys_from is None else keys_from, keys)
     if not hot:
         return facts.join(dimension, keys, how)
-    n_salts = max(MIN_SALTS, shuffle_partitions(facts))
     types = dict(facts.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
+
+    def is_among(hashes) -> str:
+        return f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})"
+
+    cases = " ".join(f"WHEN {is_among(hashes)} THEN {count}" for count, hashes in hot.items())
+    n_salts = F.expr(f"CASE WHEN NOT {is_among(chain(*hot.values()))} THEN 1 {cases} END")
     # The partition number parts exact copies and, unlike a random salt, is the same on a retry.
     texts = [f"`{name.replace('`', '``')}`" for name, kind in types.items() if kind == "string"]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *texts), F.lit(n_salts))
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+    all_salts = F.sequence(F.lit(0), n_salts - 1)
     return (
-        facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+        facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *texts), n_salts))
         .join(dimension.withColumn("_salt", F.explode(all_salts)), [*keys, "_salt"], how)
         .drop("_salt")
     )
@@ -60,22 +68,30 @@ def by_hash(state: DataFrame, facts: DataFrame) -> DataFrame:
     return state if is_small(state) and not is_small(facts) else state.hint("shuffle_hash")
 
 
-def hot_key_hashes(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each fill more than half of an average partition.
+def hot_key_hashes(frame: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """By the number of salts that they need, hashes of the keys that would fill over half an average partition.
 
-    The answer is remembered for as long as the frame lives, so iterations count only once.
+    A sample is enough to see them, and spares counting every rare key. The answer is remembered for as
+    long as the frame lives, so iterations count only once.
     """
     known = _counted.setdefault(frame, {})
     if tuple(keys) not in known:
+        least = int(frame.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
+        share, n_partitions = min(1.0, SAMPLED_ROWS_PER_SALT / least), shuffle_partitions(frame)
         total_then_largest = (
             frame.select(F.xxhash64(*keys).alias("key"))
+            .sample(share, seed=0)
             .rollup("key")
-            .agg(F.count("*").alias("n_rows"))
+            .agg((F.count("*") / share).alias("n_rows"))
             .orderBy(F.desc("n_rows"), "key")
             .take(1 + MAX_SALTED_KEYS)
         )
-        fair_share = sum(row.n_rows for row in total_then_largest[:1]) / shuffle_partitions(frame)
-        known[tuple(keys)] = [row.key for row in total_then_largest[1:] if row.n_rows > max(1, fair_share / 2)]
+        fair_share, hot = sum(row.n_rows for row in total_then_largest[:1]) / n_partitions, {}
+        for key, n_rows in total_then_largest[1:]:
+            if n_rows > max(least, fair_share / 2):
+                needed = n_rows / max(least, fair_share / SALTS_PER_PARTITION)
+                hot.setdefault(2 ** math.ceil(math.log2(needed)), []).append(key)
+        known[tuple(keys)] = hot
     return known[tuple(keys)]
 
 

@@ -56,6 +56,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` now and return its stored rows, read by ``reader`` or its own session."""
+    if reader is None and frame in _tables:
+        return frame
     spark = reader or frame.sparkSession
     folder, name = _scratch_folder(spark), uuid4().hex
     # Spark broadcasts by file size, which dictionary encoding would understate many times over.

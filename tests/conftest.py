@@ -7,6 +7,7 @@ import pytest
 from ratingflow.filesystem import Location
 from ratingflow.plans.collaborative_sql import BASELINE_ERRORS
 from ratingflow.plans.hybrid import score_with_saved_model
+from ratingflow.scaling.joins import ROWS_PER_SALT_SETTING
 from ratingflow.session import build_session
 from tests.comparing import sql_rows
 from tests.samples import skewed_tables, write_tables
@@ -33,6 +34,7 @@ def at_scale(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set(ROWS_PER_SALT_SETTING, "1")
     return session
 
 

@@ -9,10 +9,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ratingflow.scaling.joins import added_to_stored, lookup, shared_partners
+from ratingflow.scaling.joins import added_to_stored, hot_key_hashes, lookup, shared_partners
 from ratingflow.scaling.pairs import tiled_pairs
 from ratingflow.scaling.ranking import running_by_key, running_total, top_k
-from ratingflow.scaling.scratch import checkpoint_root, materialize, scratch_scope
+from ratingflow.scaling.scratch import checkpoint_root, materialize, release, scratch_scope
 from ratingflow.scaling.sizing import small_frame
 from tests.comparing import assert_same_rows, plan_of
 
@@ -48,6 +48,13 @@ def test_salted_join_spreads_the_hot_key(at_scale):
     assert max(tasks.values()) < 0.5 * tasks.total()
 
 
+def test_salts_follow_each_keys_rows_however_many_partitions_there_are(spark, monkeypatch):
+    monkeypatch.setattr("ratingflow.scaling.joins.shuffle_partitions", lambda frame: 20_000)
+    assert hot_key_hashes(spark.range(20_000).selectExpr("id % 500 AS key"), ["key"]) == {}
+    uneven = spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1, if(id < 90000, -2, id)) AS key")
+    assert {n_salts: len(keys) for n_salts, keys in hot_key_hashes(uneven, ["key"]).items()} == {128: 1, 8: 1}
+
+
 def test_a_small_dimension_is_not_salted(spark):
     joined = lookup(small_frame(spark, ROWS, SCHEMA), small_frame(spark, [("hot", 1)], "key string, label int"), "key")
     assert "_salt" not in plan_of(joined)
@@ -115,6 +122,14 @@ def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_its_own(spark, t
     assert [path.name for path in tmp_path.iterdir()] == ["of another job"]
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "given"))
+    tables = spark.read.parquet(str(tmp_path / "given")), materialize(spark.range(5))
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+    release(*tables)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
