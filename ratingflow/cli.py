@@ -27,6 +27,7 @@ from ratingflow.plans import (
     training,
 )
 from ratingflow.session import build_session
+from ratingflow.sources.data_folder import STORED_FILES, DataFolder
 from ratingflow.sources.output_folder import OutputFolder, publish
 from ratingflow.streaming import ratings, refresh, scoring
 
@@ -73,10 +74,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         for parameter in _options(job):
             if dataclasses.is_dataclass(parameter.default):
-                for field in dataclasses.fields(parameter.default):
-                    _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
+                _add_settings(command, parameter.default)
             elif parameter.name != "output_dir":
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
+        if "files" not in inspect.signature(job).parameters:
+            _add_settings(command, STORED_FILES)
 
     export = commands.add_parser("export", help="Copy the current rows of a published table to plain files.")
     export.add_argument("output_dir", help="folder that a job published to")
@@ -90,7 +92,8 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. A report, which writes nothing itself, is published under the job's name."""
     job = all_jobs()[arguments.job]
     options = {parameter.name: _value(parameter.name, parameter.default, arguments) for parameter in _options(job)}
-    result = job(spark, arguments.data_dir, **options)
+    stored_files = STORED_FILES if "files" in options else _value("files", STORED_FILES, arguments)
+    result = job(spark, DataFolder(spark, arguments.data_dir, stored_files), **options)
     if arguments.output_dir and "output_dir" not in options:
         return publish(result, arguments.output_dir, arguments.job)
     return result
@@ -114,6 +117,11 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+def _add_settings(command: argparse.ArgumentParser, defaults: Any) -> None:
+    for field in dataclasses.fields(defaults):
+        _add_option(command, field.name, field.type, getattr(defaults, field.name))
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     inner = get_args(kind)
     if kind is bool:

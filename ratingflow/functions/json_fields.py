@@ -7,36 +7,48 @@ tells strings from other values. The line is parsed inside an array whose last e
 one with an unmarked key, must come second: then the line was exactly one value.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 _MARK = "_"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+# The parser refuses longer keys than 50,000 code units, so a key is read by its first characters only.
+MAX_KEY_CHARACTERS = 20_000
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_KEY = rf'({_CHARACTER}{{{MAX_KEY_CHARACTERS}}}+){_CHARACTER}*+(?="\s*+:)'
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNumLen": "1000000",
+    "maxNestingDepth": "2000000000",
+    "maxNumLen": "2000000000",
     "maxStringLen": "2000000000",
 }
 
 
-def parse_object(line: str, fields: Iterable[str]) -> Column:
-    """An array of one element to explode: the record for ``typed_field``, or null if malformed."""
-    marked = F.regexp_replace(line, f'"{_STRING_BODY}("?)', f'"{_MARK}$1$2')
-    members = ", ".join(f"{_MARK}{name} string" for name in fields)
-    values = F.from_json(
-        F.concat(F.lit("["), marked, F.lit(',{"last":true}]')),
-        f"array<struct<{members}, last boolean>>",
-        _STANDARD_JSON,
-    )
+def parse_object(line: str, fields: StructType) -> Column:
+    """An array of one element to explode: the record for ``typed_field``, or null if malformed.
+
+    Spark cannot spell out a value nested over 1,000 deep. A map that holds one is left out, and the rest is read.
+    """
+    marked = F.when(
+        F.octet_length(line) <= MAX_KEY_CHARACTERS, F.regexp_replace(line, f'"{_STRING_BODY}("?)', f'"{_MARK}$1$2')
+    ).otherwise(F.regexp_replace(line, f'"(?:{_LONG_KEY}|{_STRING_BODY})("?)', f'"{_MARK}$1$2$3'))
 
     def only_object(parsed: Column) -> Column:
         return F.when(F.get(parsed, 1)["last"], F.get(parsed, 0))
 
-    return F.transform(F.array(values), only_object)
+    def record_type(left_out: list[str]) -> str:
+        members = (f"{'' if name in left_out else _MARK}{name} string" for name in fields.names)
+        return f"struct<{', '.join(members)}, last boolean>"
+
+    def record(left_out: list[str]) -> Column:
+        wrapped = F.concat(F.lit("["), marked, F.lit(',{"last":true}]'))
+        values = F.from_json(wrapped, f"array<{record_type(left_out)}>", _STANDARD_JSON)
+        return F.transform(F.array(values), only_object)[0].cast(record_type([]))
+
+    maps = [field.name for field in fields if isinstance(field.dataType, MapType)]
+    return F.array(F.coalesce(record([]), record(maps)) if maps else record([]))
 
 
 def typed_field(record: str, name: str, kind: DataType) -> Column:
@@ -46,7 +58,7 @@ def typed_field(record: str, name: str, kind: DataType) -> Column:
         return F.when(text.startswith(_MARK), F.substr(text, F.lit(len(_MARK) + 1)))
     if isinstance(kind, MapType):
         unmarked = F.regexp_replace(text, f'"{_MARK}{_STRING_BODY}"', '"$1"')
-        return F.transform(F.array(F.from_json(unmarked, kind)), _last_of_repeated_keys)[0]
+        return F.transform(F.array(F.from_json(unmarked, kind, _STANDARD_JSON)), _last_of_repeated_keys)[0]
     return text.try_cast(kind)
 
 

@@ -69,6 +69,7 @@ class RatingModel:
 
     trees: GBTRegressionModel
     features: tuple[str, ...]
+    has_learned: bool = True
 
     @classmethod
     def fit(
@@ -77,15 +78,16 @@ class RatingModel:
         """Fit all rows of a feature table, which should be stored, since MLlib reads it several times.
 
         Long fits checkpoint to the cluster's shared folder. Without rows there is nothing to learn,
-        and the model always predicts the middle of the scale.
+        and the result is a stand-in that always predicts the middle of the scale and is never saved.
         """
         checkpoint_root(table.sparkSession)
         rows = table.select(*features, LABEL)
-        if rows.isEmpty():
+        has_rows = not rows.isEmpty()
+        if not has_rows:
             log.warning("No training rows: the model will always predict %s", MIDDLE_RATING)
             schema = ", ".join(f"{name} double" for name in rows.columns)
             rows = small_frame(table.sparkSession, [[0.0] * len(features) + [MIDDLE_RATING]], schema)
-        return cls(settings.estimator().fit(with_feature_vector(rows, features)), tuple(features))
+        return cls(settings.estimator().fit(with_feature_vector(rows, features)), tuple(features), has_rows)
 
     def score(self, table: DataFrame) -> DataFrame:
         """Add ``model_pred``, neither rounded nor clipped."""

@@ -33,17 +33,27 @@ _SOURCE = """CASE WHEN neighbor_mean <> 0 THEN 'neighbors'
 
 @dataclass(frozen=True)
 class CollaborativeFilter:
-    """The training ratings, the similarities between their businesses, and their means."""
+    """The training ratings, the similarities between their businesses, and their means.
+
+    A filter that answers many small batches is given its ``neighbor_masks`` ready-made, as ``masks``.
+    """
 
     histories: Groups
     similarities: DataFrame
     means: RatingMeans
     settings: FilterSettings = DEFAULT_FILTER
+    masks: DataFrame | None = None
 
     @classmethod
-    def fit(cls, ratings: DataFrame, settings: FilterSettings = DEFAULT_FILTER) -> "CollaborativeFilter":
+    def fit(
+        cls, ratings: DataFrame, settings: FilterSettings = DEFAULT_FILTER, similarities: DataFrame | None = None
+    ) -> "CollaborativeFilter":
+        """Given stored ``similarities``, it uses those that pass the thresholds, and pairs nothing."""
+
         def pair_up() -> tuple[Groups, DataFrame]:
             histories = split_histories(ratings, settings)
+            if similarities is not None:
+                return histories, similarities.where(settings.keeps())
             return histories, materialize(history_similarities(histories, settings))
 
         paired, means = concurrently(ratings.sparkSession, pair_up, lambda: RatingMeans.of(ratings))
@@ -58,11 +68,23 @@ class CollaborativeFilter:
     def neighbors(self, pairs: DataFrame, keys_from: DataFrame) -> DataFrame:
         """The earlier ratings that the prediction of each distinct pair rests on, with their ``rank``."""
         k = self.settings.top_k
-        return nearest(neighbor_candidates(pairs, self.histories, self.similarities, k, keys_from), k)
+        return nearest(neighbor_candidates(pairs, self.histories, self.similarities, k, keys_from, self.masks), k)
+
+
+def neighbor_masks(similarities: DataFrame) -> DataFrame:
+    """For each business, a ``mask`` with the bit of each of its neighbors set."""
+    words = ", ".join(f"bit_or(if(slot div 64 = {word}, shiftleft(1L, slot % 64), 0L))" for word in range(MASK_WORDS))
+    slots = similarity_links(similarities).selectExpr("business_id", _SLOT)
+    return slots.groupBy("business_id").agg(F.expr(f"array({words}) AS mask"))
 
 
 def neighbor_candidates(
-    pairs: DataFrame, histories: Groups, similarities: DataFrame, k: int, keys_from: DataFrame
+    pairs: DataFrame,
+    histories: Groups,
+    similarities: DataFrame,
+    k: int,
+    keys_from: DataFrame,
+    masks: DataFrame | None = None,
 ) -> DataFrame:
     """For distinct pairs of ids, each rating by the user of a business linked to the pair's.
 
@@ -75,8 +97,7 @@ def neighbor_candidates(
     rated = histories.map(
         lambda ratings: ratings.withColumnsRenamed({"business_id": "neighbor_id", "rating": "neighbor_rating"})
     )
-    words = ", ".join(f"bit_or(if(slot div 64 = {word}, shiftleft(1L, slot % 64), 0L))" for word in range(MASK_WORDS))
-    masks = links.selectExpr("business_id", _SLOT).groupBy("business_id").agg(F.expr(f"array({words}) AS mask"))
+    masks = neighbor_masks(similarities) if masks is None else masks
     masked = lookup(pairs, masks, "business_id", "inner", keys_from)
     found = (
         lookup(masked, rated.ordinary.selectExpr("*", _SLOT), "user_id", "inner", keys_from)

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.statistics import pearson, settled
-from ratingflow.scaling.pairs import HUB_ROWS, PAIR, Groups, Pairing, split_hubs
-from ratingflow.scaling.ranking import running_total, top_k
+from ratingflow.scaling.joins import shared_partners
+from ratingflow.scaling.pairs import HUB_ROWS, PAIR, Groups, Pairing, listed_pairs, split_hubs, sum_terms, tiled_pairs
+from ratingflow.scaling.ranking import top_k
 from ratingflow.scaling.scratch import materialize
 from ratingflow.scaling.sizing import shuffle_partitions
 
@@ -69,10 +70,10 @@ def rating_cells(ratings: DataFrame, *labels: str) -> DataFrame:
     )
 
 
-def co_rating_pairing(histories: Groups, min_co_ratings: int, *labels: str, sure_support: int = 0) -> Pairing:
+def co_rating_pairing(histories: Groups, min_co_ratings: int, *labels: str) -> Pairing:
     """Ordinary histories are short, so one shuffle by user serves both their cells and their pairs."""
     by_user = Groups(histories.ordinary.repartition(shuffle_partitions(histories.ordinary), "user_id"), histories.hubs)
-    return Pairing(by_user.map(lambda ratings: rating_cells(ratings, *labels)), min_co_ratings, sure_support)
+    return Pairing(by_user.map(lambda ratings: rating_cells(ratings, *labels)), min_co_ratings)
 
 
 def correlate(sums: DataFrame, *kept: str) -> DataFrame:
@@ -92,16 +93,40 @@ def pearson_similarities(ratings: DataFrame, settings: FilterSettings = DEFAULT_
     return history_similarities(split_histories(ratings, settings), settings)
 
 
+def sampled_co_ratings(cells: DataFrame, thinning: int, hub_rows: int = HUB_ROWS) -> DataFrame:
+    """``n_co`` of each pair in a sample of one in ``thinning`` co-ratings, which lists no others.
+
+    A hash deals each user's ratings into ``thinning`` piles, and only ratings of one pile are paired.
+    """
+    piles = materialize(
+        cells.withColumn("turn", F.expr(f"explode(sequence(0, least(n, {thinning}) - 1))")).selectExpr(
+            f"xxhash64(via, (pmod(xxhash64(via, node), {thinning}) + turn) % {thinning}) AS via",
+            "node",
+            f"(n - turn - 1) div {thinning} + 1 AS n",
+        )
+    )
+    groups = split_hubs(piles, "via", hub_rows)
+    of_hubs = [] if groups.hubs is None else [tiled_pairs(groups.hubs)]
+    return sum_terms({"n_co": PEARSON_TERMS["n_co"]}, listed_pairs(groups.ordinary), *of_hubs)
+
+
 def well_supported_similarities(
-    ratings: DataFrame, sure_co_ratings: int, settings: FilterSettings = DEFAULT_FILTER
+    ratings: DataFrame, thinning: int = 10, min_sampled: int = 3, settings: FilterSettings = DEFAULT_FILTER
 ) -> DataFrame:
-    """The ``pearson_similarities`` with at least ``sure_co_ratings``, and some weaker ones, for less work.
+    """The ``pearson_similarities`` that a sample of the co-ratings shows ``min_sampled`` times.
 
-    Only weaker pairs that rest mostly on very long histories may be missing.
+    The sample only chooses the pairs; their sums are then completed from all ratings. By default, a pair
+    is chosen with a chance of 78% at 40 co-ratings, 99% at 80, and over 99.9% at 120.
     """
-    histories = split_histories(ratings, settings)
-    pairing = co_rating_pairing(histories, settings.min_co_ratings, sure_support=sure_co_ratings)
-    return correlate(pairing.sums(PEARSON_TERMS)).where(settings.keeps())
+    cells = materialize(rating_cells(ratings))
+    chosen = sampled_co_ratings(cells, thinning, settings.hub_rows).where(F.col("n_co") >= min_sampled)
+    sides = [cells.selectExpr(f"node AS node_{side}", "via", f"struct(n, s, q) AS {side}") for side in "ab"]
+    sums = (
+        shared_partners(materialize(chosen.select(*PAIR)), *sides, *PAIR, "via")
+        .groupBy(*PAIR)
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in PEARSON_TERMS.items()))
+    )
+    return correlate(sums).where(settings.keeps())
 
 
 def similarities_without_each_fold(histories: Groups, n_folds: int, settings: FilterSettings) -> DataFrame:
@@ -118,26 +143,6 @@ def similarities_without_each_fold(histories: Groups, n_folds: int, settings: Fi
     return correlate(by_fold, "fold").where(settings.keeps())
 
 
-def support_histogram(ratings: DataFrame, settings: FilterSettings = DEFAULT_FILTER) -> DataFrame:
-    """For each ``n_co``: its pairs, its similar pairs, and the pairs kept if it were the minimum."""
-    pairing = co_rating_pairing(split_histories(ratings, settings), min_co_ratings=1)
-    is_similar = settled("similarity") > settings.min_similarity
-    counts = (
-        correlate(pairing.sums(PEARSON_TERMS), "n_deferred")
-        .groupBy("n_co", "n_deferred")
-        .agg(F.count("*").alias("n_pairs"), F.count_if(is_similar).alias("n_similar"))
-    )
-    if pairing.has_hubs:
-        counts = materialize(counts)
-        counts = (
-            counts.drop("n_deferred")
-            .unionByName(pairing.lone_pair_counts(counts).selectExpr("*", "0L AS n_similar"))
-            .groupBy("n_co")
-            .agg(F.sum("n_pairs").alias("n_pairs"), F.sum("n_similar").alias("n_similar"))
-        )
-    return running_total(counts.drop("n_deferred"), [F.desc("n_co")], "n_similar", "n_kept")
-
-
 def similarity_links(similarities: DataFrame) -> DataFrame:
     """Each pair in both directions, as ``business_id`` and ``neighbor_id``."""
     return similarities.selectExpr(

@@ -2,7 +2,8 @@
 
 The output folder keeps, beside ``similarities``, the tables it derives from: ``rating_cells``, the
 ``hubs`` among the users, and the ``pair_sums`` over the walked cells (see ``scaling.pairs``). New
-ratings pair only the cells that they change with the rest of their user's history.
+ratings pair only the cells that they change with the rest of their user's history. Cells and sums are
+bucketed, so a few new ratings read only the buckets of their users and pairs.
 """
 
 from dataclasses import asdict
@@ -20,7 +21,7 @@ from ratingflow.operators.similarity import (
     rating_cells,
 )
 from ratingflow.scaling.joins import added_to_stored, lookup
-from ratingflow.scaling.pairs import PAIR, Pairing, in_node_order, split_hubs, sum_terms
+from ratingflow.scaling.pairs import PAIR, Pairing, in_node_order, split_hubs, sum_terms, with_zero_sums
 from ratingflow.scaling.scratch import materialize
 from ratingflow.scaling.threads import concurrently
 from ratingflow.sources.output_folder import DELETED, Commit
@@ -36,11 +37,11 @@ def start_similarities(commit: Commit, ratings: DataFrame, settings: FilterSetti
     pairing = _pairing(materialize(rating_cells(ratings)), settings)
 
     def write_pairs() -> None:
-        sums = commit.replace("pair_sums", pairing.walked_sums(PEARSON_TERMS))
+        sums = commit.replace("pair_sums", pairing.walked_sums(PEARSON_TERMS), bucket_by=PAIR)
         commit.replace("similarities", correlate(pairing.complete(sums, PEARSON_TERMS)).where(settings.keeps()))
 
     def write_cells() -> None:
-        commit.replace("rating_cells", pairing.cells().select(*_CELL_COLUMNS))
+        commit.replace("rating_cells", pairing.cells().select(*_CELL_COLUMNS), bucket_by=["via"])
         _write_hubs(commit, pairing)
 
     concurrently(commit.spark, write_pairs, write_cells)
@@ -53,9 +54,16 @@ def add_to_similarities(commit: Commit, ratings: DataFrame) -> None:
     cells = materialize(pairing.cells()) if pairing.has_hubs else pairing.cells()
 
     def write_pairs() -> None:
-        sums = commit.upsert("pair_sums", added_to_stored(_sum_changes(cells), commit.read("pair_sums"), PAIR), PAIR)
-        if pairing.has_hubs:
-            sums = sums.unionByName(_pairs_of_newly_rated_by_hubs(commit.read("pair_sums"), cells)).distinct()
+        changes = _sum_changes(cells)
+        by_hubs = cells.where("is_hub AND is_new").select("node").distinct()
+        hubs_rated = pairing.has_hubs and not by_hubs.isEmpty()
+        if hubs_rated:
+            changes = with_zero_sums(changes, _pairs_of(by_hubs, pairing.pairs_of_heavy_nodes()))
+        changes = materialize(changes)
+        sums = commit.upsert("pair_sums", added_to_stored(changes, commit.read("pair_sums", changes), PAIR), PAIR)
+        if hubs_rated:
+            # A deferred cell is in no stored sum, so a change to it may affect any pair of its business.
+            sums = sums.unionByName(_pairs_of(by_hubs, commit.read("pair_sums"))).distinct()
         affected = correlate(pairing.complete(sums, PEARSON_TERMS))
         commit.upsert("similarities", affected.withColumn(DELETED, ~settings.keeps()), ["business_a", "business_b"])
 
@@ -84,7 +92,7 @@ def _affected_histories(commit: Commit, new_cells: DataFrame) -> DataFrame:
     users = new_cells.select("via")
     if commit.has("hubs"):
         users = users.union(commit.read("hubs"))
-    stored = lookup(commit.read("rating_cells"), users.distinct(), "via", "left_semi")
+    stored = lookup(commit.read("rating_cells", around=users), users.distinct(), "via", "left_semi")
     before = ", ".join(f"sum(if(is_walked, {value}, 0)) AS {value}" for value in CELL_VALUES)
     return materialize(
         stored.unionByName(new_cells, allowMissingColumns=True)
@@ -110,8 +118,6 @@ def _sum_changes(cells: DataFrame) -> DataFrame:
     return sum_terms({name: f"{now[name]} - {before[name]}" for name in now}, in_node_order(pairs))
 
 
-def _pairs_of_newly_rated_by_hubs(sums: DataFrame, cells: DataFrame) -> DataFrame:
-    """A deferred cell is in no stored sum, so a change to it may affect any pair of its business."""
-    nodes = cells.where("is_hub AND is_new").select("node").distinct()
-    first, second = (lookup(sums, nodes.toDF(side), side, "left_semi") for side in PAIR)
+def _pairs_of(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    first, second = (lookup(pairs, nodes.toDF(side), side, "left_semi") for side in PAIR)
     return first.unionByName(second)

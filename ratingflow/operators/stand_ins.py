@@ -6,10 +6,12 @@ Businesses with equal categories are handled as one. Two businesses meet under a
 * A subset of their common categories. Among the rated businesses that have such a subset, the
   best partners for sharing just that subset have the fewest categories, so ``n`` of them suffice.
 * A rare category, which by definition lists few rated businesses.
-* Any single category, if one of the two has too many common ones to list their subsets.
-"""
 
-from functools import reduce
+A business with too many common categories lists only the subsets of the least common ones. That gives
+every cold business a first list, whose last overlap is a *floor* for the final one. Pairs with such a long
+side then meet under single categories, but only under the first few of each side: sets that overlap by
+at least the floor must share one of these (prefix filtering).
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from ratingflow.scaling.scratch import materialize
 RARE_HOLDERS = 200
 MAX_SUBSET_CATEGORIES = 8
 
+_OFFER = ["theirs", "neighbor_id", "n_ratings", "mean_rating"]
+
 
 def category_stand_ins(
     ratings: DataFrame,
@@ -40,69 +44,75 @@ def category_stand_ins(
     rated = catalog.where("n_ratings IS NOT NULL").withColumnRenamed("business_id", "neighbor_id")
     most_rated = top_k(rated, ["categories"], by_popularity, n).drop("rank")
     entries = most_rated.unionByName(cold.select("categories").distinct(), allowMissingColumns=True)
-    is_long = F.size("common") > max_subset_categories
-    entries = materialize(_split_categories(entries, rare_holders)).withColumn("is_long", is_long)
-
-    overlap = F.expr("size(array_intersect(categories, theirs)) / size(array_union(categories, theirs))")
-    candidates = (
-        _meetings(entries.where("neighbor_id IS NULL"), entries.where("neighbor_id IS NOT NULL"), by_popularity, n)
-        .withColumn("overlap", overlap)
-        .select("categories", "neighbor_id", "overlap", "n_ratings", "mean_rating")
-        .distinct()
-    )
-    lists = top_k(candidates, ["categories"], [F.desc("overlap"), *by_popularity], n)
+    entries = materialize(_split_categories(entries, rare_holders))
+    entries = entries.withColumn("is_long", F.size("common") > max_subset_categories)
+    sought, offered = entries.where("neighbor_id IS NULL"), entries.where("neighbor_id IS NOT NULL")
+
+    def best(meetings: DataFrame) -> DataFrame:
+        overlap = F.expr("size(array_intersect(categories, theirs)) / size(array_union(categories, theirs)) AS overlap")
+        candidates = meetings.select("categories", *_OFFER, overlap).distinct()
+        return top_k(candidates, ["categories"], [F.desc("overlap"), *by_popularity], n)
+
+    first = materialize(best(_meetings(sought, offered, by_popularity, n, max_subset_categories)))
+    floors = first.where(f"rank = {n}").selectExpr("categories", "overlap AS floor")
+    further = long_meetings(sought.join(floors, "categories", "left").fillna({"floor": 0.0}), offered)
+    lists = best(further.unionByName(first.select(*further.columns)))
     return lookup(cold, lists, "categories", "inner").select(
         "business_id", "rank", "neighbor_id", "overlap", "n_ratings", "mean_rating"
     )
 
 
 def _split_categories(entries: DataFrame, rare_holders: int) -> DataFrame:
-    """Add each entry's ``rare`` and ``common`` categories, by how many rated entries hold them."""
+    """Add each entry's ``rare`` and ``common`` categories, the least held first."""
     held = entries.withColumn("category", F.explode("categories"))
     holders = (
         held.groupBy("category")
         .agg(F.count("neighbor_id").alias("n_rated"), F.count("*").alias("n_all"))
         .where("n_rated > 0 AND n_rated < n_all")
     )
+    counted = "collect_list(struct(n_rated, category))"
     return (
         lookup(held, holders, "category", "inner")
         .groupBy(*entries.columns)
         .agg(
             F.expr(f"collect_list(category) FILTER (WHERE n_rated <= {rare_holders}) AS rare"),
-            F.expr(f"sort_array(collect_list(category) FILTER (WHERE n_rated > {rare_holders})) AS common"),
+            F.expr(f"sort_array({counted} FILTER (WHERE n_rated > {rare_holders})).category AS common"),
         )
     )
 
 
-def _meetings(cold: DataFrame, rated: DataFrame, by_popularity: list, n: int) -> DataFrame:
-    """Join cold ``categories`` to the rated businesses, with ``theirs``, that share a signature."""
-    best_per_subset = top_k(_subsets(rated), ["signature"], [F.size("categories"), *by_popularity], n).drop("rank")
-    offered = [
-        best_per_subset,
-        _signed(rated, "for all", "if(is_long, concat(rare, common), rare)"),
-        _signed(rated.where("NOT is_long"), "for long", "common"),
-    ]
-    sought = [
-        _subsets(cold),
-        _signed(cold, "for all", "concat(rare, common)"),
-        _signed(cold.where("is_long"), "for long", "common"),
-    ]
-    on = ["purpose", "signature"]
-    return lookup(
-        reduce(DataFrame.unionByName, offered).withColumnRenamed("categories", "theirs"),
-        reduce(DataFrame.unionByName, sought).select(*on, "categories"),
-        on,
-        "inner",
-    )
+def long_meetings(cold: DataFrame, rated: DataFrame) -> DataFrame:
+    """The pairs with a long side whose common categories alone could overlap by the cold side's ``floor``.
 
+    From the first category that two sets share, each must have at least the floor's share of its own left.
+    That share, in steps of a twentieth, is part of the join key, so hopeless pairs are never formed.
+    """
 
-def _subsets(entries: DataFrame) -> DataFrame:
-    members = "concat_ws(',', filter(common, (category, i) -> getbit(mask, i) = 1))"
-    subsets = f"transform(sequence(1, shiftleft(1, size(common)) - 1), mask -> {members})"
-    return _signed(entries.where("NOT is_long AND size(common) > 0"), "subset", subsets)
+    def single(entries: DataFrame, sides: str) -> DataFrame:
+        return entries.selectExpr("*", "posexplode(common) AS (position, category)").selectExpr(
+            "*", "(size(common) - position) / size(categories) AS share_left", f"explode({sides}) AS long_side"
+        )
 
+    sought = single(cold, "if(is_long, array('cold', 'rated'), array('rated'))").where("share_left >= floor")
+    sought = materialize(sought.selectExpr("category", "long_side", "floor(20 * floor) AS step", "categories"))
+    offered = single(rated, "array(if(is_long, 'rated', 'cold'))").withColumnRenamed("categories", "theirs")
+    offered = offered.withColumn("step", F.expr("explode(sequence(0L, floor(20 * share_left)))"))
+    return lookup(offered, sought, ["category", "long_side", "step"], "inner").select("categories", *_OFFER)
 
-def _signed(entries: DataFrame, purpose: str, signatures: str) -> DataFrame:
-    return entries.selectExpr(
-        "* EXCEPT (rare, common, is_long)", f"'{purpose}' AS purpose", f"explode({signatures}) AS signature"
-    )
+
+def _meetings(cold: DataFrame, rated: DataFrame, by_popularity: list, n: int, n_listed: int) -> DataFrame:
+    """Join cold ``categories`` to the rated businesses, with ``theirs``, that share a signature."""
+    members = "concat_ws(',', filter(listed, (category, i) -> getbit(mask, i) = 1))"
+    subsets = f"transform(sequence(1, shiftleft(1, size(listed)) - 1), mask -> {members})"
+
+    def by_subset(entries: DataFrame) -> DataFrame:
+        listing = entries.withColumn("listed", F.slice("common", 1, n_listed)).where("size(listed) > 0")
+        return listing.withColumn("signature", F.explode(F.expr(subsets))).drop("listed")
+
+    def by_rare(entries: DataFrame) -> DataFrame:
+        return entries.withColumn("signature", F.explode("rare"))
+
+    best_per_subset = top_k(by_subset(rated), ["signature"], [F.size("categories"), *by_popularity], n).drop("rank")
+    offered = best_per_subset.unionByName(by_rare(rated)).withColumnRenamed("categories", "theirs")
+    sought = by_subset(cold).unionByName(by_rare(cold)).select("signature", "categories")
+    return lookup(offered.select("signature", *_OFFER), sought, "signature", "inner")

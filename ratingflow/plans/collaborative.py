@@ -1,4 +1,8 @@
-"""Jobs that predict ratings from other ratings alone, and measure those predictions."""
+"""Jobs that predict ratings from other ratings alone, and measure those predictions.
+
+A job with a ``similarities_path`` takes the table ``similarities`` from that output folder, as built or kept
+current by another job, and pairs nothing itself.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,11 +17,15 @@ from ratingflow.operators.timelines import replay_errors
 from ratingflow.operators.user_neighbors import USER_FILTER, predict_from_users
 from ratingflow.plans.features import feature_builder
 from ratingflow.sources.data_folder import DataFolder
-from ratingflow.sources.output_folder import publish
+from ratingflow.sources.output_folder import OutputFolder, publish
 
 
 def cf_predict_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FilterSettings = DEFAULT_FILTER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: FilterSettings = DEFAULT_FILTER,
+    similarities_path: str | None = None,
 ) -> DataFrame:
     """Write ``cf_predictions``: every validation rating predicted by item-based collaborative filtering.
 
@@ -25,15 +33,17 @@ def cf_predict_ratings(
     that are no rating go to ``unusable_rows``.
     """
     data = DataFolder(spark, data_dir)
-    predictions = CollaborativeFilter.fit(data.train(), settings).predict(data.validation())
+    predictions = training_filter(data, settings, similarities_path).predict(data.validation())
     return publish(predictions, output_dir, "cf_predictions", set_aside=data.unusable_ratings())
 
 
-def prediction_neighbors(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_FILTER) -> DataFrame:
+def prediction_neighbors(
+    spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_FILTER, similarities_path: str | None = None
+) -> DataFrame:
     """Explain each collaborative prediction by the earlier ratings that it rests on, and their weights."""
     data = DataFolder(spark, data_dir)
     pairs = data.validation().select(*IDS).distinct()
-    neighbors = CollaborativeFilter.fit(data.train(), settings).neighbors(pairs, keys_from=data.validation())
+    neighbors = training_filter(data, settings, similarities_path).neighbors(pairs, keys_from=data.validation())
     weight = F.col("similarity") / F.sum("similarity").over(Window.partitionBy(*IDS))
     return neighbors.select(*IDS, "rank", "neighbor_id", "neighbor_rating", "similarity", weight.alias("weight"))
 
@@ -44,10 +54,12 @@ def user_based_predict_ratings(spark: SparkSession, data_dir: str, settings: Fil
     return predict_from_users(data.train(), data.validation().select(*IDS).distinct(), settings)
 
 
-def cf_error_by_source(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_FILTER) -> DataFrame:
+def cf_error_by_source(
+    spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_FILTER, similarities_path: str | None = None
+) -> DataFrame:
     """Show how often the filter really uses neighbors, and the error of each fallback."""
     data = DataFolder(spark, data_dir)
-    return error_by_source(CollaborativeFilter.fit(data.train(), settings).predict(data.validation()))
+    return error_by_source(training_filter(data, settings, similarities_path).predict(data.validation()))
 
 
 def cf_parameter_sweep(
@@ -104,3 +116,9 @@ def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the rating feed with only what was known at each moment, to see what fresh means gain."""
     data = DataFolder(spark, data_dir)
     return replay_errors(data.train(), data.events())
+
+
+def training_filter(data: DataFolder, settings: FilterSettings, similarities_path: str | None) -> CollaborativeFilter:
+    """The filter of a folder's training ratings, with the similarities published at a path if one is given."""
+    stored = OutputFolder(data.spark, similarities_path).read("similarities") if similarities_path else None
+    return CollaborativeFilter.fit(data.train(), settings, stored)

@@ -5,38 +5,43 @@ from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingflow.functions.blending import CF_WEIGHT
+from ratingflow.functions.statistics import rmse
 from ratingflow.models.boosting import DEFAULT_TREES, RatingModel, TreeSettings
 from ratingflow.models.store import add_model, read_model
 from ratingflow.operators.blend_evaluation import overall_errors
 from ratingflow.operators.features import LABEL, FeatureBuilder
 from ratingflow.operators.hybrid import with_hybrid_prediction
-from ratingflow.operators.means import RatingMeans
 from ratingflow.operators.neighbors import CollaborativeFilter
 from ratingflow.operators.ratings import IDS
-from ratingflow.operators.similarity import DEFAULT_FILTER, FilterSettings, pearson_similarities, split_histories
+from ratingflow.operators.similarity import DEFAULT_FILTER, FilterSettings, pearson_similarities
+from ratingflow.operators.similarity_state import add_to_similarities, start_similarities
 from ratingflow.plans.features import write_feature_tables
-from ratingflow.scaling.threads import map_concurrently
+from ratingflow.scaling.threads import concurrently, map_concurrently
 from ratingflow.sources.data_folder import TEXT_FILES, DataFolder
+from ratingflow.sources.ledger import NewFiles, with_unused_line_ids
 from ratingflow.sources.output_folder import Commit, OutputFolder
 from ratingflow.sources.profile_files import parse_businesses, parse_users
-from ratingflow.sources.rating_files import VALIDATION_FILES, parse_ratings
+from ratingflow.sources.rating_files import ALL_FILES, RatingFiles, parse_ratings
 
 log = logging.getLogger(__name__)
 
 Stages = dict[str, Callable[[Commit], object]]
 
+NUMBERED_FILES = RatingFiles(train_files=("train-*.csv",), validation_files=("val-*.csv",))
+
 
 def features_from_raw_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, validation_files: str = VALIDATION_FILES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: RatingFiles = ALL_FILES
 ) -> DataFrame:
     """Write ``train_features`` and ``val_features`` straight from rating CSV and profile JSON Lines files.
 
     Bad lines go to ``rejected_rating_lines``, ``rejected_business_lines`` and ``rejected_user_lines``.
     """
     data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output_dir)
-    run_stages(folder, repr((data.fingerprint(*TEXT_FILES), validation_files)), _feature_stages(data, validation_files))
+    run_stages(folder, repr((data.fingerprint(*TEXT_FILES), files)), _feature_stages(data, files))
     return folder.read("train_features").union(folder.read("val_features"))
 
 
@@ -44,7 +49,7 @@ def hybrid_from_raw_files(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    validation_files: str = VALIDATION_FILES,
+    files: RatingFiles = ALL_FILES,
     cf_weight: float = CF_WEIGHT,
     settings: FilterSettings = DEFAULT_FILTER,
     trees: TreeSettings = DEFAULT_TREES,
@@ -59,28 +64,77 @@ def hybrid_from_raw_files(
         commit.replace("similarities", pearson_similarities(_training_ratings(commit), settings))
 
     def fit_model(commit: Commit) -> None:
-        add_model(commit, RatingModel.fit(commit.read("train_features"), trees), settings=asdict(trees))
+        if (model := RatingModel.fit(commit.read("train_features"), trees)).has_learned:
+            add_model(commit, model, settings=asdict(trees))
 
     def predict(commit: Commit) -> None:
         train, rows = _training_ratings(commit), commit.read("val_features").withColumnRenamed(LABEL, "rating")
-        cf = CollaborativeFilter(
-            split_histories(train, settings), commit.read("similarities"), RatingMeans.of(train), settings
-        )
-        blended = with_hybrid_prediction(read_model(folder).score(cf.predict(rows)), cf_weight)
+        cf = CollaborativeFilter.fit(train, settings, commit.read("similarities"))
+        model = RatingModel.fit(commit.read("train_features"), trees) if train.isEmpty() else read_model(folder)
+        blended = with_hybrid_prediction(model.score(cf.predict(rows)), cf_weight)
         columns = ["line_id", *IDS, "rating", "cf_pred", "cf_source", "model_pred", "hybrid_pred"]
         commit.replace("errors", overall_errors(commit.replace("hybrid_predictions", blended.select(*columns)), train))
 
     stages = {
-        **_feature_stages(data, validation_files),
+        **_feature_stages(data, files),
         "similarities": find_similarities,
         "model": fit_model,
         "predictions": predict,
     }
-    run_stages(folder, repr((data.fingerprint(*TEXT_FILES), validation_files, cf_weight, settings, trees)), stages)
+    run_stages(folder, repr((data.fingerprint(*TEXT_FILES), files, cf_weight, settings, trees)), stages)
     log.info("Errors on the delivered validation ratings: %s", folder.read("errors").first().asDict())
     return folder.read("hybrid_predictions")
 
 
+def score_named_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_dir: str | None = None,
+    files: RatingFiles = NUMBERED_FILES,
+    settings: FilterSettings = DEFAULT_FILTER,
+) -> DataFrame:
+    """Take in just the named files of a delivery, and write ``cf_predictions`` from the updated tables.
+
+    ``train_ratings`` and ``similarities`` start from the stored ratings, with ``settings``, and gain each
+    new training file once; ``val_ratings`` gains each new validation file. All validation ratings so far
+    are predicted, and ``errors`` has their RMSE. Bad lines go to ``rejected_rating_lines``, and files that
+    aren't named to ``left_out_files``. The delivery lies in ``delivery_dir``, or else in the data folder.
+    """
+    folder, lines = OutputFolder(spark, output_dir), DataFolder(spark, delivery_dir or data_dir).table("rating_lines")
+    new = NewFiles.among(lines.where(files.dataset().isNotNull()), folder, "loaded_files")
+    parsed = parse_ratings(new.lines, files).stored()
+    train = parsed.accepted().where("dataset = 'train'").select(*IDS, "rating")
+    validation = parsed.accepted().where("dataset = 'val'").drop("dataset")
+
+    def take_in_training() -> None:
+        if not commit.has("train_ratings"):
+            everything = DataFolder(spark, data_dir).train().unionByName(train)
+            start_similarities(commit, commit.append("train_ratings", everything), settings)
+        elif not train.isEmpty():
+            add_to_similarities(commit, commit.append("train_ratings", train))
+
+    with folder.commit() as commit:
+        concurrently(
+            spark,
+            take_in_training,
+            lambda: commit.append("val_ratings", with_unused_line_ids(validation, folder, ["val_ratings"])),
+            lambda: commit.append("rejected_rating_lines", parsed.rejected()),
+            lambda: commit.append("loaded_files", new.entries),
+            lambda: commit.replace("left_out_files", files.left_out(lines)),
+        )
+    if left_out := folder.read("left_out_files").take(10):
+        log.warning("Files are left out, among them: %s", dict(left_out))
+
+    first_settings = FilterSettings(**folder.notes["filter_settings"])
+    cf = CollaborativeFilter.fit(folder.read("train_ratings"), first_settings, folder.read("similarities"))
+    with folder.commit() as commit:
+        predictions = commit.replace("cf_predictions", cf.predict(folder.read("val_ratings")))
+        commit.replace("errors", predictions.agg(F.count("*").alias("n_ratings"), rmse("cf_pred").alias("cf_rmse")))
+    log.info("Errors on the delivered validation ratings: %s", folder.read("errors").first().asDict())
+    return predictions
+
+
 def run_stages(folder: OutputFolder, run_key: str, stages: Stages) -> None:
     """Run the stages in order, one commit each, skipping those finished under the same ``run_key``."""
     for name, stage in stages.items():
@@ -94,9 +148,9 @@ def run_stages(folder: OutputFolder, run_key: str, stages: Stages) -> None:
             commit.notes["progress"] = {"key": run_key, "finished": [*finished, name]}
 
 
-def _feature_stages(data: DataFolder, validation_files: str) -> Stages:
+def _feature_stages(data: DataFolder, files: RatingFiles) -> Stages:
     parsers = {
-        "rating": lambda lines: parse_ratings(lines, validation_files),
+        "rating": lambda lines: parse_ratings(lines, files),
         "business": parse_businesses,
         "user": parse_users,
     }

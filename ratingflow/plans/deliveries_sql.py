@@ -2,7 +2,7 @@
 
 from ratingflow.plans.collaborative_sql import predictions
 from ratingflow.plans.features_sql import with_features
-from ratingflow.plans.loading_sql import LOADED_BUSINESSES, LOADED_RATINGS, LOADED_USERS
+from ratingflow.plans.loading_sql import LOADED_BUSINESSES, LOADED_RATINGS, LOADED_USERS, TRAIN
 
 DELIVERED_FEATURE_TABLES = f"""
     SELECT * EXCLUDE (file_name, rating), rating AS true_rating
@@ -12,3 +12,9 @@ DELIVERED_CF_PREDICTIONS = predictions(
     f"SELECT line_id, user_id, business_id, rating FROM ({LOADED_RATINGS}) WHERE dataset = 'val'",
     f"SELECT * FROM ({LOADED_RATINGS}) WHERE dataset = 'train'",
 )
+
+NAMED_DELIVERY_PREDICTIONS = predictions(
+    f"SELECT * EXCLUDE (dataset) FROM ({LOADED_RATINGS}) WHERE file_name LIKE 'val-%.csv'",
+    f"""{TRAIN} UNION ALL
+        SELECT user_id, business_id, rating FROM ({LOADED_RATINGS}) WHERE file_name LIKE 'train-%.csv'""",
+)

@@ -20,6 +20,7 @@ from ratingflow.operators.histories import history_pages, whole_histories
 from ratingflow.operators.means import mean_ratings
 from ratingflow.operators.profiles import active_profiles, newest_profiles
 from ratingflow.operators.ratings import IDS
+from ratingflow.operators.traits import screen_traits
 from ratingflow.scaling.joins import lookup
 from ratingflow.scaling.sizing import spread
 from ratingflow.sources.data_folder import DataFolder
@@ -139,6 +140,12 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_reach(spread(data.ratings()), data.businesses())
 
 
+def screen_business_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen every category and attribute value for its link to the rating, to find further features."""
+    data = DataFolder(spark, data_dir)
+    return screen_traits(data.train(), data.businesses())
+
+
 def feature_builder(data: DataFolder) -> FeatureBuilder:
     """Features from a folder's profiles, with defaults over the ids of both its datasets."""
     return FeatureBuilder.fit(data.ratings(), data.users(), data.businesses())

@@ -1,7 +1,15 @@
 """DuckDB SQL for the results of ``features``."""
 
 from ratingflow.operators.features import FEATURES
-from ratingflow.plans.loading_sql import IS_WHOLE_PRICE, RATINGS, STORED_BUSINESSES, TRAIN, VALIDATION, newest
+from ratingflow.plans.loading_sql import (
+    BUSINESS_CATEGORIES,
+    IS_WHOLE_PRICE,
+    RATINGS,
+    STORED_BUSINESSES,
+    TRAIN,
+    VALIDATION,
+    newest,
+)
 
 
 def _user_features(users: str) -> str:
@@ -113,3 +121,17 @@ FEATURE_STATISTICS = f"""
     FROM (SELECT dataset, true_rating, unnest({list(FEATURES)}) AS feature,
                  unnest([{", ".join(f"{name}::DOUBLE" for name in FEATURES)}]) AS x FROM ({FEATURE_TABLES}))
     GROUP BY dataset, feature"""
+
+BUSINESS_TRAIT_SCREEN = f"""
+    WITH traits AS (
+        SELECT business_id, 'category' AS kind, category AS name, '' AS value FROM ({BUSINESS_CATEGORIES})
+        UNION ALL
+        SELECT business_id, 'attribute', unnest(map_keys(attributes)), unnest(map_values(attributes))
+        FROM ({newest("business_profiles", "business_id")})),
+    rated AS (
+        SELECT kind, name, value, count(DISTINCT business_id) AS n_businesses, count(*) AS n_ratings,
+               avg(rating) AS mean_rating
+        FROM traits JOIN ({TRAIN}) USING (business_id) WHERE value IS NOT NULL GROUP BY ALL)
+    SELECT rated.*, CASE WHEN n_ratings < n AND spread > 0
+                         THEN (mean_rating - mean) / spread * sqrt(n_ratings / (n - n_ratings)) END AS label_correlation
+    FROM rated, (SELECT count(*) AS n, avg(rating) AS mean, stddev_pop(rating) AS spread FROM ({TRAIN}))"""

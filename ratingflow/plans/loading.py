@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from ratingflow.functions import profiles
 from ratingflow.operators.audits import id_activity, line_accounts, rating_coverage
 from ratingflow.operators.profiles import line_problems
-from ratingflow.scaling.joins import lookup
 from ratingflow.scaling.threads import concurrently
 from ratingflow.sources.data_folder import DataFolder
+from ratingflow.sources.ledger import NewFiles, with_unused_line_ids
 from ratingflow.sources.output_folder import OutputFolder
 from ratingflow.sources.profile_files import parse_businesses, parse_users
-from ratingflow.sources.rating_files import VALIDATION_FILES, classify_lines, parse_ratings
+from ratingflow.sources.rating_files import ALL_FILES, RatingFiles, classify_lines, parse_ratings
 from ratingflow.sources.text_lines import ParsedLines
 
 
@@ -20,16 +20,19 @@ def load_rating_files(
     data_dir: str,
     output_dir: str | None = None,
     strict: bool = False,
-    validation_files: str = VALIDATION_FILES,
+    files: RatingFiles = ALL_FILES,
 ) -> DataFrame:
     """Load delivered rating files into the table ``ratings``, divided by dataset.
 
-    Bad lines go to ``rejected_rating_lines``, or fail the job if ``strict``. A file whose name was
-    loaded before is skipped, so a delivery can be loaded again without harm.
+    Bad lines go to ``rejected_rating_lines``, or fail the job if ``strict``. A file that was loaded
+    before, with this name and content, is skipped. If a new line's id is taken, the new lines are numbered
+    on after the earlier ones. Other jobs can read the output folder as their data folder.
     """
     folder = OutputFolder(spark, output_dir)
-    lines = lines_of_new_files(DataFolder(spark, data_dir).table("rating_lines"), folder, "loaded_files")
-    parsed = parse_ratings(lines, validation_files).stored()
+    named = DataFolder(spark, data_dir).table("rating_lines").where(files.dataset().isNotNull())
+    new = NewFiles.among(named, folder, "loaded_files")
+    lines = with_unused_line_ids(new.lines, folder, ["ratings", "rejected_rating_lines"])
+    parsed = parse_ratings(lines, files).stored()
     if strict:
         parsed.require_all_accepted()
     with folder.commit() as commit:
@@ -37,7 +40,7 @@ def load_rating_files(
             spark,
             lambda: commit.append("ratings", parsed.accepted(), partition_by=["dataset"]),
             lambda: commit.append("rejected_rating_lines", parsed.rejected()),
-            lambda: commit.append("loaded_files", lines.select("file_name").distinct()),
+            lambda: commit.append("loaded_files", new.entries),
         )
     return folder.read("ratings")
 
@@ -103,11 +106,6 @@ def list_active_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.union(businesses).withColumnRenamed("user_id", "entity_id")
 
 
-def lines_of_new_files(lines: DataFrame, folder: OutputFolder, ledger: str) -> DataFrame:
-    """The lines whose ``file_name`` isn't yet in the folder's table ``ledger``."""
-    return lookup(lines, folder.read(ledger), "file_name", "left_anti") if folder.has(ledger) else lines
-
-
 def with_model_attributes(businesses: DataFrame) -> DataFrame:
     """Replace the map of attributes by the columns ``attire`` and ``price_range``."""
     attributes = {"attire": profiles.attire(), "price_range": profiles.price_range()}

@@ -14,13 +14,14 @@ from ratingflow.operators.profiles import merge_outcomes, newest_profiles
 from ratingflow.operators.ratings import IDS, unusable_rows, usable_ratings
 from ratingflow.operators.similarity import DEFAULT_FILTER, FilterSettings
 from ratingflow.operators.similarity_state import add_to_similarities, start_similarities
-from ratingflow.plans.loading import lines_of_new_files, with_model_attributes
+from ratingflow.plans.loading import with_model_attributes
 from ratingflow.scaling.scratch import materialize
 from ratingflow.scaling.threads import concurrently
 from ratingflow.sources.data_folder import DataFolder
+from ratingflow.sources.ledger import NewFiles
 from ratingflow.sources.output_folder import OutputFolder
 from ratingflow.sources.profile_files import parse_businesses, parse_users
-from ratingflow.sources.rating_files import parse_ratings
+from ratingflow.sources.rating_files import ALL_FILES, RatingFiles, parse_ratings
 from ratingflow.sources.text_lines import ParsedLines
 
 
@@ -61,12 +62,18 @@ def merge_rating_events(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def refresh_similarities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FilterSettings = DEFAULT_FILTER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: FilterSettings = DEFAULT_FILTER,
+    delivery_dir: str | None = None,
+    files: RatingFiles = ALL_FILES,
 ) -> DataFrame:
     """Add the delivered training files to ``similarities``, and show each pair before and after.
 
     'Before' is the table as first built from the stored ratings, with ``settings``. A file counts
-    once: its name enters ``applied_files`` in the same commit as its ratings.
+    once: its name and digest enter ``applied_files`` in the same commit as its ratings. The delivery
+    lies in ``delivery_dir``, or else beside the stored ratings.
     """
     data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output_dir)
     if not folder.has("first_similarities"):
@@ -74,15 +81,16 @@ def refresh_similarities(
             start_similarities(commit, data.train(), settings)
             commit.replace("first_similarities", commit.read("similarities"))
 
-    lines = lines_of_new_files(data.table("rating_lines"), folder, "applied_files")
-    if not lines.isEmpty():
-        delivery = parse_ratings(lines).stored()
+    lines = DataFolder(spark, delivery_dir or data_dir).table("rating_lines")
+    new = NewFiles.among(lines.where(files.dataset() == "train"), folder, "applied_files")
+    if not new.lines.isEmpty():
+        delivery = parse_ratings(new.lines, files).stored()
         with folder.commit() as commit:
             concurrently(
                 spark,
-                lambda: add_to_similarities(commit, delivery.accepted().where("dataset = 'train'")),
+                lambda: add_to_similarities(commit, delivery.accepted()),
                 lambda: commit.append("rejected_rating_lines", delivery.rejected()),
-                lambda: commit.append("applied_files", lines.select("file_name").distinct()),
+                lambda: commit.append("applied_files", new.entries),
             )
 
     pair = ["business_a", "business_b"]

@@ -11,10 +11,10 @@ from ratingflow.operators.similarity import (
     FilterSettings,
     most_similar,
     pearson_similarities,
-    support_histogram,
     well_supported_similarities,
 )
 from ratingflow.operators.stand_ins import category_stand_ins
+from ratingflow.operators.support import support_histogram
 from ratingflow.operators.user_neighbors import USER_FILTER, comparable_opinions, like_minded_users
 from ratingflow.scaling.joins import lookup
 from ratingflow.scaling.scratch import materialize
@@ -30,13 +30,17 @@ def business_similarities(
 
 
 def approx_similarities(
-    spark: SparkSession, data_dir: str, sure_co_ratings: int = 80, settings: FilterSettings = DEFAULT_FILTER
+    spark: SparkSession,
+    data_dir: str,
+    thinning: int = 10,
+    min_sampled: int = 3,
+    settings: FilterSettings = DEFAULT_FILTER,
 ) -> DataFrame:
-    """Estimate the similarity table at lower cost where very long histories give too many co-ratings.
+    """Estimate the similarity table, pairing only one in ``thinning`` co-ratings of every history.
 
-    Every pair with ``sure_co_ratings`` is found, and every returned value is exact.
+    Pairs that show up ``min_sampled`` times are worked out exactly; weakly supported ones may be missing.
     """
-    return well_supported_similarities(DataFolder(spark, data_dir).train(), sure_co_ratings, settings)
+    return well_supported_similarities(DataFolder(spark, data_dir).train(), thinning, min_sampled, settings)
 
 
 def co_rating_support_histogram(spark: SparkSession, data_dir: str, min_similarity: float = 0.1) -> DataFrame:

@@ -75,11 +75,6 @@ def train_rating_model(
     return small_frame(spark, rows, _TRIALS)
 
 
-def train_rating_model_briefly(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """``train_rating_model`` with three trials of a few trees, to try out data and cluster first."""
-    return train_rating_model(spark, data_dir, model_path, n_trials=3, space=SearchSpace(n_trees=(3, 6)))
-
-
 def retrain_and_promote(
     spark: SparkSession, data_dir: str, model_path: str | None = None, trees: TreeSettings = DEFAULT_TREES
 ) -> DataFrame:
@@ -165,7 +160,7 @@ def load_or_fit(
     if model_path is not None:
         return read_model(OutputFolder(data.spark, model_path))
     model = RatingModel.fit(*stored_feature_tables(features, data.train()))
-    if save_to is not None:
+    if save_to is not None and model.has_learned:
         with save_to.commit() as commit:
             add_model(commit, model, settings=asdict(DEFAULT_TREES))
     return model

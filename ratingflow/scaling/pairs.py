@@ -11,6 +11,9 @@ it. Larger groups are *hubs*. Each node *defers* its largest hubs, as many as ca
 count on their own. Deferred cells list no pairs; they are looked up afterwards for the pairs that
 other groups brought up. What is left of the hubs is walked in tiles of bounded size. This is prefix
 filtering (Bayardo, Ma and Srikant 2007) with weights.
+
+One cell of great weight could make any pair of its node count. So that this doesn't keep all other
+nodes from deferring, such a *heavy* node brings up its own pairs, at a cost linear in its hubs.
 """
 
 from collections.abc import Callable, Mapping
@@ -27,6 +30,7 @@ from ratingflow.scaling.sizing import shuffle_partitions
 
 HUB_ROWS = 1000
 TILE_SIDE = 500
+MAX_LIGHT_WEIGHT = 2
 PAIR = ["node_a", "node_b"]
 
 Terms = Mapping[str, str]
@@ -51,6 +55,17 @@ def split_hubs(rows: DataFrame, key: str, hub_rows: int = HUB_ROWS) -> Groups:
     return Groups(lookup(rows, hubs, key, "left_anti"), materialize(lookup(rows, hubs, key, "left_semi")))
 
 
+def listed_pairs(cells: DataFrame) -> DataFrame:
+    """Cells ``a`` and ``b`` of one group, smaller node first, for groups of bounded size."""
+    return (
+        cells.repartition(shuffle_partitions(cells), "via")
+        .groupBy("via")
+        .agg(F.expr(f"sort_array(collect_list({_cell(cells)})) AS cells"))
+        .selectExpr("cells", "posexplode(cells) AS (position, a)")
+        .selectExpr("a", "explode(slice(cells, position + 2, size(cells))) AS b")
+    )
+
+
 def tiled_pairs(cells: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     """Cells ``a`` and ``b`` of one group, smaller node first, dealt out in tiles of bounded size."""
     bands = cells.groupBy("via").count().where("count > 1").selectExpr("via", f"ceil(count / {tile_side}) AS n_bands")
@@ -76,22 +91,23 @@ def sum_terms(terms: Terms, *pairs: DataFrame) -> DataFrame:
     return summands.groupBy(*PAIR).agg(*(F.expr(f"sum({name}) AS {name}") for name in terms))
 
 
+def with_zero_sums(sums: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Give each of the pairs that ``sums`` lacks a row of zeros."""
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sums.columns if name not in PAIR)
+    return sums.unionByName(pairs.select(*PAIR), allowMissingColumns=True).groupBy(*PAIR).agg(*totals)
+
+
 class Pairing:
     """The pairs with a support of at least ``min_support`` among the cells of ``groups``.
 
     Pairs whose nodes share one hub and nothing else may be left out. They have no correlation, and
     ``lone_pair_counts`` accounts for them.
-
-    A higher ``sure_support`` trades completeness for cost: more hubs are deferred, and only pairs
-    with that much support are sure to be found. The sums of a found pair are exact either way.
     """
 
-    def __init__(self, groups: Groups, min_support: int, sure_support: int = 0):
+    def __init__(self, groups: Groups, min_support: int):
         self._ordinary = groups.ordinary
         self._min_support = min_support
-        self._sure_support = max(min_support, sure_support)
-        self._min_walked = (min_support + 1) // 2
-        self._hubs = None if groups.hubs is None else _Hubs(groups.hubs, self._sure_support - self._min_walked)
+        self._hubs = None if groups.hubs is None else _Hubs(groups.hubs, min_support)
 
     @property
     def has_hubs(self) -> bool:
@@ -110,31 +126,39 @@ class Pairing:
 
     def walked_sums(self, terms: Terms) -> DataFrame:
         """The sums without the deferred cells, for pairs of any support."""
-        of_hubs = [] if self._hubs is None else [tiled_pairs(self._hubs.walked())]
-        return sum_terms(terms, self._ordinary_pairs(), *of_hubs)
+        if self._hubs is None:
+            return sum_terms(terms, listed_pairs(self._ordinary))
+        sums = sum_terms(terms, listed_pairs(self._ordinary), tiled_pairs(self._hubs.walked()))
+        return with_zero_sums(sums, self.pairs_of_heavy_nodes())
+
+    def pairs_of_heavy_nodes(self) -> DataFrame:
+        """The pairs that may count although no walked cells bring them up. There must be hubs."""
+        return self._hubs.pairs_of_heavy_nodes()
 
     def complete(self, walked_sums: DataFrame, terms: Terms) -> DataFrame:
         """Add the deferred cells to walked sums and keep the pairs with enough support."""
         if self._hubs is None:
             totals = walked_sums.selectExpr("*", "0L AS n_deferred")
         else:
-            totals = self._hubs.add_deferred(self._worth_completing(walked_sums), terms)
+            hopeful = self._hubs.with_deferred(walked_sums).where(f"n_co + reach >= {self._min_support}")
+            totals = self._hubs.add_deferred(hopeful, terms)
         return totals.where(f"n_co >= {self._min_support}")
 
     def lone_pair_counts(self, found: DataFrame) -> DataFrame:
         """By ``n_co``, the ``n_pairs`` that ``sums`` leaves out at a minimum support of 1.
 
-        ``found`` counts the returned pairs by ``n_deferred``. All pairs of a hub that weren't
-        walked are counted from how many of its cells have each weight; the found ones are taken off.
+        Here each node stands for as many as its cells' ``n_members``. ``found`` has the returned pairs with
+        their ``n_deferred`` and ``n_pairs``. All pairs of a hub that weren't walked are counted from how
+        many of its cells have each weight; the found ones are taken off.
         """
         weights = materialize(
             self._hubs.cells.groupBy("via", F.col("n").alias("node")).agg(
-                F.count("*").alias("total"), F.count_if("is_walked").alias("walked")
+                F.expr("sum(n_members) AS total"),
+                F.expr("sum(if(is_walked, n_members, 0)) AS walked"),
+                F.expr("sum(if(is_walked, 0, n_members * n_members)) AS within"),
             )
         )
-        equal = weights.selectExpr(
-            "node * node AS n_co", "(total * (total - 1) - walked * (walked - 1)) div 2 AS n_pairs"
-        )
+        equal = weights.selectExpr("node * node AS n_co", "(total * total - walked * walked - within) div 2 AS n_pairs")
         unequal = tiled_pairs(weights).selectExpr("a.node * b.node", "a.total * b.total - a.walked * b.walked")
         return (
             equal.union(unequal)
@@ -144,59 +168,68 @@ class Pairing:
             .where("n_pairs > 0")
         )
 
-    def _ordinary_pairs(self) -> DataFrame:
-        return (
-            self._ordinary.repartition(shuffle_partitions(self._ordinary), "via")
-            .groupBy("via")
-            .agg(F.expr(f"sort_array(collect_list({_cell(self._ordinary)})) AS cells"))
-            .selectExpr("cells", "posexplode(cells) AS (position, a)")
-            .selectExpr("a", "explode(slice(cells, position + 2, size(cells))) AS b")
-        )
-
-    def _worth_completing(self, sums: DataFrame) -> DataFrame:
-        """The pairs that their deferred cells could lift far enough, with those cells."""
-        needed = f"if(n_co >= {self._min_walked}, {self._min_support}, {self._sure_support})"
-        return self._hubs.with_deferred(sums).where(f"n_co + coalesce(deferred.reach, 0) >= {needed}")
-
 
 class _Hubs:
     """The hubs' cells, and which of them each node defers.
 
-    Hubs are ordered by size. A node defers its first hub, and the next ones for as long as their
-    *reach*, the most support they could give any one pair, stays within ``budget``.
+    Hubs are ordered by size. A node defers its first hub. A light node also defers the next ones for as
+    long as their *reach*, the most support they could give it with another light node, stays within half of
+    ``min_support``: few pairs then have enough walked support to be looked up. It goes on to just below
+    ``min_support`` with hubs that outweigh all that it has to walk in any case.
     """
 
-    def __init__(self, cells: DataFrame, budget: int):
+    def __init__(self, cells: DataFrame, min_support: int):
         cell = _cell(cells)
-        hubs = cells.groupBy("via").agg(F.expr("struct(count(*) AS size, via) AS priority"), F.max("n").alias("max_n"))
+        hubs = cells.groupBy("via").agg(
+            F.expr("struct(count(*) AS size, via) AS priority"),
+            F.expr(f"max(if(n > {MAX_LIGHT_WEIGHT}, 1, n)) AS max_n"),
+        )
         ranked = materialize(lookup(cells, hubs, "via", "inner"))
+        nodes = ranked.groupBy("node").agg(
+            F.expr(f"max(n) > {MAX_LIGHT_WEIGHT} AS is_heavy"), F.expr("sum(priority.size) AS n_partners")
+        )
+        deferrable = f"sum(if(reach < {min_support}, priority.size, 0)) OVER (PARTITION BY node)"
+        pays = f"2 * reach <= {min_support} OR reach < {min_support} AND priority.size > 2 * n_unavoidable"
         self._by_node = materialize(
-            top_k(ranked, ["node"], [F.desc("priority")], max(1, budget))
+            top_k(ranked, ["node"], [F.desc("priority")], max(1, min_support - 1))
+            .join(nodes, "node")
             .withColumn("reach", F.expr("sum(double(n) * max_n) OVER (PARTITION BY node ORDER BY rank)"))
-            .where(f"rank = 1 OR reach <= {budget}")
-            .groupBy("node")
+            .withColumn("n_unavoidable", F.expr(f"n_partners - {deferrable}"))
+            .where(f"rank = 1 OR NOT is_heavy AND ({pays})")
+            .groupBy("node", "is_heavy")
             .agg(
                 F.min("priority").alias("cutoff"),
                 F.max("reach").alias("reach"),
+                F.expr("count(*) > 1 AS defers_several"),
                 F.expr(f"collect_list(struct(via, {cell} AS known)) AS cells"),
             )
         )
         self._packed = ranked.selectExpr("via", "node", f"{cell} AS cell")
-        self.cells = lookup(ranked, self._by_node.select("node", "cutoff"), "node", "inner").selectExpr(
-            *cells.columns, "priority < cutoff AS is_walked"
+        marked = lookup(ranked, self._by_node.drop("cells"), "node", "inner")
+        self._marked = marked.withColumn("is_walked", F.expr("priority < cutoff"))
+        self.cells = self._marked.select(*cells.columns, "is_walked")
+
+    def pairs_of_heavy_nodes(self) -> DataFrame:
+        """A heavy node walks one of any two hubs that it shares, and meets there the nodes that defer several."""
+        heavy = self._marked.where("is_heavy AND is_walked").selectExpr("via", "node AS heavy")
+        deferring = self._marked.where("defers_several AND NOT is_walked").select("via", "node")
+        return lookup(deferring, heavy, "via", "inner").selectExpr(
+            "least(node, heavy) AS node_a", "greatest(node, heavy) AS node_b"
         )
 
     def walked(self) -> DataFrame:
         return materialize(self.cells.where("is_walked").drop("is_walked"))
 
     def with_deferred(self, sums: DataFrame) -> DataFrame:
-        """Add ``deferred`` of the node with the lower cutoff: it holds all that the walk skipped."""
+        """Add ``deferred`` and ``reach`` of the node with the lower cutoff, which holds all that the walk skipped."""
         for side in ("a", "b"):
-            by_node = self._by_node.selectExpr(f"node AS node_{side}", f"struct(cutoff, reach, cells) AS of_{side}")
+            deferred = f"struct(cutoff, reach, is_heavy, cells) AS of_{side}"
+            by_node = self._by_node.selectExpr(f"node AS node_{side}", deferred)
             sums = sums.join(by_node, f"node_{side}", "left")
         return (
             sums.withColumn("a_is_known", F.expr("of_a.cutoff <= of_b.cutoff"))
             .withColumn("deferred", F.expr("CASE a_is_known WHEN true THEN of_a WHEN false THEN of_b END"))
+            .withColumn("reach", F.expr("if(of_a.is_heavy OR of_b.is_heavy, double('inf'), nvl(deferred.reach, 0))"))
             .drop("of_a", "of_b")
         )
 

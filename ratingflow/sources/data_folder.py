@@ -1,4 +1,4 @@
-"""The inputs of a job, whether they come as Parquet tables or as CSV and JSON Lines files."""
+"""The inputs of a job, as Parquet tables, as tables that a loading job published, or as CSV and JSON Lines files."""
 
 import hashlib
 import logging
@@ -9,8 +9,9 @@ from ratingflow.filesystem import Location, literal_pattern
 from ratingflow.operators.ratings import unusable_rows, usable_ratings
 from ratingflow.scaling.scratch import materialize
 from ratingflow.sources import schemas
+from ratingflow.sources.output_folder import OutputFolder
 from ratingflow.sources.profile_files import parse_businesses, parse_users
-from ratingflow.sources.rating_files import classify_lines
+from ratingflow.sources.rating_files import RatingFiles, classify_lines
 from ratingflow.sources.text_lines import read_lines
 
 log = logging.getLogger(__name__)
@@ -22,17 +23,24 @@ TEXT_FILES = {
     "user_lines": "user*.json*",
 }
 # A stored pair of rating files may share a prefix, as in "city_train.csv" and "city_val.csv".
-STORED_VALIDATION_FILES = r"^val|_val\.csv"
+STORED_FILES = RatingFiles(train_files=("train*", "*_train.csv*"), validation_files=("val*", "*_val.csv*"))
 
 _PROFILE_PARSERS = {"business_profiles": parse_businesses, "user_profiles": parse_users}
 
 
 class DataFolder:
-    """A folder of inputs. ``NAME.parquet``, a file or a folder, is preferred to text files."""
+    """A folder of inputs. ``NAME.parquet``, a file or a folder, is preferred to published tables and text files.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``files`` names the CSV files that stand in for the rating tables. A job may be given a ``DataFolder`` in
+    place of a path, and then reads the files that this names.
+    """
+
+    def __init__(self, spark: SparkSession, path: "str | DataFolder", files: RatingFiles = STORED_FILES):
+        if isinstance(path, DataFolder):
+            path, files = path.path, path.files
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.files = files
         self._tables: dict[str, DataFrame] = {}
         self._usable: dict[str, DataFrame] = {}
 
@@ -42,6 +50,8 @@ class DataFolder:
             path = f"{self.path}/{name}.parquet"
             if Location(self.spark, path).exists():
                 self._tables[name] = self.spark.read.schema(schemas.TABLES[name]).parquet(path)
+            elif (published := self._published(name)) is not None:
+                self._tables[name] = published
             else:
                 self._tables[name] = self._from_text(name)
         return self._tables[name]
@@ -89,6 +99,8 @@ class DataFolder:
     def fingerprint(self, *names: str) -> str:
         """A text that changes with the named tables or any text file, to tell a rerun from new data."""
         patterns = [*(f"{name}.parquet" for name in names), *TEXT_FILES.values()]
+        if OutputFolder(self.spark, self.path).has("ratings"):
+            patterns += ["ratings", *_PROFILE_PARSERS]
         stamps = [Location(self.spark, f"{self.path}/{pattern}").stamps() for pattern in patterns]
         return hashlib.sha256(repr(stamps).encode()).hexdigest()
 
@@ -98,9 +110,18 @@ class DataFolder:
             self._usable[name] = usable_ratings(self.table(name))
         return self._usable[name]
 
+    def _published(self, name: str) -> DataFrame | None:
+        folder = OutputFolder(self.spark, self.path)
+        if name in ("ratings_train", "ratings_val") and folder.has("ratings"):
+            rows = folder.read("ratings").where(f"dataset = '{name.removeprefix('ratings_')}'")
+            return rows.selectExpr("user_id", "business_id", "string(rating) AS stars")
+        return folder.read(name) if folder.has(name) else None
+
     def _from_text(self, name: str) -> DataFrame:
         if name in ("ratings_train", "ratings_val"):
-            lines = classify_lines(self.table("rating_lines"), STORED_VALIDATION_FILES)
+            if strays := self.files.left_out(self.table("rating_lines")).take(10):
+                log.warning("These files are neither training nor validation, and are left out: %s", dict(strays))
+            lines = classify_lines(self.table("rating_lines"), self.files)
             wanted = f"verdict <> 'header' AND dataset = '{name.removeprefix('ratings_')}'"
             return materialize(lines.where(wanted).select("user_id", "business_id", "stars"))
         if name in _PROFILE_PARSERS:

@@ -1,8 +1,9 @@
 """Where a job publishes its tables: Parquet folders, switched over together by one small file.
 
-Every write goes to a new folder ``TABLE/part=...``. A numbered JSON file in ``_commits`` then names
-the parts that make up each table. Readers follow the newest of these files, so a job that stops
-half-way changes nothing. Nothing is overwritten or removed. One job writes to a folder at a time.
+Every write goes to a new folder ``TABLE/_parts/part=...``, which Spark takes for hidden, so a plain read
+of ``TABLE`` fails and cannot mix versions. A numbered JSON file in ``_commits`` then names the parts that
+make up each table. Readers follow the newest of these files, so a job that stops half-way changes
+nothing. Nothing is overwritten or removed. One job writes to a folder at a time.
 """
 
 import json
@@ -10,12 +11,12 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from itertools import count
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
 MAX_PARTS = 24
+_BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,11 @@ class _Table:
     schema: dict
     parts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    bucket_by: list[str] = field(default_factory=list)
+    n_buckets: int = 0
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.n_buckets))
 
 
 class Snapshot:
@@ -55,24 +62,26 @@ class Snapshot:
     def has(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, around: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table. If it is bucketed, ``around`` limits them to the buckets of these rows."""
         if not self.has(name):
             raise FileNotFoundError(f"{self.path} has no table {name!r}; it has {self.names()}")
-        table = self._tables[name]
+        table, is_wanted = self._tables[name], F.lit(True)
+        if around is not None and table.bucket_by and table.parts:
+            is_wanted = F.col(_BUCKET).isin([row[0] for row in around.select(table.bucket()).distinct().collect()])
         if table.key and len(table.parts) > 1:
-            changes = self._combined(name, table.parts[1:])
-            rows = self._scan(name, table.parts[:1]).join(changes, table.key, "left_anti").unionByName(changes)
+            first, changes = (self._combined(name, parts, is_wanted) for parts in (table.parts[:1], table.parts[1:]))
+            rows = first.join(changes, table.key, "left_anti").unionByName(changes)
         else:
-            rows = self._scan(name, table.parts)
+            rows = self._scan(name, table.parts).where(is_wanted)
         return (rows.where(f"{DELETED} IS NOT true") if table.key else rows).select(*self._schema(name).names)
 
     def superseded_paths(self) -> list[str]:
         """The folders that earlier runs left behind, for the owner to expire once no reader needs them."""
         return [
-            f"{self.path}/{name}/{folder}"
+            f"{self.path}/{name}/_parts/{folder}"
             for name, table in self._tables.items()
-            for folder in Location(self.spark, f"{self.path}/{name}/part=*").matching_names()
+            for folder in Location(self.spark, f"{self.path}/{name}/_parts/part=*").matching_names()
             if (part := folder.removeprefix("part=")) not in table.parts and int(part.split("-")[0]) <= self.version
         ]
 
@@ -80,16 +89,16 @@ class Snapshot:
         return StructType.fromJson(self._tables[name].schema)
 
     def _scan(self, name: str, parts: Sequence[str]) -> DataFrame:
-        schema = self._schema(name).add(DELETED, "boolean").add("part", "string")
+        schema = self._schema(name).add(DELETED, "boolean").add("part", "string").add(_BUCKET, "long")
         if not parts:
             return small_frame(self.spark, [], schema)
-        root = f"{self.path}/{name}"
+        root = f"{self.path}/{name}/_parts"
         reader = self.spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*(f"{root}/part={part}" for part in parts))
 
-    def _combined(self, name: str, parts: Sequence[str]) -> DataFrame:
+    def _combined(self, name: str, parts: Sequence[str], is_wanted: Column | str = "true") -> DataFrame:
         """Several parts as one: all their rows, or the newest row or deletion of each key."""
-        rows, key = self._scan(name, parts), self._tables[name].key
+        rows, key = self._scan(name, parts).where(is_wanted), self._tables[name].key
         if not key or len(parts) == 1:
             return rows
         return rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), "part").alias("row")).select("row.*")
@@ -102,13 +111,20 @@ class Commit(Snapshot):
         super().__init__(base.spark, base.path, base.version + 1, dict(base._tables), deepcopy(base.notes))
         self._writes = count()
 
-    def create(self, name: str, schema: StructType) -> None:
-        """Declare an empty table, unless it exists."""
-        self._tables.setdefault(name, _Table(schema.jsonValue()))
+    def create(self, name: str, schema: StructType, bucket_by: Sequence[str] = ()) -> None:
+        """Declare an empty table, unless it exists.
+
+        With ``bucket_by``, its files are divided by a hash of these columns, into as many buckets as there
+        are shuffle partitions now. A small change then needs to read only a small part of the table.
+        """
+        n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if bucket_by else 0
+        self._tables.setdefault(name, _Table(schema.jsonValue(), bucket_by=list(bucket_by), n_buckets=n_buckets))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
+        self._tables.pop(name, None)
+        self.create(name, rows.schema, bucket_by)
+        self._tables[name] = replace(self._tables[name], parts=[self._write(name, rows)])
         return self.read(name)
 
     def replace_all(self, **tables: DataFrame) -> None:
@@ -139,7 +155,7 @@ class Commit(Snapshot):
     def _add_part(self, name: str, rows: DataFrame, key: list[str], partition_by: Sequence[str]) -> DataFrame:
         self.create(name, rows.drop(DELETED).schema)
         table, part = self._tables[name], self._write(name, rows, partition_by)
-        self._tables[name] = _Table(table.schema, [*table.parts, part], key)
+        self._tables[name] = replace(table, parts=[*table.parts, part], key=key)
         if len(table.parts) >= MAX_PARTS:
             self._merge_newest_parts(name, partition_by)
         return self._scan(name, [part]).select(*rows.columns)
@@ -147,14 +163,17 @@ class Commit(Snapshot):
     def _merge_newest_parts(self, name: str, partition_by: Sequence[str]) -> None:
         """Rewrite a part only once the later ones outweigh it, so small batches leave a large table alone."""
         table = self._tables[name]
-        sizes = [Location(self.spark, f"{self.path}/{name}/part={part}").size() for part in table.parts]
+        sizes = [Location(self.spark, f"{self.path}/{name}/_parts/part={part}").size() for part in table.parts]
         first = next((i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
         merged = self._write(name, self._combined(name, table.parts[first:]), partition_by)
-        self._tables[name] = _Table(table.schema, [*table.parts[:first], merged], table.key)
+        self._tables[name] = replace(table, parts=[*table.parts[:first], merged])
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        part = self.new_part()
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}/part={part}")
+        table, part = self._tables[name], self.new_part()
+        if table.bucket_by:
+            rows = rows.withColumn(_BUCKET, table.bucket()).hint("rebalance", _BUCKET)
+            partition_by = [*partition_by, _BUCKET]
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}/_parts/part={part}")
         return part
 
 

@@ -25,7 +25,7 @@ def _parse_profiles(lines: DataFrame, fields: str, key: str) -> ParsedLines:
     schema = StructType.fromDDL(fields)
     return ParsedLines(
         spread(lines)
-        .withColumn("record", F.explode_outer(parse_object("raw_line", schema.names)))
+        .withColumn("record", F.explode_outer(parse_object("raw_line", schema)))
         .withColumns({field.name: typed_field("record", field.name, field.dataType) for field in schema})
         .selectExpr(
             "line_id",

@@ -4,26 +4,49 @@ Spark's CSV reader doesn't fit: it keeps headers that come again in mid-file, gi
 meaning, and turns empty ids into nulls.
 """
 
-from pyspark.sql import DataFrame
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.ratings import rating_digit
 from ratingflow.scaling.joins import lookup
 from ratingflow.sources.text_lines import ParsedLines
 
-VALIDATION_FILES = "^val"
 
+@dataclass(frozen=True)
+class RatingFiles:
+    """Which files hold each dataset: whole names, case included, in which ``*`` stands for any text.
+
+    A file that both datasets name is validation only. A file that neither names is left out.
+    """
+
+    train_files: tuple[str, ...] = ("*",)
+    validation_files: tuple[str, ...] = ("val*",)
+
+    def dataset(self) -> Column:
+        """'train', 'val' or null, by ``file_name``."""
+        return F.when(_is_named(self.validation_files), "val").when(_is_named(self.train_files), "train")
+
+    def left_out(self, lines: DataFrame) -> DataFrame:
+        """The ``file_name`` and ``n_lines`` of the files that are in neither dataset."""
+        return lines.where(self.dataset().isNull()).groupBy("file_name").agg(F.count("*").alias("n_lines"))
 
-def classify_lines(lines: DataFrame, validation_files: str = VALIDATION_FILES) -> DataFrame:
-    """Every line with its fields and its ``verdict``: header, short, bad_rating or accepted.
 
-    A file's first line is its header, and so is every line equal to it. ``dataset`` is 'val' for
-    the files whose name matches the regular expression ``validation_files``, else 'train'.
+ALL_FILES = RatingFiles()
+
+
+def classify_lines(lines: DataFrame, files: RatingFiles = ALL_FILES) -> DataFrame:
+    """Every line of the named files with its ``dataset``, fields and ``verdict``.
+
+    The verdict is header, short, bad_rating or accepted. A file's first line is its header, and so is
+    every line equal to it.
     """
+    lines = lines.withColumn("dataset", files.dataset()).where("dataset IS NOT NULL")
     headers = lines.groupBy("file_name").agg(F.min_by("raw_line", "line_id").alias("header"))
     return (
         lookup(lines, headers, "file_name", "inner")
-        .withColumn("dataset", F.when(F.col("file_name").rlike(validation_files), "val").otherwise("train"))
         .withColumn("fields", F.split("raw_line", ",", 4))
         .selectExpr("*", "get(fields, 0) AS user_id", "get(fields, 1) AS business_id", "get(fields, 2) AS stars")
         .withColumn("rating", rating_digit())
@@ -37,10 +60,10 @@ def classify_lines(lines: DataFrame, validation_files: str = VALIDATION_FILES) -
     )
 
 
-def parse_ratings(lines: DataFrame, validation_files: str = VALIDATION_FILES) -> ParsedLines:
+def parse_ratings(lines: DataFrame, files: RatingFiles = ALL_FILES) -> ParsedLines:
     """Typed ratings from the lines of rating files. Headers are dropped."""
     return ParsedLines(
-        classify_lines(lines, validation_files)
+        classify_lines(lines, files)
         .where("verdict <> 'header'")
         .selectExpr(
             "line_id",
@@ -53,3 +76,9 @@ def parse_ratings(lines: DataFrame, validation_files: str = VALIDATION_FILES) ->
             "nullif(verdict, 'accepted') AS reason",
         )
     )
+
+
+def _is_named(patterns: str | tuple[str, ...]) -> Column:
+    patterns = [patterns] if isinstance(patterns, str) else patterns
+    choices = "|".join(".*".join(map(re.escape, pattern.split("*"))) for pattern in patterns)
+    return F.col("file_name").rlike(rf"(?s)\A(?:{choices})\z") if patterns else F.lit(False)

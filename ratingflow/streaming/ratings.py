@@ -74,13 +74,13 @@ def stream_user_histories(
 
     def update(commit: Commit, events: DataFrame) -> None:
         pairs = usable_ratings(events).groupBy(*IDS).agg(F.expr("count(*) AS n_events"), latest_event().alias("latest"))
-        commit.create("live_ratings", pairs.schema)
-        changed = with_stored(pairs, commit.read("live_ratings"), IDS).selectExpr(
+        commit.create("live_ratings", pairs.schema, bucket_by=["user_id"])
+        changed = with_stored(pairs, commit.read("live_ratings", around=events), IDS).selectExpr(
             *IDS, "n_events + coalesce(stored.n_events, 0) AS n_events", "greatest(latest, stored.latest) AS latest"
         )
         users = commit.upsert("live_ratings", changed, IDS).select("user_id").distinct()
         histories = (
-            lookup(commit.read("live_ratings"), users, "user_id", "left_semi")
+            lookup(commit.read("live_ratings", around=users), users, "user_id", "left_semi")
             .groupBy("user_id")
             .agg(
                 F.expr("sum(n_events) AS n_events"),

@@ -9,10 +9,7 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingflow.scaling.scratch import materialize, scratch_scope
@@ -20,8 +17,7 @@ from ratingflow.scaling.sizing import small_frame
 from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import Commit, OutputFolder
 
-# Each feed's id, and the time at which it first took a row.
-FEED_COLUMNS = {"rating_events": ("event_id", "received_at"), "score_requests": ("request_id", "requested_at")}
+FEED_IDS = {"rating_events": "event_id", "score_requests": "request_id"}
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,15 +32,10 @@ BatchHandler = Callable[[Commit, DataFrame], None]
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs. With ``every_seconds`` it runs for good, else until the feed is drained.
-
-    ``horizon_days`` bounds the memory of ids, and is safe only if no row's first copy lags behind
-    the feed by more than that: such a row is dropped.
-    """
+    """How a stream runs. With ``every_seconds`` it runs for good, else until the feed is drained."""
 
     files_per_batch: int | None = None
     every_seconds: int | None = None
-    horizon_days: int | None = None
 
 
 UNTIL_DRAINED = Pace()
@@ -53,33 +44,10 @@ UNTIL_DRAINED = Pace()
 def first_arrivals(data: DataFolder, feed: str, pace: Pace) -> DataFrame:
     """A feed without its copies.
 
-    Without a horizon every id is remembered, so rows count however late they come. That state is
-    one number per row, spread by id and kept on disk.
-    """
-    key, first_taken = FEED_COLUMNS[feed]
-    rows = without_nearby_copies(data.feed(feed, pace.files_per_batch), key)
-    if pace.horizon_days is None:
-        return rows.dropDuplicates([key])
-    return (
-        rows.withColumn("_first_taken", F.col(first_taken).cast("timestamp"))
-        .withWatermark("_first_taken", f"{pace.horizon_days} days")
-        .dropDuplicatesWithinWatermark([key])
-        .drop("_first_taken")
-    )
-
-
-def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per id in each Arrow batch.
-
-    A stream's ``dropDuplicates`` has no step before its shuffle, so a row that is sent over and
-    over would otherwise flood one task.
+    Every id is remembered, so rows count however late they come. That state is one number per row,
+    spread by id and kept on disk. The copies of one row stream through one task, which holds none of them.
     """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return rows.mapInArrow(first_of_each, rows.schema)
+    return data.feed(feed, pace.files_per_batch).dropDuplicates([FEED_IDS[feed]])
 
 
 @dataclass(frozen=True)

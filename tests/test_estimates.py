@@ -11,7 +11,7 @@ from ratingflow.plans.features_sql import FEATURE_TABLES
 from ratingflow.plans.loading_sql import BUSINESS_CATEGORIES, RATINGS, TRAIN
 from ratingflow.plans.similarities import approx_audience_overlap, approx_similarities
 from ratingflow.plans.similarities_sql import BUSINESS_SIMILARITIES
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 
 @pytest.fixture(params=["medium_data", "skewed_data"])
@@ -52,5 +52,9 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data):
         assert 100 * np.mean(values <= estimate + 1e-9) >= percentile - 0.5
 
 
-def test_similarities_without_very_long_histories_are_exact(spark, small_data):
-    assert_matches_sql(approx_similarities(spark, small_data), BUSINESS_SIMILARITIES, small_data)
+def test_estimated_similarities_are_exact_and_hold_nearly_all_strong_pairs(spark, data):
+    exact = {row[:2]: row for row in sql_rows(BUSINESS_SIMILARITIES, data)}
+    found = {row[:2]: row for row in rows_of(approx_similarities(spark, data))}
+    strong = {pair for pair, (_, _, n_co, similarity) in exact.items() if n_co >= 80 and similarity >= 0.3}
+    assert len(strong & found.keys()) >= 0.95 * len(strong) > 0
+    assert_same_rows(found.values(), [exact[pair] for pair in found])

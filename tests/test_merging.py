@@ -2,10 +2,14 @@
 
 import pytest
 
-from ratingflow.plans import merging_sql
+from ratingflow.plans import deliveries_sql, merging_sql
+from ratingflow.plans.collaborative import cf_predict_ratings
+from ratingflow.plans.deliveries import score_named_delivery
+from ratingflow.plans.loading import load_rating_files
 from ratingflow.plans.merging import merge_rating_events, refresh_similarities, upsert_business_profiles
+from ratingflow.scaling.pairs import Pairing
 from ratingflow.sources.output_folder import OutputFolder
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, root_mean_square
 from tests.samples import at, skewed_tables, write_tables
 
 
@@ -63,3 +67,38 @@ def test_files_applied_one_by_one_and_twice_equal_a_rebuild(spark, tmp_path, sto
         refresh_similarities(spark, data, out)
     for _ in range(2):
         assert_matches_sql(refresh_similarities(spark, data, out), merging_sql.SIMILARITY_CHANGES, data)
+
+
+def deliver(folder, *names: str) -> str:
+    return write_tables(folder, rating_lines=[row for row in skewed_tables()["rating_lines"] if row[1] in names])
+
+
+def test_loading_refreshing_and_predicting_chain_without_pairing_again(spark, tmp_path, skewed_data, monkeypatch):
+    loaded, similarities = tmp_path / "loaded", tmp_path / "similarities"
+    first, second = deliver(tmp_path / "first", "train-0.csv", "val-1.csv"), deliver(tmp_path / "second", "train-2.csv")
+    load_rating_files(spark, first, loaded)
+    refresh_similarities(spark, loaded, similarities, delivery_dir=second)
+    load_rating_files(spark, second, loaded)
+    monkeypatch.delattr(Pairing, "walked_sums")
+    predictions = cf_predict_ratings(spark, loaded, similarities_path=similarities)
+    rebuilt = f"SELECT * EXCLUDE (line_id) FROM ({deliveries_sql.DELIVERED_CF_PREDICTIONS})"
+    assert_matches_sql(predictions, rebuilt, skewed_data)
+    assert not predictions.where("cf_source = 'neighbors'").isEmpty()
+
+
+def test_named_files_over_several_runs_end_in_the_predictions_of_one_run(spark, tmp_path, stop_at_commit):
+    tables, out = skewed_tables(), tmp_path / "out"
+    data = write_tables(tmp_path / "all", ratings_train=tables["ratings_train"], rating_lines=tables["rating_lines"])
+    score_named_delivery(spark, data, out, deliver(tmp_path / "first", "train-2.csv", "val-1.csv"))
+    under_an_old_name = [(i, "train-2.csv", line) for i, name, line in tables["rating_lines"] if name == "train-0.csv"]
+    strays = [(-2, "Train-9.csv", "header"), (-1, "Train-9.csv", "u1,b1,9")]
+    second = write_tables(tmp_path / "second", rating_lines=under_an_old_name + strays)
+    deliver(tmp_path / "second", "val-1.csv")
+    stop_at_commit(2)
+    with pytest.raises(InterruptedError):
+        score_named_delivery(spark, data, out, second)
+    predictions, folder = score_named_delivery(spark, data, out, second), OutputFolder(spark, out)
+    assert_matches_sql(predictions, deliveries_sql.NAMED_DELIVERY_PREDICTIONS, data)
+    assert_same_rows(folder.read("left_out_files"), [("Train-9.csv", 2)])
+    errors = [row.cf_pred - row.rating for row in predictions.collect()]
+    assert_same_rows(folder.read("errors"), [(len(errors), root_mean_square(errors))])

@@ -1,18 +1,20 @@
 """The tree model: held-out accuracy, round trips, and brute-force checks of what is derived from it."""
 
 import math
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from ratingflow.functions.kernels import leaf_shapley_values
+from ratingflow.models import tuning
 from ratingflow.models.boosting import RatingModel, TreeSettings
+from ratingflow.models.catalog_search import best_of_catalog
 from ratingflow.models.inspection import explain_predictions, with_donor
 from ratingflow.models.store import SERVING, load_model, save_model, saved_models
 from ratingflow.models.structure import read_trees
-from ratingflow.models.tuning import FULL_SPACE, N_RANDOM_TRIALS, SearchSpace, Trial, propose
+from ratingflow.models.tuning import FULL_SPACE, N_RANDOM_TRIALS, SearchSpace, Trial, TrialLog, propose
 from ratingflow.operators.features import FEATURES, LABEL
 from ratingflow.plans import training
 from ratingflow.plans.collaborative_sql import FOLD
@@ -24,7 +26,7 @@ from ratingflow.scaling.sizing import small_frame
 from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import OutputFolder
 from tests.comparing import assert_matches_sql, assert_same_rows, root_mean_square, rows_of, sql_rows
-from tests.samples import FEW_TREES
+from tests.samples import FEW_TREES, at, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +139,30 @@ def test_catalog_search_equals_scoring_every_pair(spark, small_data, model_path)
     assert_same_rows(recommend_model_top_n(spark, small_data, model_path), expected.where("rank <= 10"))
 
 
+def test_lists_and_explanations_of_a_deep_model_are_exact(spark):
+    users = spark.range(80).selectExpr("string(id) AS user_id", "id % 9 AS u", "hash(id) % 7 AS v")
+    businesses = spark.range(700).selectExpr("string(id) AS business_id", "id % 25 AS x", "hash(id) % 8 AS y")
+    table = users.join(businesses).selectExpr("*", f"x / 9 + sin(u * x + v) + cos(v * y) AS {LABEL}").coalesce(2)
+    model = RatingModel.fit(table, TreeSettings(n_trees=4, max_depth=8, min_leaf_rows=1), ["u", "x", "v", "y"])
+    rank = "row_number() OVER (PARTITION BY user_id ORDER BY model_pred DESC, business_id) AS rank"
+    expected = model.score(table).selectExpr("user_id", rank, "business_id", "model_pred").where("rank <= 10")
+    assert_same_rows(best_of_catalog(model, users, businesses, shard_items=200), expected)
+    total = "base_value + u_contribution + x_contribution + v_contribution + y_contribution"
+    assert explain_predictions(model, table).selectExpr(f"max(abs({total} - model_pred))").first()[0] < 1e-9
+
+
+def test_later_trials_are_fitted_near_the_best_earlier_one(spark, small_data, monkeypatch):
+    for name, value in (("WAVE_SIZE", 2), ("N_RANDOM_TRIALS", 2), ("N_PARENTS", 1)):
+        monkeypatch.setattr(tuning, name, value)
+    data, space = DataFolder(spark, small_data), SearchSpace(max_depth=(3, 3), n_trees=(1, 2))
+    tables = training.stored_feature_tables(feature_builder(data), data.train(), data.validation())
+    *earlier, adaptive = tuning.search_settings(*tables, TrialLog(OutputFolder(spark), "key"), 3, space)
+    parent = tuning.best_first(earlier)[0].settings
+    assert math.isfinite(adaptive.rmse) and adaptive.settings != parent
+    for name, (low, high) in asdict(space).items():
+        assert abs(getattr(adaptive.settings, name) - getattr(parent, name)) <= tuning.STEP_SHARE * (high - low)
+
+
 def test_proposals_stay_in_range_and_close_in_on_the_best():
     trials = []
     for trial_id in range(100):
@@ -178,11 +204,23 @@ def test_only_a_better_candidate_is_promoted(spark, small_data, tmp_path, stop_a
     assert records["candidate"]["settings"] == asdict(FEW_TREES)
 
 
-def test_the_learning_curve_falls(spark, small_data, baseline_rmse):
-    first, second = training.holdout_learning_curve(spark, small_data, TreeSettings(n_trees=20, max_depth=1)).collect()
-    assert (first.n_trees, second.n_trees) == (10, 20)
-    assert second.train_rmse < first.train_rmse and second.val_rmse < 0.95 * baseline_rmse
-    assert second.is_best == (second.val_rmse < first.val_rmse) != first.is_best
+@pytest.mark.parametrize(("fed_stars", "winner"), [("5", "candidate"), ("1", "current")])
+def test_a_feed_that_helps_is_promoted_and_one_that_misleads_is_not(spark, tmp_path, fed_stars, winner):
+    events = [(i, "v", "b", fed_stars, None, at(0)) for i in range(3)]
+    ratings = {"ratings_train": [("u", "b", "3")], "ratings_val": [("w", "b", "5")], "rating_events": events}
+    write_tables(tmp_path, **ratings, business_profiles=[], user_profiles=[])
+    report = training.retrain_and_promote(spark, tmp_path, tmp_path / "model", FEW_TREES)
+    assert rows_of(report.where("is_serving").select("model")) == [(winner,)]
+    served = score_with_saved_model(spark, tmp_path, tmp_path / "model").first().model_pred
+    assert served == pytest.approx(4.5 if winner == "candidate" else 3.0)
+
+
+def test_the_learning_curve_falls_over_a_hundred_trees(spark, small_data, baseline_rmse):
+    rows = training.holdout_learning_curve(spark, small_data, replace(training.CURVE_TREES, max_depth=1)).collect()
+    assert [row.n_trees for row in rows] == list(range(10, 101, 10))
+    assert all(later.train_rmse < earlier.train_rmse for earlier, later in zip(rows, rows[1:]))
+    (best,) = (row for row in rows if row.is_best)
+    assert best.val_rmse == min(row.val_rmse for row in rows) < 0.95 * baseline_rmse
 
 
 def test_every_fold_beats_the_mean_of_the_others(spark, small_data):

@@ -1,6 +1,7 @@
 """Publishing: changes appear together, and nothing is ever removed."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ratingflow.scaling.sizing import small_frame
 from ratingflow.sources import output_folder
@@ -24,6 +25,24 @@ def test_publishing_again_replaces_the_table_but_removes_no_file(spark, tmp_path
     assert_same_rows(spark.read.parquet(*OutputFolder(spark, tmp_path).superseded_paths()), [("a", 1)])
 
 
+def test_a_plain_read_fails_instead_of_mixing_versions(spark, tmp_path):
+    for _ in range(2):
+        publish(table(spark, ("a", 1)), tmp_path, "things")
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path / "things"))
+
+
+def test_buckets_survive_upserts_and_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(output_folder, "MAX_PARTS", 3)
+    with OutputFolder(spark, tmp_path).commit() as commit:
+        commit.replace("things", table(spark, *((f"k{i}", 0) for i in range(400))), bucket_by=["key"])
+        for value in (1, 2, 3):
+            commit.upsert("things", changes(spark, ("k0", value, False), (f"k{value}", 0, True)), ["key"])
+    folder = OutputFolder(spark, tmp_path)
+    nearby = dict(folder.read("things", around=table(spark, ("k0", None))).collect())
+    assert nearby["k0"] == 3 and len(nearby) < 100 and folder.read("things").count() == 397
+
+
 def test_a_failed_commit_changes_nothing(spark, tmp_path):
     publish(table(spark, ("a", 1)), tmp_path, "things")
     folder = OutputFolder(spark, tmp_path)

@@ -14,7 +14,7 @@ from ratingflow.plans.loading import load_business_profiles, load_rating_files,
 from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import OutputFolder
 from ratingflow.sources.profile_files import parse_businesses, parse_users
-from ratingflow.sources.rating_files import parse_ratings
+from ratingflow.sources.rating_files import RatingFiles, parse_ratings
 from ratingflow.sources.text_lines import RejectedLineError
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.samples import input_frame, write_tables
@@ -99,6 +99,15 @@ def test_a_very_long_unread_field_is_skipped(spark):
     ) == [("u", 3)]
 
 
+def test_long_keys_and_deep_values_spoil_no_line(spark):
+    key, deep = "k\\u00e9" * 40_000, "[" * 5000 + "]" * 5000
+    members = [f'"{key}" :1', f'"other":{deep}', f'"stars":{deep}', f'"attributes":{{"{key}":2,"a":1}}']
+    members.append(f'"attributes":{{"b":{deep}}}')
+    lines = [f'{{{member},"business_id":"{key}"}}' for member in (*members, f'"{key}\\q":1')]
+    accepted = businesses(spark, *lines).accepted().selectExpr("line_id", "length(business_id)", "attributes.a")
+    assert_same_rows(accepted, [(i, 80_000, "1" if i == 3 else None) for i in range(5)])
+
+
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.text(), inner, max_size=2),
@@ -196,6 +205,25 @@ def test_loading_a_file_again_adds_no_rows(spark, tmp_path):
     ]
 
 
+def test_new_content_under_an_old_name_loads_once_and_line_ids_stay_unique(spark, tmp_path):
+    deliveries = [{"train-0.csv": "1 2", "val-0.csv": "3 4"}, {"train-1.csv": "5 x 6"}, {"train-0.csv": "1 7"}, {}]
+    for delivery in deliveries:
+        for name, stars in delivery.items():
+            (tmp_path / name).write_text("\nu,b,".join(["header", *stars.split()]))
+        loaded = load_rating_files(spark, tmp_path, tmp_path / "out").collect()
+    assert sorted(row.rating for row in loaded) == [1, 1, 2, 3, 4, 5, 6, 7]
+    assert len({row.line_id for row in loaded}) == len(loaded)
+
+
+def test_only_the_named_files_are_trained_on(spark, tmp_path, caplog):
+    for stars, name in enumerate(["city_train.csv", "city_val.csv", "city_test.csv", "cityXtest.csv"]):
+        (tmp_path / name).write_text(f"header\nu,b,{stars}")
+    assert_same_rows(DataFolder(spark, tmp_path).ratings().select("dataset", "rating"), [("train", 0), ("val", 1)])
+    assert "city_test.csv" in caplog.text
+    named = DataFolder(spark, tmp_path, RatingFiles(("city_t*",), ("city_test.csv", "city.test.csv", "CITY*")))
+    assert_same_rows(DataFolder(spark, named).ratings().select("dataset", "rating"), [("train", 0), ("val", 2)])
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="user"):
         DataFolder(spark, tmp_path).users()

@@ -17,10 +17,10 @@ from ratingflow.sources.output_folder import OutputFolder
 from ratingflow.streaming import ratings_sql, scoring_sql
 from ratingflow.streaming.ratings import stream_business_means, stream_ingest_ratings, stream_rating_shift_alerts
 from ratingflow.streaming.refresh import RefreshPolicy, stream_model_refresh
-from ratingflow.streaming.runner import Flow, Pace, without_nearby_copies
+from ratingflow.streaming.runner import Flow, Pace, first_arrivals
 from ratingflow.streaming.scoring import stream_hybrid_scoring, stream_prediction_feedback
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import FEW_TREES, at, input_frame, skewed_tables, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.samples import FEW_TREES, at, skewed_tables, write_tables
 
 FEEDS = ("rating_events", "score_requests")
 EXPECTED = {
@@ -77,11 +77,10 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert running.result().count() == 3
 
 
-def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
-    requests = [(i if i % 100 == 0 else -1, "u", None, at(1)) for i in range(5000)]
-    assert_same_rows(
-        without_nearby_copies(input_frame(spark, "score_requests", requests).coalesce(1), "request_id"), set(requests)
-    )
+def test_a_flood_of_copies_counts_once_without_a_step_in_python(spark, tmp_path):
+    write_tables(tmp_path, rating_events=[(i if i % 100 == 0 else -1, "u", "b", "4", None, at(1)) for i in range(5000)])
+    assert "Arrow" not in plan_of(first_arrivals(DataFolder(spark, tmp_path), "rating_events", Pace()))
+    assert stream_ingest_ratings(spark, tmp_path).count() == 51
 
 
 def test_a_stop_before_the_commit_loses_nothing(spark, tmp_path, stop_at_commit):
@@ -120,12 +119,11 @@ def test_a_feed_without_files_gives_an_empty_table_and_bad_events_keep_their_rea
     assert_same_rows(reasons, [(1, "no_user_id"), (2, "no_business_id"), (3, "bad_rating")])
 
 
-@pytest.mark.parametrize(("horizon_days", "kept"), [(None, [1, 2, 3, 4]), (2, [1, 2, 4])])
-def test_a_horizon_still_drops_old_copies_but_also_older_originals(spark, tmp_path, horizon_days, kept):
+def test_a_first_copy_counts_however_late_it_comes(spark, tmp_path):
     for delivery in ({1: 0, 2: 500}, {1: 0, 2: 500, 3: 1, 4: 490}):
         write_tables(tmp_path, rating_events=[(i, "u", "b", "4", None, at(hour)) for i, hour in delivery.items()])
-        landed = stream_ingest_ratings(spark, tmp_path, tmp_path / "out", Pace(horizon_days=horizon_days))
-    assert sorted(row.event_id for row in landed.collect()) == kept
+        landed = stream_ingest_ratings(spark, tmp_path, tmp_path / "out")
+    assert sorted(row.event_id for row in landed.collect()) == [1, 2, 3, 4]
 
 
 def test_an_alert_is_withdrawn_when_later_events_undo_it(spark, tmp_path):
@@ -177,3 +175,31 @@ def test_later_requests_get_the_retrained_model_unless_it_is_worse(spark, tmp_pa
     assert answers.where("request_id = -1").first().model_version == later_version
     first, second = sorted(OutputFolder(spark, out / "training").read("model_log").collect())
     assert second.n_train > first.n_train and second.is_swapped_in == (later_version == 2)
+
+
+def test_the_model_is_swapped_within_one_running_stream(spark, tmp_path):
+    session, data, out = spark.newSession(), tmp_path / "data", tmp_path / "out"
+    tables = {**skewed_tables(), "rating_events": [], "score_requests": [(1, "u1", "b1", at(0))]}
+    write_tables(data, **tables)
+    with ThreadPoolExecutor(1) as pool:
+        policy, pace = RefreshPolicy(0.001, 1.0), Pace(every_seconds=1)
+        running = pool.submit(stream_model_refresh, session, data, out, policy, FEW_TREES, pace)
+        while OutputFolder(spark, out).version == 0 and not running.done():
+            time.sleep(0.2)
+        try:
+            for feed, rows in zip(FEEDS, (skewed_tables()["rating_events"], [(2, "u1", "b1", at(1))])):
+                write_tables(data, **{feed: rows})
+                for query in session.streams.active:
+                    query.processAllAvailable()
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert_same_rows(running.result().select("request_id", "model_version"), [(1, 1), (2, 2)])
+
+
+def test_requests_before_any_rating_are_answered_but_no_model_is_saved(spark, tmp_path):
+    write_tables(tmp_path, **{**dict.fromkeys(skewed_tables(), []), "score_requests": [(1, "u", "b", at(0))]})
+    answers = stream_model_refresh(spark, tmp_path, tmp_path / "out", trees=FEW_TREES)
+    assert_same_rows(answers.select("model_version", "model_pred"), [(0, 3.0)])
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, tmp_path / "out" / "training")
