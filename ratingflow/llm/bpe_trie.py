@@ -2,12 +2,13 @@
 
 Take away the last token of an encoding, and what remains is the encoding of the shorter text. So the
 encodings of all prefixes of a word are known from the last token of each. That token is the one suffix in
-the vocabulary which stays apart from the token before it. It is found once per node of the trie, for all
-the words below that node.
+the vocabulary which stays apart from the token before it. It is found once per prefix in the trie, for
+all the words that share the prefix.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import batched
+from os.path import commonprefix
 
 WORDS_PER_TRIE = 1 << 12
 MAX_REMEMBERED = 1 << 19
@@ -48,13 +49,13 @@ class TrieEncoder:
         self._marks_ends = bool(word_end)
         self._moves: dict[str, tuple[str, list[tuple[int, int]]]] = {}
         self._apart: dict[int, bool] = {}
-        self.n_nodes_visited = 0
+        self.n_prefixes_encoded = 0
 
     def encode(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """The ids of distinct, non-empty words. Sorted neighbors go in one trie, which bounds its size."""
         encodings = {}
         for neighbors in batched(sorted(words), WORDS_PER_TRIE):
-            self._walk(self._trie(neighbors), encodings)
+            self._walk(self._trie(neighbors), max(map(len, neighbors)), encodings)
             if len(self._apart) + len(self._moves) > MAX_REMEMBERED:
                 self._apart.clear()
                 self._moves.clear()
@@ -79,41 +80,47 @@ class TrieEncoder:
         return False
 
     def _trie(self, words: Iterable[str]) -> dict:
+        """A node maps the first symbol of each edge to its symbols and its child, so a long word takes little room."""
         root = {}
         for word in words:
-            node = root
-            for symbol in _with_end(word) if self._marks_ends else word:
-                node = node.get(symbol) or node.setdefault(symbol, {})
+            node, rest = root, _with_end(word) if self._marks_ends else word
+            while rest:
+                edge, child = node.get(rest[0]) or node.setdefault(rest[0], (rest, {}))
+                if not rest.startswith(edge):
+                    n_shared = len(commonprefix((edge, rest)))
+                    edge, child = node[rest[0]] = edge[:n_shared], {edge[n_shared]: (edge[n_shared:], child)}
+                node, rest = child, rest[len(edge) :]
             node[_WORD] = word
         return root
 
-    def _walk(self, root: dict, encodings: dict[str, tuple[int, ...]]) -> None:
-        """Visit the nodes depth first. ``path[d]`` is the last token of the prefix of ``d`` symbols, and its length."""
+    def _walk(self, root: dict, max_depth: int, encodings: dict[str, tuple[int, ...]]) -> None:
+        """Visit the prefixes depth first. ``path[d]`` is the last token of that with ``d`` symbols, and its length."""
         moves, apart, size = self._moves, self._apart, len(self._origins)
-        path, pending, n_visited = {}, [(symbol, child, 1, "") for symbol, child in root.items()], 0
+        path, pending = [(0, 0)] * (max_depth + 1), [(branch, 0, "") for branch in root.values()]
         while pending:
-            symbol, node, depth, tail = pending.pop()
-            tail, suffix_tokens = moves.get(tail + symbol) or self._move(tail + symbol)
-            for state in suffix_tokens:
-                token, length = state
-                if length == depth:
-                    break
-                before = path[depth - length][0]
-                fits = apart.get(before * size + token)
-                if fits is None:
-                    fits = apart[before * size + token] = self.stay_apart(before, token)
-                if fits:
-                    break
-            else:
-                raise ValueError(f"The vocabulary lacks the symbol {symbol!r}")
-            path[depth] = state
-            n_visited += 1
-            for symbol, child in node.items():
-                if symbol:
-                    pending.append((symbol, child, depth + 1, tail))
+            (edge, node), depth, tail = pending.pop()
+            for symbol in edge:
+                depth += 1
+                tail, suffix_tokens = moves.get(tail + symbol) or self._move(tail + symbol)
+                for state in suffix_tokens:
+                    token, length = state
+                    if length == depth:
+                        break
+                    before = path[depth - length][0]
+                    fits = apart.get(before * size + token)
+                    if fits is None:
+                        fits = apart[before * size + token] = self.stay_apart(before, token)
+                    if fits:
+                        break
+                else:
+                    raise ValueError(f"The vocabulary lacks the symbol {symbol!r}")
+                path[depth] = state
+            self.n_prefixes_encoded += len(edge)
+            for first_symbol, branch in node.items():
+                if first_symbol == _WORD:
+                    encodings[branch] = _tokens_along(path, depth)
                 else:
-                    encodings[child] = _tokens_along(path, depth)
-        self.n_nodes_visited += n_visited
+                    pending.append((branch, depth, tail))
 
     def _move(self, text: str) -> tuple[str, list[tuple[int, int]]]:
         """The longest suffix that can still grow into a token, and the suffixes that are tokens."""
@@ -126,7 +133,7 @@ def _with_end(word: str) -> str:
     return word[:-1] + chr(ord(word[-1]) + _LAST)
 
 
-def _tokens_along(path: dict[int, tuple[int, int]], depth: int) -> tuple[int, ...]:
+def _tokens_along(path: list[tuple[int, int]], depth: int) -> tuple[int, ...]:
     tokens = []
     while depth:
         token, length = path[depth]

@@ -16,9 +16,10 @@ from ratingflow.scaling.sizing import small_frame, spread
 
 @dataclass(frozen=True)
 class Training:
-    """The sample has at most ``max_examples`` whole texts, and at most ``max_bytes`` of them together."""
+    """The sample has at most ``max_examples`` whole texts of up to ``max_text_bytes``, and ``max_bytes`` in all."""
 
     max_examples: int = 4096
+    max_text_bytes: int = 1 << 18
     max_bytes: int = 32 << 20
     n_steps: int = 500
     batch_size: int = 24
@@ -66,7 +67,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     )
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     examples = one_row_per_id(stored(texts.join(F.broadcast(chosen), "doc_id")))
-    sizes = examples.select("doc_id", F.length("text").alias("size")).where(F.col("size") <= training.max_bytes)
+    sizes = examples.select("doc_id", F.length("text").alias("size")).where(F.col("size") <= training.max_text_bytes)
     in_order = sizes.orderBy(*order).take(training.max_examples)
     n_fitting = np.searchsorted(np.cumsum([row.size for row in in_order]), training.max_bytes, "right")
     fitting = small_frame(docs.sparkSession, in_order[:n_fitting], sizes.schema)

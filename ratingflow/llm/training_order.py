@@ -18,6 +18,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyarrow.fs import FileSystem
 from pyspark import Broadcast
@@ -33,6 +34,8 @@ from ratingflow.scaling.scratch import release
 from ratingflow.scaling.sizing import shuffle_partitions, small_frame
 
 FEISTEL_ROUNDS = 6
+# tiktoken's own splitting overflows its stack on a run of about a million spaces.
+MAX_SPLIT_CHARACTERS = 100_000
 LAYOUT_FILE = "layout.json"
 _FRAGMENT_SCHEMA = "slot bigint, sequence_id bigint, position int, doc_id bigint, ids binary"
 _INDEX_SCHEMA = (
@@ -186,10 +189,19 @@ def _encode_part(
     ranks: Broadcast, end_token: int, dtype: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each document's ids with the end token, and their ``offset`` among the ids of the partition."""
-    encoding = tiktoken.Encoding("ranks", pat_str=SPACED_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+    splitting, whole = (
+        tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={}).encode_ordinary
+        for pattern in (SPACED_PATTERN, "(?s).+")
+    )
+
+    def encode(chunk: str) -> list[int]:
+        if len(chunk) <= MAX_SPLIT_CHARACTERS:
+            return splitting(chunk)
+        return [token for word in regex.findall(SPACED_PATTERN, chunk) for token in whole(word)]
+
     n_before = 0
     for batch in batches:
-        for lists in encode_texts([batch["text"]], partial(map, encoding.encode_ordinary)):
+        for lists in encode_texts([batch["text"]], partial(map, encode)):
             step, batch, ids = batch[: len(lists)], batch[len(lists) :], Ragged.of_lists(lists)
             values = np.insert(ids.values, ids.offsets[1:], end_token).astype(dtype)
             offsets = ids.offsets + np.arange(len(ids) + 1)

@@ -45,7 +45,7 @@ def test_the_walk_equals_merging_by_rank_for_any_merges(rng, words):
 def test_a_shared_prefix_is_encoded_once():
     encoder = TrieEncoder(**merge_tables({"a": 0, "b": 1, "ab": 2}, [("a", "b")], None))
     assert encoder.encode(["ababa", "ababb", "abab"]) == {"ababa": (2, 2, 0), "ababb": (2, 2, 1), "abab": (2, 2)}
-    assert encoder.n_nodes_visited == 6
+    assert encoder.n_prefixes_encoded == 6
 
 
 @pytest.mark.parametrize("name", [WORD_BPE_FILE, BYTE_BPE_FILE])

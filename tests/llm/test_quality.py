@@ -54,7 +54,10 @@ def test_junk_at_the_very_end_counts_and_odd_rows_are_scored(spark):
     assert model.score(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize(("labels", "training"), [([], Training()), ([(1, 0)], Training(max_bytes=3))])
+@pytest.mark.parametrize(
+    ("labels", "training"),
+    [([], Training()), ([(1, 0)], Training(max_bytes=3)), ([(1, 0)], Training(max_text_bytes=3))],
+)
 def test_without_examples_within_the_bounds_every_score_is_a_half(spark, labels, training):
     docs = documents(spark, [(1, "some text")])
     assert QualityModel.fit(docs, documents(spark, labels, LABELS), training).score(docs).first().score == 0.5

@@ -57,6 +57,12 @@ def test_shards_hold_every_token_once_at_a_fixed_stride_whatever_the_partitionin
     assert [ids.tolist() for ids in read_sequences(str(two))] == everything
 
 
+def test_a_million_blank_lines_are_encoded_like_any_text(spark, tmp_path):
+    text, folder = "start" + "\n" * 1_100_000 + "end", str(tmp_path / "shards")
+    index = write_training_shards(documents(spark, [(1, text)]), tokenizer_file(BYTE_RANKS_FILE), folder)
+    assert read_in_corpus_order(folder, records(index)) == token_stream([text])
+
+
 def test_an_empty_table_gives_no_shards_and_a_folder_is_never_written_twice(spark, tmp_path):
     arguments = documents(spark, []), tokenizer_file(BYTE_RANKS_FILE), str(tmp_path / "shards")
     assert write_training_shards(*arguments).collect() == list(read_sequences(arguments[2])) == []
