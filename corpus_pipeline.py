@@ -46,10 +46,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number, ``n_tokens``."""
+    """Replace each text by its ``token_ids``, their number, and a digest by which a reader can check its decoding."""
     tokenizer = BpeTokenizer(spark, tokenizer_file(WORD_BPE_FILE))
-    encoded = spread(docs).withColumn("token_ids", tokenizer.encode(F.col("text")))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
+    coded = spread(docs).withColumn("text", tokenizer.round_trip(F.col("text")))
+    ids, digest = F.col("text")["token_ids"], F.sha2(F.col("text")["decoded"], 256)
+    columns = {"token_ids": ids, "n_tokens": F.size(ids).cast("bigint"), "decoded_sha256": digest}
+    return coded.withColumns(columns).drop("text")
 
 
 STAGES = [

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from ratingflow.llm.batches import Ragged, lists_of, offsets_of, slices_within
+from ratingflow.llm.batches import Ragged, lists_of, offsets_of, slices_within, structs_of
 from ratingflow.llm.bpe_trie import TrieEncoder, merge_tables
 from ratingflow.llm.chunking import encode_texts
 from ratingflow.llm.frames import batch_udf
@@ -50,39 +50,44 @@ class BpeTokenizer:
         is_spaceless = _checked_steps(settings) == _SPACELESS_STEPS
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         without_model = json.dumps({**settings, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}})
-        self._splitting = is_spaceless, added, without_model
-        self._tables = spark.sparkContext.broadcast(merge_tables(model["vocab"], merges, model["end_of_word_suffix"]))
+        tables = spark.sparkContext.broadcast(merge_tables(model["vocab"], merges, model["end_of_word_suffix"]))
+        self._encode = partial(_encode, tables, (is_spaceless, added, without_model))
 
-        self._joins_bytes = settings["decoder"] is not None
+        joins_bytes = settings["decoder"] is not None
         tokens = {number: token for token, number in {**model["vocab"], **added}.items()}
-        spell = _bytes_of if self._joins_bytes else str.encode
+        spell = _bytes_of if joins_bytes else str.encode
         spellings = [spell(tokens[number]) if number in tokens else None for number in range(max(tokens) + 1)]
-        self._spellings = spark.sparkContext.broadcast(pa.array(spellings, pa.binary()))
+        self._decode = partial(_decode, spark.sparkContext.broadcast(pa.array(spellings, pa.binary())), joins_bytes)
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text, however long; none for a null or empty one.
 
         No special tokens are added, but those spelled out in the text get their ids.
         """
-        return batch_udf(partial(_encode, self._tables, self._splitting), "array<int>")(text.cast("binary"))
+        return batch_udf(self._encode, "array<int>")(text.cast("binary"))
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids, special tokens included. Null and unknown ids are skipped.
 
         A null array gives the empty text. If the file names no decoder, the tokens are joined by spaces.
         """
-        return batch_udf(partial(_decode, self._spellings, self._joins_bytes), "string")(ids)
+        return batch_udf(self._decode, "string")(ids)
 
+    def round_trip(self, text: Column, packed: bool = False) -> Column:
+        """The ``token_ids`` and their ``decoded`` text, from one Python worker instead of one for each.
 
-def packed_ids(ids: Column) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers. A null array has no bytes."""
+        If ``packed``, the ids are binary: little-endian unsigned 32-bit integers.
+        """
+        encode, decode = self._encode, self._decode
 
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in _id_steps(batches):
-            rows = Ragged.of_lists(lists)
-            yield Ragged(rows.values.astype("<u4"), rows.offsets).to_binary()
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in encode(batches):
+                ids = Ragged.of_lists(lists)
+                token_ids = Ragged(ids.values.astype("<u4"), ids.offsets).to_binary() if packed else lists
+                yield structs_of(token_ids=token_ids, decoded=pa.concat_arrays(decode([lists])))
 
-    return batch_udf(pack, "binary")(ids)
+        result_type = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
+        return batch_udf(both, result_type)(text.cast("binary"))
 
 
 class WordSplitter:

@@ -10,9 +10,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm.bpe import BpeTokenizer, packed_ids
+from ratingflow.llm.bpe import BpeTokenizer
 from ratingflow.llm.decontamination import find_contamination
-from ratingflow.llm.frames import is_held_out
+from ratingflow.llm.frames import is_held_out, with_fields
 from ratingflow.llm.language_id import LanguageModel
 from ratingflow.llm.quality import QualityModel
 from ratingflow.llm.simhash import near_duplicate_groups
@@ -96,11 +96,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Each document encoded and decoded again: its number of tokens, and digests of ids and text."""
     tokenizer = BpeTokenizer(spark, tokenizer_file(WORD_BPE_FILE, tokenizer_dir))
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids")).select(
+    return with_fields(docs, tokenizer.round_trip(F.col("text"), packed=True)).selectExpr(
         "doc_id",
-        _count("ids").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        "length(token_ids) div 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -4,6 +4,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ratingflow.llm.queries import WORD_BPE_FILE, tokenizer_file
+from tests.llm import plain
 from tests.llm.samples import by_id, documents, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -43,7 +44,9 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents_alone(spark
     texts[5] = f"Start:\n{tail}"
     for doc_id, row in by_id(stages[-1]).items():
         assert (row["text"], row["n_chars"], row["score"]) == (texts[doc_id], len(texts[doc_id]), "mine")
-        assert result[doc_id]["token_ids"] == library.encode(texts[doc_id], add_special_tokens=False).ids
+        ids = library.encode(texts[doc_id], add_special_tokens=False).ids
+        assert result[doc_id]["token_ids"] == ids
+        assert result[doc_id]["decoded_sha256"] == plain.sha256(library.decode(ids))
 
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):

@@ -42,7 +42,8 @@ def test_junk_at_the_very_end_counts_and_odd_rows_are_scored(spark):
     texts = {i: prose(rng, rng.randint(20, 400)) + " $$$ ###" * 9 * (i % 2) for i in range(80)}
     labels = [*((i, 1 - i % 2) for i in texts), (None, 1), (0, None), (2, 7), (999, 0), (4, 1)]
     docs = documents(spark, [*texts.items(), (0, None), (None, "x")])
-    model = QualityModel.fit(docs, with_clashing_columns(documents(spark, labels, LABELS), "text"), Training(n_steps=80))
+    labels = with_clashing_columns(documents(spark, labels, LABELS), "text")
+    model = QualityModel.fit(docs, labels, Training(n_steps=80))
 
     long = prose(rng, 300_000)
     rows = [(1, long), (2, long + " $$$ ###" * 9), *((None, text) for text in ODD_TEXTS * 2)]
