@@ -1,7 +1,8 @@
 """NumPy views of the Arrow batches that tasks receive, cut to sizes that stay in the processor's cache."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 from typing import Self
 
 import numpy as np
@@ -102,6 +103,15 @@ class Ragged:
         values = lists.flatten().field(field) if field else lists.flatten()
         return cls(values.to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
 
+    @classmethod
+    def of_integers(cls, rows: Iterable[Sequence[int]]) -> Self:
+        """Rows of 32-bit integers, of which only a few thousand are held as Python objects at a time."""
+        values, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        for some in batched(rows, 1 << 12):
+            values.append(np.fromiter(chain.from_iterable(some), np.int32))
+            lengths.append(np.fromiter(map(len, some), np.int32))
+        return cls(np.concatenate(values), offsets_of(np.concatenate(lengths)))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -4,7 +4,7 @@ Nothing is shuffled. A task gathers the distinct words of each batch and encodes
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -142,13 +142,15 @@ def _encode(tables: Broadcast, splitting: tuple, batches: Iterator[pa.Array]) ->
     encoder, splitter = TrieEncoder(**tables.value), WordSplitter(*splitting)
     special = {number: (number,) for number in splitter.added.values()}
 
-    def encode_chunks(chunks: Iterator[str]) -> Iterator[Sequence[int]]:
+    def encode_chunks(chunks: Iterator[str]) -> Ragged:
         words = {}
         split = [tuple([words.setdefault(word, word) for word in splitter.split(chunk)]) for chunk in chunks]
         words = encoder.encode(word for word in words if word not in special)
         words.update(special)
-        for parts in split:
-            yield words[parts[0]] if len(parts) == 1 else [token for part in parts for token in words[part]]
+        return Ragged.of_integers(
+            words[parts[0]] if len(parts) == 1 else [token for part in parts for token in words[part]]
+            for parts in split
+        )
 
     return encode_texts(batches, encode_chunks)
 

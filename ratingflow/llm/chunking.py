@@ -4,16 +4,15 @@ A chunk is a word with the white space before it. The usual split patterns never
 and the space after it in one token, so a text's ids are the ids of its chunks in a row.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, chain
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from ratingflow.llm.batches import ASCII_SPACES, Ragged, lists_of, offsets_of
+from ratingflow.llm.batches import ASCII_SPACES, Ragged, lists_of
 from ratingflow.llm.frames import text_steps
 
-ChunkEncoder = Callable[[Iterator[str]], Iterable[Sequence[int]]]
+ChunkEncoder = Callable[[Iterator[str]], Ragged]
 
 SHARED_BYTES = 32 << 20
 CHUNKS_PER_STEP = 1 << 12
@@ -35,7 +34,7 @@ def encode_texts(batches: Iterable[pa.Array], encode_chunks: ChunkEncoder) -> It
 def _encode_together(texts: pa.Array, encode_chunks: ChunkEncoder) -> Iterator[pa.ListArray]:
     chunks, first_chunks = zip(*(_chunks(Ragged.of_texts(texts[rows])) for rows in text_steps(texts)), strict=True)
     chunks = pa.concat_arrays(chunks).dictionary_encode()
-    ids, numbers = _ragged(encode_chunks(_strings(chunks.dictionary))), chunks.indices.to_numpy()
+    ids, numbers = encode_chunks(_strings(chunks.dictionary)), chunks.indices.to_numpy()
     lengths = ids.lengths
     for firsts in first_chunks:
         used, numbers = np.split(numbers, firsts[-1:])
@@ -58,11 +57,3 @@ def _strings(chunks: pa.Array) -> Iterator[str]:
     for start in range(0, len(chunks), CHUNKS_PER_STEP):
         for chunk in chunks[start : start + CHUNKS_PER_STEP].to_numpy(zero_copy_only=False):
             yield chunk.decode(errors="replace")
-
-
-def _ragged(sequences: Iterable[Sequence[int]]) -> Ragged:
-    values, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-    for some in batched(sequences, CHUNKS_PER_STEP):
-        values.append(np.fromiter(chain.from_iterable(some), np.int32))
-        lengths.append(np.fromiter(map(len, some), np.int32))
-    return Ragged(np.concatenate(values), offsets_of(np.concatenate(lengths)))

@@ -1,6 +1,6 @@
 """Token ids in binary shards, already in the order in which a trainer reads them.
 
-The documents' ids, each followed by an end token, are joined in the order of ``doc_id`` and cut into
+The documents' ids, each followed by an end token, are joined in the order of a keyed hash and cut into
 sequences of one length. A keyed permutation, which any task can evaluate alone, gives each sequence its
 slot. A shard is a range of slots, so slot ``s`` is record ``s % n`` of shard ``s // n``: a trainer reads
 the files front to back, and resumes from a single number.
@@ -12,6 +12,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from itertools import groupby
 from pathlib import Path
 from typing import Self
 from uuid import uuid4
@@ -36,6 +37,8 @@ from ratingflow.scaling.sizing import shuffle_partitions, small_frame
 FEISTEL_ROUNDS = 6
 # tiktoken's own splitting overflows its stack on a run of about a million spaces.
 MAX_SPLIT_CHARACTERS = 100_000
+# No chunk has a space after a visible ASCII character, so this can stand between chunks.
+_SEPARATOR = "< >"
 LAYOUT_FILE = "layout.json"
 _FRAGMENT_SCHEMA = "slot bigint, sequence_id bigint, position int, doc_id bigint, ids binary"
 _INDEX_SCHEMA = (
@@ -116,7 +119,7 @@ def write_training_shards(
     Returns the index, which is also kept in the folder: each ``slot`` with its ``sequence_id`` before the
     permutation, ``file``, ``byte_offset``, ``n_tokens``, ``doc_ids`` and the ``sha256`` of its record.
     The end token is the first id after the ranks; it also pads the last sequence. Every row is written,
-    repeated ones too. Rows with equal ids are ordered by a hash of their text, and null ids come first.
+    repeated ones and those without an id too; ``doc_ids`` lists them in their order in the sequence.
     A null or empty text is just the end token; an empty table gives no shards. The files depend on the
     ids, the texts and the ``key``, and on nothing else. They are written in ``n_waves`` ranges of shards,
     one after the other, so that only that part of the tokens is in shuffle files at a time.
@@ -129,12 +132,14 @@ def write_training_shards(
     end_token = max(ranks.values()) + 1
     dtype = "<u2" if end_token < 1 << 16 else "<u4"
 
-    order = ["doc_id", F.xxhash64("text")]
+    # Ranges of a hash are even, so the texts need no extra pass to sample their bounds.
+    n_parts = shuffle_partitions(docs)
     encoded = stored(
-        docs.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text", "spark_partition_id() AS salt")
-        .repartitionByRange(shuffle_partitions(docs), *order, "salt")
-        .sortWithinPartitions(*order)
-        .select("doc_id", "text", F.spark_partition_id().alias("part"))
+        docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+        .withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit(key), "doc_id", "text"), 2))
+        .withColumn("part", F.expr(f"int(lot div {(1 << 62) // n_parts + 1})"))
+        .repartitionById(n_parts, "part")
+        .sortWithinPartitions("lot", "doc_id", "text")
         .mapInArrow(
             partial(_encode_part, spark.sparkContext.broadcast(ranks), end_token, dtype),
             "part int, offset bigint, n_tokens bigint, doc_id bigint, ids binary",
@@ -189,19 +194,9 @@ def _encode_part(
     ranks: Broadcast, end_token: int, dtype: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each document's ids with the end token, and their ``offset`` among the ids of the partition."""
-    splitting, whole = (
-        tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={}).encode_ordinary
-        for pattern in (SPACED_PATTERN, "(?s).+")
-    )
-
-    def encode(chunk: str) -> list[int]:
-        if len(chunk) <= MAX_SPLIT_CHARACTERS:
-            return splitting(chunk)
-        return [token for word in regex.findall(SPACED_PATTERN, chunk) for token in whole(word)]
-
     n_before = 0
     for batch in batches:
-        for lists in encode_texts([batch["text"]], partial(map, encode)):
+        for lists in encode_texts([batch["text"]], partial(_encode_chunks, ranks.value, end_token)):
             step, batch, ids = batch[: len(lists)], batch[len(lists) :], Ragged.of_lists(lists)
             values = np.insert(ids.values, ids.offsets[1:], end_token).astype(dtype)
             offsets = ids.offsets + np.arange(len(ids) + 1)
@@ -217,6 +212,24 @@ def _encode_part(
             n_before += len(values)
 
 
+def _encode_chunks(ranks: dict[bytes, int], free_id: int, chunks: Iterator[str]) -> Ragged:
+    """Encode all chunks in one call, which takes half the time of a call for each."""
+    splitting, whole = (
+        tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={_SEPARATOR: free_id})
+        for pattern in (SPACED_PATTERN, "(?s).+")
+    )
+    parts = [np.zeros(0, np.int32)]
+    for is_long, some in groupby(chunks, key=lambda chunk: len(chunk) > MAX_SPLIT_CHARACTERS):
+        if is_long:
+            pieces = (word for chunk in some for word in [*regex.findall(SPACED_PATTERN, chunk), _SEPARATOR])
+            parts.extend(whole.encode_to_numpy(piece, allowed_special="all") for piece in pieces)
+        else:
+            parts.append(splitting.encode_to_numpy(_SEPARATOR.join([*some, ""]), allowed_special="all"))
+    ids = np.concatenate(parts).astype(np.int32)
+    ends = np.flatnonzero(ids == free_id)
+    return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
 def _cut_fragments(layout: ShardLayout, shards: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut documents where sequences end, and keep the fragments whose slot lies in these shards."""
     length, width = layout.sequence_length, layout.token_bytes

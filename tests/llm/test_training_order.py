@@ -1,3 +1,5 @@
+from itertools import groupby
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -25,6 +27,11 @@ def read_in_corpus_order(folder: str, index: list[dict]) -> list[int]:
     return [token for row in in_order for token in sequences[row["slot"]][: row["n_tokens"]].tolist()]
 
 
+def document_order(index: list[dict]) -> list[int | None]:
+    in_order = sorted(index, key=lambda row: row["sequence_id"])
+    return [doc_id for doc_id, _ in groupby(doc_id for row in in_order for doc_id in row["doc_ids"])]
+
+
 @settings(deadline=None)
 @given(st.integers(1, 3000), st.text(max_size=5))
 def test_every_key_permutes_every_size(size, key):
@@ -39,13 +46,13 @@ def test_keys_give_unrelated_orders_that_scatter_neighbors():
 
 
 def test_shards_hold_every_token_once_at_a_fixed_stride_whatever_the_partitioning(spark, at_scale, tmp_path):
-    rows = sorted({**patchwork(11, 30), 0: "a very long text " * 500, 1: "<|endoftext|>"}.items())
+    rows = sorted({**patchwork(11, 30), 0: "a very long text " * 500, 1: "<|endoftext|> a< >b <"}.items())
     rows = [(None, "no id"), rows[0], *rows]
     ranks, one, two = tokenizer_file(BYTE_RANKS_FILE), tmp_path / "one 1", tmp_path / "two"
     docs = with_clashing_columns(documents(spark, rows), "slot", "ids", "part")
     index = records(write_training_shards(docs, ranks, str(one), "key", 64, 16, n_waves=3))
+    rows.sort(key=lambda row: document_order(index).index(row[0]))
     assert read_in_corpus_order(str(one), index) == token_stream(text for _, text in rows)
-    assert {doc_id for row in index for doc_id in row["doc_ids"]} == {doc_id for doc_id, _ in rows}
     for row in index:
         assert (row["file"], row["byte_offset"]) == (f"shard-{row['slot'] // 16:07d}.bin", row["slot"] % 16 * 128)
         assert plain.sha256((one / row["file"]).read_bytes()[row["byte_offset"] :][:128]) == row["sha256"]
@@ -72,6 +79,8 @@ def test_an_empty_table_gives_no_shards_and_a_folder_is_never_written_twice(spar
 
 def test_the_query_writes_all_documents(spark, small_data, tmp_path):
     folder, texts = str(tmp_path / "shards"), column_by_id(small_data, "documents", "text")
-    tokens = read_in_corpus_order(folder, records(training_shards(spark, small_data, folder)))
-    assert tokens == token_stream(texts[doc_id] for doc_id in sorted(texts))
+    index = records(training_shards(spark, small_data, folder))
+    tokens, order = read_in_corpus_order(folder, index), document_order(index)
+    assert sorted(order) == sorted(texts) != order
+    assert tokens == token_stream(texts[doc_id] for doc_id in order)
     assert ShardLayout.read(folder).n_tokens == len(tokens)
