@@ -20,6 +20,7 @@ from ratingflow.llm.stretches import Sieve, anchored_runs, first_copies, suspect
 from ratingflow.llm.suffix_buckets import bucket_pointers
 from ratingflow.scaling.joins import lookup
 from ratingflow.scaling.scratch import release
+from ratingflow.scaling.sizing import shuffle_partitions
 
 SHARD_BYTES = (1 << 16) - 1
 _SEGMENT_SCHEMA = "anchor bigint, n_bytes int, doc_id bigint, start int, text binary"
@@ -61,9 +62,7 @@ def _repeat_bounds(stretches: DataFrame, window: int, gram: int, anchor_bytes: i
     while stretches is not None:
         segments = stored(stretches.mapInArrow(partial(_cut_segments, window=window, gram=gram), _SEGMENT_SCHEMA))
         release(stretches)
-        sizes = segments.groupBy("anchor").agg(F.sum("n_bytes").alias("n_bytes"))
-        is_crowded = (F.col("n_bytes") > anchor_bytes) & F.lit(gram < window)
-        crowded = stored(sizes.where(is_crowded).select("anchor").hint("rebalance"))
+        crowded = _crowded_anchors(segments if gram < window else segments.limit(0), anchor_bytes)
         shards = _earliest_copies(lookup(segments, crowded, "anchor", "left_anti").repartition("anchor"))
         runs.append(stored(shards.sortWithinPartitions("anchor").mapInArrow(sort, _RUN_SCHEMA)))
         left_over = _earliest_copies(lookup(segments, crowded, "anchor", "left_semi"))
@@ -73,6 +72,14 @@ def _repeat_bounds(stretches: DataFrame, window: int, gram: int, anchor_bytes: i
     return bounds.groupBy("doc_id").agg(F.sort_array(F.collect_list("bound")).alias("bounds"))
 
 
+def _crowded_anchors(segments: DataFrame, anchor_bytes: int) -> DataFrame:
+    """The anchors with more text than ``anchor_bytes``, or than both a shard and a task's fair share."""
+    fair_share = (segments.agg(F.sum("n_bytes")).first()[0] or 0) // shuffle_partitions(segments)
+    sizes = segments.groupBy("anchor").agg(F.sum("n_bytes").alias("n_bytes"))
+    crowded = sizes.where(F.col("n_bytes") > min(anchor_bytes, max(SHARD_BYTES, fair_share)))
+    return stored(crowded.select("anchor").hint("rebalance"))
+
+
 def _earliest_copies(segments: DataFrame) -> DataFrame:
     earliest = F.min(F.struct("doc_id", "start")).alias("earliest")
     return segments.groupBy("anchor", "text").agg(earliest).select("anchor", "earliest.*", "text")
