@@ -8,7 +8,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -154,8 +154,9 @@ def _terms(text: str) -> list[str]:
 def _match_files(index: TemplateIndex, min_cosine: float, texts: pa.Array, is_license_file: pa.Array) -> pa.Array:
     licenses, cosines = [None] * len(texts), [None] * len(texts)
     has_stem = pc.match_substring_regex(texts, LEGAL_STEMS, ignore_case=True).fill_null(False)
+    identify = cache(index.identify)
     for row in np.flatnonzero(pc.or_(has_stem, is_license_file)):
         text, counts_whole = (texts[row].as_py() or b"").decode(errors="replace"), is_license_file[row].as_py()
-        match = index.identify([*notices(text), text] if counts_whole else notices(text), min_cosine)
+        match = identify(frozenset([*notices(text), text] if counts_whole else notices(text)), min_cosine)
         licenses[row], cosines[row] = match or ((UNRECOGNIZED, 0.0) if counts_whole else (None, None))
     return structs_of(license=pa.array(licenses, pa.string()), cosine=pa.array(cosines, pa.float64()))
