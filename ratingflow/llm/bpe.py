@@ -4,6 +4,8 @@ Nothing is shuffled. A task gathers the distinct words of each batch and encodes
 """
 
 import json
+import re
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -35,6 +37,8 @@ _SPACELESS_STEPS = [
 # In a byte-level alphabet, a visible Latin-1 character stands for its own byte; the rest follow from U+0100.
 _HIDDEN_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
 _SYMBOLS = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
+# Below U+0300 all versions of Unicode agree and nothing combines, except in the lower case of one letter.
+_PLAIN = "".join(character for character in map(chr, range(0x300)) if len(character.lower()) == 1)
 
 
 class BpeTokenizer:
@@ -97,16 +101,17 @@ class WordSplitter:
         library = Tokenizer.from_str(settings)
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
         self._lowers, self.added = is_spaceless, added
-        self._find_words = regex.compile(SPACELESS_PATTERN if is_spaceless else SPACED_PATTERN).findall
-        spelled_out = "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) or "(?!)"
-        self._split_at_added = regex.compile(f"({spelled_out})").split
-        self._needs_library = regex.compile(f"[^\\x00-{chr(0x2FF)}]|{spelled_out}").search
+        self._find_words = _for_plain_text(SPACELESS_PATTERN if is_spaceless else SPACED_PATTERN).findall
+        spelled_out = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
+        self._split_at_added = re.compile(f"({spelled_out})").split
+        plain = sorted(set(_PLAIN) - {token[0] for token in added})
+        self._is_plain = re.compile(f"[{re.escape(''.join(plain))}]*").fullmatch
 
     def split(self, chunk: str) -> list[str | int]:
-        """Below U+0300 all versions of Unicode agree and nothing combines, so Python's own tables will do."""
-        if not self._needs_library(chunk):
+        """A plain chunk is split here, several times faster than by the library and with the same result."""
+        if self._is_plain(chunk):
             words = self._find_words(chunk.lower() if self._lowers else chunk)
-            return [word.encode().decode("latin-1").translate(_SYMBOLS) for word in words]
+            return [charmap_decode(word.encode(), "strict", _SYMBOLS)[0] for word in words]
         parts = []
         for piece in filter(None, self._split_at_added(chunk)):
             if piece in self.added:
@@ -117,6 +122,15 @@ class WordSplitter:
         return parts
 
 
+def _for_plain_text(pattern: str) -> re.Pattern:
+    """A split pattern for the faster standard engine, with each class spelled out as its plain characters."""
+
+    def spelled_out(characters: re.Match) -> str:
+        return f"[{re.escape(''.join(regex.findall(characters[0], _PLAIN + _PLAIN.lower())))}]"
+
+    return re.compile(re.sub(r"\[.*?\]|\\p\{.\}|\\[sS]", spelled_out, pattern))
+
+
 def _checked_steps(settings: dict) -> list[dict]:
     """The file's steps of normalizing and splitting, if this module computes all that the file asks for."""
     steps = [

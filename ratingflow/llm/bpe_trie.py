@@ -8,7 +8,6 @@ all the words that share the prefix.
 
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import batched
-from os.path import commonprefix
 
 WORDS_PER_TRIE = 1 << 12
 MAX_REMEMBERED = 1 << 19
@@ -87,7 +86,9 @@ class TrieEncoder:
             while rest:
                 edge, child = node.get(rest[0]) or node.setdefault(rest[0], (rest, {}))
                 if not rest.startswith(edge):
-                    n_shared = len(commonprefix((edge, rest)))
+                    n_shared = 1
+                    while rest.startswith(edge[n_shared], n_shared):
+                        n_shared += 1
                     edge, child = node[rest[0]] = edge[:n_shared], {edge[n_shared]: (edge[n_shared:], child)}
                 node, rest = child, rest[len(edge) :]
             node[_WORD] = word
