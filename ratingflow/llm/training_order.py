@@ -1,6 +1,6 @@
 """Token ids in binary shards, already in the order in which a trainer reads them.
 
-The documents' ids, each followed by an end token, are joined in the order of a keyed hash and cut into
+The documents' ids, each followed by an end token, are joined in the order of their rows and cut into
 sequences of one length. A keyed permutation, which any task can evaluate alone, gives each sequence its
 slot. A shard is a range of slots, so slot ``s`` is record ``s % n`` of shard ``s // n``: a trainer reads
 the files front to back, and resumes from a single number.
@@ -22,17 +22,17 @@ import pyarrow as pa
 import regex
 import tiktoken
 from pyarrow.fs import FileSystem
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.filesystem import Location
-from ratingflow.llm.batches import Ragged, changes, lists_of, mixed, offsets_of, ranges, whole_groups
+from ratingflow.llm.batches import Ragged, changes, lists_of, mixed, offsets_of, whole_groups
 from ratingflow.llm.bpe import SPACED_PATTERN
 from ratingflow.llm.chunking import encode_texts
-from ratingflow.llm.frames import stored
+from ratingflow.llm.frames import batch_udf, stored
 from ratingflow.scaling.scratch import release
-from ratingflow.scaling.sizing import shuffle_partitions, small_frame
+from ratingflow.scaling.sizing import small_frame
 
 FEISTEL_ROUNDS = 6
 # tiktoken's own splitting overflows its stack on a run of about a million spaces.
@@ -40,7 +40,6 @@ MAX_SPLIT_CHARACTERS = 100_000
 # No chunk has a space after a visible ASCII character, so this can stand between chunks.
 _SEPARATOR = "< >"
 LAYOUT_FILE = "layout.json"
-_FRAGMENT_SCHEMA = "slot bigint, sequence_id bigint, position int, doc_id bigint, ids binary"
 _INDEX_SCHEMA = (
     "slot bigint, sequence_id bigint, file string, byte_offset bigint, n_tokens bigint, "
     "doc_ids array<bigint>, sha256 string"
@@ -120,9 +119,9 @@ def write_training_shards(
     permutation, ``file``, ``byte_offset``, ``n_tokens``, ``doc_ids`` and the ``sha256`` of its record.
     The end token is the first id after the ranks; it also pads the last sequence. Every row is written,
     repeated ones and those without an id too; ``doc_ids`` lists them in their order in the sequence.
-    A null or empty text is just the end token; an empty table gives no shards. The files depend on the
-    ids, the texts and the ``key``, and on nothing else. They are written in ``n_waves`` ranges of shards,
-    one after the other, so that only that part of the tokens is in shuffle files at a time.
+    A null or empty text is just the end token; an empty table gives no shards. The files depend only on the
+    ``key`` and on the rows in their order, so sort them first if that order may vary. They are written in
+    ``n_waves`` ranges of shards, so that only that part of the tokens is in shuffle files at a time.
     """
     spark, target = docs.sparkSession, Location(docs.sparkSession, folder)
     if target.exists():
@@ -132,24 +131,14 @@ def write_training_shards(
     end_token = max(ranks.values()) + 1
     dtype = "<u2" if end_token < 1 << 16 else "<u4"
 
-    # Ranges of a hash are even, so the texts need no extra pass to sample their bounds.
-    n_parts = shuffle_partitions(docs)
-    encoded = stored(
-        docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-        .withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit(key), "doc_id", "text"), 2))
-        .withColumn("part", F.expr(f"int(lot div {(1 << 62) // n_parts + 1})"))
-        .repartitionById(n_parts, "part")
-        .sortWithinPartitions("lot", "doc_id", "text")
-        .mapInArrow(
-            partial(_encode_part, spark.sparkContext.broadcast(ranks), end_token, dtype),
-            "part int, offset bigint, n_tokens bigint, doc_id bigint, ids binary",
-        )
-    )
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+    encode = partial(_encode_part, spark.sparkContext.broadcast(ranks), end_token, dtype)
+    encoded = stored(texts.mapInArrow(encode, "part int, offset bigint, n_tokens bigint, doc_id bigint, ids binary"))
     # One total per partition is all that is collected and broadcast.
     totals = sorted(encoded.groupBy("part").sum("n_tokens").collect())
     starts = offsets_of([total for _, total in totals]).tolist()
     part_starts = small_frame(spark, zip([part for part, _ in totals], starts), "part int, part_start bigint")
-    placed = encoded.join(F.broadcast(part_starts), "part").selectExpr("part_start + offset AS offset", "doc_id", "ids")
+    placed = encoded.join(F.broadcast(part_starts), "part").withColumn("offset", F.expr("part_start + offset"))
 
     layout = ShardLayout(dtype, end_token, sequence_length, shard_sequences, starts[-1], key)
     per_wave = max(1, -(-layout.n_shards // n_waves))
@@ -180,10 +169,24 @@ def _file_system(folder: str) -> tuple[FileSystem, str]:
 
 
 def _write_wave(placed: DataFrame, layout: ShardLayout, shards: range, uri: str) -> DataFrame:
-    """Each partition is one shard's range of slots. The ranges are known, so none is found by sampling."""
+    """Cut documents where sequences end, and write the fragments whose slot lies in these shards.
+
+    Each partition is one shard's range of slots. The ranges are known, so none is found by sampling.
+    """
+    length, width = layout.sequence_length, layout.token_bytes
+
+    def slots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(permuted(numbers.to_numpy(), layout.n_sequences, layout.key)) for numbers in batches)
+
+    sequences = F.expr(f"explode(sequence(offset div {length}, (offset + n_tokens - 1) div {length}))")
     shard = F.expr(f"int(slot div {layout.shard_sequences} - {shards.start})")
     return (
-        placed.mapInArrow(partial(_cut_fragments, layout, shards), _FRAGMENT_SCHEMA)
+        placed.withColumn("sequence_id", sequences)
+        .withColumn("start", F.greatest("offset", F.col("sequence_id") * length))
+        .withColumn("position", F.col("start") % length)
+        .withColumn("ids", F.expr(f"substring(ids, 1 + {width} * (start - offset), {width} * ({length} - position))"))
+        .select(batch_udf(slots, "bigint")("sequence_id").alias("slot"), "sequence_id", "position", "doc_id", "ids")
+        .where(shard.between(0, len(shards) - 1))
         .repartitionById(len(shards), shard)
         .sortWithinPartitions("slot", "position")
         .mapInArrow(partial(_write_shard, layout, uri), _INDEX_SCHEMA)
@@ -202,7 +205,7 @@ def _encode_part(
             offsets = ids.offsets + np.arange(len(ids) + 1)
             yield pa.record_batch(
                 {
-                    "part": step["part"],
+                    "part": np.full(len(step), TaskContext.get().partitionId(), np.int32),
                     "offset": n_before + offsets[:-1],
                     "n_tokens": np.diff(offsets),
                     "doc_id": step["doc_id"],
@@ -230,29 +233,6 @@ def _encode_chunks(ranks: dict[bytes, int], free_id: int, chunks: Iterator[str])
     return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
-def _cut_fragments(layout: ShardLayout, shards: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut documents where sequences end, and keep the fragments whose slot lies in these shards."""
-    length, width = layout.sequence_length, layout.token_bytes
-    for batch in batches:
-        data, offsets = Ragged.of_texts(batch["ids"]), batch["offset"].to_numpy()
-        n_fragments = (offsets + data.lengths // width - 1) // length - offsets // length + 1
-        rows, sequences = np.repeat(np.arange(len(batch)), n_fragments), ranges(offsets // length, n_fragments)
-        starts = np.maximum(offsets[rows], sequences * length)
-        cuts = np.append(data.offsets[rows] + width * (starts - offsets[rows]), len(data.values))
-        slots = permuted(sequences, layout.n_sequences, layout.key)
-        fragments = pa.record_batch(
-            {
-                "slot": slots,
-                "sequence_id": sequences,
-                "position": (starts - sequences * length).astype(np.int32),
-                "doc_id": batch["doc_id"].take(rows),
-                "ids": Ragged(data.values, cuts).to_binary(),
-            }
-        )
-        shard = slots // layout.shard_sequences
-        yield fragments.filter((shard >= shards.start) & (shard < shards.stop))
-
-
 def _write_shard(layout: ShardLayout, uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write under a draft name and rename at the end, so a retried task can only put the same whole file."""
     (system, root), draft, name = _file_system(uri), f".draft-{uuid4().hex}", None

@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from ratingflow.llm.queries import BYTE_RANKS_FILE, tokenizer_file, training_shards
 from ratingflow.llm.training_order import ShardLayout, permuted, read_sequences, write_training_shards
+from ratingflow.scaling.sizing import small_frame
 from tests.llm import plain
 from tests.llm.samples import column_by_id, documents, patchwork, records, with_clashing_columns
 
@@ -49,9 +50,9 @@ def test_shards_hold_every_token_once_at_a_fixed_stride_whatever_the_partitionin
     rows = sorted({**patchwork(11, 30), 0: "a very long text " * 500, 1: "<|endoftext|> a< >b <"}.items())
     rows = [(None, "no id"), rows[0], *rows]
     ranks, one, two = tokenizer_file(BYTE_RANKS_FILE), tmp_path / "one 1", tmp_path / "two"
-    docs = with_clashing_columns(documents(spark, rows), "slot", "ids", "part")
+    docs = with_clashing_columns(small_frame(spark, rows, "doc_id bigint, text string"), "slot", "ids", "part")
     index = records(write_training_shards(docs, ranks, str(one), "key", 64, 16, n_waves=3))
-    rows.sort(key=lambda row: document_order(index).index(row[0]))
+    assert document_order(index) == list(dict(rows))
     assert read_in_corpus_order(str(one), index) == token_stream(text for _, text in rows)
     for row in index:
         assert (row["file"], row["byte_offset"]) == (f"shard-{row['slot'] // 16:07d}.bin", row["slot"] % 16 * 128)
@@ -60,7 +61,7 @@ def test_shards_hold_every_token_once_at_a_fixed_stride_whatever_the_partitionin
     everything = [ids.tolist() for ids in read_sequences(str(one))]
     for slot in (1, 16, 37, len(everything)):
         assert [ids.tolist() for ids in read_sequences(str(one), slot)] == everything[slot:]
-    write_training_shards(documents(at_scale, rows[::-1]), ranks, str(two), "key", 64, 16, n_waves=1)
+    write_training_shards(documents(at_scale, rows[::-1]).orderBy("doc_id"), ranks, str(two), "key", 64, 16, 1)
     assert [ids.tolist() for ids in read_sequences(str(two))] == everything
 
 
@@ -81,6 +82,6 @@ def test_the_query_writes_all_documents(spark, small_data, tmp_path):
     folder, texts = str(tmp_path / "shards"), column_by_id(small_data, "documents", "text")
     index = records(training_shards(spark, small_data, folder))
     tokens, order = read_in_corpus_order(folder, index), document_order(index)
-    assert sorted(order) == sorted(texts) != order
+    assert order == list(texts)
     assert tokens == token_stream(texts[doc_id] for doc_id in order)
     assert ShardLayout.read(folder).n_tokens == len(tokens)
