@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from ratingflow.operators.stand_ins import category_stand_ins
+from ratingflow.operators.stand_ins import category_stand_ins, long_meetings
 from ratingflow.plans.similarities_sql import COLD_BUSINESS_NEIGHBORS
+from ratingflow.scaling.sizing import small_frame
 from ratingflow.sources.data_folder import DataFolder
 from tests.comparing import assert_matches_sql
 from tests.samples import write_tables
@@ -26,3 +27,12 @@ def test_stand_ins_are_exact(spark, tmp_path, rare_holders, max_subset_categorie
     data = DataFolder(spark, tmp_path)
     found = category_stand_ins(data.train(), data.businesses(), 10, rare_holders, max_subset_categories)
     assert_matches_sql(found, COLD_BUSINESS_NEIGHBORS, tmp_path)
+
+
+def test_long_sets_do_not_meet_under_the_categories_that_all_of_them_have(spark):
+    sets = [[*(f"family {i % 20}, part {part}" for part in range(8)), "food", "bars"] for i in range(400)]
+    rows = [([f"own {i}", *common], common, f"b{i}") for i, common in enumerate(sets)]
+    entries = small_frame(spark, rows, "categories array<string>, common array<string>, neighbor_id string")
+    entries = entries.selectExpr("*", "true AS is_long", "1L AS n_ratings", "3D AS mean_rating")
+    meetings = long_meetings(entries.selectExpr("*", "0.8D AS floor"), entries)
+    assert meetings.distinct().count() == 400 * 400 / 20
