@@ -12,7 +12,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 from pathlib import Path
 from typing import Self
 from uuid import uuid4
@@ -32,9 +32,10 @@ from ratingflow.llm.bpe import SPACED_PATTERN
 from ratingflow.llm.chunking import encode_texts
 from ratingflow.llm.frames import batch_udf, stored
 from ratingflow.scaling.scratch import release
-from ratingflow.scaling.sizing import small_frame
+from ratingflow.scaling.sizing import shuffle_partitions, small_frame
 
 FEISTEL_ROUNDS = 6
+MAX_SHARDS_PER_TASK = 16
 # tiktoken's own splitting overflows its stack on a run of about a million spaces.
 MAX_SPLIT_CHARACTERS = 100_000
 # No chunk has a space after a visible ASCII character, so this can stand between chunks.
@@ -146,50 +147,60 @@ def write_training_shards(
     parts = [stored(_write_wave(placed, layout, shards, target.uri())) for shards in waves]
     release(encoded)
     reduce(DataFrame.union, parts, small_frame(spark, [], _INDEX_SCHEMA)).write.parquet(f"{folder}/index")
+    release(*parts)
     Location(spark, f"{folder}/{LAYOUT_FILE}").create_text(json.dumps(asdict(layout)))
     return spark.read.schema(_INDEX_SCHEMA).parquet(f"{folder}/index")
 
 
-def read_sequences(folder: str, start_slot: int = 0) -> Iterator[np.ndarray]:
-    """The sequences of a complete folder in training order, from any slot on. This needs no Spark session."""
+def read_sequences(folder: str, start_slot: int = 0, reader: int = 0, n_readers: int = 1) -> Iterator[np.ndarray]:
+    """The sequences of a complete folder in training order, from any slot on. This needs no Spark session.
+
+    Several readers take the slots in turns, so a run can resume with another number of them.
+    """
+    if start_slot < 0 or not 0 <= reader < n_readers:
+        raise ValueError("start_slot must not be negative, and reader must lie between 0 and n_readers - 1")
     layout, (system, root) = ShardLayout.read(folder), _file_system(folder)
-    slot = start_slot
-    while slot < layout.n_sequences:
-        name, offset = layout.place_of(slot)
-        stop = min(layout.n_sequences, slot - slot % layout.shard_sequences + layout.shard_sequences)
+    places = map(layout.place_of, range(start_slot + reader, layout.n_sequences, n_readers))
+    for name, in_shard in groupby(places, key=lambda place: place[0]):
         with system.open_input_file(f"{root}/{name}") as shard:
-            shard.seek(offset)
-            for _ in range(slot, stop):
-                yield np.frombuffer(shard.read(layout.stride), layout.dtype, layout.sequence_length)
-        slot = stop
+            for _, offset in in_shard:
+                yield np.frombuffer(shard.read_at(layout.stride, offset), layout.dtype, layout.sequence_length)
+
+
+def arrow_uri(folder: str) -> str:
+    """A folder as Arrow names it, which knows neither relative paths nor Hadoop's schemes for S3."""
+    if regex.match(r"[A-Za-z][\w+.-]*:/", folder):
+        return regex.sub(r"^s3[an]:", "s3:", folder)
+    return Path(folder).absolute().as_uri()
 
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder if ":" in folder else Path(folder).absolute())
+    return FileSystem.from_uri(arrow_uri(folder))
 
 
 def _write_wave(placed: DataFrame, layout: ShardLayout, shards: range, uri: str) -> DataFrame:
     """Cut documents where sequences end, and write the fragments whose slot lies in these shards.
 
-    Each partition is one shard's range of slots. The ranges are known, so none is found by sampling.
+    Each partition is the range of slots of a few whole shards. The ranges are known, so none is found by sampling.
     """
     length, width = layout.sequence_length, layout.token_bytes
+    per_task = min(MAX_SHARDS_PER_TASK, -(-len(shards) // shuffle_partitions(placed)))
 
     def slots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (pa.array(permuted(numbers.to_numpy(), layout.n_sequences, layout.key)) for numbers in batches)
 
     sequences = F.expr(f"explode(sequence(offset div {length}, (offset + n_tokens - 1) div {length}))")
-    shard = F.expr(f"int(slot div {layout.shard_sequences} - {shards.start})")
+    shard = f"(slot div {layout.shard_sequences} - {shards.start})"
     return (
         placed.withColumn("sequence_id", sequences)
         .withColumn("start", F.greatest("offset", F.col("sequence_id") * length))
         .withColumn("position", F.col("start") % length)
         .withColumn("ids", F.expr(f"substring(ids, 1 + {width} * (start - offset), {width} * ({length} - position))"))
         .select(batch_udf(slots, "bigint")("sequence_id").alias("slot"), "sequence_id", "position", "doc_id", "ids")
-        .where(shard.between(0, len(shards) - 1))
-        .repartitionById(len(shards), shard)
+        .where(F.expr(shard).between(0, len(shards) - 1))
+        .repartitionById(-(-len(shards) // per_task), F.expr(f"int({shard} div {per_task})"))
         .sortWithinPartitions("slot", "position")
-        .mapInArrow(partial(_write_shard, layout, uri), _INDEX_SCHEMA)
+        .mapInArrow(partial(_write_shards, layout, uri), _INDEX_SCHEMA)
     )
 
 
@@ -233,18 +244,32 @@ def _encode_chunks(ranks: dict[bytes, int], free_id: int, chunks: Iterator[str])
     return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
-def _write_shard(layout: ShardLayout, uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shards(layout: ShardLayout, uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut a task's sorted fragments so that a batch has whole sequences of one shard, and write each shard."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "slot"):
+            firsts = np.flatnonzero(changes(batch["slot"].to_numpy() // layout.shard_sequences))
+            yield from (batch[start:stop] for start, stop in pairwise([*firsts.tolist(), len(batch)]))
+
+    for name, of_shard in groupby(pieces(), key=lambda piece: layout.place_of(piece["slot"][0].as_py())[0]):
+        yield from _write_shard(layout, uri, name, of_shard)
+
+
+def _write_shard(
+    layout: ShardLayout, uri: str, name: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Write under a draft name and rename at the end, so a retried task can only put the same whole file."""
-    (system, root), draft, name = _file_system(uri), f".draft-{uuid4().hex}", None
+    (system, root), draft = _file_system(uri), f".draft-{uuid4().hex}"
     padding = np.full(layout.sequence_length, layout.end_token, layout.dtype).tobytes()
     system.create_dir(root)
     with system.open_output_stream(f"{root}/{draft}") as shard:
-        for batch in whole_groups(batches, "slot"):
+        for batch in batches:
             data, firsts = Ragged.of_texts(batch["ids"]), np.flatnonzero(changes(batch["slot"].to_numpy()))
             records = [ids.tobytes() + padding[len(ids) :] for ids in np.split(data.values, data.offsets[firsts[1:]])]
             shard.writelines(records)
             bounds = np.append(firsts, len(batch))
-            name, byte_offset = layout.place_of(batch["slot"][0].as_py())
+            _, byte_offset = layout.place_of(batch["slot"][0].as_py())
             yield pa.record_batch(
                 {
                     "slot": batch["slot"].take(firsts),

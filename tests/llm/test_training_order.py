@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ratingflow.llm.queries import BYTE_RANKS_FILE, tokenizer_file, training_shards
-from ratingflow.llm.training_order import ShardLayout, permuted, read_sequences, write_training_shards
+from ratingflow.llm.training_order import ShardLayout, arrow_uri, permuted, read_sequences, write_training_shards
 from ratingflow.scaling.sizing import small_frame
 from tests.llm import plain
 from tests.llm.samples import column_by_id, documents, patchwork, records, with_clashing_columns
@@ -61,8 +61,24 @@ def test_shards_hold_every_token_once_at_a_fixed_stride_whatever_the_partitionin
     everything = [ids.tolist() for ids in read_sequences(str(one))]
     for slot in (1, 16, 37, len(everything)):
         assert [ids.tolist() for ids in read_sequences(str(one), slot)] == everything[slot:]
+    for reader in range(3):
+        assert [ids.tolist() for ids in read_sequences(str(one), 37, reader, 3)] == everything[37 + reader :: 3]
     write_training_shards(documents(at_scale, rows[::-1]).orderBy("doc_id"), ranks, str(two), "key", 64, 16, 1)
     assert [ids.tolist() for ids in read_sequences(str(two))] == everything
+    assert {file.name for file in two.glob("*.bin")} == {row["file"] for row in index}
+    assert not list(two.glob(".draft-*"))
+
+
+@pytest.mark.parametrize(
+    ("folder", "uri"),
+    [
+        ("s3a://bucket/shards", "s3://bucket/shards"),
+        ("hdfs://host:8020/shards", "hdfs://host:8020/shards"),
+        ("/runs/12:30 a", "file:///runs/12%3A30%20a"),
+    ],
+)
+def test_folders_are_named_as_arrow_expects(folder, uri):
+    assert arrow_uri(folder) == uri
 
 
 def test_a_million_blank_lines_are_encoded_like_any_text(spark, tmp_path):
