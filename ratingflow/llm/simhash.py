@@ -24,6 +24,7 @@ from ratingflow.llm.batches import Ragged, Words, changes, offsets_of, ranges, s
 from ratingflow.llm.frames import one_row_per_id, stepwise, stored
 from ratingflow.operators.graph import connected_components
 from ratingflow.scaling.joins import lookup
+from ratingflow.scaling.scratch import release
 from ratingflow.scaling.sizing import spread
 
 SHINGLE_SEED = 42
@@ -74,15 +75,19 @@ def fingerprint_groups(prints: DataFrame, max_distance: int = 3, cell_rows: int
 
 
 def _links(distinct: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
-    """Pairs of a ``low`` and a ``high`` node that connect whatever the near pairs connect."""
+    """Pairs of a ``low`` and a ``high`` node that connect whatever the near pairs connect.
+
+    Each division multiplies the rows, so a level's cells are kept only until the next level is written.
+    """
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must lie between 0 and 31")
     # A cell above this size varies in enough bits to give every zone one.
     limit = max(cell_rows, 1 << max_distance)
     divide, search = partial(_divide_cells, n_zones=max_distance + 1), partial(_search_cells, max_distance=max_distance)
-    members, links = distinct.selectExpr("*", "0L AS cell", "-1L AS varying"), []
+    members, links, level_before = distinct.selectExpr("*", "0L AS cell", "-1L AS varying"), [], []
     while True:
         cells = stored(members.mapInArrow(divide, "node bigint, fingerprint bigint, cell bigint"))
+        release(*level_before)
         crowded = stored(
             cells.groupBy("cell")
             .agg(F.count("*").alias("n_rows"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"))
@@ -91,10 +96,11 @@ def _links(distinct: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
             .hint("rebalance")
         )
         searched = lookup(cells, crowded, "cell", "left_anti").repartition("cell").sortWithinPartitions("cell")
-        links.append(searched.mapInArrow(search, "low bigint, high bigint"))
+        links.append(stored(searched.mapInArrow(search, "low bigint, high bigint")))
         if crowded.isEmpty():
+            release(cells, crowded)
             return reduce(DataFrame.union, links)
-        members = lookup(cells, crowded, "cell", "inner")
+        members, level_before = lookup(cells, crowded, "cell", "inner"), [cells, crowded]
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
