@@ -77,7 +77,12 @@ class LanguageModel:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows whose language the model names with a ``score`` of at least ``min_score``, with its columns."""
+    """The rows whose language the model names with a ``score`` of at least ``min_score``, with its columns.
+
+    A model that knows no language has no grounds to reject a text, so all that have a letter stay.
+    """
+    if not model.languages:
+        return model.predict(docs.where(F.col("text").rlike(r"\p{L}")))
     return model.predict(docs).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
 
 

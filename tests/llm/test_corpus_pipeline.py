@@ -52,3 +52,10 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents_alone(spark
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     write_folder(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "token_ids", "n_tokens").collect() == []
+
+
+def test_without_any_language_label_only_texts_without_letters_go(spark, small_data):
+    rows = [(1, "plain words", None), (2, "12 + 3", None), (3, None, None), (4, "", None), (5, "ÿ", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, docs, small_data)
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[4]]
