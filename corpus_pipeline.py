@@ -1,7 +1,9 @@
 """From raw documents to token ids, in five stages that each work on all that the one before kept.
 
 Every stage is a function of a session, the documents and the data folder. All but the last return the
-columns of the documents. Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+columns of the documents. Each reads whole texts of any length, turns an empty table into an empty one, and
+passes on other columns, null or not, whatever their names. Only the last stage's results replace their
+namesakes. Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
 import argparse
@@ -21,17 +23,29 @@ from ratingflow.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those for which no language is as likely as all others together."""
+    """Drop the documents without letters, and those for which no language is as likely as all others together.
+
+    Null and empty texts have no letters. A document without a ``lang`` is judged but not learned from; if none
+    has one, all with a letter stay. Each row is judged on its own, so repeated rows and null ids stay.
+    """
     return _unpacked(keep_identified(_packed(docs), LanguageModel.fit(docs), min_score=0.5))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that fingerprints at most three bits apart connect."""
+    """Keep the first document of each group that fingerprints at most three bits apart connect.
+
+    Texts without words, null ones too, form one group. Rows without an id go; of rows that share one, that
+    with the greatest text counts.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 50 words or more that an earlier document has; drop a document that loses all words."""
+    """Cut the passages of 50 words or more that an earlier document has; drop a document that loses all words.
+
+    ``n_chars`` follows the cut. Null, empty and short texts stay as they are. Rows without an id go; of rows
+    that share one, that with the greatest text counts.
+    """
     cut = remove_repeated_passages(_packed(docs), window=50).where("n_removed = 0 OR n_removed < n_words")
     if "n_chars" in docs.columns:
         shorter = F.when(F.col("n_removed") > 0, F.length("kept_text").cast(docs.schema["n_chars"].dataType))
@@ -40,13 +54,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more stands in the benchmark."""
+    """Drop the documents of which a twentieth or more stands in the benchmark.
+
+    Null and empty texts stay. Each row is judged on its own, so repeated rows and null ids stay.
+    """
     found = find_contamination(_packed(docs), read_table(spark, sf_dir, "benchmark"), window=13, min_share=0.05)
     return _unpacked(found.where("NOT contaminated"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, their number, and a digest by which a reader can check its decoding."""
+    """Replace each text by its ``token_ids``, their number, and a digest by which a reader can check its decoding.
+
+    Every row is encoded, repeated ones and those without an id too. A null or empty text has no tokens.
+    """
     tokenizer = BpeTokenizer(spark, tokenizer_file(WORD_BPE_FILE))
     coded = spread(docs).withColumn("text", tokenizer.round_trip(F.col("text")))
     ids, digest = F.col("text")["token_ids"], F.sha2(F.col("text")["decoded"], 256)
