@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.statistics import pearson, settled
-from ratingflow.scaling.joins import shared_partners
+from ratingflow.scaling.joins import lookup, shared_partners
 from ratingflow.scaling.pairs import HUB_ROWS, PAIR, Groups, Pairing, listed_pairs, split_hubs, sum_terms, tiled_pairs
 from ratingflow.scaling.ranking import top_k
 from ratingflow.scaling.scratch import materialize
 from ratingflow.scaling.sizing import shuffle_partitions
 
 CELL_VALUES = ("n", "s", "q")
+BITMAP_WORDS = 64
 
 
 def pearson_terms(a: str, b: str) -> dict[str, str]:
@@ -110,19 +111,54 @@ def sampled_co_ratings(cells: DataFrame, thinning: int, hub_rows: int = HUB_ROWS
     return sum_terms({"n_co": PEARSON_TERMS["n_co"]}, listed_pairs(groups.ordinary), *of_hubs)
 
 
+def with_support_bound(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add ``max_n_co``, the most co-ratings that each pair of nodes can have, without reading its raters.
+
+    Raters are hashed into a bitmap per node. Two nodes share at most as many raters as bits, plus those that
+    collisions hide in either one. The Cauchy-Schwarz inequality then bounds what repeated ratings can add.
+    """
+
+    def n_bits(words: str) -> str:
+        return f"aggregate({words}, 0, (total, word) -> total + bit_count(word))"
+
+    summaries = materialize(
+        cells.withColumn("bit", F.expr(f"int(pmod(xxhash64(via), {64 * BITMAP_WORDS}))"))
+        .groupBy("node", F.expr("shiftright(bit, 6) AS place"))
+        .agg(*map(F.expr, ["bit_or(shiftleft(1L, bit & 63)) AS word", "count(*) AS size", "sum(n * n - 1) AS excess"]))
+        .groupBy("node")
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(place, word))) AS words"),
+            F.expr("sum(size - bit_count(word)) AS n_hidden"),
+            F.expr("double(sum(excess)) AS excess"),
+        )
+        .withColumn("words", F.expr(f"transform(sequence(0, {BITMAP_WORDS - 1}), place -> nvl(words[place], 0L))"))
+        .selectExpr("node", "struct(words, n_hidden, excess) AS summary")
+    )
+    summarized = pairs
+    for side in "ab":
+        summarized = lookup(summarized, summaries.toDF(f"node_{side}", side), f"node_{side}", "inner", pairs)
+    n_shared = f"{n_bits('zip_with(a.words, b.words, (x, y) -> x & y)')} + least(a.n_hidden, b.n_hidden)"
+    return summarized.withColumn("n_shared", F.expr(n_shared)).selectExpr(
+        *pairs.columns, "floor(sqrt((n_shared + a.excess) * (n_shared + b.excess))) AS max_n_co"
+    )
+
+
 def well_supported_similarities(
     ratings: DataFrame, thinning: int = 10, min_sampled: int = 3, settings: FilterSettings = DEFAULT_FILTER
 ) -> DataFrame:
     """The ``pearson_similarities`` that a sample of the co-ratings shows ``min_sampled`` times.
 
     The sample only chooses the pairs; their sums are then completed from all ratings. By default, a pair
-    is chosen with a chance of 78% at 40 co-ratings, 99% at 80, and over 99.9% at 120.
+    is chosen with a chance of 78% at 40 co-ratings, 99% at 80, and over 99.9% at 120. Among long histories,
+    many weak pairs are chosen by luck; those that cannot have enough co-ratings are not completed.
     """
     cells = materialize(rating_cells(ratings))
     chosen = sampled_co_ratings(cells, thinning, settings.hub_rows).where(F.col("n_co") >= min_sampled)
+    bounded = materialize(with_support_bound(materialize(chosen.select(*PAIR)), cells))
+    hopeful = bounded.where(F.col("max_n_co") >= settings.min_co_ratings).select(*PAIR)
     sides = [cells.selectExpr(f"node AS node_{side}", "via", f"struct(n, s, q) AS {side}") for side in "ab"]
     sums = (
-        shared_partners(materialize(chosen.select(*PAIR)), *sides, *PAIR, "via")
+        shared_partners(hopeful, *sides, *PAIR, "via")
         .groupBy(*PAIR)
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in PEARSON_TERMS.items()))
     )
