@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingflow.scaling.joins import added_to_stored, hot_key_hashes, lookup, shared_partners
-from ratingflow.scaling.pairs import tiled_pairs
+from ratingflow.scaling.numbering import Numbering
+from ratingflow.scaling.pairs import sum_stripes, tiled_pairs, tiled_stripes
 from ratingflow.scaling.ranking import running_by_key, running_total, top_k
 from ratingflow.scaling.scratch import checkpoint_root, materialize, release, scratch_scope
 from ratingflow.scaling.sizing import small_frame
@@ -134,3 +135,17 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(cluster)
+
+
+def test_numbers_put_a_hot_key_last_and_give_the_ids_back(at_scale):
+    rows = small_frame(at_scale, ROWS, SCHEMA)
+    keys, counts = Numbering.of(rows, "key", frequent_last=True), Counter(row[0] for row in ROWS)
+    in_order = sorted(counts, key=lambda key: (counts[key], key))
+    assert_same_rows(keys.table, [(key, number) for number, key in enumerate(in_order, 1)])
+    assert_same_rows(keys.decode(keys.encode(rows, "key"), "key"), ROWS)
+
+
+def test_stripes_in_pieces_hold_each_pair_of_a_large_group_once(spark):
+    stripes = tiled_stripes(spark.range(60).selectExpr("'hub' AS via", "id AS node", "id + 1 AS n"), tile_side=7)
+    expected = [(a, b, (a + 1) * (b + 1)) for a, b in combinations(range(60), 2)]
+    assert_same_rows(sum_stripes({"n_co": "a.n * b.n"}, stripes, len(expected)), expected)
