@@ -16,7 +16,7 @@ from ratingflow.operators.neighbors import (
     weighted_means,
     with_prediction,
 )
-from ratingflow.operators.ratings import IDS
+from ratingflow.operators.ratings import IDS, NumberedRatings
 from ratingflow.operators.similarity import (
     DEFAULT_FILTER,
     FilterSettings,
@@ -136,7 +136,7 @@ def cross_validate_filter(
     ratings: DataFrame, settings: FilterSettings = DEFAULT_FILTER, n_folds: int = N_FOLDS
 ) -> DataFrame:
     """The error on each fold of a filter that knows only the other folds, all folds in one pass."""
-    ratings = materialize(spread(ratings).withColumn("fold", fold(n_folds)))
+    ratings = NumberedRatings.of(spread(ratings).withColumn("fold", fold(n_folds))).rows
     histories = split_histories(ratings, settings)
     similarities = materialize(similarities_without_each_fold(histories, n_folds, settings))
     pairs = ratings.select(*IDS, "fold").distinct()
