@@ -67,6 +67,9 @@ def parameter_sweep(
     Similarities and candidates are found once, at the loosest thresholds. Each combination's
     squared error is that of the fallback plus what its neighbor predictions change.
     """
+    both = train.selectExpr(*IDS, "rating", "true AS is_train").union(validation.selectExpr(*IDS, "rating", "false"))
+    numbered = NumberedRatings.of(both).rows
+    train, validation = (numbered.where(side).drop("is_train") for side in ("is_train", "NOT is_train"))
     loosest = FilterSettings(min(min_co_ratings), min(min_similarity_pcts) / 100, max(top_ks))
     cf = CollaborativeFilter.fit(train, loosest)
     graded = cf.similarities.withColumns(
