@@ -8,6 +8,7 @@ from ratingflow.operators.means import RatingMeans, mean_of_means
 from ratingflow.operators.ratings import IDS
 from ratingflow.operators.similarity import PEARSON_TERMS, FilterSettings
 from ratingflow.scaling.joins import lookup, shared_partners
+from ratingflow.scaling.numbering import Numbering
 from ratingflow.scaling.pairs import Pairing, split_hubs
 from ratingflow.scaling.ranking import top_k
 from ratingflow.scaling.scratch import materialize
@@ -28,16 +29,18 @@ def like_minded_users(opinions: DataFrame, settings: FilterSettings = USER_FILTE
 
     A business that most users rated is a hub: it counts for every pair, but brings up none.
     """
-    cells = opinions.selectExpr(
+    users = Numbering.of(opinions, "user_id", frequent_last=True)
+    cells = materialize(users.encode(opinions, "user_id")).selectExpr(
         "business_id AS via", "user_id AS node", "1L AS n", "opinion AS s", "opinion * opinion AS q"
     )
-    return (
+    pairs = (
         Pairing(split_hubs(cells, "via", settings.hub_rows), settings.min_co_ratings)
         .sums(PEARSON_TERMS)
         .withColumn("similarity", pearson_of_fractions())
         .where(settings.keeps())
         .selectExpr("node_a AS user_a", "node_b AS user_b", "n_co AS n_common", "similarity")
     )
+    return users.decode_pairs(pairs, "user_a", "user_b")
 
 
 def predict_from_users(ratings: DataFrame, pairs: DataFrame, settings: FilterSettings = USER_FILTER) -> DataFrame:
