@@ -7,9 +7,11 @@ from hypothesis import strategies as st
 from ratingflow.operators.neighbors import CollaborativeFilter
 from ratingflow.operators.recommend import scored_candidates
 from ratingflow.operators.similarity import FilterSettings
+from ratingflow.plans.recommendations import recommend_cf_top_n
 from ratingflow.scaling.sizing import small_frame
+from ratingflow.sources.output_folder import publish
 from tests.comparing import assert_same_rows, plan_of, rows_of
-from tests.samples import ratings_frame
+from tests.samples import ratings_frame, write_tables
 
 HISTORIES = {
     "u1": {"A": 1, "B": 2, "C": 1, "D": 3, "E": 4},
@@ -89,3 +91,12 @@ def test_candidates_come_from_liked_businesses_and_are_unrated(spark):
 def test_the_plan_has_only_equi_joins_and_no_python(at_scale):
     plan = plan_of(fit(at_scale, hub_rows=3).predict(ratings_frame(at_scale, RATINGS)))
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas") if node in plan]
+
+
+def test_lists_keep_businesses_known_only_to_stored_similarities_and_fall_back_at_zero(spark, tmp_path):
+    data = write_tables(tmp_path, ratings_train=[("u", "A", "5"), ("v", "A", "4"), ("v", "B", "0")])
+    schema = "business_a string, business_b string, n_co bigint, similarity double"
+    stored = str(tmp_path / "stored")
+    publish(small_frame(spark, [("A", "new", 40, 0.5), ("B", "new", 40, 0.75)], schema), stored, "similarities")
+    lists = recommend_cf_top_n(spark, data, settings=FilterSettings(top_k=1), similarities_path=stored)
+    assert_same_rows(lists, [("u", 1, "new", 5.0, 0.5), ("v", 1, "new", 2.0, 0.75)])
