@@ -4,6 +4,9 @@ The output folder keeps, beside ``similarities``, the tables it derives from: ``
 ``hubs`` among the users, and the ``pair_sums`` over the walked cells (see ``scaling.pairs``). New
 ratings pair only the cells that they change with the rest of their user's history. Cells and sums are
 bucketed, so a few new ratings read only the buckets of their users and pairs.
+
+The nodes are the ``business_numbers``, which a business keeps for good. A stored pair is keyed by its two
+numbers and lies with the others of its first business, whose id ``node_a`` therefore takes hardly any room.
 """
 
 from dataclasses import asdict
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.operators.similarity import (
+    BUSINESS_PAIR,
     CELL_VALUES,
     DEFAULT_FILTER,
     PEARSON_TERMS,
@@ -21,12 +25,14 @@ from ratingflow.operators.similarity import (
     rating_cells,
 )
 from ratingflow.scaling.joins import added_to_stored, lookup
+from ratingflow.scaling.numbering import Numbering
 from ratingflow.scaling.pairs import PAIR, Pairing, in_node_order, split_hubs, sum_terms, with_zero_sums
 from ratingflow.scaling.scratch import materialize
 from ratingflow.scaling.threads import concurrently
 from ratingflow.sources.output_folder import DELETED, Commit
 
 CELL = ["via", "node"]
+_NUMBERS = ["number_a", "number_b"]
 _CELL_COLUMNS = [*CELL, *CELL_VALUES, "is_walked"]
 _WALKED_VALUES = "if(is_walked, struct(n, s, q), struct(0L AS n, 0L AS s, 0L AS q))"
 
@@ -34,11 +40,15 @@ _WALKED_VALUES = "if(is_walked, struct(n, s, q), struct(0L AS n, 0L AS s, 0L AS
 def start_similarities(commit: Commit, ratings: DataFrame, settings: FilterSettings = DEFAULT_FILTER) -> None:
     """Build the similarity table and its state. The settings hold for all later updates."""
     commit.notes["filter_settings"] = asdict(settings)
-    pairing = _pairing(materialize(rating_cells(ratings)), settings)
+    businesses = Numbering.of(ratings, "business_id", frequent_last=True)
+    commit.replace("business_numbers", businesses.table)
+    pairing = _pairing(materialize(rating_cells(businesses.encode(ratings, "business_id"))), settings)
 
     def write_pairs() -> None:
-        sums = commit.replace("pair_sums", pairing.walked_sums(PEARSON_TERMS), bucket_by=PAIR)
-        commit.replace("similarities", correlate(pairing.complete(sums, PEARSON_TERMS)).where(settings.keeps()))
+        walked = _as_stored(pairing.walked_sums(PEARSON_TERMS), businesses)
+        sums = _as_sums(commit.replace("pair_sums", walked, bucket_by=["number_a"]))
+        kept = correlate(pairing.complete(sums, PEARSON_TERMS)).where(settings.keeps())
+        commit.replace("similarities", businesses.decode_pairs(kept, *BUSINESS_PAIR))
 
     def write_cells() -> None:
         commit.replace("rating_cells", pairing.cells().select(*_CELL_COLUMNS), bucket_by=["via"])
@@ -50,7 +60,10 @@ def start_similarities(commit: Commit, ratings: DataFrame, settings: FilterSetti
 def add_to_similarities(commit: Commit, ratings: DataFrame) -> None:
     """Count further ratings, and insert, update and delete the pairs that they affect."""
     settings = FilterSettings(**commit.notes["filter_settings"])
-    pairing = _pairing(_affected_histories(commit, rating_cells(ratings)), settings)
+    commit.append("business_numbers", Numbering(commit.read("business_numbers")).continued(ratings, "business_id"))
+    businesses = Numbering(commit.read("business_numbers"))
+    new_cells = materialize(rating_cells(businesses.encode(ratings, "business_id")))
+    pairing = _pairing(_affected_histories(commit, new_cells), settings)
     cells = materialize(pairing.cells()) if pairing.has_hubs else pairing.cells()
 
     def write_pairs() -> None:
@@ -60,12 +73,16 @@ def add_to_similarities(commit: Commit, ratings: DataFrame) -> None:
         if hubs_rated:
             changes = with_zero_sums(changes, _pairs_of(by_hubs, pairing.pairs_of_heavy_nodes()))
         changes = materialize(changes)
-        sums = commit.upsert("pair_sums", added_to_stored(changes, commit.read("pair_sums", changes), PAIR), PAIR)
+        earlier = _as_sums(commit.read("pair_sums"))
+        nearby = _as_sums(commit.read("pair_sums", changes.selectExpr("node_a AS number_a")))
+        totals = _as_stored(added_to_stored(changes, nearby, PAIR), businesses)
+        sums = _as_sums(commit.upsert("pair_sums", totals, _NUMBERS))
         if hubs_rated:
             # A deferred cell is in no stored sum, so a change to it may affect any pair of its business.
-            sums = sums.unionByName(_pairs_of(by_hubs, commit.read("pair_sums"))).distinct()
-        affected = correlate(pairing.complete(sums, PEARSON_TERMS))
-        commit.upsert("similarities", affected.withColumn(DELETED, ~settings.keeps()), ["business_a", "business_b"])
+            others = _pairs_of(by_hubs, materialize(pairing.within_reach(earlier))).distinct()
+            sums = sums.unionByName(others.join(changes, PAIR, "left_anti"))
+        affected = businesses.decode_pairs(correlate(pairing.complete(sums, PEARSON_TERMS)), *BUSINESS_PAIR)
+        commit.upsert("similarities", affected.withColumn(DELETED, ~settings.keeps()), BUSINESS_PAIR)
 
     def write_cells() -> None:
         changed = cells.where("is_new OR is_walked <> (before.n > 0)")
@@ -79,6 +96,16 @@ def _pairing(cells: DataFrame, settings: FilterSettings) -> Pairing:
     return Pairing(split_hubs(cells, "via", settings.hub_rows), settings.min_co_ratings)
 
 
+def _as_stored(sums: DataFrame, businesses: Numbering) -> DataFrame:
+    numbered = sums.withColumnsRenamed(dict(zip(PAIR, _NUMBERS, strict=True)))
+    named = numbered.join(businesses.table.selectExpr("id AS node_a", "number AS number_a"), "number_a")
+    return named.select("node_a", *_NUMBERS, *PEARSON_TERMS)
+
+
+def _as_sums(stored: DataFrame) -> DataFrame:
+    return stored.selectExpr("number_a AS node_a", "number_b AS node_b", *PEARSON_TERMS)
+
+
 def _write_hubs(commit: Commit, pairing: Pairing) -> None:
     if pairing.has_hubs:
         commit.replace("hubs", pairing.cells().where("is_hub").select("via").distinct())

@@ -71,6 +71,10 @@ def test_the_ids_of_a_rating_are_shuffled_less_than_twice(times_shuffled, job, o
     assert times_shuffled(job, **options) < 2
 
 
+def test_building_the_similarity_state_shuffles_them_less_than_three_times(times_shuffled):
+    assert times_shuffled(merging.refresh_similarities, settings=FilterSettings(min_co_ratings=8)) < 3
+
+
 def test_overlapping_writes_drop_their_shuffle_files_and_restore_the_setting(spark, tmp_path):
     rows, before = spark.range(10_000).repartition(3), shuffle_files(spark)
     tables = concurrently(spark, lambda: scratch.materialize(rows), lambda: publish(rows, tmp_path, "rows"))
