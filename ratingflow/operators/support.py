@@ -5,6 +5,7 @@ classes have the same sums over those histories, so they are counted together. T
 histories list are then moved from their classes' count to their own.
 """
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from ratingflow.operators.similarity import (
     co_rating_pairing,
     rating_cells,
     split_histories,
+    with_business_numbers,
 )
 from ratingflow.scaling.joins import lookup
 from ratingflow.scaling.pairs import PAIR, Groups, Pairing, sum_terms, with_zero_sums
@@ -35,23 +37,24 @@ def support_histogram(ratings: DataFrame, settings: FilterSettings = DEFAULT_FIL
         rows = sums.withColumns({"similarity": pearson(), "n_pairs": F.expr(n_pairs)})
         return rows.select("n_co", "n_pairs", F.when(is_similar, F.col("n_pairs")).otherwise(0).alias("n_similar"))
 
-    histories = split_histories(ratings, settings)
-    listed = co_rating_pairing(Groups(histories.ordinary, None), min_co_ratings=1).sums(PEARSON_TERMS)
+    histories, _ = with_business_numbers(split_histories(ratings, settings))
+    listed = co_rating_pairing(replace(histories, hubs=None), min_co_ratings=1).sums(PEARSON_TERMS)
     parts = [counted(listed, "1L")]
     if histories.hubs is not None:
         classes, cells = hub_classes(rating_cells(histories.hubs))
-        listed = materialize(_between_classes(listed, classes))
+        listed = _between_classes(listed, classes)
         pairing = Pairing(Groups(cells.where("false"), cells), min_support=1)
         walked = with_zero_sums(pairing.walked_sums(PEARSON_TERMS), listed.where("node_a < node_b"))
         between = materialize(_with_n_pairs(pairing.complete(walked, PEARSON_TERMS), cells))
         within = sum_terms(PEARSON_TERMS, cells.selectExpr("struct(*) AS a", "struct(*) AS b"))
         of_hubs = materialize(between.drop("n_deferred").unionByName(_with_n_pairs(within, cells)))
         both = lookup(listed, of_hubs.select(*PAIR, F.struct(*PEARSON_TERMS).alias("hub")), PAIR)
+        totals = (f"{name} + coalesce(hub.{name}, 0) AS {name}" for name in PEARSON_TERMS)
         parts = [
             pairing.lone_pair_counts(between).selectExpr("n_co", "n_pairs", "0L AS n_similar"),
             counted(of_hubs, "n_pairs"),
-            counted(both.where("hub IS NOT NULL").select("hub.*"), "-1L"),
-            counted(both.selectExpr(*(f"{name} + coalesce(hub.{name}, 0) AS {name}" for name in PEARSON_TERMS)), "1L"),
+            counted(both.where("hub IS NOT NULL").select("hub.*", "n_pairs"), "-n_pairs"),
+            counted(both.selectExpr(*totals, "n_pairs"), "n_pairs"),
         ]
     counts = (
         reduce(DataFrame.union, parts)
@@ -73,9 +76,18 @@ def hub_classes(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _between_classes(sums: DataFrame, classes: DataFrame) -> DataFrame:
-    """Name each pair's nodes by their leaders, or null outside all long histories, the smaller first."""
-    for side in PAIR:
-        sums = sums.join(classes.toDF(side, "leader"), side, "left").drop(side).withColumnRenamed("leader", side)
+    """The ``n_pairs`` with equal sums between two leaders, the smaller first.
+
+    If a node is outside all long histories, these add nothing to its pairs, and both leaders are null.
+    """
+
+    def merged(rows: DataFrame, side: str, other: str) -> DataFrame:
+        named = rows.withColumns({side: F.col("leader"), other: F.expr(f"nvl2(leader, {other}, NULL)")})
+        return materialize(named.groupBy(*PAIR, *PEARSON_TERMS).agg(F.sum("n_pairs").alias("n_pairs")))
+
+    # The sums already lie by their first node. After that, null is a hot key.
+    sums = merged(sums.selectExpr("*", "1L AS n_pairs").join(classes.toDF("node_a", "leader"), "node_a", "left"), *PAIR)
+    sums = merged(lookup(sums, classes.toDF("node_b", "leader"), "node_b"), *reversed(PAIR))
     return sums.withColumns({own: F.expr(f"if(node_a > node_b, {other}, {own})") for own, other in _MIRRORED.items()})
 
 

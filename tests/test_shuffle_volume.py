@@ -65,6 +65,7 @@ def times_shuffled(spark, long_ids, monkeypatch):
         (collaborative.cf_parameter_sweep, {"min_co_ratings": (3, 4)}),
         (similarities.user_similarities, {"settings": FilterSettings(min_co_ratings=8)}),
         (recommendations.recommend_cf_top_n, {"n": 1, **LOOSE}),
+        (similarities.co_rating_support_histogram, {}),
     ],
 )
 def test_the_ids_of_a_rating_are_shuffled_less_than_twice(times_shuffled, job, options):
