@@ -8,7 +8,7 @@ executor, and the state before it is released.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.operators.ratings import IDS
+from ratingflow.operators.ratings import IDS, NumberedRatings
 from ratingflow.operators.similarity import similarity_links
 from ratingflow.scaling.joins import by_hash, lookup
 from ratingflow.scaling.scratch import materialize, release
@@ -80,7 +80,8 @@ def dense_core(ratings: DataFrame, min_user_links: int = 5, min_business_links:
     Users and businesses with too few links are peeled off in turns until nothing changes.
     """
     minimums = {"user_id": min_user_links, "business_id": min_business_links}
-    links = all_links = materialize(ratings.select(*IDS).distinct())
+    numbered = NumberedRatings.of(ratings.select(*IDS))
+    links = all_links = materialize(numbered.rows.distinct())
     written = []
 
     def linked_to_survivors(candidates: DataFrame, remaining: DataFrame, key: str) -> DataFrame:
@@ -96,12 +97,13 @@ def dense_core(ratings: DataFrame, min_user_links: int = 5, min_business_links:
         release(remaining, *written)
         written = [links]
         if links.groupBy("business_id").count().where(F.col("count") < min_business_links).isEmpty():
-            return _degrees(all_links, "n_links").join(_degrees(links, "n_core_links"), ["kind", "entity_id"])
+            users = numbered.users.decode(_degrees(all_links, links, "user"), "entity_id")
+            return users.union(numbered.businesses.decode(_degrees(all_links, links, "business"), "entity_id"))
 
 
-def _degrees(links: DataFrame, name: str) -> DataFrame:
-    return (
-        links.selectExpr("stack(2, 'user', user_id, 'business', business_id) AS (kind, entity_id)")
-        .groupBy("kind", "entity_id")
-        .agg(F.count("*").alias(name))
+def _degrees(all_links: DataFrame, core_links: DataFrame, kind: str) -> DataFrame:
+    overall, in_core = (
+        links.groupBy(F.col(f"{kind}_id").alias("entity_id")).agg(F.count("*").alias(name))
+        for links, name in ((all_links, "n_links"), (core_links, "n_core_links"))
     )
+    return overall.join(in_core, "entity_id").selectExpr(f"'{kind}' AS kind", "*")
