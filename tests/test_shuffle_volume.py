@@ -68,6 +68,7 @@ def times_shuffled(spark, long_ids, monkeypatch):
         (similarities.co_rating_support_histogram, {}),
         (similarities.approx_similarities, {"thinning": 3, "settings": FilterSettings(min_co_ratings=5)}),
         (similarities.dense_rating_core, {"min_business_links": 18}),
+        (collaborative.bias_baseline, {}),
     ],
 )
 def test_the_ids_of_a_rating_are_shuffled_less_than_twice(times_shuffled, job, options):
