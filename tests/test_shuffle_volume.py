@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from ratingflow.models.factors import FactorSettings
 from ratingflow.operators.similarity import FilterSettings
-from ratingflow.plans import collaborative, merging, recommendations, similarities
+from ratingflow.plans import collaborative, factors, merging, recommendations, similarities
 from ratingflow.scaling import scratch
 from ratingflow.scaling.threads import concurrently
 from ratingflow.sources.output_folder import publish
@@ -69,6 +70,7 @@ def times_shuffled(spark, long_ids, monkeypatch):
         (similarities.approx_similarities, {"thinning": 3, "settings": FilterSettings(min_co_ratings=5)}),
         (similarities.dense_rating_core, {"min_business_links": 18}),
         (collaborative.bias_baseline, {}),
+        (factors.factor_model_predict_ratings, {"settings": FactorSettings(n_passes=2)}),
     ],
 )
 def test_the_ids_of_a_rating_are_shuffled_less_than_twice(times_shuffled, job, options):
