@@ -65,3 +65,15 @@ def test_kind_means_leave_out_the_rows_own_business(spark):
 def test_the_plan_has_only_equi_joins_and_no_python(at_scale):
     plan = plan_of(feature_table(at_scale))
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "Broadcast") if node in plan]
+
+
+def test_ratings_are_sorted_only_where_the_profiles_are_too_large_to_hash(at_scale, monkeypatch):
+    ratings = ratings_frame(at_scale, [(USERS[0][1], "diner", 4), ("stranger", "elsewhere", 2)])
+    profiles = input_frame(at_scale, "user_profiles", USERS), input_frame(at_scale, "business_profiles", BUSINESSES)
+    builder = FeatureBuilder.fit(ratings, *profiles)
+    hashed = builder.labeled(ratings)
+    assert "Sort" not in plan_of(hashed)
+    monkeypatch.setattr("ratingflow.operators.features.MAX_HASHED_BYTES", 0)
+    merged = builder.labeled(ratings)
+    assert "ShuffledHashJoin" not in plan_of(merged)
+    assert_same_rows(hashed, [tuple(row) for row in merged.collect()])
