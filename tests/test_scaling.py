@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ratingflow.scaling import joins
 from ratingflow.scaling.joins import added_to_stored, hot_key_hashes, lookup, shared_partners
 from ratingflow.scaling.numbering import Numbering
 from ratingflow.scaling.pairs import sum_stripes, tiled_pairs, tiled_stripes
@@ -149,3 +150,15 @@ def test_stripes_in_pieces_hold_each_pair_of_a_large_group_once(spark):
     stripes = tiled_stripes(spark.range(60).selectExpr("'hub' AS via", "id AS node", "id + 1 AS n"), tile_side=7)
     expected = [(a, b, (a + 1) * (b + 1)) for a, b in combinations(range(60), 2)]
     assert_same_rows(sum_stripes({"n_co": "a.n * b.n"}, stripes, len(expected)), expected)
+
+
+@pytest.mark.parametrize("n_words", [1, joins.MAX_FILTER_WORDS])
+def test_changed_keys_are_found_exactly_however_full_their_filter_is(at_scale, monkeypatch, n_words):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", n_words)
+    stored, changed = {None: -1, **{key: 2 * key for key in range(300)}}, range(0, 400, 3)
+    table = small_frame(at_scale, stored.items(), "key bigint, value int")
+    changes = small_frame(at_scale, zip([None, *changed]), "key int")
+    untouched = [(key, value) for key, value in stored.items() if key not in changed]
+    assert_same_rows(joins.without_changed(table, changes, ["key"]), untouched)
+    found = joins.with_stored(changes, table, ["key"]).select("key", "stored.value")
+    assert_same_rows(found, [(None, None), *((key, stored.get(key)) for key in changed)])

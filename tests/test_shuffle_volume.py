@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 
 from ratingflow.models.factors import FactorSettings
+from ratingflow.operators.histories import stored_ratings
 from ratingflow.operators.similarity import FilterSettings
 from ratingflow.plans import collaborative, factors, merging, recommendations, similarities
 from ratingflow.scaling import scratch
 from ratingflow.scaling.threads import concurrently
+from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import publish
 from tests.samples import write_tables
 
@@ -90,3 +92,9 @@ def test_overlapping_writes_drop_their_shuffle_files_and_restore_the_setting(spa
     assert not shuffle_files(spark) - before
     assert spark.conf.get(scratch.SHUFFLE_CLEANUP) == "false"
     assert [table.count() for table in tables] == [10_000, 10_000]
+
+
+def test_a_merge_shuffles_the_untouched_ratings_only_to_store_them_first(times_shuffled, long_ids):
+    write_tables(Path(long_ids), rating_events=[(i, f"user {i}", "business", "4", None, None) for i in range(20)])
+    once = times_shuffled(lambda session, folder: stored_ratings(DataFolder(session, folder).train()))
+    assert times_shuffled(merging.merge_rating_events) < 1.25 * once
