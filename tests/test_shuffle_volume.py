@@ -2,19 +2,20 @@
 
 import random
 import time
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
 
 from ratingflow.models.factors import FactorSettings
 from ratingflow.operators.histories import stored_ratings
-from ratingflow.operators.similarity import FilterSettings
+from ratingflow.operators.similarity import FilterSettings, pearson_similarities
 from ratingflow.plans import collaborative, factors, merging, recommendations, similarities
 from ratingflow.scaling import scratch
 from ratingflow.scaling.threads import concurrently
 from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import publish
-from tests.samples import write_tables
+from tests.samples import ratings_frame, write_tables
 
 ID_BYTES, N_USERS, HISTORY = 4000, 200, 25
 LOOSE = {"settings": FilterSettings(min_co_ratings=3)}
@@ -98,3 +99,32 @@ def test_a_merge_shuffles_the_untouched_ratings_only_to_store_them_first(times_s
     write_tables(Path(long_ids), rating_events=[(i, f"user {i}", "business", "4", None, None) for i in range(20)])
     once = times_shuffled(lambda session, folder: stored_ratings(DataFolder(session, folder).train()))
     assert times_shuffled(merging.merge_rating_events) < 1.25 * once
+
+
+@pytest.fixture
+def times_ever_shuffled(spark, times_shuffled):
+    """Like ``times_shuffled``, but with the files that a garbage collection drops while the job runs."""
+
+    def run(job) -> float:
+        before, sizes, is_done = shuffle_files(spark), {}, False
+        with ThreadPoolExecutor(1) as pool:
+            running = pool.submit(times_shuffled, job)
+            while not is_done:
+                is_done = running in wait([running], 0.1).done
+                sizes |= {file: size_of(file) for file in shuffle_files(spark) - before - sizes.keys()}
+        running.result()
+        return sum(sizes.values()) / (N_USERS * HISTORY * 2 * ID_BYTES)
+
+    return run
+
+
+def test_a_co_rating_is_shuffled_in_a_few_bytes(times_ever_shuffled):
+    chance = random.Random(2)
+    rows = [(f"u{u}", f"b{b}", chance.randint(1, 5)) for u in range(300) for b in chance.sample(range(600), 60)]
+
+    def pair_up(session, _):
+        session.conf.set("spark.sql.shuffle.partitions", "40")
+        return pearson_similarities(ratings_frame(session, rows), FilterSettings(min_co_ratings=8))
+
+    n_bytes = times_ever_shuffled(pair_up) * N_USERS * HISTORY * 2 * ID_BYTES
+    assert n_bytes / (300 * 60 * 59 / 2) < 7
