@@ -11,6 +11,7 @@ from ratingflow.functions.statistics import mae, rmse, settled
 from ratingflow.operators.means import mean_of_means
 from ratingflow.operators.neighbors import (
     CollaborativeFilter,
+    keyed_links,
     nearest,
     neighbor_candidates,
     weighted_means,
@@ -84,7 +85,8 @@ def parameter_sweep(
         F.expr("count(*) AS n"), F.expr("avg(rating) AS rating"), F.expr("var_pop(rating) AS variance")
     )
     pairs = materialize(cf.means.attach(pairs, validation).select(*pairs.columns, mean_of_means().alias("fallback")))
-    candidates = neighbor_candidates(spread(pairs.select(*IDS)), cf.histories, graded, loosest.top_k, validation)
+    links = keyed_links(graded, cf.businesses)
+    candidates = neighbor_candidates(spread(pairs.select(*IDS)), cf.histories, links, loosest.top_k, validation)
     changes = (
         _neighbor_means_by_setting(candidates, min_similarity_pcts, top_ks)
         .join(pairs, IDS)
@@ -146,7 +148,7 @@ def cross_validate_filter(
     candidates = neighbor_candidates(
         pairs,
         histories.map(lambda rows: rows.withColumnRenamed("fold", "neighbor_fold")),
-        similarities.withColumnRenamed("fold", "held_out"),
+        keyed_links(similarities.withColumnRenamed("fold", "held_out")),
         settings.top_k,
         keys_from=ratings,
     ).where("held_out = fold AND neighbor_fold <> fold")

@@ -15,7 +15,7 @@ from ratingflow.scaling import scratch
 from ratingflow.scaling.threads import concurrently
 from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import publish
-from tests.samples import ratings_frame, write_tables
+from tests.samples import at, ratings_frame, write_tables
 
 ID_BYTES, N_USERS, HISTORY = 4000, 200, 25
 LOOSE = {"settings": FilterSettings(min_co_ratings=3)}
@@ -128,3 +128,32 @@ def test_a_co_rating_is_shuffled_in_a_few_bytes(times_ever_shuffled):
 
     n_bytes = times_ever_shuffled(pair_up) * N_USERS * HISTORY * 2 * ID_BYTES
     assert n_bytes / (300 * 60 * 59 / 2) < 7
+
+
+@pytest.fixture(scope="module")
+def all_inputs(tmp_path_factory) -> str:
+    """About as many ratings as ``long_ids``, and a few rows of the other inputs. All are made up for the test."""
+    chance = random.Random(3)
+    users, businesses = ([chance.randbytes(ID_BYTES // 2).hex() for _ in range(N_USERS)] for _ in range(2))
+    rows = [(user, rated, str(chance.randint(1, 5))) for user in users for rated in chance.sample(businesses, HISTORY)]
+    rows += [(user, rated, str(1 + i % 5)) for i, user in enumerate(users[:15]) for rated in businesses[:2]]
+    chance.shuffle(rows)
+    later = [(user, rated, "5") for user, rated in zip(users[:20], businesses)]
+    return write_tables(
+        tmp_path_factory.mktemp("inputs"),
+        ratings_train=rows,
+        ratings_val=later,
+        rating_lines=[(i, "val-1.csv", ",".join(row)) for i, row in enumerate(later)],
+        rating_events=[(i, *row, at(1), at(1)) for i, row in enumerate(later[:5])],
+        score_requests=[(i, *row[:2], at(0)) for i, row in enumerate(later)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("job", "most"),
+    [
+        (collaborative.cf_error_by_source, 2),
+    ],
+)
+def test_whole_jobs_seldom_shuffle_the_ids_of_a_rating(times_ever_shuffled, all_inputs, job, most):
+    assert times_ever_shuffled(lambda session, _: job(session, all_inputs, settings=FilterSettings(9))) < most
