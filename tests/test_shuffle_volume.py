@@ -8,14 +8,17 @@ from pathlib import Path
 import pytest
 
 from ratingflow.models.factors import FactorSettings
+from ratingflow.operators.features import FeatureBuilder
 from ratingflow.operators.histories import stored_ratings
 from ratingflow.operators.similarity import FilterSettings, pearson_similarities
 from ratingflow.plans import collaborative, factors, merging, recommendations, similarities
+from ratingflow.plans.training import stored_feature_tables
 from ratingflow.scaling import scratch
+from ratingflow.scaling.sizing import input_bytes
 from ratingflow.scaling.threads import concurrently
 from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import publish
-from tests.samples import at, ratings_frame, write_tables
+from tests.samples import at, input_frame, ratings_frame, write_tables
 
 ID_BYTES, N_USERS, HISTORY = 4000, 200, 25
 LOOSE = {"settings": FilterSettings(min_co_ratings=3)}
@@ -157,3 +160,18 @@ def all_inputs(tmp_path_factory) -> str:
 )
 def test_whole_jobs_seldom_shuffle_the_ids_of_a_rating(times_ever_shuffled, all_inputs, job, most):
     assert times_ever_shuffled(lambda session, _: job(session, all_inputs, settings=FilterSettings(9))) < most
+
+
+def ratings_and_features(session):
+    chance = random.Random(4)
+    ratings = ratings_frame(session, [(f"u{chance.randrange(500)}", f"b{i % 499}", i % 5) for i in range(100_000)])
+    users = [(i, f"u{i}", chance.uniform(1, 5), *chance.sample(range(1000), 5)) for i in range(500)]
+    businesses = [(i, f"b{i}", i % 9 / 2, chance.randrange(1000), 1, "Restaurants", []) for i in range(499)]
+    profiles = input_frame(session, "user_profiles", users), input_frame(session, "business_profiles", businesses)
+    return ratings, FeatureBuilder.fit(ratings, *profiles)
+
+
+def test_a_stored_row_of_features_takes_about_a_byte_for_each(spark):
+    ratings, features = ratings_and_features(spark)
+    (table,) = stored_feature_tables(features, ratings)
+    assert input_bytes(table) / table.count() < 14
