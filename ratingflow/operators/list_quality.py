@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators.ratings import IDS
 from ratingflow.operators.recommend import LIKED_RATING
-from ratingflow.scaling.joins import lookup
+from ratingflow.scaling.joins import lookup, maybe_among
 from ratingflow.scaling.ranking import running_by_key, running_total
+from ratingflow.scaling.scratch import materialize
 
 
 def relevant_pairs(train: DataFrame, validation: DataFrame) -> DataFrame:
     """The pairs that a user liked in validation and never rated in training."""
-    liked = validation.where(f"rating >= {LIKED_RATING}").select(*IDS).distinct()
-    return liked.join(train.select(*IDS).distinct(), IDS, "left_anti")
+    liked = materialize(validation.where(f"rating >= {LIKED_RATING}").select(*IDS).distinct())
+    return liked.join(maybe_among(train.select(*IDS), liked, IDS).distinct(), IDS, "left_anti")
 
 
 def popularity_hits(train: DataFrame, relevant: DataFrame, n: int = 10) -> DataFrame:

@@ -157,6 +157,7 @@ def all_inputs(tmp_path_factory) -> str:
     [
         (collaborative.cf_error_by_source, 2),
         (collaborative.prediction_neighbors, 2),
+        (recommendations.recommendation_ranking_quality, 2),
     ],
 )
 def test_whole_jobs_seldom_shuffle_the_ids_of_a_rating(times_ever_shuffled, all_inputs, job, most):
