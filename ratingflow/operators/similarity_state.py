@@ -9,7 +9,7 @@ The nodes are the ``business_numbers``, which a business keeps for good. A store
 numbers and lies with the others of its first business, whose id ``node_a`` therefore takes hardly any room.
 """
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +19,17 @@ from ratingflow.operators.similarity import (
     CELL_VALUES,
     DEFAULT_FILTER,
     PEARSON_TERMS,
+    RATING_CODE,
     FilterSettings,
     correlate,
     pearson_terms,
     rating_cells,
+    split_histories,
+    with_business_numbers,
 )
 from ratingflow.scaling.joins import added_to_stored, lookup
 from ratingflow.scaling.numbering import Numbering
-from ratingflow.scaling.pairs import PAIR, Pairing, in_node_order, split_hubs, sum_terms, with_zero_sums
+from ratingflow.scaling.pairs import PAIR, CellLists, Pairing, in_node_order, split_hubs, sum_terms, with_zero_sums
 from ratingflow.scaling.scratch import materialize
 from ratingflow.scaling.threads import concurrently
 from ratingflow.sources.output_folder import DELETED, Commit
@@ -40,13 +43,17 @@ _WALKED_VALUES = "if(is_walked, struct(n, s, q), struct(0L AS n, 0L AS s, 0L AS
 def start_similarities(commit: Commit, ratings: DataFrame, settings: FilterSettings = DEFAULT_FILTER) -> None:
     """Build the similarity table and its state. The settings hold for all later updates."""
     commit.notes["filter_settings"] = asdict(settings)
-    businesses = Numbering.of(ratings, "business_id", frequent_last=True)
+    histories, businesses = with_business_numbers(split_histories(ratings, settings))
     commit.replace("business_numbers", businesses.table)
-    pairing = _pairing(materialize(rating_cells(businesses.encode(ratings, "business_id"))), settings)
+    # Stored user by user, the copies of an id compress to about one, there and in every later shuffle.
+    by_user = replace(histories, ordinary=histories.ordinary.repartition("user_id"))
+    cells = materialize(by_user.map(rating_cells).rows().sortWithinPartitions("via"))
+    groups = split_hubs(cells, "via", settings.hub_rows)
+    pairing = Pairing(groups, settings.min_co_ratings, CellLists.of(groups.ordinary, RATING_CODE, groups.n_pairs))
 
     def write_pairs() -> None:
         walked = _as_stored(pairing.walked_sums(PEARSON_TERMS), businesses)
-        sums = _as_sums(commit.replace("pair_sums", walked, bucket_by=["number_a"]))
+        sums = _as_sums(commit.replace("pair_sums", walked, bucket_by=["number_a"], arrives_dealt=True))
         kept = correlate(pairing.complete(sums, PEARSON_TERMS)).where(settings.keeps())
         commit.replace("similarities", businesses.decode_pairs(kept, *BUSINESS_PAIR))
 
@@ -98,7 +105,8 @@ def _pairing(cells: DataFrame, settings: FilterSettings) -> Pairing:
 
 def _as_stored(sums: DataFrame, businesses: Numbering) -> DataFrame:
     numbered = sums.withColumnsRenamed(dict(zip(PAIR, _NUMBERS, strict=True)))
-    named = numbered.join(businesses.table.selectExpr("id AS node_a", "number AS number_a"), "number_a")
+    # Every number has an id. A left join only keeps Spark from broadcasting the sums out of their tasks.
+    named = numbered.join(businesses.table.selectExpr("id AS node_a", "number AS number_a"), "number_a", "left")
     return named.select("node_a", *_NUMBERS, *PEARSON_TERMS)
 
 

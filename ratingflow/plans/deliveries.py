@@ -128,8 +128,9 @@ def score_named_delivery(
 
     first_settings = FilterSettings(**folder.notes["filter_settings"])
     cf = CollaborativeFilter.fit(folder.read("train_ratings"), first_settings, folder.read("similarities"))
+    asked = folder.read("val_ratings")
     with folder.commit() as commit:
-        predictions = commit.replace("cf_predictions", cf.predict(folder.read("val_ratings")))
+        predictions = commit.replace("cf_predictions", cf.for_users_of(asked).predict(asked))
         commit.replace("errors", predictions.agg(F.count("*").alias("n_ratings"), rmse("cf_pred").alias("cf_rmse")))
     log.info("Errors on the delivered validation ratings: %s", folder.read("errors").first().asDict())
     return predictions

@@ -88,3 +88,13 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     publish(table(spark, ("a", 1)), tmp_path, "things")
     with pytest.raises(FileExistsError), stale.commit() as commit:
         commit.notes["late"] = True
+
+
+@pytest.mark.parametrize("dealt_by", ["key", "value"])
+def test_rows_that_arrive_dealt_are_written_where_they_lie_and_found_in_any_case(spark, tmp_path, dealt_by):
+    rows = spark.range(2000).selectExpr("id AS key", "-id AS value")
+    with OutputFolder(spark, tmp_path).commit() as commit:
+        commit.replace("table", rows.repartition(16, dealt_by), ["key"], arrives_dealt=True)
+    folder = OutputFolder(spark, tmp_path)
+    assert len(folder.read("table").inputFiles()) == (16 if dealt_by == "key" else 16 * 8)
+    assert_same_rows(folder.read("table", around=rows.where("key = 7")).where("key = 7"), [(7, -7)])

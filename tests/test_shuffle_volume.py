@@ -11,7 +11,7 @@ from ratingflow.models.factors import FactorSettings
 from ratingflow.operators.features import FeatureBuilder
 from ratingflow.operators.histories import stored_ratings
 from ratingflow.operators.similarity import FilterSettings, pearson_similarities
-from ratingflow.plans import collaborative, factors, merging, recommendations, similarities
+from ratingflow.plans import collaborative, deliveries, factors, merging, recommendations, similarities
 from ratingflow.plans.training import stored_feature_tables
 from ratingflow.scaling import scratch
 from ratingflow.scaling.sizing import input_bytes
@@ -158,6 +158,7 @@ def all_inputs(tmp_path_factory) -> str:
         (collaborative.cf_error_by_source, 2),
         (collaborative.prediction_neighbors, 2),
         (recommendations.recommendation_ranking_quality, 2),
+        (deliveries.score_named_delivery, 2.5),
     ],
 )
 def test_whole_jobs_seldom_shuffle_the_ids_of_a_rating(times_ever_shuffled, all_inputs, job, most):
