@@ -18,6 +18,7 @@ from ratingflow.scaling.sizing import input_bytes
 from ratingflow.scaling.threads import concurrently
 from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import publish
+from ratingflow.streaming import scoring
 from tests.samples import at, input_frame, ratings_frame, write_tables
 
 ID_BYTES, N_USERS, HISTORY = 4000, 200, 25
@@ -159,6 +160,7 @@ def all_inputs(tmp_path_factory) -> str:
         (collaborative.prediction_neighbors, 2),
         (recommendations.recommendation_ranking_quality, 2),
         (deliveries.score_named_delivery, 2.5),
+        (scoring.stream_cf_scoring, 2),
     ],
 )
 def test_whole_jobs_seldom_shuffle_the_ids_of_a_rating(times_ever_shuffled, all_inputs, job, most):
