@@ -14,11 +14,13 @@ from ratingflow.operators.similarity import FilterSettings, pearson_similarities
 from ratingflow.plans import collaborative, deliveries, factors, merging, recommendations, similarities
 from ratingflow.plans.training import stored_feature_tables
 from ratingflow.scaling import scratch
+from ratingflow.scaling.ranking import top_k
 from ratingflow.scaling.sizing import input_bytes
 from ratingflow.scaling.threads import concurrently
 from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import publish
 from ratingflow.streaming import scoring
+from tests.comparing import plan_of
 from tests.samples import at, input_frame, ratings_frame, write_tables
 
 ID_BYTES, N_USERS, HISTORY = 4000, 200, 25
@@ -180,3 +182,12 @@ def test_a_stored_row_of_features_takes_about_a_byte_for_each(spark):
     ratings, features = ratings_and_features(spark)
     (table,) = stored_feature_tables(features, ratings)
     assert input_bytes(table) / table.count() < 14
+
+
+def test_rows_with_features_are_ranked_by_user_without_another_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ratings, features = ratings_and_features(session)
+    table = features.attach(ratings)
+    lists = top_k(table, ["user_id"], ["avg_bus_rating"], 3)
+    assert plan_of(lists).count("Exchange") == plan_of(table).count("Exchange")
