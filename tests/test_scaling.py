@@ -162,3 +162,12 @@ def test_changed_keys_are_found_exactly_however_full_their_filter_is(at_scale, m
     assert_same_rows(joins.without_changed(table, changes, ["key"]), untouched)
     found = joins.with_stored(changes, table, ["key"]).select("key", "stored.value")
     assert_same_rows(found, [(None, None), *((key, stored.get(key)) for key in changed)])
+
+
+def test_large_increments_come_back_partitioned_by_their_first_key(at_scale):
+    table, increments = (
+        at_scale.range(*ids).selectExpr("id % 7 AS a", "id AS b", "id AS n") for ids in ((0, 200), (150, 250))
+    )
+    totals = added_to_stored(increments, table, ["a", "b"])
+    assert_same_rows(totals, [(i % 7, i, 2 * i if i < 200 else i) for i in range(150, 250)])
+    assert all(row[0] for row in totals.selectExpr("spark_partition_id() = pmod(hash(a), 3)", "n").collect())

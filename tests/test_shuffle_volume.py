@@ -20,6 +20,7 @@ from ratingflow.scaling.threads import concurrently
 from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import publish
 from ratingflow.streaming import scoring
+from ratingflow.streaming.ratings import stream_similarity_updates
 from tests.comparing import plan_of
 from tests.samples import at, input_frame, ratings_frame, write_tables
 
@@ -163,6 +164,7 @@ def all_inputs(tmp_path_factory) -> str:
         (recommendations.recommendation_ranking_quality, 2),
         (deliveries.score_named_delivery, 2.5),
         (scoring.stream_cf_scoring, 2),
+        (stream_similarity_updates, 2.5),
     ],
 )
 def test_whole_jobs_seldom_shuffle_the_ids_of_a_rating(times_ever_shuffled, all_inputs, job, most):
