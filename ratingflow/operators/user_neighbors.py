@@ -7,7 +7,7 @@ from ratingflow.functions.statistics import pearson_of_fractions, settled
 from ratingflow.operators.means import RatingMeans, mean_of_means
 from ratingflow.operators.ratings import IDS
 from ratingflow.operators.similarity import PEARSON_TERMS, FilterSettings
-from ratingflow.scaling.joins import lookup, shared_partners
+from ratingflow.scaling.joins import lookup, maybe_among, shared_partners
 from ratingflow.scaling.numbering import Numbering
 from ratingflow.scaling.pairs import Pairing, split_hubs
 from ratingflow.scaling.ranking import top_k
@@ -19,8 +19,8 @@ USER_FILTER = FilterSettings(min_co_ratings=20, hub_rows=50)
 
 def comparable_opinions(ratings: DataFrame, min_common: int) -> DataFrame:
     """Each user's mean rating of a business, for the users with enough ratings to have a partner."""
-    active = ratings.groupBy("user_id").count().where(F.col("count") >= min_common).select("user_id")
-    rows = lookup(ratings, active, "user_id", "left_semi")
+    active = materialize(ratings.groupBy("user_id").count().where(F.col("count") >= min_common).select("user_id"))
+    rows = lookup(maybe_among(ratings, active, ["user_id"]), active, "user_id", "left_semi", keys_from=ratings)
     return materialize(rows.groupBy(*IDS).agg(F.avg("rating").alias("opinion")))
 
 

@@ -11,6 +11,7 @@ from ratingflow.models.factors import FactorSettings
 from ratingflow.operators.features import FeatureBuilder
 from ratingflow.operators.histories import stored_ratings
 from ratingflow.operators.similarity import FilterSettings, pearson_similarities
+from ratingflow.operators.user_neighbors import comparable_opinions
 from ratingflow.plans import collaborative, deliveries, factors, merging, recommendations, similarities
 from ratingflow.plans.training import stored_feature_tables
 from ratingflow.scaling import scratch
@@ -193,3 +194,11 @@ def test_rows_with_features_are_ranked_by_user_without_another_shuffle(spark):
     table = features.attach(ratings)
     lists = top_k(table, ["user_id"], ["avg_bus_rating"], 3)
     assert plan_of(lists).count("Exchange") == plan_of(table).count("Exchange")
+
+
+def test_users_with_too_few_ratings_for_a_partner_are_dropped_before_the_shuffle(times_ever_shuffled):
+    def opinions(session, folder):
+        active = ratings_frame(session, [(f"u{u}", f"b{b}", 3) for u in range(3) for b in range(HISTORY + 1)])
+        return comparable_opinions(DataFolder(session, folder).train().union(active), HISTORY + 1)
+
+    assert times_ever_shuffled(opinions) < 0.1
