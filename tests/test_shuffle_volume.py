@@ -166,6 +166,7 @@ def all_inputs(tmp_path_factory) -> str:
         (deliveries.score_named_delivery, 2.5),
         (scoring.stream_cf_scoring, 2),
         (stream_similarity_updates, 2.5),
+        (scoring.stream_prediction_feedback, 2),
     ],
 )
 def test_whole_jobs_seldom_shuffle_the_ids_of_a_rating(times_ever_shuffled, all_inputs, job, most):
