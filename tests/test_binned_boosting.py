@@ -3,9 +3,12 @@
 import random
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
+from ratingflow.functions import binned_rows
 from ratingflow.models import binned_boosting, boosting
 from ratingflow.models.boosting import RatingModel, TreeSettings
 from ratingflow.models.store import load_model, save_model
@@ -54,3 +57,21 @@ def test_drawn_rows_and_columns_follow_the_seed(table, monkeypatch):
     )
     assert first == pytest.approx(again)
     assert first != pytest.approx(other)
+
+
+def random_block(n_features: int) -> tuple[np.ndarray, np.ndarray, list[pa.RecordBatch]]:
+    chance = np.random.default_rng(5)
+    bins, residuals = chance.integers(0, 32, (n_features, 3000), np.uint8), chance.normal(size=3000)
+    return bins, residuals, [pa.record_batch({"bins": [bins.tobytes()], "residuals": [residuals.tobytes()]})]
+
+
+@pytest.mark.parametrize("shared_cells", [0, 1 << 15])
+@pytest.mark.parametrize("n_features", [1, 4, 5])
+def test_features_that_share_a_table_keep_their_own_sums(monkeypatch, n_features, shared_cells):
+    monkeypatch.setattr(binned_rows, "MAX_SHARED_CELLS", shared_cells)
+    bins, residuals, blocks = random_block(n_features)
+    (sums,) = binned_rows.bin_totals([], [(0, 0, 9)], n_features, 1.0, [0], blocks)
+    cells = ((3 * np.arange(n_features)[:, None] + 1 + (bins[0] > 9)) * 32 + bins).ravel()
+    filled, counts = np.unique(cells, return_counts=True)
+    assert (sums["cell"].to_pylist(), sums["n"].to_pylist()) == (filled.tolist(), counts.tolist())
+    assert sums["total"].to_numpy() == pytest.approx(np.bincount(cells, np.tile(residuals, n_features))[filled])
