@@ -75,3 +75,18 @@ def test_features_that_share_a_table_keep_their_own_sums(monkeypatch, n_features
     filled, counts = np.unique(cells, return_counts=True)
     assert (sums["cell"].to_pylist(), sums["n"].to_pylist()) == (filled.tolist(), counts.tolist())
     assert sums["total"].to_numpy() == pytest.approx(np.bincount(cells, np.tile(residuals, n_features))[filled])
+
+
+def test_a_pass_over_many_small_files_takes_one_task_per_core(spark, table, monkeypatch):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    grow, n_tasks = binned_boosting._grow, []
+
+    def counting(blocks, *others):
+        n_tasks.append(blocks.rdd.getNumPartitions())
+        return grow(blocks, *others)
+
+    monkeypatch.setattr(binned_boosting, "_grow", counting)
+    scattered = session.createDataFrame(table.toArrow()).repartition(2 * cores)
+    fit_as_large(monkeypatch, scattered, TreeSettings(n_trees=1, max_depth=1))
+    assert n_tasks == [cores]
