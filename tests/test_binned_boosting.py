@@ -90,3 +90,12 @@ def test_a_pass_over_many_small_files_takes_one_task_per_core(spark, table, monk
     scattered = session.createDataFrame(table.toArrow()).repartition(2 * cores)
     fit_as_large(monkeypatch, scattered, TreeSettings(n_trees=1, max_depth=1))
     assert n_tasks == [cores]
+
+
+def test_small_trees_are_taken_off_the_residuals_several_at_a_time():
+    bins, residuals, blocks = random_block(3)
+    steps = [([(0, i % 3, i)], np.array([0, i, 1 / (i + 1)])) for i in range(20)]
+    assert [len(trees) for trees, _ in binned_rows.joint_steps(steps)] == [9, 9, 2]
+    (block,) = binned_rows.after_steps(steps, blocks)
+    taken = sum(np.where(bins[i % 3] <= i, i, 1 / (i + 1)) for i in range(20))
+    assert np.frombuffer(block["residuals"][0].as_py()) == pytest.approx(residuals - taken)
