@@ -182,8 +182,8 @@ def ratings_and_features(session):
     return ratings, FeatureBuilder.fit(ratings, *profiles)
 
 
-def test_a_stored_row_of_features_takes_about_a_byte_for_each(spark):
-    ratings, features = ratings_and_features(spark)
+def test_a_stored_row_of_features_takes_about_a_byte_for_each(at_scale):
+    ratings, features = ratings_and_features(at_scale)
     (table,) = stored_feature_tables(features, ratings)
     assert input_bytes(table) / table.count() < 14
 
