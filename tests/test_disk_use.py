@@ -2,9 +2,11 @@
 
 import random
 from contextlib import contextmanager
+from unittest.mock import Mock
 
 import pytest
 
+from ratingflow.plans import hybrid
 from ratingflow.plans.features import feature_builder
 from ratingflow.plans.training import stored_feature_tables
 from ratingflow.scaling import scratch
@@ -69,3 +71,19 @@ def test_features_are_joined_for_a_share_of_the_users_at_a_time(share_on_disk_in
         return stored_feature_tables(feature_builder(data), data.train())[0]
 
     assert share_on_disk_in_turns(training_table, broadcast_bytes=-1) < 0.6
+
+
+def n_sides_started(monkeypatch, module, sides: list[str], job) -> int:
+    """Stop a job in whichever of its sides begins, and count those that did."""
+    stop = Mock(side_effect=InterruptedError("stopped for the test"))
+    for side in sides:
+        monkeypatch.setattr(module, side, stop)
+    with pytest.raises(InterruptedError):
+        job()
+    return len(stop.call_args_list)
+
+
+def test_a_blend_of_large_ratings_builds_one_predictor_at_a_time(spark, at_scale, small_data, monkeypatch):
+    sides = monkeypatch, hybrid, ["training_filter", "features_and_model"]
+    assert n_sides_started(*sides, lambda: hybrid.hybrid_predict_ratings(at_scale, small_data)) == 1
+    assert n_sides_started(*sides, lambda: hybrid.hybrid_predict_ratings(spark, small_data)) == 2
