@@ -2,13 +2,15 @@
 
 import random
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from ratingflow.plans import hybrid
 from ratingflow.plans.features import feature_builder
-from ratingflow.plans.training import stored_feature_tables
+from ratingflow.plans.training import load_or_fit, stored_feature_tables
 from ratingflow.scaling import scratch
 from ratingflow.sources.data_folder import DataFolder
 from tests.comparing import assert_same_rows, rows_of
@@ -87,3 +89,12 @@ def test_a_blend_of_large_ratings_builds_one_predictor_at_a_time(spark, at_scale
     sides = monkeypatch, hybrid, ["training_filter", "features_and_model"]
     assert n_sides_started(*sides, lambda: hybrid.hybrid_predict_ratings(at_scale, small_data)) == 1
     assert n_sides_started(*sides, lambda: hybrid.hybrid_predict_ratings(spark, small_data)) == 2
+
+
+def test_fitting_the_default_model_leaves_no_table_behind(spark, small_data):
+    data = DataFolder(spark, small_data)
+    features = feature_builder(data)
+    with scratch.scratch_scope(spark):
+        model = load_or_fit(data, features, None)
+        assert not list(Path(urlparse(scratch.scratch_path(spark)).path).parent.rglob("*.parquet"))
+    assert model.rmse(features.labeled(data.validation())) > 0
