@@ -8,11 +8,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from ratingflow.plans import hybrid
+from ratingflow.operators.similarity import FilterSettings
+from ratingflow.plans import collaborative, hybrid
 from ratingflow.plans.features import feature_builder
 from ratingflow.plans.training import load_or_fit, stored_feature_tables
 from ratingflow.scaling import scratch
+from ratingflow.scaling.sizing import small_frame
 from ratingflow.sources.data_folder import DataFolder
+from ratingflow.sources.output_folder import publish
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import write_tables
 from tests.test_shuffle_volume import shuffle_files, size_of
@@ -98,3 +101,16 @@ def test_fitting_the_default_model_leaves_no_table_behind(spark, small_data):
         model = load_or_fit(data, features, None)
         assert not list(Path(urlparse(scratch.scratch_path(spark)).path).parent.rglob("*.parquet"))
     assert model.rmse(features.labeled(data.validation())) > 0
+
+
+@pytest.fixture(scope="module")
+def all_linked(spark, tmp_path_factory) -> dict:
+    chance, folder = random.Random(6), str(tmp_path_factory.mktemp("links"))
+    links = [(f"b{a:02}", f"b{b:02}", 40, chance.randint(2, 7) / 8) for b in range(N_BUSINESSES) for a in range(b)]
+    schema = "business_a string, business_b string, n_co bigint, similarity double"
+    publish(small_frame(spark, links, schema).coalesce(1), folder, "similarities")
+    return {"similarities_path": folder, "settings": FilterSettings(hub_rows=10)}
+
+
+def test_neighbors_are_found_for_a_share_of_the_users_at_a_time(share_on_disk_in_turns, all_linked):
+    assert share_on_disk_in_turns(collaborative.prediction_neighbors, **all_linked) < 0.6
