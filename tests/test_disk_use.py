@@ -16,6 +16,7 @@ from ratingflow.scaling import scratch
 from ratingflow.scaling.sizing import small_frame
 from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import publish
+from ratingflow.streaming import scoring
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import write_tables
 from tests.test_shuffle_volume import shuffle_files, size_of
@@ -114,3 +115,9 @@ def all_linked(spark, tmp_path_factory) -> dict:
 
 def test_neighbors_are_found_for_a_share_of_the_users_at_a_time(share_on_disk_in_turns, all_linked):
     assert share_on_disk_in_turns(collaborative.prediction_neighbors, **all_linked) < 0.6
+
+
+def test_a_stream_over_large_ratings_prepares_one_predictor_at_a_time(spark, at_scale, small_data, monkeypatch):
+    sides = monkeypatch, scoring, ["prepared_filter", "prepared_model"]
+    assert n_sides_started(*sides, lambda: scoring.stream_hybrid_scoring(at_scale, small_data)) == 1
+    assert n_sides_started(*sides, lambda: scoring.stream_hybrid_scoring(spark, small_data)) == 2
