@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from ratingflow.operators.similarity import FilterSettings
-from ratingflow.plans import collaborative, hybrid
+from ratingflow.plans import collaborative, hybrid, recommendations
 from ratingflow.plans.features import feature_builder
 from ratingflow.plans.training import load_or_fit, stored_feature_tables
 from ratingflow.scaling import scratch
@@ -121,3 +121,7 @@ def test_a_stream_over_large_ratings_prepares_one_predictor_at_a_time(spark, at_
     sides = monkeypatch, scoring, ["prepared_filter", "prepared_model"]
     assert n_sides_started(*sides, lambda: scoring.stream_hybrid_scoring(at_scale, small_data)) == 1
     assert n_sides_started(*sides, lambda: scoring.stream_hybrid_scoring(spark, small_data)) == 2
+
+
+def test_prospects_are_scored_for_a_share_of_the_users_at_a_time(share_on_disk_in_turns, all_linked):
+    assert share_on_disk_in_turns(recommendations.business_top_prospects, **all_linked) < 0.6
