@@ -13,7 +13,7 @@ from ratingflow.plans import collaborative, hybrid, recommendations
 from ratingflow.plans.features import feature_builder
 from ratingflow.plans.training import load_or_fit, stored_feature_tables
 from ratingflow.scaling import scratch
-from ratingflow.scaling.sizing import small_frame
+from ratingflow.scaling.sizing import input_bytes, small_frame
 from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import publish
 from ratingflow.streaming import scoring
@@ -125,3 +125,11 @@ def test_a_stream_over_large_ratings_prepares_one_predictor_at_a_time(spark, at_
 
 def test_prospects_are_scored_for_a_share_of_the_users_at_a_time(share_on_disk_in_turns, all_linked):
     assert share_on_disk_in_turns(recommendations.business_top_prospects, **all_linked) < 0.6
+
+
+def test_a_scored_candidate_is_stored_in_a_few_bytes(spark, many_users, all_linked, monkeypatch):
+    ranking = Mock(wraps=recommendations.top_for_users)
+    monkeypatch.setattr(recommendations, "top_for_users", ranking)
+    assert recommendations.recommendation_exposure(spark, many_users, **all_linked).first().n_users == N_USERS
+    (candidates,) = ranking.call_args.args
+    assert input_bytes(candidates) / candidates.count() < 6
