@@ -203,3 +203,21 @@ def test_users_with_too_few_ratings_for_a_partner_are_dropped_before_the_shuffle
         return comparable_opinions(DataFolder(session, folder).train().union(active), HISTORY + 1)
 
     assert times_ever_shuffled(opinions) < 0.1
+
+
+@pytest.mark.parametrize(("hub_rows", "most"), [(1000, 2), (70, 3)])
+def test_businesses_too_rare_for_any_pair_are_not_paired_but_repeats_count(times_ever_shuffled, hub_rows, most):
+    chance = random.Random(6)
+    rows = [(f"u{u}", f"b{b}", chance.randint(1, 5)) for u in range(300) for b in chance.sample(range(1000), 60)]
+    # Two ratings of "rare" have just enough co-ratings with the repeats of "often".
+    rows += [("v", "rare", 1), ("w", "rare", 5), *[("v", "often", 2)] * 8, *[("w", "often", 4)] * 70]
+    rows += [("v", "often", -2)] * 2
+
+    def pair_up(session, _):
+        session.conf.set("spark.sql.shuffle.partitions", "12")
+        found = pearson_similarities(ratings_frame(session, rows), FilterSettings(80, hub_rows=hub_rows))
+        assert [row[:3] for row in found.collect()] == [("often", "rare", 80)]
+        return found
+
+    n_bytes = times_ever_shuffled(pair_up) * N_USERS * HISTORY * 2 * ID_BYTES
+    assert n_bytes / (300 * 60 * 59 / 2) < most
