@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.operators.ratings import IDS, NumberedRatings
-from ratingflow.operators.similarity import similarity_links
+from ratingflow.operators.similarity import BUSINESS_PAIR, similarity_links
 from ratingflow.scaling.joins import by_hash, lookup
+from ratingflow.scaling.numbering import Numbering
 from ratingflow.scaling.scratch import materialize, release
 
 RANK_PASSES_PER_CHECKPOINT = 5
@@ -18,8 +19,11 @@ PEELS_PER_CHECKPOINT = 4
 
 
 def pagerank(similarities: DataFrame, n_passes: int = 20, damping: float = 0.85) -> DataFrame:
-    """``n_links`` and ``score`` of each business: PageRank with links weighted by similarity."""
-    links = similarity_links(materialize(similarities))
+    """``n_links`` and ``score`` of each business: PageRank with links weighted by similarity, on numbered ids."""
+    pairs = materialize(similarities.select(*BUSINESS_PAIR, "similarity"))
+    businesses = Numbering.of(similarity_links(pairs), "business_id")
+    links = similarity_links(materialize(businesses.encode(pairs, *BUSINESS_PAIR)))
+    release(pairs)
     nodes = links.groupBy("business_id").agg(F.expr("count(*) AS n_links"), F.expr("sum(similarity) AS weight"))
     n_nodes = max(1, nodes.count())
     scores = written = nodes.withColumn("score", F.lit(1 / n_nodes))
@@ -38,7 +42,7 @@ def pagerank(similarities: DataFrame, n_passes: int = 20, damping: float = 0.85)
             scores = materialize(scores)
             release(written)
             written = scores
-    return scores.select("business_id", "n_links", "score")
+    return businesses.decode(scores.select("business_id", "n_links", "score"), "business_id")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

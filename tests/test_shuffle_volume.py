@@ -9,6 +9,7 @@ import pytest
 
 from ratingflow.models.factors import FactorSettings
 from ratingflow.operators.features import FeatureBuilder
+from ratingflow.operators.graph import pagerank
 from ratingflow.operators.histories import stored_ratings
 from ratingflow.operators.similarity import FilterSettings, pearson_similarities
 from ratingflow.operators.user_neighbors import comparable_opinions
@@ -16,7 +17,7 @@ from ratingflow.plans import collaborative, deliveries, factors, merging, recomm
 from ratingflow.plans.training import stored_feature_tables
 from ratingflow.scaling import scratch
 from ratingflow.scaling.ranking import top_k
-from ratingflow.scaling.sizing import input_bytes
+from ratingflow.scaling.sizing import input_bytes, small_frame
 from ratingflow.scaling.threads import concurrently
 from ratingflow.sources.data_folder import DataFolder
 from ratingflow.sources.output_folder import publish
@@ -221,3 +222,16 @@ def test_businesses_too_rare_for_any_pair_are_not_paired_but_repeats_count(times
 
     n_bytes = times_ever_shuffled(pair_up) * N_USERS * HISTORY * 2 * ID_BYTES
     assert n_bytes / (300 * 60 * 59 / 2) < most
+
+
+def test_further_passes_of_pagerank_shuffle_no_ids(times_ever_shuffled):
+    """The long ids are made up for the test."""
+    chance = random.Random(5)
+    ids = sorted(chance.randbytes(ID_BYTES // 2).hex() for _ in range(200))
+    pairs = [(low, high, 0.5) for step in (1, 7) for low, high in zip(ids, ids[step:])]
+
+    def shuffled(n_passes: int) -> float:
+        schema = "business_a string, business_b string, similarity double"
+        return times_ever_shuffled(lambda session, _: pagerank(small_frame(session, pairs, schema), n_passes))
+
+    assert shuffled(8) < 1.5 * shuffled(1)
