@@ -16,6 +16,7 @@ from ratingflow.operators.user_neighbors import comparable_opinions
 from ratingflow.plans import collaborative, deliveries, factors, merging, recommendations, similarities
 from ratingflow.plans.training import stored_feature_tables
 from ratingflow.scaling import scratch
+from ratingflow.scaling.pairs import split_hubs
 from ratingflow.scaling.ranking import top_k
 from ratingflow.scaling.sizing import input_bytes, small_frame
 from ratingflow.scaling.threads import concurrently
@@ -235,3 +236,14 @@ def test_further_passes_of_pagerank_shuffle_no_ids(times_ever_shuffled):
         return times_ever_shuffled(lambda session, _: pagerank(small_frame(session, pairs, schema), n_passes))
 
     assert shuffled(8) < 1.5 * shuffled(1)
+
+
+def test_looking_for_long_histories_shuffles_no_ids_of_the_short_ones(times_ever_shuffled):
+    def long_histories(session, folder):
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+        long = ratings_frame(session, [("u", f"b{b}", 3) for b in range(HISTORY + 1)])
+        hubs = split_hubs(DataFolder(session, folder).train().union(long), "user_id", HISTORY).hubs
+        assert sorted(hubs.collect()) == sorted(long.collect())
+        return hubs
+
+    assert times_ever_shuffled(long_histories) < 0.005
