@@ -16,6 +16,7 @@ from ratingflow.operators.user_neighbors import comparable_opinions
 from ratingflow.plans import collaborative, deliveries, factors, merging, recommendations, similarities
 from ratingflow.plans.training import stored_feature_tables
 from ratingflow.scaling import scratch
+from ratingflow.scaling.numbering import Numbering
 from ratingflow.scaling.pairs import split_hubs
 from ratingflow.scaling.ranking import top_k
 from ratingflow.scaling.sizing import input_bytes, small_frame
@@ -247,3 +248,11 @@ def test_looking_for_long_histories_shuffles_no_ids_of_the_short_ones(times_ever
         return hubs
 
     assert times_ever_shuffled(long_histories) < 0.005
+
+
+def test_numbering_shuffles_the_copies_of_an_id_as_one(times_shuffled):
+    def numbered(session, folder):
+        rows = DataFolder(session, folder).train().select("business_id").coalesce(1)
+        return Numbering.of(rows, "business_id").encode(rows, "business_id")
+
+    assert times_shuffled(numbered) < 0.25
