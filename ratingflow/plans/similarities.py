@@ -1,9 +1,10 @@
 """Jobs that find like businesses and like users, and study the graph that they form."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.functions.statistics import settled
 from ratingflow.operators.audiences import overlapping_audiences
 from ratingflow.operators.graph import connected_components, dense_core, pagerank
 from ratingflow.operators.similarity import (
@@ -82,8 +83,8 @@ def similarity_clusters(
     spark: SparkSession, data_dir: str, link_similarity: float = 0.6, settings: FilterSettings = DEFAULT_FILTER
 ) -> DataFrame:
     """Group businesses that chains of strong similarities join into taste neighborhoods."""
-    similarities = pearson_similarities(DataFolder(spark, data_dir).train(), settings)
-    strong = similarities.where(settled("similarity") > link_similarity)
+    settings = replace(settings, min_similarity=max(settings.min_similarity, link_similarity))
+    strong = pearson_similarities(DataFolder(spark, data_dir).train(), settings)
     edges = materialize(strong.selectExpr("business_a AS low", "business_b AS high"))
     members = connected_components(edges)
     sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size"))

@@ -256,3 +256,18 @@ def test_numbering_shuffles_the_copies_of_an_id_as_one(times_shuffled):
         return Numbering.of(rows, "business_id").encode(rows, "business_id")
 
     assert times_shuffled(numbered) < 0.25
+
+
+def test_pairs_too_weak_for_a_cluster_are_dropped_before_they_are_stored(spark, tmp_path, monkeypatch):
+    stars = {"A": "123", "B": "234", "C": "132"}
+    rows = [(user, business, star) for business, given in stars.items() for user, star in zip("uvw", given)]
+    data, decode_pairs, counts = write_tables(tmp_path, ratings_train=rows), Numbering.decode_pairs, []
+
+    def counting(numbering, pairs, *columns):
+        counts.append(pairs.count())
+        return decode_pairs(numbering, pairs, *columns)
+
+    monkeypatch.setattr(Numbering, "decode_pairs", counting)
+    clusters = similarities.similarity_clusters(spark, data, settings=FilterSettings(min_co_ratings=3))
+    assert sorted(clusters.collect()) == [("A", "A", 2, 1), ("B", "A", 2, 1)]
+    assert counts == [1]
