@@ -141,7 +141,7 @@ def cross_validate_filter(
     ratings: DataFrame, settings: FilterSettings = DEFAULT_FILTER, n_folds: int = N_FOLDS
 ) -> DataFrame:
     """The error on each fold of a filter that knows only the other folds, all folds in one pass."""
-    ratings = NumberedRatings.of(spread(ratings).withColumn("fold", fold(n_folds))).rows
+    ratings = spread(NumberedRatings.of(ratings.withColumn("fold", fold(n_folds))).rows)
     histories = split_histories(ratings, settings)
     similarities = materialize(similarities_without_each_fold(histories, n_folds, settings))
     pairs = ratings.select(*IDS, "fold").distinct()
