@@ -1,4 +1,6 @@
+import json
 import os
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
@@ -82,3 +84,30 @@ def stop_at_commit(monkeypatch):
         monkeypatch.setattr(Location, "create_text", failing)
 
     return arm
+
+
+@pytest.fixture
+def task_metrics(spark, tmp_path_factory):
+    """A block whose list holds, once it ends, the metrics of its tasks as Spark's event log has them."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    @contextmanager
+    def logged():
+        folder, tasks = tmp_path_factory.mktemp("events"), []
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "tasks", context.applicationAttemptId(), jvm.java.net.URI(folder.as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield tasks
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        with (folder / "tasks").open() as events:
+            tasks += [event["Task Metrics"] for event in map(json.loads, events) if "Task Metrics" in event]
+
+    return logged

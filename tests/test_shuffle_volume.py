@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from ratingflow.models.factors import FactorSettings
+from ratingflow.models.factors import FactorModel, FactorSettings
 from ratingflow.operators.features import FeatureBuilder
 from ratingflow.operators.graph import pagerank
 from ratingflow.operators.histories import stored_ratings
@@ -91,6 +91,20 @@ def test_the_ids_of_a_rating_are_shuffled_less_than_twice(times_shuffled, job, o
     assert times_shuffled(job, **options) < 2
 
 
+def test_factor_lists_shuffle_and_store_the_ids_of_a_rating_less_than_twice(at_scale, long_ids, task_metrics):
+    train = DataFolder(at_scale, long_ids).train()
+    users, businesses = (
+        scratch.materialize(train.select(key).distinct().selectExpr(key, "0D AS bias", "array(1D) AS factors"))
+        for key in ("user_id", "business_id")
+    )
+    with task_metrics() as tasks:
+        lists = FactorModel(3.0, users, businesses).recommend(train, n=1).collect()
+    assert [row.n_candidates for row in lists] == [N_USERS - HISTORY] * N_USERS
+    n_bytes = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    n_bytes += sum(task["Output Metrics"]["Bytes Written"] for task in tasks)
+    assert n_bytes / (N_USERS * HISTORY * 2 * ID_BYTES) < 2
+
+
 def test_building_the_similarity_state_shuffles_them_less_than_three_times(times_shuffled):
     assert times_shuffled(merging.refresh_similarities, settings=FilterSettings(min_co_ratings=8)) < 3
 
